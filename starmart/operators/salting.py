@@ -1,0 +1,50 @@
+"""Joining the same large table again and again without shuffling it again or overloading a task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with fewer rows than this is not worth splitting, however small its table is.
+MIN_ROWS_PER_SALT = 20_000
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the frame's session shuffles into."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def pinned(
+    rows: DataFrame, key: str, min_rows_per_salt: int = MIN_ROWS_PER_SALT
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that inner-joins ``rows`` with a table that has one row per ``key``.
+
+    ``rows`` is partitioned and sorted once and cached; pass a stored table, from which a lost
+    executor's share is rebuilt. Each join then moves only the smaller table. A key with more rows
+    than a partition should hold is spread over several salts, and its partner row is sent to each.
+    There are fewer such keys than partitions, so they fit into the plan as a literal.
+    """
+    partitions = shuffle_partitions(rows)
+    rows_per_salt = max(rows.count() / partitions, min_rows_per_salt)
+    hot = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+    hot = hot.where((F.col("salts") > 1) & F.isnotnull(key)).collect()
+    join_key = [key, "_salt"] if hot else [key]
+    if hot:
+        salts_by_key = F.create_map(*[F.lit(value) for entry in hot for value in entry])
+        salts = F.coalesce(salts_by_key[F.col(key)], F.lit(1))
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    held = rows.repartition(partitions, *join_key).sortWithinPartitions(*join_key).persist()
+
+    def join(partners: DataFrame) -> DataFrame:
+        if hot:
+            partners = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return held.join(partners, join_key).drop("_salt")
+
+    try:
+        yield join
+    finally:
+        held.unpersist()
