@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TALLY = ("total_reviews", "rated_reviews", "star_sum")
+TALLY_SCHEMA = ", ".join(f"{name} bigint" for name in TALLY)
 
 # The best guess at a rating when there is nothing to learn from.
 MIDDLE_STARS = 3.0

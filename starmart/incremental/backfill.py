@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.ratings import total
+from starmart.operators.frames import constant_rows
 from starmart.sinks.keyed import KeyedTable
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.schemas import SCHEMAS
@@ -14,6 +15,7 @@ from starmart.sources.tables import read_table
 MONTHS_PER_RUN = 96
 
 _UNDATED = "undated"
+_LEDGER = "month string"
 
 
 class ReviewBackfill:
@@ -26,7 +28,7 @@ class ReviewBackfill:
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
         self._folder = warehouse.path("reviews_by_month")
-        self._finished = KeyedTable(warehouse, "backfilled_months", ["month"], "month string")
+        self._finished = KeyedTable(warehouse, "backfilled_months", ["month"], _LEDGER)
 
     def pending_months(self, reviews: DataFrame) -> list[str]:
         """The months (``yyyy-MM``, then ``undated``) that have reviews and are not finished."""
@@ -39,15 +41,14 @@ class ReviewBackfill:
         months = pending[:max_months]
         if months:
             self._write(reviews, months)
-            listed = F.explode(F.split(F.lit(",".join(months)), ",")).alias("month")
-            self._finished.upsert(self._spark.range(1, numPartitions=1).select(listed))
+            self._finished.upsert(constant_rows(self._spark, [(month,) for month in months], _LEDGER))
         return len(pending) - len(months)
 
     def read(self) -> DataFrame:
         """The stored reviews, with the ``year`` and ``month`` of their folder."""
         schema = f"{SCHEMAS['reviews']}, year int, month int"
         if self._finished.last_batch() is None:
-            return self._spark.createDataFrame([], schema)
+            return constant_rows(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(self._folder)
 
     def _write(self, reviews: DataFrame, months: list[str]) -> None:

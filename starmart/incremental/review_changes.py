@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import TALLY, mean_stars, tally, totals
+from starmart.functions.ratings import TALLY_SCHEMA, mean_stars, tally
 from starmart.operators.dedup import all_present
 from starmart.plans.activity import distinct_reviews
 from starmart.plans.dimensions import REVIEW_DIMENSION_SCHEMA, review_attributes, review_dimension
@@ -73,10 +73,8 @@ class BusinessTotals:
             f"review_id string, rating {_RATING}, replaced {_RATING}, "
             "changed_at timestamp_ntz, change_id bigint",
         )
-        counts = ", ".join(f"{name} bigint" for name in ("reviews_before", *TALLY))
-        self._totals = KeyedTable(
-            warehouse, "business_totals", ["business_id"], f"business_id string, {counts}"
-        )
+        sums = f"business_id string, reviews_before bigint, {TALLY_SCHEMA}"
+        self._totals = KeyedTable(warehouse, "business_totals", ["business_id"], sums)
 
     def start(self, reviews: DataFrame) -> None:
         """Store the totals before any change, unless they exist."""
@@ -93,7 +91,7 @@ class BusinessTotals:
         newer = self._ledger.newer_rows(changes.select("review_id", rating, *CHANGE_VERSION), CHANGE_VERSION)
         self._ledger.upsert(newer.withColumn("replaced", F.col("stored.rating")))
         for batch in range(self._totals.last_batch() + 1, self._ledger.last_batch() + 1):
-            self._totals.upsert(self._corrected(self._ledger.read_batch(batch)), batch)
+            self._totals.add(_differences(self._ledger.read_batch(batch)), batch)
 
     def read(self) -> DataFrame:
         """Every business that had reviews at the start or has some now."""
@@ -104,23 +102,6 @@ class BusinessTotals:
             .select("business_id", "reviews_before", "total_reviews", "average_review_stars")
         )
 
-    def _corrected(self, entries: DataFrame) -> DataFrame:
-        signed = entries.selectExpr("stack(2, 1, rating, -1, replaced) AS (sign, rating)")
-        sign, stars = F.col("sign"), F.col("rating.stars")
-        differences = signed.select(
-            "rating.business_id",
-            sign.alias("total_reviews"),
-            F.when(stars.isNotNull(), sign).alias("rated_reviews"),
-            (sign * stars.cast("long")).alias("star_sum"),
-        ).where(all_present("business_id"))
-        return (
-            self._totals.read()
-            .join(differences.select("business_id").distinct(), "business_id", "semi")
-            .unionByName(differences, allowMissingColumns=True)
-            .groupBy("business_id")
-            .agg(*totals("reviews_before", *TALLY))
-        )
-
 
 def business_totals_refresh(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batches: int = 2
@@ -143,6 +124,18 @@ def in_batches(changes: DataFrame, count: int) -> list[DataFrame]:
     return [changes.where(F.col("change_id").between(start, end - 1)) for start, end in pairwise(starts)]
 
 
+def _differences(entries: DataFrame) -> DataFrame:
+    """What ledger entries add to their businesses' tallies, and what the replaced ones take away."""
+    signed = entries.selectExpr("stack(2, 1, rating, -1, replaced) AS (sign, rating)")
+    sign, stars = F.col("sign"), F.col("rating.stars")
+    return signed.where(all_present("rating.business_id")).select(
+        "rating.business_id",
+        sign.alias("total_reviews"),
+        F.when(stars.isNotNull(), sign).alias("rated_reviews"),
+        (sign * stars.cast("long")).alias("star_sum"),
+    )
+
+
 def _is_deletion() -> Column:
     return (F.col("op") == "D").alias("deleted")
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.ratings import total
 from starmart.functions.times import is_before
 from starmart.network.links import friend_links
+from starmart.operators.frames import stack
 from starmart.plans.activity import distinct_reviews, distinct_tips
 from starmart.plans.user_facts import USER_SOURCES
 from starmart.sources.tables import read_tables
@@ -44,7 +43,7 @@ def yearly_standing(
         yearly(elite_years.where(F.col("year") >= FIRST_REAL_YEAR).distinct(), F.col("year"), "elite"),
         yearly(friends, F.lit(None).cast("int"), "friends"),
     ]
-    history = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    history = stack(counts)
     members = (
         user_profiles.where(is_before("member_since", f"{years[-1]}-01-01"))
         .select("user_id", F.year("member_since").alias("joined"))

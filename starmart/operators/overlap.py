@@ -11,19 +11,17 @@ that are still popular go through the same step again, with fewer items and so w
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.ratings import or_zero
+from starmart.operators.frames import stack
 from starmart.operators.ranking import take_leading
-from starmart.operators.salting import shuffle_partitions
-from starmart.workspace import materialize, materialize_measured
+from starmart.workspace import materialize, materialize_measured, shuffle_partitions
 
 MAX_OWNERS_PAIRED = 512
 
-# By how much the meaning of "rare" widens when merging twins made no item rare.
+# Each further step accepts this many times more classes per item, so that the steps come to an end.
 _WIDENING = 4
 
 
@@ -58,7 +56,7 @@ def overlap_candidates(
         popular = materialize(popular.join(items, "item", "semi"), "popular-members")
         max_owners_paired *= _WIDENING
 
-    candidates = reduce(DataFrame.unionByName, found)
+    candidates = stack(found)
     if len(found) > 1:
         candidates = candidates.groupBy("owner", "other").agg(F.max("shared").alias("shared"))
     return candidates if excluded is None else candidates.join(excluded, ["owner", "other"], "anti")
@@ -73,7 +71,7 @@ def _pairs_through_rare_items(
     is_rare = F.col("count") <= max_owners
     # Pairing yields far more than it reads, so its partitions must not be merged by input size.
     rare = members.join(owner_counts.where(is_rare), "item", "semi")
-    rare = rare.repartition(shuffle_partitions(members), "item")
+    rare = rare.repartition(shuffle_partitions(members.sparkSession), "item")
     pairs = (
         rare.groupBy("item")
         .agg(F.sort_array(F.collect_list("owner")).alias("owners"))

@@ -8,15 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.workspace import shuffle_partitions
+
 # A key with fewer rows than this is not worth splitting, however small its table is.
 MIN_ROWS_PER_SALT = 20_000
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The number of partitions that the frame's session shuffles into."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def pinned(
     rows: DataFrame, key: str, min_rows_per_salt: int = MIN_ROWS_PER_SALT
@@ -28,7 +25,7 @@ def pinned(
     than a partition should hold is spread over several salts, and its partner row is sent to each.
     There are fewer such keys than partitions, so they fit into the plan as a literal.
     """
-    partitions = shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows.sparkSession)
     rows_per_salt = max(rows.count() / partitions, min_rows_per_salt)
     hot = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
     hot = hot.where((F.col("salts") > 1) & F.isnotnull(key)).collect()

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.geo import EARTH_RADIUS_METRES, cartesian, great_circle_metres
-from starmart.operators.salting import shuffle_partitions
-from starmart.workspace import materialize_measured
+from starmart.workspace import materialize_measured, shuffle_partitions
 
 POINTS_PER_TILE = 256
 
@@ -60,7 +59,7 @@ def pairs_within(
     )
     if most_tiles and most_tiles > 1:
         # Tiles are small in bytes but large in work, so they must not be merged into few tasks.
-        seekers = seekers.repartition(shuffle_partitions(points), *cell, "tile")
+        seekers = seekers.repartition(shuffle_partitions(points.sparkSession), *cell, "tile")
         homes = homes.hint("shuffle_hash")
 
     point, other = F.col("point"), F.col("other")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.database import Database
+from starmart.operators.frames import stack
 from starmart.operators.numbering import number_rows
 from starmart.plans.business_facts import business_fact
 from starmart.plans.businesses import categorised_listings
@@ -144,4 +145,4 @@ def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, rows in tables.items()
     ]
-    return reduce(DataFrame.unionByName, summaries)
+    return stack(summaries)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.numbering import number_rows
 from starmart.sinks.warehouse import Warehouse
-from starmart.sources.tables import read_tables
+from starmart.sources.tables import read_table, read_tables
 
 USER_SOURCES = ("user_profiles", "reviews", "tips", "friendships", "elite_years")
 
@@ -41,6 +42,13 @@ def user_fact(
     return fact.fillna(0, list(counted))
 
 
+def user_rating_fact(user_profiles: DataFrame) -> DataFrame:
+    """Each profile's declared rating figures under the surrogate id ``user_rating_id``."""
+    figures = ("name", "average_stars", "review_count", "member_since")
+    profiles = user_profiles.select("user_id", *figures).distinct()
+    return number_rows(profiles, ["user_id"], "user_rating_id").select("user_id", "user_rating_id", *figures)
+
+
 def fact_user(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the user fact for users who have reviews, tips, friends and elite years."""
     fact = user_fact(*read_tables(spark, source_dir, *USER_SOURCES))
@@ -50,3 +58,9 @@ def fact_user(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 def fact_user_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the user fact for every profile, with zeros for what a user never did."""
     return user_fact(*read_tables(spark, source_dir, *USER_SOURCES), all_users=True)
+
+
+def fact_user_rating(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the ratings that profiles declare, with a surrogate id: the user side of ``dim_rating``."""
+    fact = user_rating_fact(read_table(spark, source_dir, "user_profiles"))
+    return Warehouse(spark, warehouse_dir).overwrite("fact_user_rating", fact)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
 from starmart.functions.ratings import or_zero, total
 from starmart.functions.text import WAREHOUSE_TEXT_WIDTH, fingerprint
+from starmart.operators.frames import constant_rows, stack
 from starmart.plans.activity import checkin_business_id
 from starmart.sources.tables import Sources, read_sources
 
@@ -46,7 +46,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is read once and turned into one row per cell. Long values travel as digests.
     """
-    cells = reduce(DataFrame.union, [_cells(name, rows) for name, rows in tables.items()])
+    cells = stack([_cells(name, rows) for name, rows in tables.items()])
     values = cells.groupBy(*_LABELS, "value", "length").count()
     columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
     texts = [
@@ -86,7 +86,7 @@ def audit_foreign_keys(sources: Sources) -> DataFrame:
         .distinct()
         .withColumn("known", F.lit(True))
     )
-    ids = reduce(DataFrame.union, pointers).groupBy(*_LABELS, "target", "id").count()
+    ids = stack(pointers).groupBy(*_LABELS, "target", "id").count()
     is_orphan = F.isnotnull("id") & F.isnull("known")
     columns = [key for keys in FOREIGN_KEYS.values() for key in keys]
     return _per_column(ids.join(known, ["target", "id"], "left"), columns).agg(
@@ -130,7 +130,7 @@ def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         audit_duplicates(table, rows, [_id(table, column) for column in SOURCE_KEYS[table]])
         for table, rows in read_sources(spark, source_dir)._asdict().items()
     ]
-    return reduce(DataFrame.union, audits)
+    return stack(audits)
 
 
 def _id(table: str, column: str) -> Column:
@@ -165,11 +165,10 @@ def _as_text(field: StructField) -> Column:
     return column.cast("string").alias(field.name)
 
 
-def _per_column(counts: DataFrame, columns: list[tuple[str, str]]):
+def _per_column(counts: DataFrame, columns: list[tuple[str, str]]) -> GroupedData:
     """Group by table and column, with a group for each of ``columns`` even if its table is empty."""
-    listed = F.inline(F.array(*[F.struct(*_labels(table, column)) for table, column in columns]))
-    placeholders = counts.sparkSession.range(1, numPartitions=1).select(listed)
-    return counts.unionByName(placeholders, allowMissingColumns=True).groupBy(*_LABELS)
+    placeholders = constant_rows(counts.sparkSession, columns, "table_name string, column_name string")
+    return stack([counts, placeholders]).groupBy(*_LABELS)
 
 
 def _rows_where(condition: Column) -> Column:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.ratings import mean_stars, or_zero
-from starmart.functions.times import day_of, epoch_seconds, iso_weekday, parse_named_day, parse_time
-from starmart.operators.dedup import all_present
+from starmart.operators.frames import stack
 from starmart.plans.activity import tally_reviews
-from starmart.plans.businesses import category_list
-from starmart.plans.dimensions import calendar_dimension
+from starmart.plans.businesses import category_list, kept_businesses
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.tables import read_table, read_tables
 
@@ -33,7 +31,7 @@ def business_rejects(
     businesses, reviews = read_tables(spark, source_dir, "businesses", "reviews")
     warehouse = Warehouse(spark, warehouse_dir)
     rejects = warehouse.overwrite("quarantined_businesses", rejected_businesses(businesses))
-    lost = tally_reviews(reviews.join(rejects, "business_id", "semi"), "business_id")
+    lost = reviews.groupBy("business_id").agg(F.count_distinct("review_id").alias("total_reviews"))
     return rejects.join(lost, "business_id", "left").select(
         "business_id", "null_columns", "no_category", or_zero("total_reviews").alias("lost_reviews")
     )
@@ -70,50 +68,27 @@ def counter_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile_counters(*read_tables(spark, source_dir, "businesses", "user_profiles", "reviews"))
 
 
-def missing_calendar_days(reviews: DataFrame, calendar_days: DataFrame) -> DataFrame:
-    """Derived rows for the days between the first and the last review that the calendar lacks."""
-    daily = tally_reviews(reviews.where(all_present("date")), day_of("date").alias("a_date"))
-    span = reviews.agg(F.sequence(F.min(day_of("date")), F.max(day_of("date"))).alias("days"))
-    return (
-        span.select(F.explode("days").alias("a_date"))
-        .join(calendar_dimension(calendar_days, "year_full"), "a_date", "anti")
-        .join(daily, "a_date", "left")
-        .select(
-            "a_date",
-            iso_weekday("a_date").alias("day_of_week"),
-            F.dayofyear("a_date").alias("day_of_year"),
-            F.month("a_date").alias("month_number"),
-            F.quarter("a_date").alias("quarter"),
-            F.year("a_date").alias("year_full"),
-            F.add_months("a_date", 1).alias("one_month_later"),
-            or_zero("total_reviews").alias("total_reviews"),
-        )
-    )
-
+def variant_spellings(businesses: DataFrame) -> DataFrame:
+    """Cities and categories that differ from a more common spelling only in case or spaces.
 
-def calendar_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Derive the calendar rows that are missing for the period the reviews cover."""
-    return missing_calendar_days(*read_tables(spark, source_dir, "reviews", "calendar_days"))
-
-
-def classify_dates(rows: DataFrame) -> DataFrame:
-    """Add the form that the text ``date`` is written in and, if it is readable, its day and second."""
-    time, day = parse_time(F.col("date")), parse_named_day(F.col("date"))
-    form = (
-        F.when(F.isnull("date"), "missing")
-        .when(F.isnotnull("_time"), "timestamp")
-        .when(F.isnotnull("_day"), "day")
-        .otherwise("invalid")
-    )
-    moment = F.coalesce("_time", F.col("_day").cast("timestamp_ntz"))
-    return rows.withColumns({"_time": time, "_day": day}).select(
-        *rows.columns,
-        form.alias("date_form"),
-        moment.cast("date").alias("a_date"),
-        epoch_seconds(moment).alias("epoch_seconds"),
+    Cities are compared within their ``state``, which is null for categories. Of equally common
+    spellings the least by code point is taken as the usual one.
+    """
+    kept = kept_businesses(businesses, "state", "city")
+    cities = kept.select(F.lit("city").alias("kind"), "state", F.col("city").alias("spelling"))
+    categories = kept.select(F.lit("category").alias("kind"), F.explode("categories").alias("spelling"))
+    folded = F.lower(F.trim(F.regexp_replace("spelling", " +", " ")))
+    by_use = Window.partitionBy("kind", "state", folded).orderBy(F.desc("business_count"), "spelling")
+    return (
+        stack([cities, categories])
+        .groupBy("kind", "state", "spelling")
+        .agg(F.count("*").alias("business_count"))
+        .withColumn("usual_spelling", F.first("spelling").over(by_use))
+        .withColumn("usual_count", F.first("business_count").over(by_use))
+        .where(F.col("spelling") != F.col("usual_spelling"))
     )
 
 
-def tip_days_parsed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Read every tip's date in either of its two text forms, and mark those that cannot be read."""
-    return classify_dates(read_table(spark, source_dir, "tips").select("business_id", "user_id", "date"))
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the stray spellings that split one city or category into several groups in the reports."""
+    return variant_spellings(read_table(spark, source_dir, "businesses"))

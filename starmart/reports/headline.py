@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.ratings import TALLY, mean_stars, totals
 from starmart.functions.times import day_of
+from starmart.operators.frames import stack
 from starmart.operators.numbering import number_rows
 from starmart.plans.activity import distinct_reviews, distinct_tips, tally_reviews, visits
 from starmart.plans.businesses import main_categories
@@ -106,7 +105,7 @@ def activity_cube(
     axes = ("year_full", "month_number", "category_name")
     sums = totals(*TALLY, "total_tips", "total_checkins")
     cells = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+        stack(counts)
         .join(main_categories(businesses), "business_id")
         .join(calendar_dimension(calendar_days, "year_full", "month_number"), "a_date")
         .groupBy(*axes)

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.ratings import totals
 from starmart.operators.dedup import keep_greatest
+from starmart.operators.frames import as_struct, constant_rows, stack
 from starmart.sinks.warehouse import Warehouse
 from starmart.workspace import create_marker, list_names
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
+class _Part(NamedTuple):
+    batch: int
+    kind: str
+    folder: str
+
+
 class KeyedTable:
     """One row per non-null ``key``, stored as a snapshot and the numbered batches written since.
 
-    A batch counts only once its marker exists, so a stop midway leaves the table as it was, and a
-    batch that is written again is ignored. Every ``compact_after`` batches a new snapshot is taken.
-    Older folders are never removed here, so running readers are safe. There is one writer at a time.
+    Every write goes to a new folder and counts only once its marker exists, so a stop midway leaves
+    the table as it was, and a batch that comes again is ignored. After ``compact_after`` batches a
+    new snapshot is taken. Nothing is ever removed, so running readers are safe. One writer at a time.
     """
 
     def __init__(
@@ -34,28 +44,35 @@ class KeyedTable:
         self._spark = warehouse.spark
         self._folder = warehouse.path(name)
         self._key = list(key)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = as_struct(schema).toNullable()
         self._compact_after = compact_after
 
     def last_batch(self) -> int | None:
         """The number of the newest finished batch; ``None`` if nothing was ever written."""
-        return max((number for _, number in self._finished()), default=None)
+        return max((part.batch for part in self._finished()), default=None)
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows as batch 0. A table that already exists is left alone."""
         if self.last_batch() is None:
             self._write(_SNAPSHOT, 0, rows)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert or replace the given rows, one per key, as ``batch`` or else as the next batch."""
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> bool:
+        """Insert or replace rows, one per key, as ``batch`` or else the next; false if it was known."""
         last = self.last_batch()
         if batch is None:
             batch = 0 if last is None else last + 1
         elif last is not None and batch <= last:
-            return
+            return False
         self._write(_CHANGES, batch, rows)
         if len(self._current()[1]) >= self._compact_after:
             self._write(_SNAPSHOT, batch, self.read())
+        return True
+
+    def add(self, amounts: DataFrame, batch: int) -> None:
+        """Add ``amounts``, any number of rows per key, to a table whose other columns are all sums."""
+        sums = totals(*[name for name in self._schema.names if name not in self._key])
+        affected = self.read().join(amounts.select(*self._key).distinct(), self._key, "semi")
+        self.upsert(stack([affected, amounts]).groupBy(*self._key).agg(*sums), batch)
 
     def newer_rows(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Per key, the newest of ``rows`` by the ``version`` columns, if it beats the stored row.
@@ -70,38 +87,41 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot, batches = self._current()
-        rows = self._read(_SNAPSHOT, snapshot)
+        rows = self._read(snapshot)
         if batches:
-            changed = self._read(_CHANGES, batches)
-            untouched = rows.join(changed.select(*self._key), self._key, "left_anti")
+            changed = self._read(batches)
+            untouched = rows.join(changed.select(*self._key), self._key, "anti")
             newest = keep_greatest(changed, self._key, ["batch"]) if len(batches) > 1 else changed
-            rows = untouched.unionByName(newest) if snapshot else newest
+            rows = untouched.unionByName(newest)
         return rows.select(*self._schema.names)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        return self._read(_CHANGES, [batch]).drop("batch")
-
-    def _finished(self) -> list[tuple[str, int]]:
-        markers = [name.split("-") for name in list_names(self._spark, f"{self._folder}/finished")]
-        return [(kind, int(number)) for kind, number in markers]
-
-    def _current(self) -> tuple[list[int], list[int]]:
+        parts = [part for part in self._finished() if (part.batch, part.kind) == (batch, _CHANGES)]
+        return self._read(parts).drop("batch")
+
+    def _finished(self) -> list[_Part]:
+        """All finished parts, oldest first. A snapshot follows the changes of its own batch."""
+        parts = []
+        for name in list_names(self._spark, f"{self._folder}/finished"):
+            batch, kind, _ = name.split("-")
+            parts.append(_Part(int(batch), kind, f"{self._folder}/{name}"))
+        return sorted(parts)
+
+    def _current(self) -> tuple[list[_Part], list[_Part]]:
         """The newest snapshot, as a list of one or none, and the batches that came after it."""
-        finished = self._finished()
-        snapshot = sorted(number for kind, number in finished if kind == _SNAPSHOT)[-1:]
-        since = snapshot[0] if snapshot else -1
-        return snapshot, [number for kind, number in finished if kind == _CHANGES and number > since]
+        parts = self._finished()
+        snapshot = [part for part in parts if part.kind == _SNAPSHOT][-1:]
+        return snapshot, parts[parts.index(snapshot[0]) + 1 :] if snapshot else parts
 
-    def _read(self, kind: str, batches: list[int]) -> DataFrame:
+    def _read(self, parts: list[_Part]) -> DataFrame:
         schema = StructType([*self._schema]).add("batch", "long")
-        folders = [f"{self._folder}/{kind}-{number}" for number in batches]
-        if not folders:
-            return self._spark.createDataFrame([], schema)
-        return self._spark.read.schema(schema).parquet(*folders)
+        if not parts:
+            return constant_rows(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*[part.folder for part in parts])
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
+        name = f"{batch:08}-{kind}-{uuid.uuid4().hex}"
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        numbered = rows.select(*typed, F.lit(batch).cast("long").alias("batch"))
-        numbered.write.parquet(f"{self._folder}/{kind}-{batch}", mode="overwrite")
-        create_marker(self._spark, f"{self._folder}/finished/{kind}-{batch}")
+        rows.select(*typed, F.lit(batch).cast("long").alias("batch")).write.parquet(f"{self._folder}/{name}")
+        create_marker(self._spark, f"{self._folder}/finished/{name}")

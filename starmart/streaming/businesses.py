@@ -10,7 +10,7 @@ from starmart.sinks.keyed import KeyedTable
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.business_lines import LINE_VERSION, is_usable, parse_business_lines, unusable_lines
 from starmart.streaming.runner import for_each_batch
-from starmart.workspace import LoopState, side_by_side
+from starmart.workspace import side_by_side
 
 
 def latest_businesses(warehouse: Warehouse) -> KeyedTable:
@@ -31,10 +31,8 @@ def quarantined_lines(warehouse: Warehouse) -> KeyedTable:
 def track_latest_businesses(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert arriving lines into ``latest_businesses`` and return it. An older line never wins."""
     latest, quarantine = latest_businesses(warehouse), quarantined_lines(warehouse)
-    current_batch = LoopState(warehouse.spark, "parsed-lines")
 
-    def upsert(batch: DataFrame, number: int) -> None:
-        parsed = current_batch.store(batch)
+    def upsert(parsed: DataFrame, number: int) -> None:
         newer = latest.newer_rows(parsed.where(is_usable()), LINE_VERSION)
         writes = [partial(latest.upsert, newer, number), partial(quarantine.upsert, unusable_lines(parsed), number)]
         side_by_side(warehouse.spark, writes)

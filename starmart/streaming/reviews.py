@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import has_low_stars
+from starmart.functions.ratings import TALLY_SCHEMA, has_low_stars, mean_stars, tally
 from starmart.functions.times import SECONDS_PER_DAY, day_of, duration, period_of, seconds_between
 from starmart.operators.dedup import all_present
 from starmart.plans.activity import dated_tips
 from starmart.plans.businesses import main_categories
 from starmart.plans.dimensions import review_attributes
+from starmart.sinks.keyed import KeyedTable
 from starmart.sinks.warehouse import Warehouse
-from starmart.streaming.runner import append_stream, upsert_stream
+from starmart.streaming.runner import append_stream, for_each_batch, upsert_stream
 from starmart.workspace import materialize
 
 
@@ -22,15 +23,19 @@ def load_review_dimension(reviews: DataFrame, warehouse: Warehouse) -> DataFrame
 
 
 def track_category_reviews(reviews: DataFrame, businesses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep the reviews and mean stars of each main category current, and return that report."""
+    """Keep the reviews and mean stars of each main category current, and return that report.
+
+    A batch is summed per business before it is joined, and then added to the stored sums.
+    """
     categories = materialize(main_categories(businesses), "main-categories")
-    report = (
-        _first_arrivals(reviews, "business_id", "stars")
-        .join(categories, "business_id")
-        .groupBy("category_name")
-        .agg(F.count("*").alias("total_reviews"), F.avg("stars").alias("average_stars"))
-    )
-    return upsert_stream(report, warehouse, "reviews_per_category_live", ["category_name"])
+    name, key = "reviews_per_category_live", ["category_name"]
+    report = KeyedTable(warehouse, name, key, f"category_name string, {TALLY_SCHEMA}")
+
+    def add(batch: DataFrame, number: int) -> None:
+        report.add(batch.groupBy("business_id").agg(*tally()).join(categories, "business_id"), number)
+
+    for_each_batch(_first_arrivals(reviews, "business_id", "stars"), warehouse, name, add)
+    return report.read().select(*key, "total_reviews", mean_stars().alias("average_stars"))
 
 
 def track_daily_ratings(reviews: DataFrame, warehouse: Warehouse) -> DataFrame:

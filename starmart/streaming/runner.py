@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.sinks.keyed import KeyedTable
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.schemas import SCHEMAS
+from starmart.workspace import LoopState, shuffle_partitions
 
 FILES_PER_BATCH = 1000
 
@@ -45,15 +46,27 @@ def append_stream(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFram
 def upsert_stream(aggregate: DataFrame, warehouse: Warehouse, table: str, key: Sequence[str]) -> DataFrame:
     """Upsert the groups that each batch changes into ``table`` and return the whole table."""
     stored = KeyedTable(warehouse, table, key, aggregate.schema)
-    _run(aggregate.writeStream.outputMode("update").foreachBatch(stored.upsert), warehouse, table)
+
+    def upsert(changed: DataFrame, number: int) -> None:
+        if not stored.upsert(changed, number):
+            # The table has this batch from before a stop, but the stream's state still needs it.
+            changed.write.format("noop").mode("append").save()
+
+    _run(aggregate.writeStream.outputMode("update").foreachBatch(upsert), warehouse, table)
     return stored.read()
 
 
 def for_each_batch(
     rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
-    """Call ``handle`` with each batch and its number. After a stop it may see the last batch again."""
-    _run(rows.writeStream.foreachBatch(handle), warehouse, name)
+    """Call ``handle`` with each batch and its number.
+
+    After a stop it may see the last batch again. The rows are stored first, so the stream's state is
+    advanced exactly once whether ``handle`` reads them several times or not at all.
+    """
+    current = LoopState(warehouse.spark, name)
+    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(current.store(batch), number))
+    _run(writer, warehouse, name)
 
 
 def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
@@ -69,9 +82,10 @@ def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are changed only for that moment."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

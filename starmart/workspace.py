@@ -20,12 +20,23 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+# The scratch tables that this process has made and not yet removed.
+_scratch_folders: set[str] = set()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where tasks share its disk and memory."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions; in local mode, unless it is set, one per core."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None and runs_in_one_process(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only local mode may fall back on a temporary one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -45,12 +56,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a new scratch table and return that table."""
-    return _store(frame, new_folder(frame.sparkSession, purpose))
+    return _store(frame, _new_scratch_folder(frame.sparkSession, purpose))
 
 
 def materialize_measured(frame: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
     """Like ``materialize``, and also return the aggregate ``measure``, taken in the same pass."""
-    return _store_measured(frame, new_folder(frame.sparkSession, purpose), measure)
+    return _store_measured(frame, _new_scratch_folder(frame.sparkSession, purpose), measure)
 
 
 class LoopState:
@@ -72,13 +83,18 @@ class LoopState:
         return stored
 
     def _next_folder(self) -> str:
-        self._own_folders.append(new_folder(self._spark, self._purpose))
+        self._own_folders.append(_new_scratch_folder(self._spark, self._purpose))
         return self._own_folders[-1]
 
     def _remove_superseded(self) -> None:
         while len(self._own_folders) > 1:
-            file_system, path = _locate(self._spark, self._own_folders.pop(0))
-            file_system.delete(path, True)
+            _remove_scratch_folder(self._spark, self._own_folders.pop(0))
+
+
+def remove_scratch_tables(spark: SparkSession) -> None:
+    """Remove the scratch tables that this process made. Results not yet saved may still need them."""
+    for folder in list(_scratch_folders):
+        _remove_scratch_folder(spark, folder)
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -97,11 +113,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file. It fails if the file exists, which exposes a second writer."""
+    """Create an empty file that does not exist yet."""
     file_system, path = _locate(spark, location)
     file_system.create(path, False).close()
 
 
+def _new_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    folder = new_folder(spark, purpose)
+    _scratch_folders.add(folder)
+    return folder
+
+
+def _remove_scratch_folder(spark: SparkSession, folder: str) -> None:
+    if folder in _scratch_folders:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        _scratch_folders.discard(folder)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
