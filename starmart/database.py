@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from starmart.workspace import runs_in_one_process
 
+SETTINGS_PREFIX = "spark.starmart.database."
+
 
 @dataclass(frozen=True)
 class Database:
@@ -32,8 +34,18 @@ class Database:
         return mark + column.replace(mark, 2 * mark) + mark
 
 
+def session_database(spark: SparkSession) -> Database | None:
+    """The database in the setting ``spark.starmart.database.url``, with the options set beside it."""
+    options = {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
+    return Database(options.pop("url"), options) if "url" in options else None
+
+
 def trial_database(spark: SparkSession) -> Database:
     """A new, empty Derby database in this process's memory, for trying jobs out in local mode."""
     if not runs_in_one_process(spark):
-        raise RuntimeError("executors cannot see an embedded database; name one that they can reach")
+        raise RuntimeError(f"executors cannot see an embedded database; set {SETTINGS_PREFIX}url")
     return Database(f"jdbc:derby:memory:trial_{uuid.uuid4().hex};create=true")

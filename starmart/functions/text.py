@@ -28,9 +28,10 @@ def count_comma_pieces(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The maximal runs of Unicode letters in ``text``, lower-cased, in order."""
-    # Runs are found first, because lower-casing can turn a letter into a letter and a mark.
-    spaced = F.lower(F.regexp_replace(text, r"\P{L}+", " "))
-    return F.array_remove(F.split(spaced, " "), "")
+    in_ascii = F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
+    # Beyond ASCII the runs are found first, as lower-casing can turn a letter into a letter and a mark.
+    in_any_script = F.array_remove(F.split(F.lower(F.regexp_replace(text, r"\P{L}+", " ")), " "), "")
+    return F.when(F.octet_length(text) == F.length(text), in_ascii).otherwise(in_any_script)
 
 
 def fingerprint(text: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +40,8 @@ def hourly_segments(
     shares = F.transform("by_hour", lambda count: count / F.col("total_checkins"))
     profiles = counted.withColumn("features", array_to_vector(shares))
     if size:
-        starts = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(attempts)]
-        models = side_by_side(checkins.sparkSession, [partial(start.fit, profiles) for start in starts])
+        fits = [partial(_fit_segments, profiles, segments, seed) for seed in range(attempts)]
+        models = side_by_side(checkins.sparkSession, fits)
         profiles = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
     else:
         profiles = profiles.withColumn("segment", F.lit(0))
@@ -103,6 +103,11 @@ def checkin_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_forecast(*read_tables(spark, source_dir, "checkins", "businesses"))
 
 
+def _fit_segments(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """Spark's default, the block solver, fails if there are fewer distinct profiles than segments."""
+    return KMeans(k=segments, seed=seed, solver="row", predictionCol="segment").fit(profiles)
+
+
 def _visits_where(condition: Column) -> Column:
     return total(F.when(condition, F.col("visits")))
 

@@ -59,8 +59,10 @@ def reviews_after_friends(reviews: DataFrame, friendships: DataFrame, within_day
         _friends_at_same_business(materialize(stays, "stays"), friend_pairs(friendships))
         .where(F.col("own.period") >= F.col("friend.period"))
         .select(
+            "user_id",
+            "business_id",
+            "friend_id",
             "own.*",
-            F.col("friend.user_id").alias("friend_id"),
             F.when(same_period, F.col("friend.first")).alias("after"),
             F.when(~same_period, F.col("friend.last") + duration(seconds)).alias("until"),
         )
@@ -91,7 +93,8 @@ def _friends_at_same_business(stays: DataFrame, pairs: DataFrame) -> DataFrame:
     """Stays ``(own, friend)`` of two friends at one business in the same or adjacent periods, both ways.
 
     Each friendship looks the stays of its less active member up among those of the other, so a hub
-    or a prolific user costs no more than their friends' own activity.
+    or a prolific user costs no more than their friends' own activity. A user has at most one stay at
+    a business per period, which bounds what a lookup finds.
     """
     activity = materialize(stays.groupBy("user_id").count(), "user-activity")
     source_is_quieter = F.col("source_stays") <= F.col("target_stays")
@@ -103,12 +106,15 @@ def _friends_at_same_business(stays: DataFrame, pairs: DataFrame) -> DataFrame:
             F.when(source_is_quieter, F.col("target")).otherwise(F.col("source")).alias("busy_id"),
         )
     )
-    stay, period = F.struct(*stays.columns), F.col("period")
-    quiet = stays.select(F.col("user_id").alias("quiet_id"), "business_id", period, stay.alias("quiet"))
-    nearby_periods = F.explode(F.array(period - 1, period, period + 1)).alias("period")
-    busy = stays.select(F.col("user_id").alias("busy_id"), "business_id", nearby_periods, stay.alias("busy"))
+
+    def stays_of(role: str) -> DataFrame:
+        times = F.struct("period", "first", "last").alias(role)
+        return stays.select(F.col("user_id").alias(f"{role}_id"), "business_id", times)
+
+    either_way = "stack(2, quiet_id, quiet, busy_id, busy, busy_id, busy, quiet_id, quiet)"
     return (
-        oriented.join(quiet, "quiet_id")
-        .join(busy, ["busy_id", "business_id", "period"])
-        .selectExpr("stack(2, quiet, busy, busy, quiet) AS (own, friend)")
+        oriented.join(stays_of("quiet"), "quiet_id")
+        .join(stays_of("busy"), ["busy_id", "business_id"])
+        .where(F.abs(F.col("quiet.period") - F.col("busy.period")) <= 1)
+        .selectExpr("business_id", f"{either_way} AS (user_id, own, friend_id, friend)")
     )

@@ -22,7 +22,7 @@ from starmart.sinks.warehouse import Warehouse
 from starmart.sources import files
 from starmart.sources.jdbc import Extract, extract_sources
 from starmart.sources.tables import Sources, read_tables
-from starmart.workspace import new_folder, side_by_side
+from starmart.workspace import materialize, new_folder, side_by_side
 
 # The warehouse's tables and the columns that identify a row of each.
 TABLE_KEYS = {
@@ -83,13 +83,16 @@ def load_warehouse(spark: SparkSession, settings: LoadSettings) -> DataFrame:
 
 
 def open_sources(spark: SparkSession, settings: LoadSettings) -> Sources:
-    """The eight sources. Those in a database are first copied into the shared folder."""
+    """The eight sources. Those in a database are first copied into the shared folder.
+
+    So are the businesses, whose JSON would otherwise be parsed again for each of their dimensions.
+    """
     table_dir = settings.table_dir
     if settings.source_database is not None:
         table_dir = new_folder(spark, "extract")
         extract_sources(spark, settings.source_database, table_dir, settings.extracts)
     return Sources(
-        files.read_business_json(spark, settings.business_json),
+        materialize(files.read_business_json(spark, settings.business_json), "businesses"),
         files.read_checkin_json(spark, settings.checkin_json),
         files.read_tip_csv(spark, settings.tip_csv),
         files.read_calendar_csv(spark, settings.calendar_csv),

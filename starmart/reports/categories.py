@@ -1,7 +1,4 @@
-"""Reports in which a business counts under every one of its categories.
-
-Reviews are always summed per business before they are repeated for its categories.
-"""
+"""Reports in which a business counts under every one of its categories."""
 
 from __future__ import annotations
 
@@ -119,17 +116,19 @@ def category_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 def complaint_terms(
     businesses: DataFrame, reviews: DataFrame, count: int = 10, min_low_reviews: int = 5
 ) -> DataFrame:
-    """Per category, the words whose reviews most often have 1 or 2 stars, from the whole texts."""
+    """Per category, the words whose reviews most often have 1 or 2 stars, from the whole texts.
+
+    Texts are split only after the join, so that their words are counted per category on the spot and
+    are never shuffled one by one.
+    """
     rated = distinct_reviews(reviews.where(has_valid_stars()), "business_id", "stars", "text")
-    per_business = (
-        rated.select("business_id", "stars", F.explode(F.array_distinct(words("text"))).alias("term"))
-        .groupBy("business_id", "term")
-        .agg(F.count("*").alias("total_reviews"), F.count_if(has_low_stars()).alias("low_reviews"))
+    mentions = rated.join(kept_businesses(businesses), "business_id").select(
+        "categories", "stars", F.explode(F.array_distinct(words("text"))).alias("term")
     )
     terms = (
-        in_each_category(per_business.join(kept_businesses(businesses), "business_id"))
+        in_each_category(mentions)
         .groupBy("category_name", "term")
-        .agg(*totals("total_reviews", "low_reviews"))
+        .agg(F.count("*").alias("total_reviews"), F.count_if(has_low_stars()).alias("low_reviews"))
         .where(F.col("low_reviews") >= min_low_reviews)
         .withColumn("low_share", F.col("low_reviews") / F.col("total_reviews"))
     )

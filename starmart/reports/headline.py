@@ -19,7 +19,8 @@ from starmart.workspace import materialize
 CATEGORIES_SHOWN = 5
 MONTHS_SHOWN = 6
 
-# The window numbers one row per calendar month, however many reviews there are.
+# The window numbers one row per calendar month, however many reviews there are. The added row of
+# zero reviews is there because Spark's ROLLUP gives no grand total for an empty table.
 _ROLL_UP_BY_DATE = """
     SELECT *, row_number() OVER (ORDER BY year, month, rolled_up DESC) AS position
     FROM (
@@ -28,9 +29,12 @@ _ROLL_UP_BY_DATE = """
             SELECT year(date) AS year, month(date) AS month, count(*) AS reviews
             FROM IDENTIFIER(:view)
             GROUP BY ALL
+            UNION ALL
+            SELECT NULL, NULL, 0
         )
         GROUP BY ROLLUP (year, month)
     )
+    WHERE total_reviews > 0 OR rolled_up = 3
 """
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.ratings import mean_stars, merged_tally, or_zero, total
 from starmart.operators.dedup import all_present
+from starmart.operators.frames import constant_rows, stack
 from starmart.operators.overlap import MAX_OWNERS_PAIRED, overlap_candidates
 from starmart.operators.ranking import top_per_group
 from starmart.operators.spatial import pairs_within
@@ -17,14 +18,19 @@ from starmart.workspace import materialize
 
 PLACE = ("state", "city", "postal_code")
 
+# The grouping id of the row in which every column of the place is summed over.
+_GRAND_TOTAL = 2 ** len(PLACE) - 1
+
 
 def roll_up_places(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Businesses, reviews, distinct authors and stars per postal code, city, state and in all."""
     located = kept_businesses(businesses, *PLACE).drop("categories")
     listings = located.groupBy(*PLACE).agg(F.count("*").alias("listed"))
     reviewed = tally_reviews(reviews, "business_id", "user_id").join(located, "business_id")
+    # Spark's rollup gives no grand total for an empty table, so a row that counts nothing is added.
+    nothing = constant_rows(businesses.sparkSession, [(0,)], "listed bigint")
     levels = (
-        listings.unionByName(reviewed, allowMissingColumns=True)
+        stack([listings, reviewed, nothing])
         .rollup(*PLACE)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
@@ -32,6 +38,7 @@ def roll_up_places(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
             F.count_distinct("user_id").alias("reviewers"),
             *merged_tally(),
         )
+        .where((F.col("business_count") > 0) | (F.col("rolled_up") == _GRAND_TOTAL))
     )
     stars = mean_stars().alias("average_stars")
     return levels.select(*PLACE, "rolled_up", "business_count", "total_reviews", "reviewers", stars)

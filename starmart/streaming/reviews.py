@@ -13,13 +13,13 @@ from starmart.plans.businesses import main_categories
 from starmart.plans.dimensions import review_attributes
 from starmart.sinks.keyed import KeyedTable
 from starmart.sinks.warehouse import Warehouse
-from starmart.streaming.runner import append_stream, for_each_batch, upsert_stream
+from starmart.streaming.runner import append_stream, first_arrivals, for_each_batch, upsert_stream
 from starmart.workspace import materialize
 
 
 def load_review_dimension(reviews: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add each arriving review to ``dim_review_live`` once, and return that table."""
-    return append_stream(_first_arrivals(reviews, *review_attributes()), warehouse, "dim_review_live")
+    return append_stream(_new_reviews(reviews, *review_attributes()), warehouse, "dim_review_live")
 
 
 def track_category_reviews(reviews: DataFrame, businesses: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -34,7 +34,7 @@ def track_category_reviews(reviews: DataFrame, businesses: DataFrame, warehouse:
     def add(batch: DataFrame, number: int) -> None:
         report.add(batch.groupBy("business_id").agg(*tally()).join(categories, "business_id"), number)
 
-    for_each_batch(_first_arrivals(reviews, "business_id", "stars"), warehouse, name, add)
+    for_each_batch(_new_reviews(reviews, "business_id", "stars"), warehouse, name, add)
     return report.read().select(*key, "total_reviews", mean_stars().alias("average_stars"))
 
 
@@ -43,7 +43,7 @@ def track_daily_ratings(reviews: DataFrame, warehouse: Warehouse) -> DataFrame:
     key = ["business_id", "a_date"]
     usable = reviews.where(all_present("business_id", "date"))
     days = (
-        _first_arrivals(usable, "business_id", day_of("date").alias("a_date"), "stars")
+        _new_reviews(usable, "business_id", day_of("date").alias("a_date"), "stars")
         .groupBy(*key)
         .agg(
             F.count("*").alias("total_reviews"),
@@ -62,7 +62,7 @@ def track_sessions(reviews: DataFrame, warehouse: Warehouse, gap_seconds: int =
     """
     key = ["user_id", "slot"]
     slots = (
-        _first_arrivals(reviews.where(all_present("user_id", "date")), "user_id", "date")
+        _new_reviews(reviews.where(all_present("user_id", "date")), "user_id", "date")
         .groupBy("user_id", period_of(F.col("date"), gap_seconds).alias("slot"))
         .agg(F.min("date").alias("first"), F.max("date").alias("last"), F.count("*").alias("reviews"))
     )
@@ -91,9 +91,10 @@ def match_tips_to_reviews(
     record is only compared with those near it in time, however long the two have known each other.
     """
     seconds, pair = within_days * SECONDS_PER_DAY, ["user_id", "business_id"]
-    tipped = dated_tips(tips).where(all_present(*pair)).select(*pair, "tip_time").dropDuplicates()
+    tipped = dated_tips(tips).where(all_present(*pair)).select(*pair, "tip_time")
+    tipped = first_arrivals(tipped, tipped.columns)
     period = period_of(F.col("tip_time"), seconds)
-    written = _first_arrivals(reviews.where(all_present(*pair, "date")), *pair, "date", "stars")
+    written = _new_reviews(reviews.where(all_present(*pair, "date")), *pair, "date", "stars")
     lag = seconds_between(F.col("date"), F.col("tip_time"))
     matches = (
         written.withColumn("period", period_of(F.col("date"), seconds))
@@ -104,5 +105,5 @@ def match_tips_to_reviews(
     return append_stream(matches, warehouse, "tip_review_matches")
 
 
-def _first_arrivals(reviews: DataFrame, *columns: Column | str) -> DataFrame:
-    return reviews.select("review_id", *columns).dropDuplicates(["review_id"])
+def _new_reviews(reviews: DataFrame, *columns: Column | str) -> DataFrame:
+    return first_arrivals(reviews.select("review_id", *columns), ["review_id"])

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.sinks.keyed import KeyedTable
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.schemas import SCHEMAS
-from starmart.workspace import LoopState, shuffle_partitions
+from starmart.workspace import LoopState, runs_in_one_process, shuffle_partitions
 
 FILES_PER_BATCH = 1000
 
@@ -23,20 +24,40 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# On a local disk, Spark's usual way of renaming a checkpoint file starts several shell commands.
+_LOCAL_STATE_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
 def read_arrivals(
     spark: SparkSession, landing_dir: str, source: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the named source's schema.
-
-    ``files_per_batch`` bounds the size of a batch, and with it what a hot key brings to one task.
-    """
+    """The Parquet files that land in a folder, as a stream with the named source's schema."""
     reader = spark.readStream.schema(SCHEMAS[source]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)
 
 
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row of a stream once, however late its copies come. Rows with equal keys are copies.
+
+    Spark sends all copies of a row to the task that remembers its key. So those that meet in one
+    Arrow batch are merged beforehand, and a row that is repeated in masses cannot swamp that task.
+    """
+
+    def merge_copies(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            distinct = pyarrow.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(merge_copies, rows.schema.toNullable()).dropDuplicates(list(key))
+
+
 def append_stream(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
     """Add the stream's new rows to ``table`` and return the whole table."""
     _run(rows.writeStream.format("parquet").option("path", warehouse.path(table)), warehouse, table)
@@ -83,6 +104,8 @@ def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are changed only for that moment."""
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    if runs_in_one_process(spark):
+        defaults |= _LOCAL_STATE_DEFAULTS
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -137,7 +137,8 @@ def _locate(spark: SparkSession, location: str):
 
 
 def _store(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+    # Nobody else reads a scratch table, so it needs no marker that says it is complete.
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
