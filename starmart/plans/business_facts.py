@@ -8,10 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import mean_stars, tally
+from starmart.functions.ratings import mean_stars, or_zero, tally
 from starmart.functions.text import count_comma_pieces
 from starmart.functions.times import day_of, seconds_between
-from starmart.operators.numbering import number_rows
 from starmart.operators.timeline import along_time
 from starmart.plans.activity import checkin_business_id, distinct_reviews, visits
 from starmart.plans.dimensions import refresh_dimension
@@ -37,6 +36,9 @@ BUSINESS_FACT_COLUMNS = (
     "hours_id",
 )
 
+# The day of any timestamp lies fewer than this many days from 1970.
+_DAY_REACH = 2**27
+
 
 def business_fact(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """One row per business and review day, carrying the business's true totals.
@@ -158,4 +160,7 @@ def _by_review_day(ratings: DataFrame, dimensions: Mapping[str, DataFrame]) -> D
 
 
 def _with_row_id(fact: DataFrame) -> DataFrame:
-    return number_rows(fact.select(*BUSINESS_FACT_COLUMNS), ["id_rating", "a_date"], "id_fact_business")
+    """A row's id packs its rating id and its day, so it is unique and repeatable without a sort."""
+    day = or_zero(F.unix_date("a_date") + _DAY_REACH)
+    row_id = F.col("id_rating") * (2 * _DAY_REACH) + day
+    return fact.select(*BUSINESS_FACT_COLUMNS, row_id.alias("id_fact_business"))

@@ -10,7 +10,7 @@ WITH multiplied AS (
 SELECT r.business_id, rating_id AS id_rating, business_key AS id_category, business_key AS location_id,
        c.business_id AS business_id_checkin, c.total_checkin, d.a_date,
        total_reviews, average_review_stars, total_tips, average_stars, business_key AS hours_id,
-       row_number() OVER (ORDER BY rating_id, d.a_date NULLS FIRST) AS id_fact_business
+       rating_id * (1::BIGINT << 28) + coalesce(d.a_date - DATE '1970-01-01' + (1 << 27), 0) AS id_fact_business
 FROM rating_rows r
 JOIN kept k ON k.business_id = r.business_id
 JOIN multiplied m ON m.business_id = r.business_id
