@@ -6,7 +6,7 @@ their estimate does not depend on the order of rows or on repeats, and small gro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.times import month_index, month_of
@@ -35,7 +35,7 @@ def author_cube(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     return (
         in_each_category(written.join(kept_businesses(businesses, "state"), "business_id"))
         .groupBy(*axes)
-        .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("authors"))
+        .agg(_author_sketch())
         .cube(*axes)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
@@ -54,7 +54,7 @@ def monthly_author_sketches(reviews: DataFrame) -> DataFrame:
     return (
         reviews.where(all_present("business_id", "user_id", "date"))
         .groupBy("business_id", month_of("date").alias("month_start"))
-        .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("authors"))
+        .agg(_author_sketch())
     )
 
 
@@ -126,3 +126,8 @@ def busiest_keys(reviews: DataFrame, share: float = 0.001) -> DataFrame:
 def approx_busiest_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the businesses and users behind a thousandth or more of all review rows."""
     return busiest_keys(read_table(spark, source_dir, "reviews"))
+
+
+def _author_sketch() -> Column:
+    """Ids are hashed first, because a sketch would skip the empty string."""
+    return F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("authors")

@@ -39,13 +39,19 @@ def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
 def _read_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
     """The named columns as strings, in whatever order and case the header lists them.
 
-    A file whose header differs from the others fails the read instead of shifting columns. Records
-    may span lines, so a file cannot be split: deliver a large source as many files.
+    A file whose header or line end differs from the others fails the read instead of shifting columns.
+    Records may span lines, so a file cannot be split: deliver a large source as many files.
     """
-    raw = spark.read.options(**_CSV_DIALECT, enforceSchema=False).csv(path)
+    raw = spark.read.options(**_CSV_DIALECT, lineSep=_line_end(spark, path), enforceSchema=False).csv(path)
     return raw.toDF(*[name.lower() for name in raw.columns]).select(*columns)
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header ends. Left to find that out itself, Spark also rewrites line breaks inside quotes."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def _with_id(records: DataFrame) -> DataFrame:
     """Leave out lines that are not JSON, which Spark reads as rows of nulls."""
     return records.where(F.col("business_id").isNotNull())
