@@ -75,6 +75,11 @@ def large_sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
+@pytest.fixture(params=["sample_dir", "large_sample_dir"])
+def each_sample_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
