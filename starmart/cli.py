@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import catalog
 from starmart.plans.load import load_warehouse, open_warehouse
+from starmart.quality.integrity import check_warehouse
 from starmart.session import local_session
 from starmart.settings import read_load_settings
 from starmart.sinks.warehouse import Warehouse
@@ -76,6 +78,13 @@ def _preview(spark: SparkSession, options: Namespace) -> None:
         rows.show(options.rows)
 
 
+def _verify(spark: SparkSession, options: Namespace) -> None:
+    broken = check_warehouse(open_warehouse(spark, options.warehouse_dir)).where("faulty_rows > 0").collect()
+    if broken:
+        sys.exit("\n".join(f"{table}: {rows} rows break the rule '{rule}'" for table, rule, rows in broken))
+    print("Every key is unique, and every fact finds its dimensions.")
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -101,8 +110,8 @@ def _parser() -> ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(handle=handle)
         added.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-        added.add_argument("--rows", type=int, default=20, help="how many rows to show")
         if has_result:
+            added.add_argument("--rows", type=int, default=20, help="how many rows to show")
             added.add_argument("--output", help="a new folder to save the result in, instead of showing it")
         return added
 
@@ -127,4 +136,8 @@ def _parser() -> ArgumentParser:
 
     preview = command("preview", _preview, "show each loaded table's schema and first rows", has_result=False)
     preview.add_argument("--warehouse-dir", required=True)
+    preview.add_argument("--rows", type=int, default=10, help="how many rows of each table to show")
+
+    verify = command("verify", _verify, "fail if a key repeats or a fact misses its dimension", has_result=False)
+    verify.add_argument("--warehouse-dir", required=True)
     return parser

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.functions.sums import total, totals
+
 TALLY = ("total_reviews", "rated_reviews", "star_sum")
 TALLY_SCHEMA = ", ".join(f"{name} bigint" for name in TALLY)
 
@@ -31,21 +33,6 @@ def mean_stars(star_sum: Column | str = "star_sum", rated: Column | str = "rated
     return F.try_divide(star_sum, rated)
 
 
-def total(count: Column | str) -> Column:
-    """A sum that is 0, not null, when there is nothing to add."""
-    return or_zero(F.sum(count))
-
-
-def totals(*names: str) -> list[Column]:
-    """The ``total`` of each named column, under the same name."""
-    return [total(name).alias(name) for name in names]
-
-
-def or_zero(count: Column | str) -> Column:
-    """A count that an outer join may have left null, with 0 in its place."""
-    return F.coalesce(count, F.lit(0))
-
-
 def has_valid_stars() -> Column:
     """Whether a review's stars are on the scale from 1 to 5."""
     return F.col("stars").between(1, 5)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import total
+from starmart.functions.sums import total
 from starmart.operators.frames import constant_rows
 from starmart.sinks.keyed import KeyedTable
 from starmart.sinks.warehouse import Warehouse

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import total
+from starmart.functions.sums import total
 from starmart.functions.times import is_before
 from starmart.network.links import friend_links
 from starmart.operators.frames import stack

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import MIDDLE_STARS, clip_to_scale, has_valid_stars, mean_stars
-from starmart.functions.ratings import merged_tally, or_zero
+from starmart.functions.ratings import MIDDLE_STARS, clip_to_scale, has_valid_stars, mean_stars, merged_tally
+from starmart.functions.sums import or_zero
 from starmart.functions.times import is_before
 from starmart.operators.dedup import all_present
 from starmart.operators.salting import pinned

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import or_zero, total
+from starmart.functions.sums import or_zero, total
 from starmart.functions.times import day_of
 from starmart.operators.dedup import all_present
 from starmart.plans.activity import visits

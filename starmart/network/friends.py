@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import or_zero
+from starmart.functions.sums import or_zero
 from starmart.functions.times import SECONDS_PER_DAY, duration, period_of
 from starmart.network.links import friend_links, friend_pairs
 from starmart.operators.dedup import all_present

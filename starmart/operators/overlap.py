@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import or_zero
+from starmart.functions.sums import or_zero
 from starmart.operators.frames import stack
 from starmart.operators.ranking import take_leading
 from starmart.workspace import materialize, materialize_measured, shuffle_partitions

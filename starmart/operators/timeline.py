@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.sums import or_zero
 from starmart.functions.times import SECONDS_PER_DAY, period_of
 
 
@@ -37,7 +38,7 @@ def along_time(
 
     carried, results = {}, {}
     for name, source in (running or {}).items():
-        carried[name] = F.coalesce(F.sum(F.sum(source)).over(earlier_periods), F.lit(0))
+        carried[name] = or_zero(F.sum(F.sum(source)).over(earlier_periods))
         results[name] = F.sum(source).over(so_far) + F.col(f"_carried_{name}")
     for name, source in (latest or {}).items():
         last_of_period = F.max_by(source, F.when(F.isnotnull(source), F.col(time)))
@@ -50,7 +51,8 @@ def along_time(
         carried[name] = F.lead(F.min_by(source, time)).over(periods)
         results[name] = F.coalesce(F.lead(source).over(inside), f"_carried_{name}")
 
-    rows = frame.withColumn("_period", period_of(F.col(time), period_seconds))
+    # Were the period nullable, Spark would filter one side of the join and compute the frame twice.
+    rows = frame.withColumn("_period", or_zero(period_of(F.col(time), period_seconds)))
     borders = rows.groupBy(*key, "_period").agg(
         *[value.alias(f"_carried_{name}") for name, value in carried.items()]
     )

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import mean_stars, or_zero, tally
+from starmart.functions.ratings import mean_stars, tally
+from starmart.functions.sums import or_zero
 from starmart.functions.text import count_comma_pieces
 from starmart.functions.times import day_of, seconds_between
 from starmart.operators.timeline import along_time

@@ -63,10 +63,14 @@ def checkin_dimension(checkins: DataFrame) -> DataFrame:
 
 
 def tip_dimension(tips: DataFrame) -> DataFrame:
+    """The ``chosen_tips``, with their date read as a time."""
+    return chosen_tips(tips.withColumn("date", parse_time(F.col("date"))))
+
+
+def chosen_tips(typed_tips: DataFrame) -> DataFrame:
     """One tip per business and user: the least by text, time and compliments, with nulls last."""
-    time = parse_time(F.col("date")).alias("date")
-    typed = tips.select("business_id", "user_id", "compliment_count", "text", time)
-    return keep_least(typed, ["business_id", "user_id"], nulls_last("text", "date", "compliment_count"))
+    tips = typed_tips.select("business_id", "user_id", "compliment_count", "text", "date")
+    return keep_least(tips, ["business_id", "user_id"], nulls_last("text", "date", "compliment_count"))
 
 
 def calendar_dimension(calendar_days: DataFrame, *attributes: str) -> DataFrame:

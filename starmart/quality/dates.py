@@ -2,49 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import or_zero
-from starmart.functions.times import day_of, epoch_seconds, iso_weekday, parse_named_day, parse_time
+from starmart.functions.sums import or_zero
+from starmart.functions.times import day_of, epoch_seconds, parse_named_day, parse_time
 from starmart.operators.dedup import all_present
 from starmart.plans.activity import tally_reviews
+from starmart.plans.calendars import derived_attributes, unlisted_days
 from starmart.plans.dimensions import calendar_dimension
 from starmart.sources.tables import read_table, read_tables
 
-# The fiscal year starts in October and is named after the calendar year in which it ends.
-FISCAL_MONTHS_AHEAD = 3
-
 _GAP_ATTRIBUTES = ("day_of_week", "day_of_year", "month_number", "quarter", "year_full", "one_month_later")
 
 
-def derived_attributes(day: str) -> dict[str, Column]:
-    """The calendar's numbers and days, as they follow from the named date column alone."""
-    fiscal_day = F.add_months(day, FISCAL_MONTHS_AHEAD)
-    return {
-        "day_of_week": iso_weekday(day),
-        "day_of_month": F.dayofmonth(day),
-        "day_of_year": F.dayofyear(day),
-        "month_number": F.month(day),
-        "quarter": F.quarter(day),
-        "year_full": F.year(day),
-        "fiscal_quarter": F.quarter(fiscal_day),
-        "fiscal_year_full": F.year(fiscal_day),
-        "tomorrow": F.date_add(day, 1),
-        "one_week_later": F.date_add(day, 7),
-        "one_month_later": F.add_months(day, 1),
-        "three_months_later": F.add_months(day, 3),
-        "one_year_later": F.add_months(day, 12),
-    }
-
-
 def missing_calendar_days(reviews: DataFrame, calendar_days: DataFrame) -> DataFrame:
     """Derived rows for the days between the first and the last review that the calendar lacks."""
     daily = tally_reviews(reviews.where(all_present("date")), day_of("date").alias("a_date"))
-    span = reviews.agg(F.sequence(F.min(day_of("date")), F.max(day_of("date"))).alias("days"))
     return (
-        span.select(F.explode("days").alias("a_date"))
-        .join(calendar_dimension(calendar_days, "year_full"), "a_date", "anti")
+        unlisted_days(reviews, calendar_days)
         .join(daily, "a_date", "left")
         .withColumns(derived_attributes("a_date"))
         .select("a_date", *_GAP_ATTRIBUTES, or_zero("total_reviews").alias("total_reviews"))

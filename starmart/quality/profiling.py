@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
-from starmart.functions.ratings import or_zero, total
+from starmart.functions.sums import or_zero, total
 from starmart.functions.text import WAREHOUSE_TEXT_WIDTH, fingerprint
 from starmart.operators.frames import constant_rows, stack
 from starmart.plans.activity import checkin_business_id

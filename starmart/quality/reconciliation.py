@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import mean_stars, or_zero
+from starmart.functions.ratings import mean_stars, tally
+from starmart.functions.sums import or_zero
 from starmart.operators.frames import stack
-from starmart.plans.activity import tally_reviews
+from starmart.plans.activity import distinct_reviews
 from starmart.plans.businesses import category_list, kept_businesses
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.tables import read_table, read_tables
@@ -39,28 +40,30 @@ def business_rejects(
 
 def reconcile_counters(businesses: DataFrame, user_profiles: DataFrame, reviews: DataFrame) -> DataFrame:
     """The review count and stars that each business and user declares, beside those of the reviews."""
-    declared, actual = F.col("review_count"), or_zero("total_reviews")
+    entity = ["kind", "entity_id"]
+    declarations = (
+        businesses.select(F.lit("business"), "business_id", "review_count", "stars")
+        .union(user_profiles.select(F.lit("user"), "user_id", "review_count", "average_stars"))
+        .toDF(*entity, "declared_reviews", "declared_stars")
+        .dropDuplicates(entity)
+    )
+    ids = [F.col("business_id").alias("business"), F.col("user_id").alias("user")]
+    mentions = distinct_reviews(reviews, "stars", *ids).unpivot("stars", ["business", "user"], *entity)
+    declared, actual = F.col("declared_reviews"), or_zero("total_reviews")
     status = (
         F.when(declared == actual, "equal")
         .when(declared > actual, "over")
         .when(declared < actual, "under")
         .otherwise("unknown")
     )
-
-    def compare(kind: str, entities: DataFrame, key: str, stars: str) -> DataFrame:
-        figures = entities.select(key, "review_count", stars).dropDuplicates([key])
-        return figures.join(tally_reviews(reviews, key), key, "left").select(
-            F.lit(kind).alias("kind"),
-            F.col(key).alias("entity_id"),
-            declared.alias("declared_reviews"),
-            actual.alias("actual_reviews"),
-            F.col(stars).alias("declared_stars"),
-            mean_stars().alias("actual_stars"),
-            status.alias("status"),
-        )
-
-    of_businesses = compare("business", businesses, "business_id", "stars")
-    return of_businesses.union(compare("user", user_profiles, "user_id", "average_stars"))
+    return declarations.join(mentions.groupBy(*entity).agg(*tally()), entity, "left").select(
+        *entity,
+        declared,
+        actual.alias("actual_reviews"),
+        "declared_stars",
+        mean_stars().alias("actual_stars"),
+        status.alias("status"),
+    )
 
 
 def counter_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import has_low_stars, has_valid_stars, or_zero, totals
+from starmart.functions.ratings import has_low_stars, has_valid_stars
+from starmart.functions.sums import or_zero, totals
 from starmart.functions.text import words
 from starmart.operators.dedup import all_present
 from starmart.operators.ranking import top_per_group

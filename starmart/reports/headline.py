@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import TALLY, mean_stars, totals
+from starmart.functions.ratings import TALLY, mean_stars
+from starmart.functions.sums import totals
 from starmart.functions.times import day_of
 from starmart.operators.frames import stack
 from starmart.operators.numbering import number_rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import hours
-from starmart.functions.ratings import total, totals
+from starmart.functions.sums import total, totals
 from starmart.functions.times import iso_weekday
 from starmart.operators.dedup import all_present
 from starmart.plans.activity import visits

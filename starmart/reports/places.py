@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import mean_stars, merged_tally, or_zero, total
+from starmart.functions.ratings import mean_stars, merged_tally
+from starmart.functions.sums import or_zero, total
 from starmart.operators.dedup import all_present
 from starmart.operators.frames import constant_rows, stack
 from starmart.operators.overlap import MAX_OWNERS_PAIRED, overlap_candidates

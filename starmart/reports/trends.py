@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from starmart.functions.ratings import mean_stars, merged_tally, or_zero, totals
+from starmart.functions.ratings import mean_stars, merged_tally
+from starmart.functions.sums import or_zero, totals
 from starmart.functions.times import day_of, month_index, month_of
 from starmart.operators.dedup import all_present
 from starmart.plans.activity import distinct_reviews, distinct_tips, tally_reviews, visits

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import mean_stars, total
+from starmart.functions.ratings import mean_stars
+from starmart.functions.sums import total
 from starmart.functions.times import ceil_to_second
 from starmart.operators.dedup import all_present
+from starmart.operators.frames import stack
 from starmart.operators.timeline import along_time
 from starmart.plans.activity import dated_tips, distinct_reviews
 from starmart.sources.tables import read_tables
 from starmart.workspace import materialize
 
+_PAIR = ["business_id", "user_id"]
+
 
 def compare_elite_reviews(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
     """Per year, the reviews of that year's elite users beside those of everyone else."""
@@ -110,42 +114,46 @@ def reviews_as_of_tips(tips: DataFrame, reviews: DataFrame) -> DataFrame:
     timeline per business, and on another per business and user, and read off running aggregates.
     Tips fall on whole seconds, so a review can move up to the next one without changing any answer.
     """
-    pair = ["business_id", "user_id"]
-    moments = dated_tips(tips).where(all_present(*pair)).select(*pair, "tip_time")
-    written = distinct_reviews(reviews.where(all_present("business_id", "date")), *pair, "date", "stars")
+    moments = dated_tips(tips).where(all_present(*_PAIR)).select(*_PAIR, "tip_time")
+    written = distinct_reviews(reviews.where(all_present("business_id", "date")), *_PAIR, "date", "stars")
     written = written.withColumn("tip_time", ceil_to_second(F.col("date")))
-    events = materialize(written.unionByName(moments, allowMissingColumns=True), "tips-and-reviews")
-    has_tip = F.bool_or(F.isnull("review_id")).alias("has_tip")
+    events = materialize(stack([written, moments]).withColumn("is_tip", F.isnull("review_id")), "tips-and-reviews")
+    by_tippers = events.join(moments.select(*_PAIR).distinct(), _PAIR, "semi")
+    return (
+        _own_reviews_at_tips(by_tippers)
+        .join(_ratings_at_tips(events), ["business_id", "tip_time"])
+        .select(*_PAIR, "tip_time", "reviews_so_far", "stars_so_far", "own_review_id", "own_stars")
+    )
+
+
+def tip_prior_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each tip its business's rating at the time and the tipper's own last review of it."""
+    return reviews_as_of_tips(*read_tables(spark, source_dir, "tips", "reviews"))
 
-    per_business = events.groupBy("business_id", "tip_time").agg(
-        F.count("review_id").alias("reviews"),
+
+def _ratings_at_tips(events: DataFrame) -> DataFrame:
+    """For each second in which a business got a tip, the number and mean stars of its reviews until then."""
+    seconds = events.groupBy("business_id", "tip_time").agg(
+        F.count("*").alias("events"),
+        F.count_if("is_tip").alias("tips"),
         F.count("stars").alias("rated"),
         total("stars").alias("stars"),
-        has_tip,
     )
-    so_far = {"reviews_so_far": "reviews", "rated_reviews": "rated", "star_sum": "stars"}
-    ratings = along_time(per_business, ["business_id"], "tip_time", running=so_far)
-
-    age = F.col("tip_time") - F.col("date")
-    newest = F.min_by(F.struct("review_id", "stars"), F.when(age.isNotNull(), F.struct(age, "review_id")))
-    by_tippers = events.join(moments.select(*pair).distinct(), pair, "semi")
-    per_pair = by_tippers.groupBy(*pair, "tip_time").agg(newest.alias("review"), has_tip)
-    own_reviews = along_time(per_pair, pair, "tip_time", latest={"own": "review"})
-
+    so_far = {"events_so_far": "events", "tips_so_far": "tips", "rated_reviews": "rated", "star_sum": "stars"}
+    reviews_so_far = (F.col("events_so_far") - F.col("tips_so_far")).alias("reviews_so_far")
     return (
-        own_reviews.where("has_tip")
-        .join(ratings.where("has_tip"), ["business_id", "tip_time"])
-        .select(
-            *pair,
-            "tip_time",
-            "reviews_so_far",
-            mean_stars().alias("stars_so_far"),
-            F.col("own.review_id").alias("own_review_id"),
-            F.col("own.stars").alias("own_stars"),
-        )
+        along_time(seconds, ["business_id"], "tip_time", running=so_far)
+        .where(F.col("tips") > 0)
+        .select("business_id", "tip_time", reviews_so_far, mean_stars().alias("stars_so_far"))
     )
 
 
-def tip_prior_review(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each tip its business's rating at the time and the tipper's own last review of it."""
-    return reviews_as_of_tips(*read_tables(spark, source_dir, "tips", "reviews"))
+def _own_reviews_at_tips(events: DataFrame) -> DataFrame:
+    """For each second in which a user tipped a business, their latest review of it until then."""
+    newest_first = F.when(~F.col("is_tip"), F.struct(F.col("tip_time") - F.col("date"), "review_id"))
+    review = F.struct(F.col("review_id").alias("own_review_id"), F.col("stars").alias("own_stars"))
+    seconds = events.groupBy(*_PAIR, "tip_time").agg(
+        F.min_by(review, newest_first).alias("review"), F.bool_or("is_tip").alias("has_tip")
+    )
+    timeline = along_time(materialize(seconds, "tipper-seconds"), _PAIR, "tip_time", latest={"own": "review"})
+    return timeline.where("has_tip").select(*_PAIR, "tip_time", "own.*")

@@ -10,7 +10,7 @@ from typing import Any
 
 from starmart.database import Database
 from starmart.plans.load import LoadSettings
-from starmart.sources.jdbc import DateRanges, Extract
+from starmart.sources.jdbc import DateRanges, Extract, NumberRanges
 
 
 def read_load_settings(path: str | Path) -> LoadSettings:
@@ -24,8 +24,12 @@ def read_load_settings(path: str | Path) -> LoadSettings:
     return LoadSettings(**values, extracts=extracts)
 
 
-def _extract(ranges: dict[str, Any] | None = None, **what: str) -> Extract:
-    return Extract(**what, ranges=DateRanges(**ranges) if ranges else None)
+def _extract(date_ranges: dict | None = None, number_ranges: dict | None = None, **what: str) -> Extract:
+    if date_ranges and number_ranges:
+        raise ValueError("an extract has date_ranges or number_ranges, never both")
+    if date_ranges:
+        return Extract(**what, ranges=DateRanges(**date_ranges))
+    return Extract(**what, ranges=NumberRanges(**number_ranges) if number_ranges else None)
 
 
 def _with_environment(value: Any) -> Any:

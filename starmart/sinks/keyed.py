@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.functions.ratings import totals
+from starmart.functions.sums import totals
 from starmart.operators.dedup import keep_greatest
 from starmart.operators.frames import as_struct, constant_rows, stack
 from starmart.sinks.warehouse import Warehouse

@@ -8,7 +8,7 @@ import pytest
 from starmart.database import SETTINGS_PREFIX, Database, session_database, trial_database
 from starmart.plans.extracts import typed_database_load
 from starmart.sinks.jdbc import load_table, to_warehouse_types, write_options
-from starmart.sources.jdbc import DateRanges, Extract, default_extracts, extract_sources, read_extract
+from starmart.sources.jdbc import DateRanges, Extract, NumberRanges, default_extracts, extract_sources, read_extract
 from starmart.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import at, frame
@@ -56,6 +56,7 @@ def test_the_extract_equals_the_database(spark, source_database, awkward_dir, tm
         DateRanges("date", 2, "2020-02-28", "2020-03-01"),
         DateRanges("date", 5, "2020-02-29", "2020-02-29"),
         DateRanges("date", 3, "1990-01-01", "1991-01-01"),
+        NumberRanges("funny", 3),
     ],
 )
 def test_ranges_divide_the_work_and_never_filter(spark, source_database, awkward_dir, ranges):

@@ -52,7 +52,7 @@ def test_rolling_authors_are_within_five_percent(spark, source_dir, warehouse):
 
 
 def test_a_sketch_stays_small_for_a_huge_audience(spark):
-    reviews = spark.range(300_000).selectExpr("'b' AS business_id", "string(id) AS user_id", "DATE '2019-03-04' AS date")
+    reviews = spark.sql("SELECT 'b' business_id, string(id) user_id, DATE '2019-03-04' date FROM range(300000)")
     sketches = estimates.monthly_author_sketches(reviews)
     assert len(sketches.first().authors) < 140_000
     assert estimates.rolling_authors(sketches).first().trailing_reviewers == pytest.approx(300_000, rel=0.05)

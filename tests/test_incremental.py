@@ -1,5 +1,7 @@
 """Merges and the backfill: neither batches, nor their order, nor repeats, nor stops change the result."""
 
+import csv
+import io
 from pathlib import Path
 
 import pytest
@@ -13,9 +15,13 @@ from starmart.incremental.review_changes import (
     dim_review_upsert,
     in_batches,
 )
+from starmart.incremental.tip_deliveries import dim_tip_upsert
+from starmart.plans.dimensions import dim_tip
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.tables import read_table, read_tables
+from starmart.sources.tip_files import FILE_FIELDS
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.rows import read_rows, write_tables
 from tests.stopping import stopped_before_finishing
 
 
@@ -58,6 +64,23 @@ def test_a_location_keeps_its_id_through_every_merge(spark, awkward_dir, warehou
     assert_same_rows(stepwise.read().drop("location_id"), at_once.read().drop("location_id"))
 
 
+def test_merging_tip_files_equals_loading_all_tips_at_once(spark, awkward_dir, warehouse, tmp_path):
+    def as_file(tips: list[dict]) -> str:
+        content = io.StringIO(newline="")
+        writer = csv.DictWriter(content, FILE_FIELDS)
+        writer.writeheader()
+        writer.writerows(tips)
+        return content.getvalue()
+
+    # A delivered file cannot tell an empty value from a null.
+    tips = [{name: value or None for name, value in row.items()} for row in read_rows(awkward_dir, "tips")]
+    files = [(number, as_file(tips[number::3])) for number in (1, 2)]
+    split_dir = write_tables(tmp_path / "split", tips=tips[::3], tip_files=files)
+    whole_dir = write_tables(tmp_path / "whole", tips=tips)
+    for _ in range(2):
+        assert_matches_sql(dim_tip_upsert(spark, split_dir, warehouse.folder), dim_tip, whole_dir)
+
+
 def test_a_restart_keeps_finished_months_and_replaces_half_written_ones(spark, awkward_dir, warehouse):
     def stored_files() -> set[Path]:
         return set(Path(warehouse.path("reviews_by_month")).rglob("*.parquet"))

@@ -9,8 +9,10 @@ import pytest
 
 from starmart import catalog, cli
 from starmart.database import trial_database
+from starmart.plans.calendars import derived_calendar
 from starmart.plans.dimensions import validated_calendar_dimension
 from starmart.plans.load import TABLE_KEYS, LoadSettings, load_warehouse, open_warehouse, publish
+from starmart.quality.integrity import check_warehouse
 from starmart.settings import read_load_settings
 from starmart.sinks.jdbc import to_warehouse_types
 from starmart.sources.jdbc import DateRanges, Extract, default_extracts, read_extract
@@ -87,6 +89,18 @@ def test_the_fact_finds_its_own_business_in_every_dimension_view(spark, tables):
     assert linked.count() == tables["fact_business"].count() > 0
 
 
+def test_a_fresh_load_passes_the_integrity_check(settings, summary, capsys):
+    cli.main(["verify", "--warehouse-dir", settings.warehouse_dir])
+    assert "Every key is unique" in capsys.readouterr().out
+
+
+def test_the_integrity_check_finds_shifted_ids_and_repeated_keys(tables):
+    hours, users = tables["dim_hours"], tables["dim_user"]
+    spoiled = {"dim_hours": hours.withColumn("hours_id", hours.hours_id + 1), "dim_user": users.union(users.limit(1))}
+    expected = [("fact_business", "found in dim_hours", tables["fact_business"].count()), ("dim_user", "unique key", 2)]
+    assert_same_rows(check_warehouse(tables | spoiled).where("faulty_rows > 0"), expected)
+
+
 def test_the_target_database_holds_the_same_tables(spark, tables, settings):
     for name, rows in tables.items():
         loaded = read_extract(spark, settings.target_database, Extract(table=name))
@@ -115,6 +129,12 @@ def test_two_different_rows_for_a_day_stop_the_load(spark):
         validated_calendar_dimension(frame(spark, "calendar_days", days))
 
 
+def test_derived_calendar_rows_read_like_delivered_ones(spark, sample_dir):
+    delivered = validated_calendar_dimension(read_table(spark, sample_dir, "calendar_days")).dropna()
+    derived = derived_calendar(delivered.select("a_date"))
+    assert_same_rows(derived, delivered.select(*derived.columns))
+
+
 def test_tables_come_from_a_folder_or_a_database_but_not_both(settings):
     with pytest.raises(ValueError, match="either table_dir or source_database"):
         replace(settings, table_dir="elsewhere")
