@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
@@ -40,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if problem := _misuse(options):
         parser.error(problem)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else SparkSession.builder.getOrCreate()
     try:
         options.handle(spark, options)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from starmart.workspace import runs_in_one_process
+from starmart.session import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.starmart.database."
 

@@ -32,7 +32,7 @@ class TipDimension:
     def merge(self, files: DataFrame) -> None:
         """Let the tips in delivered files compete with the stored ones. Only their pairs are written."""
         delivered = materialize(_keyed(chosen_tips(accepted_tips(split_records(files)))), "delivered-tips")
-        rivals = self._table.read().join(delivered, "pair", "semi").select("pair.*", "*")
+        rivals = self._table.rows_for(delivered).select("pair.*", "*")
         self._table.upsert(_keyed(chosen_tips(stack([rivals, delivered]))))
 
     def read(self) -> DataFrame:

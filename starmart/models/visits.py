@@ -13,8 +13,9 @@ from starmart.functions.sums import or_zero, total
 from starmart.functions.times import day_of
 from starmart.operators.dedup import all_present
 from starmart.plans.activity import visits
+from starmart.session import side_by_side
 from starmart.sources.tables import read_table, read_tables
-from starmart.workspace import materialize, materialize_measured, side_by_side
+from starmart.workspace import materialize, materialize_measured
 
 # How many visits a state needs before its own weekly and yearly rhythm counts for half.
 _RHYTHM_PRIOR_VISITS = 200

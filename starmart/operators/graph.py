@@ -109,11 +109,11 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Chains are crossed in one jump, so their length does not add to the number of iterations.
     """
     steps = materialize(both_ways(edges).withColumn("length", F.lit(1)), "links")
-    links = steps.unionByName(_jumps_into_chains(steps))
+    links = steps.unionByName(_jumps_into_chains(steps, origins))
     state = LoopState(edges.sparkSession, "distances")
-    start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin"), F.lit(True).alias("improved"))
+    start = origins.selectExpr("node", "0 AS hops", "node AS origin", "true AS improved")
     improvements = F.count_if("improved")
-    best, improved = state.store_measured(origins.select("node", F.inline(F.array(start))), improvements)
+    best, improved = state.store_measured(start, improvements)
     with pinned(links, "source") as along_links:
         while improved:
             offers = along_links(best.where("improved").withColumnRenamed("node", "source")).select(
@@ -126,13 +126,14 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return best.drop("improved")
 
 
-def _jumps_into_chains(links: DataFrame) -> DataFrame:
-    """An edge, with its ``length``, to each node of degree two from both ends of the chain it is in.
+def _jumps_into_chains(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """An edge, with its ``length``, to each inner node of a chain from both ends of that chain.
 
-    Every such node starts a walk in each direction. A walk is extended by the onward walk of the
-    node it has reached, which doubles its length. Walks around a ring never end and are dropped.
+    An inner node has two neighbours and is no origin. It starts a walk in each direction. A walk is
+    extended by the onward walk of the node it has reached, which doubles its length. Walks around a
+    ring never end and are dropped.
     """
-    inner = links.groupBy("source").count().where(F.col("count") == 2)
+    inner = links.groupBy("source").count().where(F.col("count") == 2).join(origins.toDF("source"), "source", "anti")
     walks = links.join(inner, "source", "semi").selectExpr(
         "source AS start", "target AS first", "source AS last", "target AS end", "length", "false AS ended"
     )

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from starmart.functions.sums import or_zero
 from starmart.operators.frames import stack
 from starmart.operators.ranking import take_leading
-from starmart.workspace import materialize, materialize_measured, shuffle_partitions
+from starmart.session import shuffle_partitions
+from starmart.workspace import materialize, materialize_measured
 
 MAX_OWNERS_PAIRED = 512
 

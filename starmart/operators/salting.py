@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.workspace import shuffle_partitions
+from starmart.session import shuffle_partitions
 
 # A key with fewer rows than this is not worth splitting, however small its table is.
 MIN_ROWS_PER_SALT = 20_000

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.geo import EARTH_RADIUS_METRES, cartesian, great_circle_metres
-from starmart.workspace import materialize_measured, shuffle_partitions
+from starmart.session import shuffle_partitions
+from starmart.workspace import materialize_measured
 
 POINTS_PER_TILE = 256
 

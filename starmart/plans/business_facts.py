@@ -15,9 +15,9 @@ from starmart.functions.times import day_of, seconds_between
 from starmart.operators.timeline import along_time
 from starmart.plans.activity import checkin_business_id, distinct_reviews, visits
 from starmart.plans.dimensions import refresh_dimension
+from starmart.session import side_by_side
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.tables import read_table, read_tables
-from starmart.workspace import side_by_side
 
 # The dimensions whose surrogate ids the business facts carry.
 LINKED_DIMENSIONS = ("dim_rating", "dim_category", "dim_location", "dim_hours")

@@ -17,12 +17,13 @@ from starmart.plans.businesses import categorised_listings
 from starmart.plans.dimensions import DIMENSIONS
 from starmart.plans.user_facts import user_fact
 from starmart.reports import headline
+from starmart.session import side_by_side
 from starmart.sinks.jdbc import load_table
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources import files
 from starmart.sources.jdbc import Extract, extract_sources
 from starmart.sources.tables import Sources, read_tables
-from starmart.workspace import materialize, new_folder, side_by_side
+from starmart.workspace import materialize, new_scratch_folder
 
 # The warehouse's tables and the columns that identify a row of each.
 TABLE_KEYS = {
@@ -89,7 +90,7 @@ def open_sources(spark: SparkSession, settings: LoadSettings) -> Sources:
     """
     table_dir = settings.table_dir
     if settings.source_database is not None:
-        table_dir = new_folder(spark, "extract")
+        table_dir = new_scratch_folder(spark, "extract")
         extract_sources(spark, settings.source_database, table_dir, settings.extracts)
     return Sources(
         materialize(files.read_business_json(spark, settings.business_json), "businesses"),

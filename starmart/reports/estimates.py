@@ -24,6 +24,9 @@ SKETCH_BITS = 13
 RANK_ACCURACY = 1000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Each task that looks for busy ids leaves a set of counters, and one task has to merge them all.
+_MAX_COUNTER_SETS = 2000
+
 
 def author_cube(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Estimated distinct review authors in every grouping of state, year and category.
@@ -105,16 +108,13 @@ def busiest_keys(reviews: DataFrame, share: float = 0.001) -> DataFrame:
     misses no busy one. A second pass counts only those, so neither pass shuffles the other ids.
     """
     ids = reviews.select(F.col("business_id").alias("business"), F.col("user_id").alias("user"))
-    proposals = ids.freqItems(ids.columns, support=share / 2).first()
-    proposed = [
-        F.struct(F.lit(kind).alias("kind"), F.when(F.col(kind).isin(busy), F.col(kind)).alias("entity_id"))
-        for kind, busy in zip(ids.columns, proposals)
-    ]
-    named = [F.when(all_present(kind), entry) for kind, entry in zip(ids.columns, proposed)]
-    # All other ids fall into one group with a null id, which completes the kind's total.
+    lists = ids.coalesce(_MAX_COUNTER_SETS).freqItems(ids.columns, support=share / 2).toDF(*ids.columns)
+    proposed = lists.unpivot([], None, "kind", "ids").select("kind", F.explode("ids").alias("id"))
+    # All other ids fall into one group with a null entity_id, which completes the kind's total.
     return (
-        ids.select(F.inline(F.array(*named)))
-        .where(all_present("kind"))
+        ids.unpivot([], None, "kind", "id")
+        .where(all_present("id"))
+        .join(F.broadcast(proposed.withColumn("entity_id", F.col("id"))), ["kind", "id"], "left")
         .groupBy("kind", "entity_id")
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("all_rows", F.sum("estimated_rows").over(Window.partitionBy("kind")))

@@ -1,11 +1,17 @@
-"""A session for one machine. On a cluster, jobs take the session that the caller already has."""
+"""Starting a session on one machine, and making the most of whichever session a job is given."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # On small data nearly all time goes to planning and compiling, which these settings shorten.
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,3 +27,23 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A local-mode session with one shuffle partition per core; ``settings`` override the defaults."""
     chosen = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
     return SparkSession.builder.master(f"local[{cores}]").appName("starmart").config(map=chosen).getOrCreate()
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where tasks share its disk and memory."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions; in local mode, unless it is set, one per core."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None and runs_in_one_process(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark jobs at the same time, so that small ones fill idle executors."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.file_system import create_marker, list_names
 from starmart.functions.sums import totals
 from starmart.operators.dedup import keep_greatest
 from starmart.operators.frames import as_struct, constant_rows, stack
 from starmart.sinks.warehouse import Warehouse
-from starmart.workspace import create_marker, list_names
+
+_log = logging.getLogger(__name__)
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -71,15 +74,18 @@ class KeyedTable:
     def add(self, amounts: DataFrame, batch: int) -> None:
         """Add ``amounts``, any number of rows per key, to a table whose other columns are all sums."""
         sums = totals(*[name for name in self._schema.names if name not in self._key])
-        affected = self.read().join(amounts.select(*self._key).distinct(), self._key, "semi")
-        self.upsert(stack([affected, amounts]).groupBy(*self._key).agg(*sums), batch)
+        self.upsert(stack([self.rows_for(amounts), amounts]).groupBy(*self._key).agg(*sums), batch)
+
+    def rows_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``. For a small batch the table is scanned, not shuffled."""
+        return self.read().join(rows.select(*self._key).distinct(), self._key, "semi")
 
     def newer_rows(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Per key, the newest of ``rows`` by the ``version`` columns, if it beats the stored row.
 
         That row, if there is one, is attached as the struct ``stored``. A null version is the oldest.
         """
-        stored = self.read().select(*self._key, F.struct("*").alias("stored"))
+        stored = self.rows_for(rows).select(*self._key, F.struct("*").alias("stored"))
         stored_version = F.struct(*[F.col(f"stored.{name}").alias(name) for name in version])
         newest = keep_greatest(rows, self._key, version)
         return newest.join(stored, self._key, "left").where(F.struct(*version) > stored_version)
@@ -125,3 +131,4 @@ class KeyedTable:
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
         rows.select(*typed, F.lit(batch).cast("long").alias("batch")).write.parquet(f"{self._folder}/{name}")
         create_marker(self._spark, f"{self._folder}/finished/{name}")
+        _log.info("stored the %s of batch %d in %s", kind, batch, self._folder)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.workspace import new_folder, side_by_side
+from starmart.session import side_by_side
+from starmart.workspace import new_folder
+
+_log = logging.getLogger(__name__)
 
 
 class Warehouse:
@@ -27,6 +31,7 @@ class Warehouse:
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, offer it as the temporary view ``name`` and return what is stored."""
         rows.write.parquet(self.path(name), mode="overwrite")
+        _log.info("replaced %s", self.path(name))
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         stored.createOrReplaceTempView(name)
         return stored

@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starmart.session import side_by_side
 from starmart.sinks.keyed import KeyedTable
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.business_lines import LINE_VERSION, is_usable, parse_business_lines, unusable_lines
 from starmart.streaming.runner import for_each_batch
-from starmart.workspace import side_by_side
 
 
 def latest_businesses(warehouse: Warehouse) -> KeyedTable:

@@ -9,10 +9,11 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from starmart.session import runs_in_one_process, shuffle_partitions
 from starmart.sinks.keyed import KeyedTable
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.schemas import SCHEMAS
-from starmart.workspace import LoopState, runs_in_one_process, shuffle_partitions
+from starmart.workspace import LoopState
 
 FILES_PER_BATCH = 1000
 

@@ -6,37 +6,21 @@ checkpointed plan, tells the optimizer its true size, so later joins are planned
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from starmart.file_system import locate
+from starmart.session import runs_in_one_process
 
-Result = TypeVar("Result")
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The scratch tables that this process has made and not yet removed.
 _scratch_folders: set[str] = set()
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is in local mode, where tasks share its disk and memory."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions; in local mode, unless it is set, one per core."""
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is None and runs_in_one_process(spark):
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(setting))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only local mode may fall back on a temporary one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -54,14 +38,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starmart/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that ``remove_scratch_tables`` will remove."""
+    folder = new_folder(spark, purpose)
+    _scratch_folders.add(folder)
+    return folder
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a new scratch table and return that table."""
-    return _store(frame, _new_scratch_folder(frame.sparkSession, purpose))
+    return _store(frame, new_scratch_folder(frame.sparkSession, purpose))
 
 
 def materialize_measured(frame: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
     """Like ``materialize``, and also return the aggregate ``measure``, taken in the same pass."""
-    return _store_measured(frame, _new_scratch_folder(frame.sparkSession, purpose), measure)
+    return _store_measured(frame, new_scratch_folder(frame.sparkSession, purpose), measure)
 
 
 class LoopState:
@@ -83,7 +74,7 @@ class LoopState:
         return stored
 
     def _next_folder(self) -> str:
-        self._own_folders.append(_new_scratch_folder(self._spark, self._purpose))
+        self._own_folders.append(new_scratch_folder(self._spark, self._purpose))
         return self._own_folders[-1]
 
     def _remove_superseded(self) -> None:
@@ -97,45 +88,13 @@ def remove_scratch_tables(spark: SparkSession) -> None:
         _remove_scratch_folder(spark, folder)
 
 
-def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark jobs at the same time, so that small ones fill idle executors."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of any Hadoop file system; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
-
-
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file that does not exist yet."""
-    file_system, path = _locate(spark, location)
-    file_system.create(path, False).close()
-
-
-def _new_scratch_folder(spark: SparkSession, purpose: str) -> str:
-    folder = new_folder(spark, purpose)
-    _scratch_folders.add(folder)
-    return folder
-
-
 def _remove_scratch_folder(spark: SparkSession, folder: str) -> None:
     if folder in _scratch_folders:
-        file_system, path = _locate(spark, folder)
+        file_system, path = locate(spark, folder)
         file_system.delete(path, True)
         _scratch_folders.discard(folder)
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
-
-
 def _store(frame: DataFrame, folder: str) -> DataFrame:
     # Nobody else reads a scratch table, so it needs no marker that says it is complete.
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)

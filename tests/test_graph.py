@@ -3,10 +3,12 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from starmart.operators import graph
+from starmart.workspace import LoopState
 from tests.comparing import assert_same_rows
 from tests.rows import frame
 
@@ -65,6 +67,14 @@ def test_nearest_origins_equal_a_breadth_first_search(spark, edges, neighbours):
     assert_same_rows(found, [(node, *best) for node, best in breadth_first(neighbours, ORIGINS).items()])
 
 
+def test_a_long_chain_with_an_origin_inside_takes_few_iterations(spark):
+    chain = spark.range(1000).selectExpr("id AS source", "id + 1 AS target")
+    with patch.object(LoopState, "store_measured", autospec=True, side_effect=LoopState.store_measured) as store:
+        found = graph.nearest_origins(chain, frame(spark, "node bigint", [(400,)]))
+    assert_same_rows(found, [(node, abs(node - 400), 400) for node in range(1001)])
+    assert store.call_count < 20
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_page_rank_equals_power_iteration(spark, edges, iterations):
     scores, degrees = dict.fromkeys(NODES, 1 / len(NODES)), Counter(source for source, _ in EDGES)
