@@ -16,6 +16,7 @@ from starmart.quality.integrity import check_warehouse
 from starmart.session import local_session
 from starmart.settings import read_load_settings
 from starmart.sinks.warehouse import Warehouse
+from starmart.sources.intake import land_sources
 from starmart.sources.tables import read_table
 from starmart.streaming import businesses, reviews
 from starmart.streaming.runner import FILES_PER_BATCH, read_arrivals
@@ -54,6 +55,10 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     _deliver(load_warehouse(spark, read_load_settings(options.settings)), options)
 
 
+def _extract(spark: SparkSession, options: Namespace) -> None:
+    _deliver(land_sources(spark, read_load_settings(options.settings), options.source_dir), options)
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     where = {"warehouse_dir": options.warehouse_dir} if options.warehouse_dir else {}
     _deliver(catalog.jobs()[options.job](spark, options.source_dir, **where), options)
@@ -121,6 +126,10 @@ def _parser() -> ArgumentParser:
     load = command("load", _load, "replace all dimensions and facts")
     load.add_argument("settings", help="a TOML file with the locations and connections")
 
+    extract = command("extract", _extract, "copy the sources into a new folder of source tables")
+    extract.add_argument("settings", help="a TOML file with the locations and connections")
+    extract.add_argument("--source-dir", required=True)
+
     run = command("run", _run, "run one job on a folder of source tables")
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     run.add_argument("--source-dir", required=True)

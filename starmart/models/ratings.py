@@ -11,10 +11,10 @@ from starmart.functions.ratings import MIDDLE_STARS, clip_to_scale, has_valid_st
 from starmart.functions.sums import or_zero
 from starmart.functions.times import is_before
 from starmart.operators.dedup import all_present
-from starmart.operators.salting import pinned
+from starmart.operators.joins import look_up, pinned
 from starmart.plans.activity import distinct_reviews, tally_reviews
 from starmart.sources.tables import read_table
-from starmart.workspace import LoopState, materialize_measured
+from starmart.workspace import iterate, materialize_measured
 
 # Reviews from this day on are held out of training.
 HOLDOUT_START = "2020-01-01"
@@ -32,11 +32,8 @@ class BiasModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_stars`` to rows with a user and a business. Unknown ones have no bias."""
         stars = clip_to_scale(self.mean + or_zero("business_bias") + or_zero("user_bias"))
-        return (
-            pairs.join(self.businesses, "business_id", "left")
-            .join(self.users, "user_id", "left")
-            .select(*pairs.columns, stars.alias("predicted_stars"))
-        )
+        biased = look_up(look_up(pairs, self.businesses, "business_id", "left"), self.users, "user_id", "left")
+        return biased.select(*pairs.columns, stars.alias("predicted_stars"))
 
 
 def fit_biases(reviews: DataFrame, iterations: int, shrinkage: float = 5.0) -> BiasModel:
@@ -54,13 +51,15 @@ def fit_biases(reviews: DataFrame, iterations: int, shrinkage: float = 5.0) -> B
         bias = F.sum(unexplained) / (F.sum("rated_reviews") + shrinkage)
         return joined.groupBy(f"{side}_id").agg(bias.alias(f"{side}_bias"))
 
-    state = LoopState(reviews.sparkSession, "business-biases")
-    businesses = state.store(refit(pairs.withColumn("user_bias", F.lit(0.0)), "business", "user"))
+    first_fit = refit(pairs.withColumn("user_bias", F.lit(0.0)), "business", "user")
     with pinned(pairs, "business_id") as by_business, pinned(pairs, "user_id") as by_user:
-        for _ in range(iterations - 1):
+
+        def refit_both(businesses: DataFrame) -> DataFrame:
             users = refit(by_business(businesses), "user", "business")
-            businesses = state.store(refit(by_user(users), "business", "user"))
-    return BiasModel(mean, pairs, businesses, refit(pairs.join(businesses, "business_id"), "user", "business"))
+            return refit(by_user(users), "business", "user")
+
+        fitted = iterate(first_fit, refit_both, iterations - 1, "business-biases")
+    return BiasModel(mean, pairs, fitted, refit(look_up(pairs, fitted, "business_id"), "user", "business"))
 
 
 def adjust_ratings(reviews: DataFrame, iterations: int = 10) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.times import is_before
 from starmart.models.ratings import HOLDOUT_START
 from starmart.operators.dedup import all_present
+from starmart.operators.joins import look_up
 from starmart.operators.ranking import take_leading, top_per_group
 from starmart.sources.tables import read_table
 from starmart.workspace import materialize, materialize_measured
@@ -79,9 +80,7 @@ def _choose_markets(
     sizes = other_side.groupBy("market").agg((F.sum("reach") / pair_count).alias("market_share"))
     shortfall = F.col("reach") * F.col("market_share") - F.col("count")
     return (
-        partners.groupBy(key, "market")
-        .count()
-        .join(materialize(sizes, "market-sizes"), "market")
+        look_up(partners.groupBy(key, "market").count(), sizes, "market")
         .join(choosers.select(key, "reach"), key)
         .groupBy(key, "reach")
         .agg(F.min(F.struct(shortfall, "market"))["market"].alias("market"))

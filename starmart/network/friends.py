@@ -9,6 +9,7 @@ from starmart.functions.sums import or_zero
 from starmart.functions.times import SECONDS_PER_DAY, duration, period_of
 from starmart.network.links import friend_links, friend_pairs
 from starmart.operators.dedup import all_present
+from starmart.operators.joins import look_up
 from starmart.operators.overlap import MAX_OWNERS_PAIRED, overlap_candidates
 from starmart.operators.ranking import top_per_group
 from starmart.plans.activity import distinct_reviews
@@ -72,7 +73,7 @@ def reviews_after_friends(reviews: DataFrame, friendships: DataFrame, within_day
     widest = leads.groupBy(*stay_key).agg(F.min("after").alias("after"), F.max("until").alias("until"))
     followed = leads.groupBy("user_id").agg(F.count_distinct("friend_id").alias("followed_friends"))
     return (
-        written.join(materialize(widest, "widest-leads"), stay_key, "left")
+        look_up(written, widest, stay_key, "left")
         .groupBy("user_id")
         .agg(F.count("*").alias("total_reviews"), F.count_if(_follows("date")).alias("following_reviews"))
         .join(followed, "user_id", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.network.links import friend_pairs, listed_users, listings
 from starmart.operators import graph
 from starmart.operators.dedup import all_present
+from starmart.operators.joins import look_up
 from starmart.sources.tables import read_table, read_tables
 from starmart.workspace import materialize
 
@@ -16,7 +17,7 @@ def connected_groups(friendships: DataFrame) -> DataFrame:
     """Each listed user with the least id and the size of the group that friendships connect them to."""
     labels = materialize(graph.connected_components(friend_pairs(friendships)), "components")
     groups = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    grouped = labels.join(materialize(groups, "component-sizes"), "label")
+    grouped = look_up(labels, groups, "label")
     return (
         listed_users(friendships)
         .join(grouped, "node", "left")
@@ -47,8 +48,7 @@ def friend_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
 def close_circles(friendships: DataFrame, iterations: int = 10) -> DataFrame:
     """Each user who has a friend, with the circle that label propagation puts them in and its size."""
     labels = graph.propagate_labels(friend_pairs(friendships), iterations)
-    sizes = materialize(labels.groupBy("label").count(), "community-sizes")
-    circles = labels.join(sizes, "label").select("node", "label", "count")
+    circles = look_up(labels, labels.groupBy("label").count(), "label").select("node", "label", "count")
     return circles.toDF("user_id", "community_id", "community_size")
 
 

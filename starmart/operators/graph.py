@@ -12,8 +12,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.salting import pinned
-from starmart.workspace import LoopState, materialize, materialize_measured
+from starmart.operators.joins import pinned
+from starmart.workspace import LoopState, iterate, materialize, materialize_measured
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -92,14 +92,15 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     """
     links = both_ways(edges)
     links = materialize(links.union(links.select("source", "source").distinct()), "links")
-    labels = links.where(F.col("source") == F.col("target")).toDF("source", "label")
-    state = LoopState(edges.sparkSession, "labels")
+    own_labels = links.where(F.col("source") == F.col("target")).toDF("source", "label")
     winner = F.min(F.struct(-F.col("count"), "label"))["label"]
     with pinned(links, "source") as along_links:
-        for _ in range(iterations):
+
+        def vote(labels: DataFrame) -> DataFrame:
             votes = along_links(labels).groupBy("target", "label").count()
-            labels = state.store(votes.groupBy("target").agg(winner).toDF("source", "label"))
-    return labels.toDF("node", "label")
+            return votes.groupBy("target").agg(winner).toDF("source", "label")
+
+        return iterate(own_labels, vote, iterations, "labels").toDF("node", "label")
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:

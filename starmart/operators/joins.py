@@ -1,4 +1,4 @@
-"""Joining the same large table again and again without shuffling it again or overloading a task."""
+"""Joins of many rows to one row per key, where one key may hold much of the data."""
 
 from __future__ import annotations
 
@@ -13,6 +13,18 @@ from starmart.session import shuffle_partitions
 # A key with fewer rows than this is not worth splitting, however small its table is.
 MIN_ROWS_PER_SALT = 20_000
 
+_KEEP_ALL_PARTITIONS = 1_000_000
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a table that has one row per ``key``, so that Spark can split a hot key.
+
+    Spark broadcasts the table if it turns out small. Otherwise adaptive execution shares a hot partition
+    out among tasks, but only if both sides come straight from a shuffle, which a table that was just
+    grouped by the key does not. Coalescing makes Spark forget that grouping and moves no data itself.
+    """
+    return rows.join(table.coalesce(_KEEP_ALL_PARTITIONS), key, how)
+
 
 @contextmanager
 def pinned(

@@ -7,6 +7,7 @@ Owners who share nothing but popular items are found differently. Those with the
 are twins: interchangeable but for the tie-break. Each class of twins is treated as one owner, which
 makes most popular items rare, and only the first few members of a class are ever proposed. Items
 that are still popular go through the same step again, with fewer items and so with fewer classes.
+The work stays quadratic in the classes only if many popular items have unrelated owners.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from starmart.session import shuffle_partitions
 from starmart.workspace import materialize, materialize_measured
 
 MAX_OWNERS_PAIRED = 512
+_OWNERS_PER_BLOCK = 64
 
 # Each further step accepts this many times more classes per item, so that the steps come to an end.
 _WIDENING = 4
@@ -70,17 +72,7 @@ def _pairs_through_rare_items(
     owner_counts = members.groupBy("item").count().where(F.col("count") > 1)
     owner_counts, most_owners = materialize_measured(owner_counts, "item-owners", F.max("count"))
     is_rare = F.col("count") <= max_owners
-    # Pairing yields far more than it reads, so its partitions must not be merged by input size.
-    rare = members.join(owner_counts.where(is_rare), "item", "semi")
-    rare = rare.repartition(shuffle_partitions(members.sparkSession), "item")
-    pairs = (
-        rare.groupBy("item")
-        .agg(F.sort_array(F.collect_list("owner")).alias("owners"))
-        .select("owners", F.posexplode("owners").alias("index", "owner"))
-        .select("owner", F.explode(F.slice("owners", 1, F.col("index"))).alias("other"))
-        .groupBy("owner", "other")
-        .agg(F.count("*").alias("shared"))
-    )
+    pairs = _count_pairs(members.join(owner_counts.where(is_rare), "item"))
     popular = None
     if most_owners and most_owners > max_owners:
         popular = members.join(owner_counts.where(~is_rare), "item", "semi")
@@ -88,8 +80,26 @@ def _pairs_through_rare_items(
         pairs = materialize(pairs, "rare-overlaps")
         pairs = pairs.unionByName(_shared_items(pairs, popular))
         pairs = pairs.groupBy("owner", "other").agg(F.sum("shared").alias("shared"))
-    both_ways = F.array(F.struct("owner", "other"), F.expr("struct(other AS owner, owner AS other)"))
-    return pairs.where(F.col("shared") >= min_shared).select(F.inline(both_ways), "shared"), popular
+    both_ways = "stack(2, owner, other, other, owner) AS (owner, other)"
+    return pairs.where(F.col("shared") >= min_shared).selectExpr(both_ways, "shared"), popular
+
+
+def _count_pairs(members: DataFrame) -> DataFrame:
+    """The items ``shared`` by each two owners, from members that carry their item's ``count`` of owners.
+
+    An item's owners are split into blocks of bounded size, which are paired in different tasks.
+    """
+    blocks, place = F.ceil(F.col("count") / _OWNERS_PER_BLOCK), ["item", "block"]
+    in_one = members.select("item", F.pmod(F.xxhash64("owner"), blocks), "owner").toDF(*place, "other")
+    in_each = members.select("item", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "owner")
+    # Pairing yields far more than it reads, so its partitions must not be merged by input size.
+    return (
+        in_each.repartition(shuffle_partitions(members.sparkSession), *place)
+        .join(in_one.hint("merge"), place)
+        .where(F.col("owner") > F.col("other"))
+        .groupBy("owner", "other")
+        .agg(F.count("*").alias("shared"))
+    )
 
 
 def _shared_items(pairs: DataFrame, members: DataFrame) -> DataFrame:

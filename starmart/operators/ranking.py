@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import look_up
 from starmart.operators.numbering import number_rows
-from starmart.workspace import materialize
 
 # The longest run of entry numbers that is built as one array.
 _RUN_LENGTH = 10_000
@@ -35,16 +35,11 @@ def take_leading(
     turns into the numbers it wants. The work is that of the result, not requests times entries.
     """
     numbered = number_rows(entries, [*list_key, *order], "entry")
-    extents = numbered.groupBy(*list_key).agg(
-        F.min("entry").alias("_first"), F.max("entry").alias("_last")
-    )
+    extents = numbered.groupBy(*list_key).agg(F.min("entry").alias("_first"), F.max("entry").alias("_last"))
     last = F.least("_last", F.col("_first") + F.col("depth") - 1)
     wanted = (
-        requests.where(F.col("depth") > 0)
-        .join(materialize(extents, "list-extents"), list(list_key))
+        look_up(requests.where(F.col("depth") > 0), extents, list(list_key))
         .withColumn("_run", F.explode(F.sequence("_first", last, F.lit(_RUN_LENGTH))))
-        .withColumn(
-            "entry", F.explode(F.sequence("_run", F.least(last, F.col("_run") + _RUN_LENGTH - 1)))
-        )
+        .withColumn("entry", F.explode(F.sequence("_run", F.least(last, F.col("_run") + _RUN_LENGTH - 1))))
     )
     return wanted.join(numbered.drop(*list_key), "entry").drop("entry", "_first", "_last", "_run")

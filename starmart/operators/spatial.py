@@ -61,7 +61,7 @@ def pairs_within(
     if most_tiles and most_tiles > 1:
         # Tiles are small in bytes but large in work, so they must not be merged into few tasks.
         seekers = seekers.repartition(shuffle_partitions(points.sparkSession), *cell, "tile")
-        homes = homes.hint("shuffle_hash")
+        homes = homes.hint("merge")
 
     point, other = F.col("point"), F.col("other")
     chord_squared = sum((point[axis] - other[axis]) * (point[axis] - other[axis]) for axis in _AXES)

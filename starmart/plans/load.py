@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +17,11 @@ from starmart.plans.dimensions import DIMENSIONS
 from starmart.plans.user_facts import user_fact
 from starmart.reports import headline
 from starmart.session import side_by_side
+from starmart.settings import LoadSettings
 from starmart.sinks.jdbc import load_table
 from starmart.sinks.warehouse import Warehouse
-from starmart.sources import files
-from starmart.sources.jdbc import Extract, extract_sources
-from starmart.sources.tables import Sources, read_tables
-from starmart.workspace import materialize, new_scratch_folder
+from starmart.sources.intake import open_sources
+from starmart.sources.tables import Sources
 
 # The warehouse's tables and the columns that identify a row of each.
 TABLE_KEYS = {
@@ -43,31 +41,6 @@ TABLE_KEYS = {
 }
 
 
-@dataclass(frozen=True, kw_only=True)
-class LoadSettings:
-    """Where a load reads and writes.
-
-    Users, friends, elite years and reviews come either from ``source_database``, where ``extracts``
-    may say how to read each, or from Parquet tables in ``table_dir``. With a ``target_database`` the
-    finished tables are also copied there, whole unless ``target_row_cap`` is set.
-    """
-
-    business_json: str
-    checkin_json: str
-    tip_csv: str
-    calendar_csv: str
-    table_dir: str | None = None
-    source_database: Database | None = None
-    extracts: Mapping[str, Extract] = field(default_factory=dict)
-    warehouse_dir: str | None = None
-    target_database: Database | None = None
-    target_row_cap: int | None = None
-
-    def __post_init__(self):
-        if (self.table_dir is None) == (self.source_database is None):
-            raise ValueError("name either table_dir or source_database")
-
-
 def load_warehouse(spark: SparkSession, settings: LoadSettings) -> DataFrame:
     """Run the whole load, show the two headline reports and return a summary of what is stored.
 
@@ -83,24 +56,6 @@ def load_warehouse(spark: SparkSession, settings: LoadSettings) -> DataFrame:
     return summarize(tables)
 
 
-def open_sources(spark: SparkSession, settings: LoadSettings) -> Sources:
-    """The eight sources. Those in a database are first copied into the shared folder.
-
-    So are the businesses, whose JSON would otherwise be parsed again for each of their dimensions.
-    """
-    table_dir = settings.table_dir
-    if settings.source_database is not None:
-        table_dir = new_scratch_folder(spark, "extract")
-        extract_sources(spark, settings.source_database, table_dir, settings.extracts)
-    return Sources(
-        materialize(files.read_business_json(spark, settings.business_json), "businesses"),
-        files.read_checkin_json(spark, settings.checkin_json),
-        files.read_tip_csv(spark, settings.tip_csv),
-        files.read_calendar_csv(spark, settings.calendar_csv),
-        *read_tables(spark, table_dir, "user_profiles", "friendships", "elite_years", "reviews"),
-    )
-
-
 def build_tables(sources: Sources, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the dimensions, then the facts. These read the stored dimensions, so their ids match."""
 

@@ -11,6 +11,7 @@ from starmart.functions.ratings import has_low_stars, has_valid_stars
 from starmart.functions.sums import or_zero, totals
 from starmart.functions.text import words
 from starmart.operators.dedup import all_present
+from starmart.operators.joins import look_up
 from starmart.operators.ranking import top_per_group
 from starmart.plans.activity import distinct_reviews, tally_reviews
 from starmart.plans.businesses import in_each_category, kept_businesses
@@ -123,7 +124,7 @@ def complaint_terms(
     are never shuffled one by one.
     """
     rated = distinct_reviews(reviews.where(has_valid_stars()), "business_id", "stars", "text")
-    mentions = rated.join(kept_businesses(businesses), "business_id").select(
+    mentions = look_up(rated, kept_businesses(businesses), "business_id").select(
         "categories", "stars", F.explode(F.array_distinct(words("text"))).alias("term")
     )
     terms = (

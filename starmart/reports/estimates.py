@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import month_index, month_of
 from starmart.operators.dedup import all_present
+from starmart.operators.joins import look_up
 from starmart.plans.activity import distinct_reviews
 from starmart.plans.businesses import in_each_category, kept_businesses
 from starmart.plans.dimensions import REVIEW_TEXT_WIDTH
@@ -36,7 +37,7 @@ def author_cube(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     axes = ("state", "year", "category_name")
     written = reviews.where(all_present("user_id", "date")).withColumn("year", F.year("date"))
     return (
-        in_each_category(written.join(kept_businesses(businesses, "state"), "business_id"))
+        in_each_category(look_up(written, kept_businesses(businesses, "state"), "business_id"))
         .groupBy(*axes)
         .agg(_author_sketch())
         .cube(*axes)

@@ -9,6 +9,7 @@ from starmart.functions.ratings import mean_stars, merged_tally
 from starmart.functions.sums import or_zero, total
 from starmart.operators.dedup import all_present
 from starmart.operators.frames import constant_rows, stack
+from starmart.operators.joins import look_up
 from starmart.operators.overlap import MAX_OWNERS_PAIRED, overlap_candidates
 from starmart.operators.ranking import top_per_group
 from starmart.operators.spatial import pairs_within
@@ -27,7 +28,7 @@ def roll_up_places(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Businesses, reviews, distinct authors and stars per postal code, city, state and in all."""
     located = kept_businesses(businesses, *PLACE).drop("categories")
     listings = located.groupBy(*PLACE).agg(F.count("*").alias("listed"))
-    reviewed = tally_reviews(reviews, "business_id", "user_id").join(located, "business_id")
+    reviewed = look_up(tally_reviews(reviews, "business_id", "user_id"), located, "business_id")
     # Spark's rollup gives no grand total for an empty table, so a row that counts nothing is added.
     nothing = constant_rows(businesses.sparkSession, [(0,)], "listed bigint")
     levels = (
@@ -111,7 +112,7 @@ def competitors_within(businesses: DataFrame, metres: float = 500.0) -> DataFram
         F.least(first_of_site, "nearest_elsewhere")
     )
     nearest = F.when(F.col("competitors") > 0, nearest)
-    return members.join(materialize(surroundings, "surroundings"), "site", "left").select(
+    return look_up(members, surroundings, "site", "left").select(
         "business_id",
         or_zero("competitors").alias("competitors"),
         mean_stars(F.col("star_sum") - F.col("stars"), "competitors").alias("competitor_stars"),

@@ -1,18 +1,44 @@
-"""Reading the settings of a load from a TOML file."""
+"""The settings of a load, and reading them from a TOML file."""
 
 from __future__ import annotations
 
 import os
 import re
 import tomllib
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
 
 from starmart.database import Database
-from starmart.plans.load import LoadSettings
 from starmart.sources.jdbc import DateRanges, Extract, NumberRanges
 
 
+@dataclass(frozen=True, kw_only=True)
+class LoadSettings:
+    """Where a load reads and writes.
+
+    Users, friends, elite years and reviews come either from ``source_database``, where ``extracts``
+    may say how to read each, or from Parquet tables in ``table_dir``. With a ``target_database`` the
+    finished tables are also copied there, whole unless ``target_row_cap`` is set.
+    """
+
+    business_json: str
+    checkin_json: str
+    tip_csv: str
+    calendar_csv: str
+    table_dir: str | None = None
+    source_database: Database | None = None
+    extracts: Mapping[str, Extract] = field(default_factory=dict)
+    warehouse_dir: str | None = None
+    target_database: Database | None = None
+    target_row_cap: int | None = None
+
+    def __post_init__(self):
+        if (self.table_dir is None) == (self.source_database is None):
+            raise ValueError("name either table_dir or source_database")
+
+
 def read_load_settings(path: str | Path) -> LoadSettings:
     """The file's settings. ``${NAME}`` stands for an environment variable, which keeps secrets out of it."""
     values = _with_environment(tomllib.loads(Path(path).read_text(encoding="utf-8")))

@@ -27,6 +27,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, source_dir: str, name: str) -> DataFrame:
+    """Store a source table that the folder does not have yet, and return what is stored."""
+    rows.write.parquet(f"{source_dir}/{name}.parquet")
+    return read_table(rows.sparkSession, source_dir, name)
+
+
 def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
     """Several source tables, in the order named."""
     return [read_table(spark, source_dir, name) for name in names]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,9 @@ from starmart.session import runs_in_one_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Longer runs between stores save writes, but take longer to plan and to redo for a lost executor.
+_STEPS_PER_STORE = 4
+
 # The scratch tables that this process has made and not yet removed.
 _scratch_folders: set[str] = set()
 
@@ -82,6 +86,16 @@ class LoopState:
             _remove_scratch_folder(self._spark, self._own_folders.pop(0))
 
 
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, purpose: str) -> DataFrame:
+    """Apply a ``step`` that reads its state once, storing the state after every few steps and the last."""
+    stored = LoopState(state.sparkSession, purpose)
+    for remaining in reversed(range(times)):
+        state = step(state)
+        if remaining % _STEPS_PER_STORE == 0:
+            state = stored.store(state)
+    return state
+
+
 def remove_scratch_tables(spark: SparkSession) -> None:
     """Remove the scratch tables that this process made. Results not yet saved may still need them."""
     for folder in list(_scratch_folders):

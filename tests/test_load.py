@@ -11,12 +11,13 @@ from starmart import catalog, cli
 from starmart.database import trial_database
 from starmart.plans.calendars import derived_calendar
 from starmart.plans.dimensions import validated_calendar_dimension
-from starmart.plans.load import TABLE_KEYS, LoadSettings, load_warehouse, open_warehouse, publish
+from starmart.plans.load import TABLE_KEYS, load_warehouse, open_warehouse, publish
 from starmart.quality.integrity import check_warehouse
-from starmart.settings import read_load_settings
+from starmart.settings import LoadSettings, read_load_settings
 from starmart.sinks.jdbc import to_warehouse_types
+from starmart.sources.intake import land_sources
 from starmart.sources.jdbc import DateRanges, Extract, default_extracts, read_extract
-from starmart.sources.tables import read_table
+from starmart.sources.tables import read_sources, read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import frame, read_rows
 
@@ -123,6 +124,15 @@ def test_a_second_load_repairs_a_half_written_warehouse(spark, settings, summary
     assert_same_rows(spark.read.parquet(str(tmp_path / "summary")), summary)
 
 
+@pytest.mark.parametrize("from_database", [True, False])
+def test_landed_sources_equal_what_the_files_and_tables_hold(spark, settings, awkward_dir, tmp_path, from_database):
+    chosen = settings if from_database else replace(settings, source_database=None, table_dir=awkward_dir)
+    totals = land_sources(spark, chosen, str(tmp_path)).groupBy("table_name").sum("row_count").collect()
+    assert len(totals) == 4 and all(rows == len(read_rows(awkward_dir, name)) for name, rows in totals)
+    for landed, original in zip(read_sources(spark, str(tmp_path)), read_sources(spark, awkward_dir)):
+        assert_same_rows(landed, original)
+
+
 def test_two_different_rows_for_a_day_stop_the_load(spark):
     days = [{"a_date": "2019-03-04", "is_holiday": flag} for flag in "YN"]
     with pytest.raises(ValueError, match="dim_calendar has more than one row"):

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dedup import all_present, keep_greatest, keep_least, nulls_last, require_unique
 from starmart.operators.frames import constant_rows
+from starmart.operators.joins import look_up, pinned
 from starmart.operators.numbering import cap_distinct_rows, number_rows
 from starmart.operators.ranking import take_leading, top_per_group
-from starmart.operators.salting import pinned
 from starmart.operators.timeline import along_time
 from tests.comparing import assert_same_rows
 from tests.rows import at, frame
@@ -80,6 +80,17 @@ def test_a_request_gets_the_head_of_its_list(spark):
     assert_same_rows(taken.select("who", "n"), expected)
 
 
+def test_a_lookup_in_an_aggregate_lets_spark_split_the_hot_key(spark, configured):
+    adaptive = "spark.sql.adaptive"
+    configured({f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes": "1k"})
+    configured({f"{adaptive}.advisoryPartitionSizeInBytes": "1k"})
+    rows = spark.range(40_000, numPartitions=8).selectExpr("if(id % 50 = 0, id, 1) AS key", "id")
+    joined = look_up(rows, rows.groupBy("key").count(), "key").withColumn("task", F.spark_partition_id())
+    hot = [row for row in joined.collect() if row.key == 1]
+    assert {row["count"] for row in hot} == {len(hot)} == {39_200}
+    assert len({row.task for row in hot}) > 1
+
+
 def test_a_pinned_table_spreads_its_hot_key_and_joins_as_usual(spark):
     rows = frame(spark, "key string, n int", [("hot" if n % 4 else f"k{n}", n) for n in range(2000)])
     partners = frame(spark, "key string, label string", [("hot", "x"), ("k4", "y"), ("absent", "z")])

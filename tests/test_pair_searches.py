@@ -21,7 +21,7 @@ def crowded_pairs(owners: list[str], items: list[str]) -> list[tuple[str, str]]:
     return [(owner, item) for owner in owners for item, chance in zip(items, chances) if random.random() < chance]
 
 
-@pytest.mark.parametrize("max_owners_paired", [3, 20])
+@pytest.mark.parametrize("max_owners_paired", [3, 20, 512])
 def test_friend_suggestions_count_hubs_in_full(spark, tmp_path, max_owners_paired):
     users = [f"u{number}" for number in range(90)]
     links = [{"user_id": user, "friend_id": friend} for user, friend in crowded_pairs(users, users)]
