@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import both_ways, undirected
+from starmart.operators.joins import look_up
+from starmart.operators.numbering import number_rows
 
 
 def listed_users(friendships: DataFrame) -> DataFrame:
@@ -28,3 +30,29 @@ def friend_pairs(friendships: DataFrame) -> DataFrame:
 def friend_links(friendships: DataFrame) -> DataFrame:
     """The ``friend_pairs`` in both directions."""
     return both_ways(friend_pairs(friendships))
+
+
+class NumberedNetwork:
+    """The ``listings`` with a number in place of each user id, for jobs that shuffle them many times.
+
+    Numbers take a third of the space and are in the order of the ids, so the least number is the least id.
+    """
+
+    def __init__(self, friendships: DataFrame):
+        self._ids = number_rows(listed_users(friendships).toDF("id"), ["id"], "number")
+        self.nodes = self._ids.select(F.col("number").alias("node"))
+        self.edges = self.to_numbers(listings(friendships), "source", "target")
+
+    def to_numbers(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace the user ids in the columns. Rows about users outside the network are left out."""
+        return self._translate(rows, columns, "id", "number")
+
+    def to_ids(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace the numbers in the columns with their user ids."""
+        return self._translate(rows, columns, "number", "id")
+
+    def _translate(self, rows: DataFrame, columns: tuple[str, ...], known: str, wanted: str) -> DataFrame:
+        for column in columns:
+            translated = look_up(rows, self._ids.withColumnRenamed(known, column), column)
+            rows = translated.withColumn(column, F.col(wanted)).select(*rows.columns)
+        return rows

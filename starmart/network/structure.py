@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.network.links import friend_pairs, listed_users, listings
+from starmart.network.links import NumberedNetwork, friend_pairs
 from starmart.operators import graph
 from starmart.operators.dedup import all_present
 from starmart.operators.joins import look_up
@@ -15,18 +15,15 @@ from starmart.workspace import materialize
 
 def connected_groups(friendships: DataFrame) -> DataFrame:
     """Each listed user with the least id and the size of the group that friendships connect them to."""
-    labels = materialize(graph.connected_components(friend_pairs(friendships)), "components")
+    network = NumberedNetwork(friendships)
+    labels = materialize(graph.connected_components(graph.undirected(network.edges)), "components")
     groups = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    grouped = look_up(labels, groups, "label")
-    return (
-        listed_users(friendships)
-        .join(grouped, "node", "left")
-        .select(
-            F.col("node").alias("user_id"),
-            F.coalesce("least", "node").alias("component_id"),
-            F.coalesce("size", F.lit(1)).alias("component_size"),
-        )
+    members = network.nodes.join(look_up(labels, groups, "label"), "node", "left").select(
+        F.col("node").alias("user_id"),
+        F.coalesce("least", "node").alias("component_id"),
+        F.coalesce("size", F.lit(1)).alias("component_size"),
     )
+    return network.to_ids(members, "user_id", "component_id")
 
 
 def friend_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,8 +33,9 @@ def friend_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def influence_scores(friendships: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of each listed user, where listing a friend passes score on to that friend."""
-    edges = listings(friendships).distinct()
-    return graph.page_rank(listed_users(friendships), edges, iterations, damping).toDF("user_id", "score")
+    network = NumberedNetwork(friendships)
+    scores = graph.page_rank(network.nodes, network.edges.distinct(), iterations, damping)
+    return network.to_ids(scores, "node").toDF("user_id", "score")
 
 
 def friend_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,9 +45,10 @@ def friend_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def close_circles(friendships: DataFrame, iterations: int = 10) -> DataFrame:
     """Each user who has a friend, with the circle that label propagation puts them in and its size."""
-    labels = graph.propagate_labels(friend_pairs(friendships), iterations)
+    network = NumberedNetwork(friendships)
+    labels = graph.propagate_labels(graph.undirected(network.edges), iterations)
     circles = look_up(labels, labels.groupBy("label").count(), "label").select("node", "label", "count")
-    return circles.toDF("user_id", "community_id", "community_size")
+    return network.to_ids(circles, "label", "node").toDF("user_id", "community_id", "community_size")
 
 
 def friend_communities(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.ratings import TALLY, mean_stars
@@ -14,28 +14,23 @@ from starmart.plans.activity import distinct_reviews, distinct_tips, tally_revie
 from starmart.plans.businesses import main_categories
 from starmart.plans.dimensions import calendar_dimension
 from starmart.sources.tables import read_table, read_tables
-from starmart.workspace import materialize
 
 # How many leading rows of each report are shown.
 CATEGORIES_SHOWN = 5
 MONTHS_SHOWN = 6
 
-# The window numbers one row per calendar month, however many reviews there are. The added row of
-# zero reviews is there because Spark's ROLLUP gives no grand total for an empty table.
+# The added row of zero reviews is there because Spark's ROLLUP gives no grand total for an empty table.
 _ROLL_UP_BY_DATE = """
-    SELECT *, row_number() OVER (ORDER BY year, month, rolled_up DESC) AS position
+    SELECT year, month, int(grouping_id()) AS rolled_up, sum(reviews) AS total_reviews
     FROM (
-        SELECT year, month, int(grouping_id()) AS rolled_up, sum(reviews) AS total_reviews
-        FROM (
-            SELECT year(date) AS year, month(date) AS month, count(*) AS reviews
-            FROM IDENTIFIER(:view)
-            GROUP BY ALL
-            UNION ALL
-            SELECT NULL, NULL, 0
-        )
-        GROUP BY ROLLUP (year, month)
+        SELECT year(date) AS year, month(date) AS month, count(*) AS reviews
+        FROM IDENTIFIER(:view)
+        GROUP BY ALL
+        UNION ALL
+        SELECT NULL, NULL, 0
     )
-    WHERE total_reviews > 0 OR rolled_up = 3
+    GROUP BY ROLLUP (year, month)
+    HAVING total_reviews > 0 OR rolled_up = 3
 """
 
 
@@ -44,8 +39,7 @@ def rank_categories(categories: DataFrame, reviews: DataFrame) -> DataFrame:
     per_business = reviews.groupBy("business_id").agg(F.count("*").alias("total_reviews"))
     reviewed = categories.join(per_business, "business_id")
     counts = reviewed.groupBy("category_name").agg(*totals("total_reviews"))
-    ranked = number_rows(counts, [F.desc("total_reviews"), "category_name"], "position")
-    return ranked.withColumn("position", F.col("position").cast("int"))
+    return _with_position(counts, F.desc("total_reviews"), "category_name")
 
 
 def roll_up_by_date(spark: SparkSession, view: str) -> DataFrame:
@@ -53,7 +47,8 @@ def roll_up_by_date(spark: SparkSession, view: str) -> DataFrame:
 
     ``rolled_up`` (0, 1, 3) tells subtotals from the rows of undated reviews, which have null keys too.
     """
-    return spark.sql(_ROLL_UP_BY_DATE, args={"view": view})
+    levels = spark.sql(_ROLL_UP_BY_DATE, args={"view": view})
+    return _with_position(levels, "year", "month", F.desc("rolled_up"))
 
 
 def show_categories(report: DataFrame) -> None:
@@ -81,7 +76,7 @@ def reviews_by_date_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     reviews = read_table(spark, source_dir, "reviews").dropDuplicates(["review_id"])
     reviews.createOrReplaceTempView("distinct_reviews")
-    report = materialize(roll_up_by_date(spark, "distinct_reviews"), "reviews-by-date")
+    report = roll_up_by_date(spark, "distinct_reviews")
     show_months(report)
     return report
 
@@ -125,3 +120,7 @@ def business_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cube reviews, mean stars, tips and check-ins by year, month and category."""
     names = ("businesses", "reviews", "tips", "checkins", "calendar_days")
     return activity_cube(*read_tables(spark, source_dir, *names))
+
+
+def _with_position(report: DataFrame, *order: Column | str) -> DataFrame:
+    return number_rows(report, order, "position").withColumn("position", F.col("position").cast("int"))

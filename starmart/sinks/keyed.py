@@ -32,8 +32,8 @@ class KeyedTable:
     """One row per non-null ``key``, stored as a snapshot and the numbered batches written since.
 
     Every write goes to a new folder and counts only once its marker exists, so a stop midway leaves
-    the table as it was, and a batch that comes again is ignored. After ``compact_after`` batches a
-    new snapshot is taken. Nothing is ever removed, so running readers are safe. One writer at a time.
+    the table as it was, and the last batch is ignored if it comes again. After ``compact_after`` batches
+    a new snapshot is taken. Nothing is ever removed, so running readers are safe. One writer at a time.
     """
 
     def __init__(
@@ -64,8 +64,10 @@ class KeyedTable:
         last = self.last_batch()
         if batch is None:
             batch = 0 if last is None else last + 1
-        elif last is not None and batch <= last:
+        elif batch == last:
             return False
+        elif last is not None and batch < last:
+            raise ValueError(f"{self._folder} is at batch {last}, past {batch}; was its stream's checkpoint lost?")
         self._write(_CHANGES, batch, rows)
         if len(self._current()[1]) >= self._compact_after:
             self._write(_SNAPSHOT, batch, self.read())

@@ -30,8 +30,8 @@ BAD_LINES = [None, "", " \t", "42", "null", "[]", '{"business_id": "b"', '{"busi
 BAD_LINES += ['[{"business_id": "b"}]', "{'business_id': 'b'}", '{"business_id": null, "name": "x"}']
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    random = Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    random = Random(seed)
     tables = {
         "businesses": [_business(random, business_id) for business_id in BUSINESS_IDS],
         "checkins": [_checkin(random) for _ in range(60)],

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
+from functools import partial
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.crosscheck import sql_for, with_shared_definitions
+from starmart.session import side_by_side
 from starmart.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -47,6 +49,19 @@ def assert_matches_sql(result: DataFrame, job: Callable, source_dir: str | Path)
     assert_same_rows(result, expected.fetchall())
 
 
+def assert_job_matches_sql(spark: SparkSession, job: Callable, source_dirs: Iterable[str]) -> None:
+    """Run the job on all folders at once, each in a session of its own, and compare each result."""
+
+    def check(source_dir: str) -> None:
+        try:
+            assert_matches_sql(job(spark.newSession(), source_dir), job, source_dir)
+        except Exception as failure:
+            failure.add_note(f"with the sources in {source_dir}")
+            raise
+
+    side_by_side(spark, [partial(check, source_dir) for source_dir in source_dirs])
+
+
 def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         exact = ["number" if isinstance(value, float) else repr(value) for value in row]

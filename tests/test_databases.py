@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.database import SETTINGS_PREFIX, Database, session_database, trial_database
 from starmart.plans.extracts import typed_database_load
@@ -100,6 +101,19 @@ def test_text_columns_are_declared_with_the_warehouse_width(spark):
     assert options["createTableColumnTypes"] == "`name` VARCHAR(4000)" and options["numPartitions"] == "4"
 
 
+def test_a_load_whose_rows_were_doubled_is_done_again(spark, source_database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, **options):
+        write(writer, url, table, **options)
+        write(writer, url, table, mode="append")
+        monkeypatch.undo()
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    load_table(frame(spark, "n int", [(1,), (2,)]), source_database, "retried")
+    assert_same_rows(read_extract(spark, source_database, Extract(table="retried")), [(1,), (2,)])
+
+
 def test_loading_twice_replaces_an_earlier_table(spark, awkward_dir):
     database = trial_database(spark)
     load_table(frame(spark, "other int", [(1,)]), database, "review_details")

@@ -4,16 +4,14 @@ import pytest
 
 from starmart import catalog
 from starmart.crosscheck import sql_for
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_job_matches_sql
 
 JOBS = catalog.jobs()
 
 
-@pytest.mark.parametrize("sources", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_for(job)])
-def test_job_matches_its_sql(spark, request, name, sources):
-    source_dir = request.getfixturevalue(sources)
-    assert_matches_sql(JOBS[name](spark, source_dir), JOBS[name], source_dir)
+def test_job_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
+    assert_job_matches_sql(spark, JOBS[name], [sample_dir, awkward_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not sql_for(job)])

@@ -52,6 +52,12 @@ def test_a_repeated_start_or_batch_is_ignored(spark, table):
     assert_same_rows(table.read(), [("a", 6), ("b", 4)])
 
 
+def test_batches_that_start_over_are_refused_rather_than_dropped(spark, table):
+    table.upsert(frame(spark, SCHEMA, [("a", 1)]), batch=5)
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.upsert(frame(spark, SCHEMA, [("b", 2)]), batch=0)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.create(frame(spark, SCHEMA, [("a", 1)]))
     failing = spark.range(4).selectExpr("string(id) AS key", "if(id = 3, raise_error('stop'), id) AS n")
