@@ -25,6 +25,7 @@ from starmart.workspace import remove_scratch_tables
 # Each continuous load with the sources that it reads as streams, and then those it reads as tables.
 STREAMS = {
     "dim_review": (reviews.load_review_dimension, ["reviews"], []),
+    "review_changes": (reviews.track_review_changes, ["review_changes"], ["reviews"]),
     "reviews_per_category": (reviews.track_category_reviews, ["reviews"], ["businesses"]),
     "daily_business_ratings": (reviews.track_daily_ratings, ["reviews"], []),
     "review_sessions": (reviews.track_sessions, ["reviews"], []),

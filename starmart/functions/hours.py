@@ -43,9 +43,7 @@ def minute_of_week(time: Column | str) -> Column:
 
 def is_open(periods: Column | str, minute: Column) -> Column:
     """Whether a ``minute_of_week`` lies in some period. Sunday's period may run into Monday."""
-    return F.exists(
-        periods, lambda period: F.pmod(minute - period["opens"], MINUTES_PER_WEEK) < length_of(period)
-    )
+    return F.exists(periods, lambda period: F.pmod(minute - period["opens"], MINUTES_PER_WEEK) < length_of(period))
 
 
 def _period(text: Column, weekday: Column) -> Column:

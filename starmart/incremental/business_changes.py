@@ -50,9 +50,7 @@ class LocationDimension:
         return self._table.read().drop(*LINE_VERSION)
 
 
-def dim_location_upsert(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def dim_location_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge delivered addresses into the stored location dimension and tell what became of each row."""
     businesses, lines = read_tables(spark, source_dir, "businesses", "business_lines")
     dimension = LocationDimension(Warehouse(spark, warehouse_dir))
@@ -105,9 +103,7 @@ def listing_versions(businesses: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def business_history(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def business_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the history of each business's name, address and listed stars as dated versions."""
     versions = listing_versions(*read_tables(spark, source_dir, "businesses", "business_lines"))
     return Warehouse(spark, warehouse_dir).overwrite("business_history", versions)

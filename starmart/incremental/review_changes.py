@@ -47,9 +47,7 @@ class ReviewDimension:
         return self._table.read().where(~F.col("deleted")).drop(*CHANGE_VERSION, "deleted")
 
 
-def dim_review_upsert(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def dim_review_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge later inserts, edits and deletions into the stored review dimension and return it."""
     reviews, changes = read_tables(spark, source_dir, "reviews", "review_changes")
     dimension = ReviewDimension(Warehouse(spark, warehouse_dir))

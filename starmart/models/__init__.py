@@ -1 +1 @@
-"""Models learned from the warehouse's data. Each is judged on a later period that it never saw."""
+"""Models learned from the warehouse's data. Those that predict hold out a later period to be judged on."""

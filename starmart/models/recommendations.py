@@ -31,29 +31,20 @@ def recommend(
     seen, pair_count = materialize_measured(
         training.select("user_id", "business_id").distinct(), "reviewed", F.count("*")
     )
-    reach = F.count("*").alias("reach")
-    businesses = materialize(seen.groupBy("business_id").agg(reach), "business-reach")
-    first_market = F.min(F.xxhash64("business_id")).alias("market")
-    users = materialize(seen.groupBy("user_id").agg(reach, first_market), "markets")
-    for _ in range(iterations):
-        businesses = _choose_markets(businesses, "business_id", seen.join(users, "user_id"), users, pair_count)
-        users = _choose_markets(users, "user_id", seen.join(businesses, "business_id"), businesses, pair_count)
+    users, businesses = _find_markets(seen, pair_count, iterations)
 
-    overall = businesses.select("business_id", (F.col("reach") / (pair_count + 1)).alias("score"))
-    in_market = (
-        seen.join(users, "user_id")
-        .groupBy("market", "business_id")
-        .count()
-        .join(overall, "business_id")
-        .select("business_id", (F.col("count") + F.col("score")).alias("score"), F.array("market").alias("chart"))
-    )
-    no_market = F.array().cast("array<bigint>")
-    charts = in_market.union(overall.withColumn("chart", no_market))
-    requests = users.select(
-        "user_id",
-        F.explode(F.array(F.array("market"), no_market)).alias("chart"),
-        (F.col("reach") + count).alias("depth"),
+    # A chart ranks the businesses of one market, or of all; a user draws on two.
+    market_chart, overall_chart = F.array("market"), F.array().cast("array<bigint>")
+    shares = businesses.select("business_id", (F.col("reach") / (pair_count + 1)).alias("score"))
+    in_market = look_up(seen, users, "user_id").groupBy("market", "business_id").count()
+    charts = (
+        look_up(in_market, shares, "business_id")
+        .select("business_id", (F.col("count") + F.col("score")).alias("score"), market_chart.alias("chart"))
+        .unionByName(shares.withColumn("chart", overall_chart))
     )
+    # So deep into a chart, enough businesses are left when the user's own are taken out.
+    depth = (F.col("reach") + count).alias("depth")
+    requests = users.select("user_id", F.explode(F.array(market_chart, overall_chart)).alias("chart"), depth)
     candidates = (
         take_leading(requests, charts, ["chart"], [F.desc("score"), "business_id"])
         .groupBy("user_id", "business_id")
@@ -69,6 +60,18 @@ def business_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommend(read_table(spark, source_dir, "reviews"))
 
 
+def _find_markets(seen: DataFrame, pair_count: int, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """The users and the businesses, each with its ``market`` and its ``reach``, the number of its partners."""
+    reach = F.count("*").alias("reach")
+    businesses = seen.groupBy("business_id").agg(reach)
+    any_business = F.min(F.xxhash64("business_id")).alias("market")
+    users = materialize(seen.groupBy("user_id").agg(reach, any_business), "markets")
+    for _ in range(iterations):
+        businesses = _choose_markets(businesses, "business_id", look_up(seen, users, "user_id"), users, pair_count)
+        users = _choose_markets(users, "user_id", look_up(seen, businesses, "business_id"), businesses, pair_count)
+    return users, businesses
+
+
 def _choose_markets(
     choosers: DataFrame, key: str, partners: DataFrame, other_side: DataFrame, pair_count: int
 ) -> DataFrame:

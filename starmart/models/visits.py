@@ -22,9 +22,7 @@ _RHYTHM_PRIOR_VISITS = 200
 _DAYS_PER_YEAR = 365.25
 
 
-def hourly_segments(
-    checkins: DataFrame, segments: int = 5, min_checkins: int = 20, attempts: int = 3
-) -> DataFrame:
+def hourly_segments(checkins: DataFrame, segments: int = 5, min_checkins: int = 20, attempts: int = 3) -> DataFrame:
     """Businesses with enough visits, clustered by their share of visits in each hour of the day.
 
     k-means can settle on a poor division, so it is started ``attempts`` times and the tightest wins.

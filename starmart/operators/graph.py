@@ -1,8 +1,8 @@
 """Iterative graph algorithms over edges ``(source, target)`` and nodes ``(node)``.
 
 Messages to a node are combined before they are shuffled, and no node's neighbours are ever gathered
-in one place, so hubs are harmless. Each iteration ends in a stored table, from which a lost executor's
-work is redone.
+in one place, so hubs are harmless. The state is stored every few iterations, and a lost executor's work
+is redone from there.
 """
 
 from __future__ import annotations

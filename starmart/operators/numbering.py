@@ -17,9 +17,7 @@ _ROW_BITS = 33
 _CUT_OFF_SAMPLE = 200
 
 
-def number_rows(
-    frame: DataFrame, order: Sequence[Column | str], name: str, weight: str | None = None
-) -> DataFrame:
+def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, weight: str | None = None) -> DataFrame:
     """Add the bigint ``name``, which counts the rows from 1 in ``order``. The order has no ties.
 
     The rows are sorted into ranges and stored, which pins each to its range. A row's number is its

@@ -49,9 +49,7 @@ def overlap_candidates(
     found = [pairs]
     while popular is not None:
         twins, class_members = _merge_twins(popular, min_shared)
-        class_pairs, popular_in_classes = _pairs_through_rare_items(
-            class_members, min_shared, max_owners_paired
-        )
+        class_pairs, popular_in_classes = _pairs_through_rare_items(class_members, min_shared, max_owners_paired)
         found.append(_leading_twins(twins, class_pairs, count, handicaps, excluded))
         if popular_in_classes is None:
             break
@@ -151,9 +149,7 @@ def _leading_twins(
 
     classes = twins.groupBy("class").agg(F.max("depth").alias("depth"), F.max("items").alias("items"))
     classes = materialize(classes, "classes")
-    overlaps = class_pairs.toDF("class", "other_class", "shared").union(
-        classes.select("class", "class", "items")
-    )
+    overlaps = class_pairs.toDF("class", "other_class", "shared").union(classes.select("class", "class", "items"))
     preference = ["handicap", "other"]
     shortlists = take_leading(
         overlaps.join(classes.drop("items"), "class"),

@@ -14,9 +14,7 @@ from starmart.operators.numbering import number_rows
 _RUN_LENGTH = 10_000
 
 
-def top_per_group(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
+def top_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group by ``order``, with their ``position`` from 1.
 
     Spark applies a small rank limit on both sides of the shuffle, so each task sends on at most

@@ -53,9 +53,7 @@ def along_time(
 
     # Were the period nullable, Spark would filter one side of the join and compute the frame twice.
     rows = frame.withColumn("_period", or_zero(period_of(F.col(time), period_seconds)))
-    borders = rows.groupBy(*key, "_period").agg(
-        *[value.alias(f"_carried_{name}") for name, value in carried.items()]
-    )
+    borders = rows.groupBy(*key, "_period").agg(*[value.alias(f"_carried_{name}") for name, value in carried.items()])
     return rows.join(borders, [*key, "_period"]).select(
         *frame.columns, *[value.alias(name) for name, value in results.items()]
     )

@@ -99,9 +99,7 @@ def fact_business(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     return warehouse.overwrite("fact_business", business_fact(_fact_inputs(warehouse, source_dir)))
 
 
-def fact_business_fanout(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def fact_business_fanout(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the business fact with join-multiplied totals, together with the dimensions it links to."""
     warehouse = Warehouse(spark, warehouse_dir)
     fact = fanned_out_business_fact(_fact_inputs(warehouse, source_dir))

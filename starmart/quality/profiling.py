@@ -49,9 +49,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     cells = stack([_cells(name, rows) for name, rows in tables.items()])
     values = cells.groupBy(*_LABELS, "value", "length").count()
     columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
-    texts = [
-        f"{name}.{column}" for name, rows in tables.items() for column, kind in rows.dtypes if kind == "string"
-    ]
+    texts = [f"{name}.{column}" for name, rows in tables.items() for column, kind in rows.dtypes if kind == "string"]
     too_long = _rows_where(F.col("length") > WAREHOUSE_TEXT_WIDTH)
     return _per_column(values, columns).agg(
         total("count").alias("row_count"),
@@ -74,9 +72,7 @@ def audit_foreign_keys(sources: Sources) -> DataFrame:
     """
     tables = sources._asdict()
     pointers = [
-        tables[table].select(
-            *_labels(table, column), F.lit(target).alias("target"), _id(table, column).alias("id")
-        )
+        tables[table].select(*_labels(table, column), F.lit(target).alias("target"), _id(table, column).alias("id"))
         for target, keys in FOREIGN_KEYS.items()
         for table, column in keys
     ]
@@ -105,9 +101,7 @@ def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_duplicates(table: str, rows: DataFrame, key: Sequence[Column]) -> DataFrame:
     """One row that tells how many of a table's rows are copies and how many keys have rival rows."""
     named_key = [column.alias(f"key_{index}") for index, column in enumerate(key)]
-    content = [
-        fingerprint(F.col(name)) if kind == "string" else F.col(name) for name, kind in rows.dtypes
-    ]
+    content = [fingerprint(F.col(name)) if kind == "string" else F.col(name) for name, kind in rows.dtypes]
     return (
         rows.groupBy(F.struct(*named_key).alias("key"), *content)
         .count()

@@ -25,9 +25,7 @@ def rejected_businesses(businesses: DataFrame) -> DataFrame:
     )
 
 
-def business_rejects(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def business_rejects(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the businesses that cleaning drops, and list why and how many reviews go with each."""
     businesses, reviews = read_tables(spark, source_dir, "businesses", "reviews")
     warehouse = Warehouse(spark, warehouse_dir)

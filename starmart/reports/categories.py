@@ -115,9 +115,7 @@ def category_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return co_listed_categories(read_table(spark, source_dir, "businesses"))
 
 
-def complaint_terms(
-    businesses: DataFrame, reviews: DataFrame, count: int = 10, min_low_reviews: int = 5
-) -> DataFrame:
+def complaint_terms(businesses: DataFrame, reviews: DataFrame, count: int = 10, min_low_reviews: int = 5) -> DataFrame:
     """Per category, the words whose reviews most often have 1 or 2 stars, from the whole texts.
 
     Texts are split only after the join, so that their words are counted per category on the spot and

@@ -74,9 +74,7 @@ def rolling_authors(sketches: DataFrame, trailing_months: int = 12) -> DataFrame
     )
 
 
-def approx_rolling_reviewers(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def approx_rolling_reviewers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store monthly sketches and estimate from them each business's authors of the last twelve months."""
     sketches = monthly_author_sketches(read_table(spark, source_dir, "reviews"))
     return rolling_authors(Warehouse(spark, warehouse_dir).overwrite("monthly_author_sketches", sketches))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.ratings import mean_stars, merged_tally
@@ -51,9 +51,7 @@ def location_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return roll_up_places(*read_tables(spark, source_dir, "businesses", "reviews"))
 
 
-def best_rated_in_city(
-    businesses: DataFrame, reviews: DataFrame, count: int = 5, min_reviews: int = 5
-) -> DataFrame:
+def best_rated_in_city(businesses: DataFrame, reviews: DataFrame, count: int = 5, min_reviews: int = 5) -> DataFrame:
     """Per city and category, the best rated of the businesses with enough rated reviews."""
     rated = tally_reviews(reviews, "business_id").where(F.col("rated_reviews") >= min_reviews)
     contenders = in_each_category(
@@ -85,34 +83,10 @@ def competitors_within(businesses: DataFrame, metres: float = 500.0) -> DataFram
     sites = materialize(sites, "sites")
     members = listed.join(sites.select(*site_key, "site"), site_key).select("business_id", "stars", "site")
 
-    other_site = F.struct("metres", F.col("other.site").alias("id"))
-    near_sites = pairs_within(sites, "site", "categories", metres).select(
-        "site",
-        "other.size",
-        "other.star_sum",
-        F.when(F.col("other.site") != F.col("site"), other_site).alias("nearest"),
-    )
-    next_door = members.where(F.col("business_id") != F.col("site")).select(
-        "site", F.struct(F.lit(0.0).alias("metres"), F.col("business_id").alias("id")).alias("nearest")
-    )
-    surroundings = (
-        near_sites.withColumn("elsewhere", F.col("nearest"))
-        .unionByName(next_door, allowMissingColumns=True)
-        .groupBy("site")
-        .agg(
-            (F.sum("size") - 1).alias("competitors"),
-            F.sum("star_sum").alias("star_sum"),
-            F.min("nearest").alias("nearest_to_first"),
-            F.min("elsewhere").alias("nearest_elsewhere"),
-        )
-    )
-
-    first_of_site = F.struct(F.lit(0.0).alias("metres"), F.col("site").alias("id"))
-    nearest = F.when(F.col("business_id") == F.col("site"), F.col("nearest_to_first")).otherwise(
-        F.least(first_of_site, "nearest_elsewhere")
-    )
-    nearest = F.when(F.col("competitors") > 0, nearest)
-    return look_up(members, surroundings, "site", "left").select(
+    is_first_of_site = F.col("business_id") == F.col("site")
+    next_door = F.when(is_first_of_site, F.col("second_of_site")).otherwise(_neighbour("site", F.lit(0.0)))
+    nearest = F.when(F.col("competitors") > 0, F.least(next_door, "nearest_elsewhere"))
+    return look_up(members, _surroundings(sites, members, metres), "site", "left").select(
         "business_id",
         or_zero("competitors").alias("competitors"),
         mean_stars(F.col("star_sum") - F.col("stars"), "competitors").alias("competitor_stars"),
@@ -144,9 +118,7 @@ def closest_audiences(
     )
     audiences = materialize(audiences, "audiences")
     sizes = materialize(audiences.groupBy("owner").agg(F.count("*").alias("size")), "audience-sizes")
-    candidates = overlap_candidates(
-        audiences, min_shared, count, handicaps=sizes, max_owners_paired=max_owners_paired
-    )
+    candidates = overlap_candidates(audiences, min_shared, count, handicaps=sizes, max_owners_paired=max_owners_paired)
     either = F.col("size") + F.col("other_size") - F.col("shared")
     scored = (
         candidates.join(sizes, "owner")
@@ -165,3 +137,29 @@ def closest_audiences(
 def similar_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find, for each business, the five in its city that are reviewed by most nearly the same people."""
     return closest_audiences(*read_tables(spark, source_dir, "businesses", "reviews"))
+
+
+def _surroundings(sites: DataFrame, members: DataFrame, metres: float) -> DataFrame:
+    """Per site, which is named after its first business: the sums around it and who may be nearest."""
+    elsewhere = F.when(F.col("other.site") != F.col("site"), _neighbour("other.site", F.col("metres")))
+    near_sites = pairs_within(sites, "site", "categories", metres).select(
+        "site", "other.size", "other.star_sum", elsewhere.alias("elsewhere")
+    )
+    later_members = members.where(F.col("business_id") != F.col("site")).select(
+        "site", _neighbour("business_id", F.lit(0.0)).alias("next_door")
+    )
+    return (
+        stack([near_sites, later_members])
+        .groupBy("site")
+        .agg(
+            (F.sum("size") - 1).alias("competitors"),
+            F.sum("star_sum").alias("star_sum"),
+            F.min("next_door").alias("second_of_site"),
+            F.min("elsewhere").alias("nearest_elsewhere"),
+        )
+    )
+
+
+def _neighbour(business_id: str, metres: Column) -> Column:
+    """A struct that sorts the nearest business first, and of equally near ones the least id."""
+    return F.struct(metres.alias("metres"), F.col(business_id).alias("id"))

@@ -41,9 +41,7 @@ def business_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return rating_trend(read_table(spark, source_dir, "reviews"))
 
 
-def burst_days(
-    reviews: DataFrame, min_reviews: int = 5, surge: int = 5, prior_days: int = 30
-) -> DataFrame:
+def burst_days(reviews: DataFrame, min_reviews: int = 5, surge: int = 5, prior_days: int = 30) -> DataFrame:
     """Days with ``min_reviews`` or more and ``surge`` times the daily mean of the days before."""
     usable = reviews.where(all_present("business_id", "date"))
     prior = Window.partitionBy("business_id").orderBy("day_index").rangeBetween(-prior_days, -1)
@@ -118,9 +116,7 @@ def monthly_activity(reviews: DataFrame, tips: DataFrame, checkins: DataFrame) -
     )
 
 
-def business_monthly_activity(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def business_monthly_activity(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a monthly summary of each business's reviews, tips, check-ins and active users."""
     summary = monthly_activity(*read_tables(spark, source_dir, "reviews", "tips", "checkins"))
     return Warehouse(spark, warehouse_dir).overwrite("business_monthly_activity", summary)

@@ -56,9 +56,7 @@ def unusable_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_usable()).select("line_id", "delivered_at", "status", "line")
 
 
-def business_json_ingest(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def business_json_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store delivered business lines as typed records, quarantine the rest, and list every line."""
     lines = read_table(spark, source_dir, "business_lines")
     parsed = materialize(parse_business_lines(lines), "business-lines")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.ratings import TALLY_SCHEMA, has_low_stars, mean_stars, tally
 from starmart.functions.times import SECONDS_PER_DAY, day_of, duration, period_of, seconds_between
+from starmart.incremental.review_changes import ReviewDimension
 from starmart.operators.dedup import all_present
 from starmart.plans.activity import dated_tips
 from starmart.plans.businesses import main_categories
@@ -22,6 +23,17 @@ def load_review_dimension(reviews: DataFrame, warehouse: Warehouse) -> DataFrame
     return append_stream(_new_reviews(reviews, *review_attributes()), warehouse, "dim_review_live")
 
 
+def track_review_changes(changes: DataFrame, reviews: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge a stream of inserts, edits and deletions into the review dimension, and return that table.
+
+    The table ``reviews`` gives the starting rows and is read only by the first run.
+    """
+    dimension = ReviewDimension(warehouse)
+    dimension.start(reviews)
+    for_each_batch(changes, warehouse, "review_changes", lambda batch, _: dimension.merge(batch))
+    return dimension.read()
+
+
 def track_category_reviews(reviews: DataFrame, businesses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep the reviews and mean stars of each main category current, and return that report.
 
@@ -82,9 +94,7 @@ def track_sessions(reviews: DataFrame, warehouse: Warehouse, gap_seconds: int =
     )
 
 
-def match_tips_to_reviews(
-    tips: DataFrame, reviews: DataFrame, warehouse: Warehouse, within_days: int = 7
-) -> DataFrame:
+def match_tips_to_reviews(tips: DataFrame, reviews: DataFrame, warehouse: Warehouse, within_days: int = 7) -> DataFrame:
     """Store each tip with its user's reviews of that business from the days before; return all matches.
 
     Both inputs are streams, and either side may come first. The period is part of the join key, so a

@@ -78,9 +78,7 @@ def upsert_stream(aggregate: DataFrame, warehouse: Warehouse, table: str, key: S
     return stored.read()
 
 
-def for_each_batch(
-    rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
-) -> None:
+def for_each_batch(rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Call ``handle`` with each batch and its number.
 
     After a stop it may see the last batch again. The rows are stored first, so the stream's state is

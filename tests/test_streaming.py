@@ -9,7 +9,7 @@ import pytest
 from starmart.streaming import businesses, reviews
 from starmart.streaming.runner import read_arrivals
 from tests.comparing import assert_same_rows
-from tests.rows import arrow_table, at, business, frame, line, review, tip
+from tests.rows import arrow_table, at, business, change, frame, line, review, tip
 from tests.stopping import stopped_before_finishing
 
 
@@ -37,6 +37,14 @@ def test_a_review_is_loaded_once_however_often_and_late_it_comes(deliver, wareho
     assert_same_rows(loaded.select("review_id", "a_date", "text"), expected)
 
 
+def test_an_edit_that_comes_late_cannot_bring_a_deleted_review_back(spark, deliver, warehouse):
+    loaded = frame(spark, "reviews", [review("deleted"), review("edited")])
+    reviews.track_review_changes(deliver("review_changes", change(3, "D", "deleted")), loaded, warehouse)
+    stream = deliver("review_changes", change(1, "U", "deleted"), change(2, "U", "edited", stars=1))
+    current = reviews.track_review_changes(stream, loaded, warehouse)
+    assert_same_rows(current.select("review_id", "stars"), [("edited", 1)])
+
+
 def test_category_totals_survive_a_stop_inside_a_batch(spark, deliver, warehouse):
     listed = frame(spark, "businesses", [business("b", categories="B, A"), business("dropped", hours=None)])
     first = reviews.track_category_reviews(deliver("reviews", review("r1", stars=5)), listed, warehouse)
