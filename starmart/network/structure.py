@@ -47,8 +47,9 @@ def close_circles(friendships: DataFrame, iterations: int = 10) -> DataFrame:
     """Each user who has a friend, with the circle that label propagation puts them in and its size."""
     network = NumberedNetwork(friendships)
     labels = graph.propagate_labels(graph.undirected(network.edges), iterations)
-    circles = look_up(labels, labels.groupBy("label").count(), "label").select("node", "label", "count")
-    return network.to_ids(circles, "label", "node").toDF("user_id", "community_id", "community_size")
+    circles = network.to_ids(labels.groupBy("label").count().withColumn("name", F.col("label")), "name")
+    members = look_up(labels, circles, "label").select("node", "name", "count")
+    return network.to_ids(members, "node").toDF("user_id", "community_id", "community_size")
 
 
 def friend_communities(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str | list[str], how: str =
     Spark broadcasts the table if it turns out small. Otherwise adaptive execution shares a hot partition
     out among tasks, but only if both sides come straight from a shuffle, which a table that was just
     grouped by the key does not. Coalescing makes Spark forget that grouping and moves no data itself.
+    Do not join or group the result by the same key again: Spark would keep the hot key whole for that.
     """
     return rows.join(table.coalesce(_KEEP_ALL_PARTITIONS), key, how)
 

@@ -20,7 +20,7 @@ def pairs_within(
     """For each point, those within ``metres`` that share one of its ``tags``, itself included.
 
     ``points`` has a unique ``key``, ``latitude``, ``longitude`` and the array ``tags``. The result
-    has the ``key``, the found point's row as the struct ``other``, and the distance ``metres``.
+    has the ``key``, the found point's row without tags as the struct ``other``, and the distance ``metres``.
 
     Space is cut into cubes twice as wide as the search radius, so a point looks into eight of them,
     and only at points with the same tag. A crowded cube is split into tiles of bounded size.
@@ -31,6 +31,7 @@ def pairs_within(
         points.withColumns(cartesian("latitude", "longitude"))
         .where(F.abs("x") <= EARTH_RADIUS_METRES)
         .withColumn("tag", F.explode(tags))
+        .withColumn("lesser_tags", F.filter(tags, lambda tag: tag < F.col("tag")))
     )
 
     def cube(axis: str, shift: float = 0.0) -> Column:
@@ -51,12 +52,12 @@ def pairs_within(
     homes = homes.join(tiles, cell).select(
         *cell,
         F.pmod(F.xxhash64(key), F.col("tiles")).alias("tile"),
-        F.struct(*points.columns, *_AXES).alias("other"),
+        F.struct(*points.drop(tags).columns, "lesser_tags", *_AXES).alias("other"),
     )
     seekers = seekers.join(tiles, cell).select(
         *cell,
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.struct(key, tags, "latitude", "longitude", *_AXES).alias("point"),
+        F.struct(key, "latitude", "longitude", "lesser_tags", *_AXES).alias("point"),
     )
     if most_tiles and most_tiles > 1:
         # Tiles are small in bytes but large in work, so they must not be merged into few tasks.
@@ -65,10 +66,10 @@ def pairs_within(
 
     point, other = F.col("point"), F.col("other")
     chord_squared = sum((point[axis] - other[axis]) * (point[axis] - other[axis]) for axis in _AXES)
-    first_shared_tag = F.array_min(F.array_intersect(point[tags], other[tags]))
+    met_under_lesser_tag = F.arrays_overlap(point["lesser_tags"], other["lesser_tags"])
     return (
         seekers.join(homes, [*cell, "tile"])
-        .where((chord_squared <= reach**2) & (F.col("tag") == first_shared_tag))
+        .where((chord_squared <= reach**2) & ~met_under_lesser_tag)
         .select(point[key].alias(key), "other", great_circle_metres(point, other).alias("metres"))
         .where(F.col("metres") <= metres)
     )

@@ -65,9 +65,8 @@ def build_tables(sources: Sources, warehouse: Warehouse) -> dict[str, DataFrame]
 
     stored = side_by_side(warehouse.spark, [partial(store_dimension, name) for name in DIMENSIONS])
     dimensions = dict(zip(DIMENSIONS, stored))
-    about_users = ("dim_user", "dim_review", "dim_tip", "dim_friend", "dim_elite")
     return dimensions | warehouse.overwrite_all(
-        fact_user=user_fact(*[dimensions[name] for name in about_users]),
+        fact_user=user_fact(dimensions),
         fact_business=business_fact(dimensions),
     )
 

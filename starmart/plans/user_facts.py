@@ -2,42 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.numbering import number_rows
+from starmart.plans.activity import distinct_reviews
+from starmart.plans.dimensions import elite_dimension, friend_dimension, user_dimension
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.tables import read_table, read_tables
 
 USER_SOURCES = ("user_profiles", "reviews", "tips", "friendships", "elite_years")
 
 
-def user_fact(
-    user_profiles: DataFrame,
-    reviews: DataFrame,
-    tips: DataFrame,
-    friendships: DataFrame,
-    elite_years: DataFrame,
-    *,
-    all_users: bool = False,
-) -> DataFrame:
-    """One row per user who occurs in all five inputs, or with ``all_users`` per profile.
+def user_fact(dimensions: Mapping[str, DataFrame], *, all_users: bool = False) -> DataFrame:
+    """One row per user who is in all five dimensions about users, or with ``all_users`` per profile.
 
-    The inputs may be sources or their dimensions. Each is reduced to one row per user first, so the
-    joins are one to one and reuse the partitioning that the counts leave behind.
+    Each is reduced to one row per user first, so the joins are one to one and reuse the partitioning
+    that the counts leave behind.
     """
     tipped_business = F.when(F.col("text").isNotNull(), F.struct("business_id"))
     counted = {
-        "new_review_count": (reviews, "review_id"),
-        "friend_count": (friendships, "friend_id"),
-        "elite_years_count": (elite_years, "year"),
-        "total_tips": (tips, tipped_business),
+        "new_review_count": ("dim_review", F.count("*")),
+        "friend_count": ("dim_friend", F.count("friend_id")),
+        "elite_years_count": ("dim_elite", F.count("year")),
+        "total_tips": ("dim_tip", F.count_distinct(tipped_business)),
     }
     declared = F.col("review_count").alias("existing_review_count")
-    fact = user_profiles.select("user_id", "name", "average_stars", declared, "member_since")
-    fact = fact.dropDuplicates(["user_id"])
-    for name, (activity, item) in counted.items():
-        counts = activity.groupBy("user_id").agg(F.count_distinct(item).alias(name))
+    fact = dimensions["dim_user"].select("user_id", "name", "average_stars", declared, "member_since")
+    for name, (dimension, count) in counted.items():
+        counts = dimensions[dimension].groupBy("user_id").agg(count.alias(name))
         fact = fact.join(counts, "user_id", "left" if all_users else "inner")
     return fact.fillna(0, list(counted))
 
@@ -51,16 +46,28 @@ def user_rating_fact(user_profiles: DataFrame) -> DataFrame:
 
 def fact_user(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the user fact for users who have reviews, tips, friends and elite years."""
-    fact = user_fact(*read_tables(spark, source_dir, *USER_SOURCES))
+    fact = user_fact(_fact_inputs(spark, source_dir))
     return Warehouse(spark, warehouse_dir).overwrite("fact_user", fact)
 
 
 def fact_user_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the user fact for every profile, with zeros for what a user never did."""
-    return user_fact(*read_tables(spark, source_dir, *USER_SOURCES), all_users=True)
+    return user_fact(_fact_inputs(spark, source_dir), all_users=True)
 
 
 def fact_user_rating(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the ratings that profiles declare, with a surrogate id: the user side of ``dim_rating``."""
     fact = user_rating_fact(read_table(spark, source_dir, "user_profiles"))
     return Warehouse(spark, warehouse_dir).overwrite("fact_user_rating", fact)
+
+
+def _fact_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """As much of the five dimensions as the fact needs. Raw tips count the same as chosen ones."""
+    user_profiles, reviews, tips, friendships, elite_years = read_tables(spark, source_dir, *USER_SOURCES)
+    return {
+        "dim_user": user_dimension(user_profiles),
+        "dim_review": distinct_reviews(reviews, "user_id"),
+        "dim_friend": friend_dimension(friendships),
+        "dim_elite": elite_dimension(elite_years),
+        "dim_tip": tips,
+    }

@@ -1,21 +1,20 @@
-"""Reports that compare businesses within a place: a state, a city or a short walk."""
+"""Reports that compare businesses within a place: a state, a city or a postal code."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.ratings import mean_stars, merged_tally
-from starmart.functions.sums import or_zero, total
+from starmart.functions.sums import total
 from starmart.operators.dedup import all_present
 from starmart.operators.frames import constant_rows, stack
 from starmart.operators.joins import look_up
 from starmart.operators.overlap import MAX_OWNERS_PAIRED, overlap_candidates
 from starmart.operators.ranking import top_per_group
-from starmart.operators.spatial import pairs_within
 from starmart.plans.activity import tally_reviews
 from starmart.plans.businesses import in_each_category, kept_businesses
-from starmart.sources.tables import read_table, read_tables
+from starmart.sources.tables import read_tables
 from starmart.workspace import materialize
 
 PLACE = ("state", "city", "postal_code")
@@ -69,37 +68,6 @@ def top_businesses_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     return best_rated_in_city(*read_tables(spark, source_dir, "businesses", "reviews"))
 
 
-def competitors_within(businesses: DataFrame, metres: float = 500.0) -> DataFrame:
-    """Per kept business, the others within ``metres`` that share a category with it.
-
-    Businesses with the same coordinates and categories, as a geocoder's default point produces in
-    masses, are searched as one site. A site finds itself too; each business is then taken out again.
-    """
-    site_key = ["latitude", "longitude", "categories"]
-    listed = materialize(kept_businesses(businesses, "latitude", "longitude", "stars"), "businesses")
-    sites = listed.groupBy(*site_key).agg(
-        F.min("business_id").alias("site"), F.count("*").alias("size"), F.sum("stars").alias("star_sum")
-    )
-    sites = materialize(sites, "sites")
-    members = listed.join(sites.select(*site_key, "site"), site_key).select("business_id", "stars", "site")
-
-    is_first_of_site = F.col("business_id") == F.col("site")
-    next_door = F.when(is_first_of_site, F.col("second_of_site")).otherwise(_neighbour("site", F.lit(0.0)))
-    nearest = F.when(F.col("competitors") > 0, F.least(next_door, "nearest_elsewhere"))
-    return look_up(members, _surroundings(sites, members, metres), "site", "left").select(
-        "business_id",
-        or_zero("competitors").alias("competitors"),
-        mean_stars(F.col("star_sum") - F.col("stars"), "competitors").alias("competitor_stars"),
-        nearest["id"].alias("nearest_id"),
-        nearest["metres"].alias("nearest_metres"),
-    )
-
-
-def nearby_competitors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count each business's competitors within 500 metres, with their mean stars and the nearest."""
-    return competitors_within(read_table(spark, source_dir, "businesses"))
-
-
 def closest_audiences(
     businesses: DataFrame,
     reviews: DataFrame,
@@ -137,29 +105,3 @@ def closest_audiences(
 def similar_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find, for each business, the five in its city that are reviewed by most nearly the same people."""
     return closest_audiences(*read_tables(spark, source_dir, "businesses", "reviews"))
-
-
-def _surroundings(sites: DataFrame, members: DataFrame, metres: float) -> DataFrame:
-    """Per site, which is named after its first business: the sums around it and who may be nearest."""
-    elsewhere = F.when(F.col("other.site") != F.col("site"), _neighbour("other.site", F.col("metres")))
-    near_sites = pairs_within(sites, "site", "categories", metres).select(
-        "site", "other.size", "other.star_sum", elsewhere.alias("elsewhere")
-    )
-    later_members = members.where(F.col("business_id") != F.col("site")).select(
-        "site", _neighbour("business_id", F.lit(0.0)).alias("next_door")
-    )
-    return (
-        stack([near_sites, later_members])
-        .groupBy("site")
-        .agg(
-            (F.sum("size") - 1).alias("competitors"),
-            F.sum("star_sum").alias("star_sum"),
-            F.min("next_door").alias("second_of_site"),
-            F.min("elsewhere").alias("nearest_elsewhere"),
-        )
-    )
-
-
-def _neighbour(business_id: str, metres: Column) -> Column:
-    """A struct that sorts the nearest business first, and of equally near ones the least id."""
-    return F.struct(metres.alias("metres"), F.col(business_id).alias("id"))

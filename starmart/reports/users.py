@@ -10,6 +10,7 @@ from starmart.functions.sums import total
 from starmart.functions.times import ceil_to_second
 from starmart.operators.dedup import all_present
 from starmart.operators.frames import stack
+from starmart.operators.joins import look_up
 from starmart.operators.timeline import along_time
 from starmart.plans.activity import dated_tips, distinct_reviews
 from starmart.sources.tables import read_tables
@@ -114,14 +115,15 @@ def reviews_as_of_tips(tips: DataFrame, reviews: DataFrame) -> DataFrame:
     timeline per business, and on another per business and user, and read off running aggregates.
     Tips fall on whole seconds, so a review can move up to the next one without changing any answer.
     """
-    moments = dated_tips(tips).where(all_present(*_PAIR)).select(*_PAIR, "tip_time")
-    written = distinct_reviews(reviews.where(all_present("business_id", "date")), *_PAIR, "date", "stars")
-    written = written.withColumn("tip_time", ceil_to_second(F.col("date")))
-    events = materialize(stack([written, moments]).withColumn("is_tip", F.isnull("review_id")), "tips-and-reviews")
-    by_tippers = events.join(moments.select(*_PAIR).distinct(), _PAIR, "semi")
+    moments = dated_tips(tips).where(all_present(*_PAIR)).select(*_PAIR, "tip_time", F.lit(True).alias("is_tip"))
+    written = reviews.where(all_present("business_id", "date")).withColumns(
+        {"tip_time": ceil_to_second(F.col("date")), "is_tip": F.lit(False)}
+    )
+    by_anyone = distinct_reviews(written, "business_id", "tip_time", "is_tip", "stars")
+    by_tippers = look_up(written, moments.select(*_PAIR).distinct(), _PAIR, "semi")
     return (
-        _own_reviews_at_tips(by_tippers)
-        .join(_ratings_at_tips(events), ["business_id", "tip_time"])
+        _own_reviews_at_tips(stack([by_tippers, moments]))
+        .join(_ratings_at_tips(stack([by_anyone, moments])), ["business_id", "tip_time"])
         .select(*_PAIR, "tip_time", "reviews_so_far", "stars_so_far", "own_review_id", "own_stars")
     )
 
