@@ -21,7 +21,8 @@ from starmart.sources.tables import read_sources, read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import frame, read_rows
 
-EXAMPLE_SETTINGS = Path(__file__).parents[1] / "examples" / "load.toml"
+PROJECT = Path(__file__).parents[1]
+EXAMPLE_SETTINGS = PROJECT / "examples" / "load.toml"
 
 
 def write_source_files(source_dir: str, folder: Path) -> dict[str, str]:
@@ -179,6 +180,11 @@ def test_the_command_line_lists_and_runs_jobs(awkward_dir, warehouse, capsys):
         cli.main(["run", "top_categories", "--source-dir", awkward_dir, "--warehouse-dir", warehouse.folder])
 
 
+def test_the_readme_lists_every_job():
+    readme = (PROJECT / "README.md").read_text(encoding="utf-8")
+    assert [name for name in (*catalog.jobs(), *cli.STREAMS) if f"- `{name}`: " not in readme] == []
+
+
 def test_the_command_line_takes_in_arrived_files(spark, awkward_dir, warehouse, tmp_path):
     read_table(spark, awkward_dir, "reviews").write.parquet(str(tmp_path / "reviews"))
     cli.main(["stream", "dim_review", "--landing-dir", str(tmp_path), "--warehouse-dir", warehouse.folder])
