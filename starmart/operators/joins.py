@@ -5,14 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import constant_rows
 from starmart.session import shuffle_partitions
+from starmart.workspace import materialize_measured
 
 # A key with fewer rows than this is not worth splitting, however small its table is.
 MIN_ROWS_PER_SALT = 20_000
 
+# So many rows of a few numbers each make a hash table of under a hundred megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 _KEEP_ALL_PARTITIONS = 1_000_000
 
 
@@ -27,6 +32,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: str | list[str], how: str =
     return rows.join(table.coalesce(_KEEP_ALL_PARTITIONS), key, how)
 
 
+def broadcast_if_few(table: DataFrame, purpose: str) -> DataFrame:
+    """Store a table of fixed-width rows for a join: broadcast if its count allows, or else shuffled."""
+    stored, rows = materialize_measured(table, purpose, F.count("*"))
+    return F.broadcast(stored) if rows <= MAX_BROADCAST_ROWS else stored
+
+
 @contextmanager
 def pinned(
     rows: DataFrame, key: str, min_rows_per_salt: int = MIN_ROWS_PER_SALT
@@ -36,23 +47,24 @@ def pinned(
     ``rows`` is partitioned and sorted once and cached; pass a stored table, from which a lost
     executor's share is rebuilt. Each join then moves only the smaller table. A key with more rows
     than a partition should hold is spread over several salts, and its partner row is sent to each.
-    There are fewer such keys than partitions, so they fit into the plan as a literal.
+    There are fewer such keys than partitions, so their list is broadcast.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     rows_per_salt = max(rows.count() / partitions, min_rows_per_salt)
-    hot = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    hot = hot.where((F.col("salts") > 1) & F.isnotnull(key)).collect()
+    needs = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hot = needs.where((F.col("_salts") > 1) & F.isnotnull(key)).collect()
+    hot_keys = F.broadcast(constant_rows(rows.sparkSession, hot, needs.schema))
+    salts = F.coalesce("_salts", F.lit(1))
     join_key = [key, "_salt"] if hot else [key]
-    if hot:
-        salts_by_key = F.create_map(*[F.lit(value) for entry in hot for value in entry])
-        salts = F.coalesce(salts_by_key[F.col(key)], F.lit(1))
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    held = rows.repartition(partitions, *join_key).sortWithinPartitions(*join_key).persist()
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.join(hot_keys, key, "left").withColumn("_salt", salt).drop("_salts") if hot else frame
+
+    held = salted(rows, F.pmod(F.hash(*rows.columns), salts))
+    held = held.repartition(partitions, *join_key).sortWithinPartitions(*join_key).persist()
 
     def join(partners: DataFrame) -> DataFrame:
-        if hot:
-            partners = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return held.join(partners, join_key).drop("_salt")
+        return held.join(salted(partners, F.explode(F.sequence(F.lit(0), salts - 1))), join_key).drop("_salt")
 
     try:
         yield join

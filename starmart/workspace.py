@@ -9,6 +9,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,6 +26,9 @@ _STEPS_PER_STORE = 4
 # The scratch tables that this process has made and not yet removed.
 _scratch_folders: set[str] = set()
 
+# Those of them that the innermost running ``leaves_one_table`` function has made.
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only local mode may fall back on a temporary one."""
@@ -46,6 +51,7 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A ``new_folder`` that ``remove_scratch_tables`` will remove."""
     folder = new_folder(spark, purpose)
     _scratch_folders.add(folder)
+    _working_folders.get([]).append(folder)
     return folder
 
 
@@ -59,6 +65,25 @@ def materialize_measured(frame: DataFrame, purpose: str, measure: Column) -> tup
     return _store_measured(frame, new_scratch_folder(frame.sparkSession, purpose), measure)
 
 
+def leaves_one_table(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is stored and the scratch tables it made are removed."""
+
+    @wraps(build)
+    def run(*args, **kwargs) -> DataFrame:
+        working: list[str] = []
+        outer = _working_folders.set(working)
+        try:
+            result = build(*args, **kwargs)
+        finally:
+            _working_folders.reset(outer)
+        stored = materialize(result, build.__name__.strip("_"))
+        for folder in working:
+            _remove_scratch_folder(result.sparkSession, folder)
+        return stored
+
+    return run
+
+
 class LoopState:
     """The state of an iterative job. Storing a new state removes the table of the one before."""
 
