@@ -13,7 +13,7 @@ from starmart.workspace import materialize
 # Of two lines for a business, the one that is greater in these columns is the newer.
 LINE_VERSION = ("delivered_at", "line_id")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_business_lines(lines: DataFrame) -> DataFrame:
@@ -23,20 +23,24 @@ def parse_business_lines(lines: DataFrame) -> DataFrame:
     ``ok`` lines have fields. A value of the wrong type becomes null and spoils no other field.
     """
     line = F.col("line")
-    status = (
-        F.when(line.isNull() | ~line.rlike(r"(?U)\S"), "blank")
-        .when(~_is_one_object(line), "malformed")
-        .when(F.col("record.business_id").isNull(), "no_id")
-        .otherwise("ok")
-    )
     return (
-        lines.withColumn("record", F.from_json(line, SCHEMAS["businesses"], _STRICT_JSON))
-        .withColumn("status", status)
+        lines.withColumn("record", F.from_json(line, SCHEMAS["businesses"], STRICT_JSON))
+        .withColumn("status", line_status(line, F.col("record.business_id")))
         .withColumn("record", F.when(is_usable(), F.col("record")))
         .select(*lines.columns, "status", "record.*")
     )
 
 
+def line_status(line: Column, business_id: Column) -> Column:
+    """The status of a line, given the id that was parsed from it."""
+    return (
+        F.when(line.isNull() | ~line.rlike(r"(?U)\S"), "blank")
+        .when(~_is_one_object(line), "malformed")
+        .when(business_id.isNull(), "no_id")
+        .otherwise("ok")
+    )
+
+
 def is_usable() -> Column:
     """Whether a parsed line describes a business."""
     return F.col("status") == "ok"
@@ -75,5 +79,5 @@ def _is_one_object(line: Column) -> Column:
     """
     end_mark = F.md5(line)
     wrapped = F.concat(F.lit("["), line, F.lit(',"'), end_mark, F.lit('"]'))
-    behind_line = F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1)
+    behind_line = F.get(F.from_json(wrapped, "array<string>", STRICT_JSON), 1)
     return line.rlike(r"\A\s*\{") & behind_line.eqNullSafe(end_mark)

@@ -1,57 +1,78 @@
-"""The sources that come as files: businesses and check-ins in JSON, tips and calendar in CSV."""
+"""The sources that come as files: businesses and check-ins in JSON, tips and calendar in CSV.
+
+Every record ends up either among a source's rows or, with its raw text, among the rejected ones.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.hours import WEEKDAYS
+from starmart.sources.business_lines import STRICT_JSON, line_status
+from starmart.sources.csv_records import ends_in_quotes, field_value, raw_fields, read_records
 from starmart.sources.schemas import CALENDAR_COLUMNS, FLAT_BUSINESS_FIELDS, SCHEMAS, TIP_COLUMNS
+from starmart.workspace import materialize
+
 
-# RFC 4180: quoted fields may span lines and a quote is written twice. An unquoted empty field is
-# null; moving Spark's null marker out of the way keeps a quoted empty field an empty string.
-_CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\0"}
+class FileSource(NamedTuple):
+    """The readable ``rows`` of some files, and the ``rejected`` records as ``(file, reason, record)``."""
 
+    rows: DataFrame
+    rejected: DataFrame
 
-def read_business_json(spark: SparkSession, path: str) -> DataFrame:
+
+def read_business_json(spark: SparkSession, path: str) -> FileSource:
     """Businesses from JSON lines. The days inside ``hours`` may be capitalised."""
-    raw = spark.read.schema(f"{FLAT_BUSINESS_FIELDS}, hours map<string, string>").json(path)
+    raw, rejected = _read_json(spark, path, f"{FLAT_BUSINESS_FIELDS}, hours map<string, string>")
     hours = F.col("hours")
     days = [F.coalesce(hours[day], hours[day.capitalize()]).alias(day) for day in WEEKDAYS]
-    return _with_id(raw).withColumn("hours", F.when(hours.isNotNull(), F.struct(*days)))
+    return FileSource(raw.withColumn("hours", F.when(hours.isNotNull(), F.struct(*days))), rejected)
 
 
-def read_checkin_json(spark: SparkSession, path: str) -> DataFrame:
+def read_checkin_json(spark: SparkSession, path: str) -> FileSource:
     """Check-in lists from JSON lines."""
-    return _with_id(spark.read.schema(SCHEMAS["checkins"]).json(path))
+    return _read_json(spark, path, SCHEMAS["checkins"])
 
 
-def read_tip_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_tip_csv(spark: SparkSession, path: str) -> FileSource:
     """Tips from CSV files with a header."""
     return _read_csv(spark, path, TIP_COLUMNS)
 
 
-def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_calendar_csv(spark: SparkSession, path: str) -> FileSource:
     """The calendar from CSV files with a header."""
     return _read_csv(spark, path, CALENDAR_COLUMNS)
 
 
-def _read_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """The named columns as strings, in whatever order and case the header lists them.
-
-    A file whose header or line end differs from the others fails the read instead of shifting columns.
-    Records may span lines, so a file cannot be split: deliver a large source as many files.
-    """
-    raw = spark.read.options(**_CSV_DIALECT, lineSep=_line_end(spark, path), enforceSchema=False).csv(path)
-    return raw.toDF(*[name.lower() for name in raw.columns]).select(*columns)
-
+def _read_json(spark: SparkSession, path: str, schema: str) -> FileSource:
+    """A line is rejected as ``malformed`` or ``no_id``; blank lines are no records."""
+    line, reason = F.col("value"), F.col("reason")
+    fields = F.from_json(line, schema, STRICT_JSON).alias("fields")
+    parsed = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), line, fields)
+    parsed = parsed.withColumn("reason", line_status(line, F.col("fields.business_id")))
+    stored = materialize(parsed.withColumn("record", F.when(reason != "ok", line)).drop("value"), "json-lines")
+    rejected = stored.where(~reason.isin("ok", "blank")).select("file", "reason", "record")
+    return FileSource(stored.where(reason == "ok").select("fields.*"), rejected)
 
-def _line_end(spark: SparkSession, path: str) -> str:
-    """How the header ends. Left to find that out itself, Spark also rewrites line breaks inside quotes."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
 
+def _read_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> FileSource:
+    """The named columns as strings, in whatever order and case the header lists them.
 
-def _with_id(records: DataFrame) -> DataFrame:
-    """Leave out lines that are not JSON, which Spark reads as rows of nulls."""
-    return records.where(F.col("business_id").isNotNull())
+    A record is rejected for an ``open_quote`` or its ``field_count``. Files whose headers differ, or
+    lack a column, fail the read instead of shifting values.
+    """
+    record, is_header = F.col("record"), F.col("is_header")
+    # As the output of a generator, the fields are split once and not again for each filter on them.
+    records = read_records(spark, path).withColumn("fields", F.explode(F.array(raw_fields(record))))
+    names = F.transform("fields", lambda field: F.lower(field_value(field)))
+    header, *others = [row[0] for row in records.where(is_header).select(names).distinct().take(2)] or [columns]
+    if others or not set(columns) <= set(header):
+        raise ValueError(f"the files in {path} need one header with {columns}, but have {[header, *others]}")
+    reason = F.when(ends_in_quotes(record), "open_quote").when(F.size("fields") != len(header), "field_count")
+    judged = records.where(~is_header).withColumn("reason", reason)
+    values = [field_value(F.col("fields")[header.index(name)]).alias(name) for name in columns]
+    rejected = judged.where(F.isnotnull("reason")).select("file", "reason", "record")
+    return FileSource(judged.where(F.isnull("reason")).select(*values), rejected)

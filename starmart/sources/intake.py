@@ -5,34 +5,43 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.operators.frames import stack
 from starmart.session import side_by_side
 from starmart.settings import LoadSettings
 from starmart.sources import files
 from starmart.sources.jdbc import control_totals, extract_sources
 from starmart.sources.tables import Sources, read_table, write_table
-from starmart.workspace import materialize, new_scratch_folder
+from starmart.workspace import new_scratch_folder
+
+# The table of ``(source, file, reason, record)`` for the records that cannot be read.
+QUARANTINE = "quarantined_records"
 
 _TABLE_SOURCES = ("user_profiles", "friendships", "elite_years", "reviews")
 
 
-def open_sources(spark: SparkSession, settings: LoadSettings) -> Sources:
-    """The sources of one load. Those in a database are first copied into the shared folder.
+def open_sources(spark: SparkSession, settings: LoadSettings) -> tuple[Sources, DataFrame]:
+    """The sources of one load, and the records of their files that cannot be read.
 
-    So are the businesses, whose JSON would otherwise be parsed again for each of their dimensions.
+    Sources in a database are first copied into the shared folder.
     """
     if settings.source_database is None:
         tables = _parquet_sources(spark, settings)
     else:
         landing_dir = new_scratch_folder(spark, "extract")
         tables = extract_sources(spark, settings.source_database, landing_dir, settings.extracts)
-    sources = Sources(**_file_sources(spark, settings), **tables)
-    return sources._replace(businesses=materialize(sources.businesses, "businesses"))
+    from_files, rejected = _file_sources(spark, settings)
+    return Sources(**from_files, **tables), rejected
 
 
 def land_sources(spark: SparkSession, settings: LoadSettings, source_dir: str) -> DataFrame:
-    """Copy the sources into a new folder for single jobs to run on, and return the control totals."""
-    uncopied = _file_sources(spark, settings)
+    """Copy the sources into a new folder for single jobs to run on, and return the control totals.
+
+    Records that cannot be read go to the table ``QUARANTINE`` beside them.
+    """
+    uncopied, rejected = _file_sources(spark, settings)
+    rejected.write.parquet(f"{source_dir}/{QUARANTINE}.parquet")
     if settings.source_database is None:
         uncopied |= _parquet_sources(spark, settings)
     else:
@@ -41,13 +50,16 @@ def land_sources(spark: SparkSession, settings: LoadSettings, source_dir: str) -
     return control_totals({name: read_table(spark, source_dir, name) for name in _TABLE_SOURCES})
 
 
-def _file_sources(spark: SparkSession, settings: LoadSettings) -> dict[str, DataFrame]:
-    return {
-        "businesses": files.read_business_json(spark, settings.business_json),
-        "checkins": files.read_checkin_json(spark, settings.checkin_json),
-        "tips": files.read_tip_csv(spark, settings.tip_csv),
-        "calendar_days": files.read_calendar_csv(spark, settings.calendar_csv),
+def _file_sources(spark: SparkSession, settings: LoadSettings) -> tuple[dict[str, DataFrame], DataFrame]:
+    readers = {
+        "businesses": partial(files.read_business_json, spark, settings.business_json),
+        "checkins": partial(files.read_checkin_json, spark, settings.checkin_json),
+        "tips": partial(files.read_tip_csv, spark, settings.tip_csv),
+        "calendar_days": partial(files.read_calendar_csv, spark, settings.calendar_csv),
     }
+    read = dict(zip(readers, side_by_side(spark, readers.values())))
+    rejected = stack(source.rejected.select(F.lit(name).alias("source"), "*") for name, source in read.items())
+    return {name: source.rows for name, source in read.items()}, rejected
 
 
 def _parquet_sources(spark: SparkSession, settings: LoadSettings) -> dict[str, DataFrame]:

@@ -26,7 +26,7 @@ def test_business_files_may_capitalise_days_and_hold_broken_lines(spark, tmp_pat
     records = [business("a", hours={"Monday": "9:0-17:0"}, extra=[1]), business("b", hours=None)]
     path = tmp_path / "businesses.json"
     path.write_text("\n".join([*map(json.dumps, records), "not json"]))
-    found = files.read_business_json(spark, str(path)).selectExpr("business_id", "hours.monday", "isnull(hours)")
+    found = files.read_business_json(spark, str(path)).rows.selectExpr("business_id", "hours.monday", "isnull(hours)")
     assert_same_rows(found, [("a", "9:0-17:0", False), ("b", None, True)])
 
 
@@ -34,11 +34,13 @@ def test_tip_files_are_read_by_their_header_with_quotes_intact(spark, tmp_path):
     path = tmp_path / "tips.csv"
     path.write_text('TEXT,user_id,business_id,date,compliment_count\n"a\n""b"", c\\",u,b,,1\n"",,b,x, 2\n')
     expected = [("b", "u", "1", None, 'a\n"b", c\\'), ("b", None, " 2", "x", "")]
-    assert_same_rows(files.read_tip_csv(spark, str(path)), expected)
+    assert_same_rows(files.read_tip_csv(spark, str(path)).rows, expected)
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_any_text_survives_the_way_through_a_tip_file(spark, tmp_path, ending):
+@pytest.mark.parametrize(("ending", "block_bytes"), [("\n", 10**6), ("\r\n", 10**6), ("\n", 2000), ("\r\n", 1777)])
+def test_any_text_survives_the_way_through_a_tip_file(spark, tmp_path, configured, ending, block_bytes):
+    configured({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 97})
+
     def written(value):
         if value is None:
             return ""
@@ -48,14 +50,32 @@ def test_any_text_survives_the_way_through_a_tip_file(spark, tmp_path, ending):
     tips = [tuple(random.choice([None, random_text(random)]) for _ in TIP_COLUMNS) for _ in range(3000)]
     path = tmp_path / "tips.csv"
     path.write_bytes(ending.join(",".join(map(written, row)) for row in [TIP_COLUMNS, *tips]).encode())
-    assert list(map(tuple, files.read_tip_csv(spark, str(path)).collect())) == tips
+    rows, rejected = files.read_tip_csv(spark, str(path))
+    assert_same_rows(rows, tips)
+    assert rejected.isEmpty() and len(rows.inputFiles()) >= path.stat().st_size // block_bytes
+
+
+def test_a_field_may_span_many_blocks_and_a_stray_quote_opens_none(spark, tmp_path, configured):
+    configured({"spark.sql.files.maxPartitionBytes": 100})
+    long = "b,1,d,looks like a record,u\n" * 30
+    (tmp_path / "tips.csv").write_text(f'{HEADER}\nb,1,d,a 12" pie,u\nb,1,d,"{long}",u\nb,1,d,last,u\n')
+    assert_same_rows(files.read_tip_csv(spark, str(tmp_path)).rows.select("text"), [('a 12" pie',), (long,), ("last",)])
+
+
+def test_line_ends_may_be_mixed_and_ragged_records_are_rejected(spark, tmp_path):
+    (tmp_path / "lf.csv").write_bytes(f'{HEADER}\nb,1,d,t,u\r\n\nb,1\nb,1,d,t,"open'.encode())
+    (tmp_path / "crlf.csv").write_bytes(f"{HEADER.upper()}\r\nb,1,d,good, cheap,u\r\nb,1,d,t,v\r\n".encode("utf-8-sig"))
+    rows, rejected = files.read_tip_csv(spark, str(tmp_path))
+    assert_same_rows(rows.select("user_id"), [("u",), ("v",)])
+    expected = [("field_count", "b,1"), ("field_count", "b,1,d,good, cheap,u"), ("open_quote", 'b,1,d,t,"open')]
+    assert_same_rows(rejected.drop("file"), expected)
 
 
 def test_tip_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text(f"{HEADER}\nb,1,d,t,u\n")
     (tmp_path / "two.csv").write_text(f"{','.join(reversed(FILE_FIELDS))}\nu,t,d,1,b\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        files.read_tip_csv(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="need one header"):
+        files.read_tip_csv(spark, str(tmp_path))
 
 
 def parsed(spark, texts):
