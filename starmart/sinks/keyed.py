@@ -1,4 +1,4 @@
-"""A Parquet table that takes upserts at the cost of the changed rows, not of the whole table."""
+"""A Parquet table that takes upserts at the cost of the buckets they touch, not of the whole table."""
 
 from __future__ import annotations
 
@@ -15,25 +15,36 @@ from starmart.file_system import create_marker, list_names
 from starmart.functions.sums import totals
 from starmart.operators.dedup import keep_greatest
 from starmart.operators.frames import as_struct, constant_rows, stack
+from starmart.operators.joins import look_up
+from starmart.session import shuffle_partitions
+from starmart.sinks.buckets import buckets_of, filled_buckets, in_buckets, open_buckets, write_buckets
 from starmart.sinks.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
+# Once the current buckets lie in so many snapshots, the next one takes them all.
+_MOST_SNAPSHOTS = 8
+
 
 class _Part(NamedTuple):
     batch: int
     kind: str
+    buckets: int
     folder: str
 
 
 class KeyedTable:
-    """One row per non-null ``key``, stored as a snapshot and the numbered batches written since.
+    """One row per non-null ``key``, stored as snapshots and the numbered batches written since.
+
+    Snapshots are in sorted hash buckets of the key, as many as the first write has shuffle partitions.
+    A batch reads only the buckets of its keys, and however large it is, no snapshot is shuffled to meet
+    it. After ``compact_after`` batches, the buckets that they changed get a new snapshot.
 
     Every write goes to a new folder and counts only once its marker exists, so a stop midway leaves
-    the table as it was, and the last batch is ignored if it comes again. After ``compact_after`` batches
-    a new snapshot is taken. Nothing is ever removed, so running readers are safe. One writer at a time.
+    the table as it was, and the last batch is ignored if it comes again. Nothing is ever removed, so
+    running readers are safe. One writer at a time.
     """
 
     def __init__(
@@ -48,7 +59,9 @@ class KeyedTable:
         self._folder = warehouse.path(name)
         self._key = list(key)
         self._schema = as_struct(schema).toNullable()
+        self._stored_schema = StructType([*self._schema]).add("batch", "long")
         self._compact_after = compact_after
+        self._opened: dict[_Part, DataFrame] = {}
 
     def last_batch(self) -> int | None:
         """The number of the newest finished batch; ``None`` if nothing was ever written."""
@@ -69,8 +82,9 @@ class KeyedTable:
         elif last is not None and batch < last:
             raise ValueError(f"{self._folder} is at batch {last}, past {batch}; was its stream's checkpoint lost?")
         self._write(_CHANGES, batch, rows)
-        if len(self._current()[1]) >= self._compact_after:
-            self._write(_SNAPSHOT, batch, self.read())
+        if len(self._recent()) >= self._compact_after:
+            changed = self._touched(self.recent_rows()) if len(self._snapshots()) < _MOST_SNAPSHOTS else None
+            self._write(_SNAPSHOT, batch, self._current_rows(changed))
         return True
 
     def add(self, amounts: DataFrame, batch: int) -> None:
@@ -79,8 +93,11 @@ class KeyedTable:
         self.upsert(stack([self.rows_for(amounts), amounts]).groupBy(*self._key).agg(*sums), batch)
 
     def rows_for(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``rows``. For a small batch the table is scanned, not shuffled."""
-        return self.read().join(rows.select(*self._key).distinct(), self._key, "semi")
+        """The stored rows with the keys of ``rows``."""
+        keys = rows.select(*[F.col(name).cast(self._schema[name].dataType) for name in self._key])
+        parts = [*self._snapshot_rows(self._touched(keys)), self._read(self._recent())]
+        found = stack(look_up(part, keys.distinct(), self._key, "semi") for part in parts)
+        return (keep_greatest(found, self._key, ["batch"]) if self._recent() else found).select(*self._schema.names)
 
     def newer_rows(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Per key, the newest of ``rows`` by the ``version`` columns, if it beats the stored row.
@@ -94,43 +111,85 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, batches = self._current()
-        rows = self._read(snapshot)
-        if batches:
-            changed = self._read(batches)
-            untouched = rows.join(changed.select(*self._key), self._key, "anti")
-            newest = keep_greatest(changed, self._key, ["batch"]) if len(batches) > 1 else changed
-            rows = untouched.unionByName(newest)
-        return rows.select(*self._schema.names)
+        return self._current_rows(None)
+
+    def starting_rows(self) -> DataFrame:
+        """The rows that ``create`` stored."""
+        return self._read([part for part in self._finished() if part[:2] == (0, _SNAPSHOT)]).drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        parts = [part for part in self._finished() if (part.batch, part.kind) == (batch, _CHANGES)]
-        return self._read(parts).drop("batch")
+        return self._read([part for part in self._finished() if part[:2] == (batch, _CHANGES)]).drop("batch")
+
+    def recent_rows(self) -> DataFrame:
+        """The rows of all upserts since the newest snapshot, replaced ones included."""
+        return self._read(self._recent()).drop("batch")
+
+    def superseded_folders(self) -> list[str]:
+        """The parts that hold no current row, but for the starting rows and the last batch."""
+        parts, needed = self._finished(), {*self._snapshots(), *self._recent()}
+        return [part.folder for part in parts if part not in needed and part.batch not in (0, parts[-1].batch)]
+
+    def _current_rows(self, buckets: set[int] | None) -> DataFrame:
+        """The rows of all buckets, or of some that include those of the recent changes."""
+        recent, untouched = self._recent(), self._snapshot_rows(buckets)
+        changed = self._read(recent)
+        if recent:
+            untouched = [rows.join(changed.select(*self._key), self._key, "anti") for rows in untouched]
+        newest = keep_greatest(changed, self._key, ["batch"]) if len(recent) > 1 else changed
+        return stack([*untouched, newest]).select(*self._schema.names)
+
+    def _snapshot_rows(self, buckets: set[int] | None) -> list[DataFrame]:
+        """From each snapshot, those of the buckets, or of all, for which it is the newest."""
+        frames = []
+        for part, own in self._snapshots().items():
+            if wanted := own if buckets is None else own & buckets:
+                if part not in self._opened:
+                    layout = (self._stored_schema, self._key, part.buckets)
+                    self._opened[part] = open_buckets(self._spark, part.folder, *layout)
+                frames.append(in_buckets(self._opened[part], wanted))
+        return frames
+
+    def _touched(self, rows: DataFrame) -> set[int]:
+        """The buckets of the rows' keys; none while there is no snapshot to choose from."""
+        snapshots = [part for part in self._finished() if part.kind == _SNAPSHOT]
+        return buckets_of(rows, self._key, snapshots[0].buckets) if snapshots else set()
 
     def _finished(self) -> list[_Part]:
         """All finished parts, oldest first. A snapshot follows the changes of its own batch."""
         parts = []
         for name in list_names(self._spark, f"{self._folder}/finished"):
-            batch, kind, _ = name.split("-")
-            parts.append(_Part(int(batch), kind, f"{self._folder}/{name}"))
+            batch, kind, buckets, _ = name.split("-")
+            parts.append(_Part(int(batch), kind, int(buckets), f"{self._folder}/{name}"))
         return sorted(parts)
 
-    def _current(self) -> tuple[list[_Part], list[_Part]]:
-        """The newest snapshot, as a list of one or none, and the batches that came after it."""
+    def _snapshots(self) -> dict[_Part, set[int]]:
+        """The snapshots that are the newest for some buckets, with those buckets."""
+        current, covered = {}, set()
+        for part in reversed(self._finished()):
+            if part.kind == _SNAPSHOT and len(covered) < part.buckets:
+                if own := filled_buckets(self._spark, part.folder) - covered:
+                    current[part], covered = own, covered | own
+        return current
+
+    def _recent(self) -> list[_Part]:
         parts = self._finished()
-        snapshot = [part for part in parts if part.kind == _SNAPSHOT][-1:]
-        return snapshot, parts[parts.index(snapshot[0]) + 1 :] if snapshot else parts
+        newest = max((part.batch for part in parts if part.kind == _SNAPSHOT), default=-1)
+        return [part for part in parts if part.batch > newest]
 
     def _read(self, parts: list[_Part]) -> DataFrame:
-        schema = StructType([*self._schema]).add("batch", "long")
         if not parts:
-            return constant_rows(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*[part.folder for part in parts])
+            return constant_rows(self._spark, [], self._stored_schema)
+        return self._spark.read.schema(self._stored_schema).parquet(*[part.folder for part in parts])
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        name = f"{batch:08}-{kind}-{uuid.uuid4().hex}"
+        buckets = next((part.buckets for part in self._finished()), shuffle_partitions(self._spark))
+        name = f"{batch:08}-{kind}-{buckets}-{uuid.uuid4().hex}"
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        rows.select(*typed, F.lit(batch).cast("long").alias("batch")).write.parquet(f"{self._folder}/{name}")
+        rows = rows.select(*typed, F.lit(batch).cast("long").alias("batch"))
+        if kind == _SNAPSHOT:
+            write_buckets(rows, f"{self._folder}/{name}", self._key, buckets)
+        else:
+            rows.write.parquet(f"{self._folder}/{name}")
         create_marker(self._spark, f"{self._folder}/finished/{name}")
         _log.info("stored the %s of batch %d in %s", kind, batch, self._folder)
