@@ -1,7 +1,9 @@
 """For each set, the other sets that overlap it most: exactly, and without pairing up popular items.
 
 A set is an ``owner`` with its ``item`` rows. Owners are paired directly only through rare items,
-those with at most ``max_owners_paired`` owners, so the pairs grow in step with the input.
+those with at most ``max_owners_paired`` owners, so the pairs grow in step with the input. Most
+owners who meet at an item share nothing else; a bit signature of each set rules those pairs out in the
+join itself, before they are counted, shuffled or stored.
 
 Owners who share nothing but popular items are found differently. Those with the same popular items
 are twins: interchangeable but for the tie-break. Each class of twins is treated as one owner, which
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.sums import or_zero
 from starmart.operators.frames import stack
+from starmart.operators.joins import look_up
 from starmart.operators.ranking import take_leading
 from starmart.session import shuffle_partitions
 from starmart.workspace import materialize, materialize_measured
@@ -27,6 +30,9 @@ _OWNERS_PER_BLOCK = 64
 # Each further step accepts this many times more classes per item, so that the steps come to an end.
 _WIDENING = 4
 
+# A signature marks its set's items in so many 64-bit words.
+_SIGNATURE_WORDS = 4
+
 
 def overlap_candidates(
     members: DataFrame,
@@ -70,7 +76,9 @@ def _pairs_through_rare_items(
     owner_counts = members.groupBy("item").count().where(F.col("count") > 1)
     owner_counts, most_owners = materialize_measured(owner_counts, "item-owners", F.max("count"))
     is_rare = F.col("count") <= max_owners
-    pairs = _count_pairs(members.join(owner_counts.where(is_rare), "item"))
+    shareable = members.join(owner_counts, "item")
+    signed = look_up(shareable.where(is_rare), _signatures(shareable, min_shared), "owner")
+    pairs = _count_pairs(signed, min_shared)
     popular = None
     if most_owners and most_owners > max_owners:
         popular = members.join(owner_counts.where(~is_rare), "item", "semi")
@@ -82,19 +90,39 @@ def _pairs_through_rare_items(
     return pairs.where(F.col("shared") >= min_shared).selectExpr(both_ways, "shared"), popular
 
 
-def _count_pairs(members: DataFrame) -> DataFrame:
-    """The items ``shared`` by each two owners, from members that carry their item's ``count`` of owners.
+def _signatures(members: DataFrame, min_shared: int) -> DataFrame:
+    """The ``signature`` of each owner with enough items: a bit per item, and how many found theirs taken."""
+    place = F.pmod(F.hash("item"), F.lit(64 * _SIGNATURE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    words = [F.bit_or(F.when(F.shiftright(place, 6) == word, bit).otherwise(0)) for word in range(_SIGNATURE_WORDS)]
+    hidden = F.count("*") - sum(map(F.bit_count, words))
+    signature = F.struct(hidden.alias("hidden"), *[bits.alias(f"bits{word}") for word, bits in enumerate(words)])
+    signed = members.groupBy("owner").agg(signature.alias("signature"), F.count("*").alias("items"))
+    return signed.where(F.col("items") >= min_shared).drop("items")
+
+
+def _most_shared(one: Column, other: Column) -> Column:
+    """An upper bound of two sets' overlap, from their signatures."""
+    common = [one[f"bits{word}"].bitwiseAND(other[f"bits{word}"]) for word in range(_SIGNATURE_WORDS)]
+    return sum(map(F.bit_count, common)) + F.least(one["hidden"], other["hidden"])
+
+
+def _count_pairs(members: DataFrame, min_shared: int) -> DataFrame:
+    """The items ``shared`` by each two owners whose signatures allow ``min_shared`` in all.
 
-    An item's owners are split into blocks of bounded size, which are paired in different tasks.
+    Members carry their item's ``count`` of owners and their owner's ``signature``. An item's owners
+    are split into blocks of bounded size, which are paired in different tasks.
     """
     blocks, place = F.ceil(F.col("count") / _OWNERS_PER_BLOCK), ["item", "block"]
-    in_one = members.select("item", F.pmod(F.xxhash64("owner"), blocks), "owner").toDF(*place, "other")
-    in_each = members.select("item", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "owner")
+    in_one = members.select("item", F.pmod(F.xxhash64("owner"), blocks), "owner", "signature")
+    in_one = in_one.toDF(*place, "other", "other_signature")
+    in_each = members.select("item", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "owner", "signature")
     # Pairing yields far more than it reads, so its partitions must not be merged by input size.
     return (
         in_each.repartition(shuffle_partitions(members.sparkSession), *place)
         .join(in_one.hint("merge"), place)
         .where(F.col("owner") > F.col("other"))
+        .where(_most_shared(F.col("signature"), F.col("other_signature")) >= min_shared)
         .groupBy("owner", "other")
         .agg(F.count("*").alias("shared"))
     )

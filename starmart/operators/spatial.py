@@ -1,75 +1,131 @@
-"""A distance join on a grid, with crowded cells shared out among tasks."""
+"""A distance join on a grid, in which crowds are shared out among tasks and added up by the cell."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.geo import EARTH_RADIUS_METRES, cartesian, great_circle_metres
+from starmart.operators.joins import look_up
 from starmart.session import shuffle_partitions
-from starmart.workspace import materialize_measured
+from starmart.workspace import materialize, materialize_measured
 
 POINTS_PER_TILE = 256
 
 _AXES = ("x", "y", "z")
+_CUBE = ["tag", *[f"cube_{axis}" for axis in _AXES]]
+_CELL = [f"cell_{axis}" for axis in _AXES]
+
+# Covers rounding in the coordinates.
+_MARGIN_METRES = 0.01
 
 
 def pairs_within(
-    points: DataFrame, key: str, tags: str, metres: float, points_per_tile: int = POINTS_PER_TILE
+    points: DataFrame,
+    key: str,
+    tags: str,
+    metres: float,
+    points_per_tile: int = POINTS_PER_TILE,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """For each point, those within ``metres`` that share one of its ``tags``, itself included.
 
-    ``points`` has a unique ``key``, ``latitude``, ``longitude`` and the array ``tags``. The result
-    has the ``key``, the found point's row without tags as the struct ``other``, and the distance ``metres``.
+    ``points`` has a unique ``key``, ``latitude``, ``longitude`` and the array ``tags``. The result has
+    the ``key``, the struct ``other`` with the found point's key and ``sums``, and the distance ``metres``.
+    If ``sums`` names columns, a cell of points that are all in range, and of which none can be the
+    nearest, comes as one row with their totals and with a null key and distance.
 
-    Space is cut into cubes twice as wide as the search radius, so a point looks into eight of them,
-    and only at points with the same tag. A crowded cube is split into tiles of bounded size.
+    Space is cut into cubes twice as wide as the search radius, so a point looks into eight of them, and
+    only at points with the same tag. A crowded cube is split into tiles of bounded size and into cells,
+    so that single points are measured only on the rim of the circle and close by.
     """
-    # The chord is never longer than the arc; the margin covers rounding in the coordinates.
-    reach = metres + 0.01
+    # The chord is never longer than the arc.
+    reach = metres + _MARGIN_METRES
     placed = (
         points.withColumns(cartesian("latitude", "longitude"))
         .where(F.abs("x") <= EARTH_RADIUS_METRES)
         .withColumn("tag", F.explode(tags))
         .withColumn("lesser_tags", F.filter(tags, lambda tag: tag < F.col("tag")))
+        .withColumns({f"cube_{axis}": F.floor(F.col(axis) / (2 * reach)) for axis in _AXES})
     )
+    extent = F.greatest(*[F.max(axis) - F.min(axis) for axis in _AXES], F.lit(_MARGIN_METRES))
+    cubes = placed.groupBy(*_CUBE).agg(F.count("*").alias("crowd"), extent.alias("extent"))
+    cubes, most = materialize_measured(cubes, "grid-cubes", F.max("crowd"))
+    member = F.struct(key, *sums, "latitude", "longitude", *_AXES)
+    point, other = F.col("point"), F.col("other")
 
-    def cube(axis: str, shift: float = 0.0) -> Column:
-        return F.floor((F.col(axis) + shift) / (2 * reach))
+    if (most or 0) <= points_per_tile:
+        homes = placed.select(*_CUBE, "lesser_tags", member.alias("other"))
+        met = _seekers(placed, key, reach).join(homes, _CUBE)
+    else:
+        placed = materialize(_in_cells(placed.join(cubes, _CUBE), reach), "grid-cells")
+        met = _meet_cells(placed, key, member, sums, reach, points_per_tile)
+        least, greatest = _distances_to_box(point)
+        surely_within = 2 * EARTH_RADIUS_METRES * F.sin(F.lit(metres / (2 * EARTH_RADIUS_METRES))) - _MARGIN_METRES
+        is_summed = F.lit(bool(sums)) & (greatest <= surely_within) & (least > point["nearest_within"])
+        opened = F.when(is_summed, F.col("totals")).otherwise(F.col("members"))
+        met = met.where(least <= reach).select("point", "lesser_tags", F.explode(opened).alias("other"))
+
+    is_total = other[key].isNull()
+    chord = _length([point[axis] - other[axis] for axis in _AXES])
+    met_under_lesser_tag = F.arrays_overlap(point["lesser_tags"], "lesser_tags")
+    found = F.struct(*[other[name].alias(name) for name in (key, *sums)]).alias("other")
+    return (
+        met.where(~met_under_lesser_tag & (is_total | (chord <= reach)))
+        .select(point[key].alias(key), found, F.when(~is_total, great_circle_metres(point, other)).alias("metres"))
+        .where(F.isnull("metres") | (F.col("metres") <= metres))
+    )
 
-    cell = ["tag", *[f"cube_{axis}" for axis in _AXES]]
-    homes = placed.withColumns({f"cube_{axis}": cube(axis) for axis in _AXES})
-    seekers = placed
+
+def _seekers(placed: DataFrame, key: str, reach: float, *more: str) -> DataFrame:
+    """Each point once for every cube that it reaches."""
     for axis in _AXES:
-        reached = F.sequence(cube(axis, -reach), cube(axis, reach))
-        seekers = seekers.withColumn(f"cube_{axis}", F.explode(reached))
+        reached = F.sequence(*[F.floor((F.col(axis) + shift) / (2 * reach)) for shift in (-reach, reach)])
+        placed = placed.withColumn(f"cube_{axis}", F.explode(reached))
+    return placed.select(*_CUBE, F.struct(key, "latitude", "longitude", "lesser_tags", *_AXES, *more).alias("point"))
 
-    tiles, most_tiles = materialize_measured(
-        homes.groupBy(*cell).agg(F.ceil(F.count("*") / points_per_tile).alias("tiles")),
-        "grid-tiles",
-        F.max("tiles"),
-    )
-    homes = homes.join(tiles, cell).select(
-        *cell,
-        F.pmod(F.xxhash64(key), F.col("tiles")).alias("tile"),
-        F.struct(*points.drop(tags).columns, "lesser_tags", *_AXES).alias("other"),
-    )
-    seekers = seekers.join(tiles, cell).select(
-        *cell,
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.struct(key, "latitude", "longitude", "lesser_tags", *_AXES).alias("point"),
-    )
-    if most_tiles and most_tiles > 1:
-        # Tiles are small in bytes but large in work, so they must not be merged into few tasks.
-        seekers = seekers.repartition(shuffle_partitions(points.sparkSession), *cell, "tile")
-        homes = homes.hint("merge")
 
-    point, other = F.col("point"), F.col("other")
-    chord_squared = sum((point[axis] - other[axis]) * (point[axis] - other[axis]) for axis in _AXES)
-    met_under_lesser_tag = F.arrays_overlap(point["lesser_tags"], other["lesser_tags"])
-    return (
-        seekers.join(homes, [*cell, "tile"])
-        .where((chord_squared <= reach**2) & ~met_under_lesser_tag)
-        .select(point[key].alias(key), "other", great_circle_metres(point, other).alias("metres"))
-        .where(F.col("metres") <= metres)
+def _in_cells(placed: DataFrame, reach: float) -> DataFrame:
+    """Add each point's cell, its number of ``mates``, and a distance within which its nearest point lies.
+
+    With the cube root of a crowd as the cells per axis, a point meets about as many cells as single points.
+    """
+    side = F.col("extent") / F.ceil(F.cbrt("crowd"))
+    placed = placed.withColumns({f"cell_{axis}": F.floor(F.col(axis) / side) for axis in _AXES})
+    mates = placed.groupBy(*_CUBE, *_CELL).agg(F.count("*").alias("mates"))
+    nearest_within = F.when(F.col("mates") > 1, side * 3**0.5 + _MARGIN_METRES).otherwise(reach)
+    return look_up(placed, mates, [*_CUBE, *_CELL]).withColumn("nearest_within", nearest_within)
+
+
+def _meet_cells(
+    placed: DataFrame, key: str, member: Column, sums: Sequence[str], reach: float, points_per_tile: int
+) -> DataFrame:
+    """Each ``point`` with the cells of the cubes that it reaches: their ``members``, ``totals`` and box."""
+    part = F.pmod(F.xxhash64(key), F.ceil(F.col("mates") / points_per_tile)).alias("part")
+    fields = placed.select(member).schema[0].dataType
+    totals = [(F.sum(field.name) if field.name in sums else F.lit(None)).cast(field.dataType) for field in fields]
+    cells = placed.groupBy(*_CUBE, *_CELL, "lesser_tags", part).agg(
+        F.collect_list(member).alias("members"),
+        F.array(F.struct(*[total.alias(name) for total, name in zip(totals, fields.names)])).alias("totals"),
+        *[end(axis).alias(f"{end.__name__}_{axis}") for axis in _AXES for end in (F.min, F.max)],
     )
+    cells = materialize(cells, "grid-totals")
+    tiles = materialize(cells.groupBy(*_CUBE).agg(F.ceil(F.count("*") / points_per_tile**0.5).alias("tiles")), "tiles")
+    homes = cells.join(tiles, _CUBE).withColumn("tile", F.pmod(F.xxhash64(*_CELL, "lesser_tags", "part"), "tiles"))
+    seekers = _seekers(placed, key, reach, "nearest_within").join(tiles, _CUBE)
+    seekers = seekers.select(*_CUBE, "point", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
+    # Tiles are small in bytes but large in work, so they must not be merged into few tasks.
+    seekers = seekers.repartition(shuffle_partitions(placed.sparkSession), *_CUBE, "tile")
+    return seekers.join(homes.hint("merge"), [*_CUBE, "tile"])
+
+
+def _distances_to_box(point: Column) -> tuple[Column, Column]:
+    """The least and the greatest chord from a point to the box of a cell."""
+    ends = [(F.col(f"min_{axis}") - point[axis], point[axis] - F.col(f"max_{axis}")) for axis in _AXES]
+    return _length([F.greatest(*both, F.lit(0.0)) for both in ends]), _length([F.least(*both) for both in ends])
+
+
+def _length(parts: Sequence[Column]) -> Column:
+    return F.sqrt(sum(part * part for part in parts))

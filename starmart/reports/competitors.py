@@ -57,7 +57,7 @@ def nearby_competitors(spark: SparkSession, source_dir: str) -> DataFrame:
 def _surroundings(sites: DataFrame, members: DataFrame, metres: float) -> DataFrame:
     """Per site: a member's competitors, their stars together with its own, and who may be nearest."""
     elsewhere = F.when(F.col("other.site") != F.col("site"), _neighbour("other.site", F.col("metres")))
-    near_sites = pairs_within(sites, "site", "categories", metres).select(
+    near_sites = pairs_within(sites, "site", "categories", metres, sums=["size", "star_sum"]).select(
         "site", "other.size", "other.star_sum", elsewhere.alias("elsewhere")
     )
     later_members = members.where(F.col("number") != F.col("site"))

@@ -8,6 +8,7 @@ import pytest
 from starmart.functions.geo import EARTH_RADIUS_METRES
 from starmart.network.friends import friend_suggestions, suggest_friends
 from starmart.operators.spatial import pairs_within
+from starmart.reports.competitors import nearby_competitors
 from starmart.reports.places import closest_audiences, similar_businesses
 from starmart.sources.tables import read_table, read_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -65,3 +66,22 @@ def test_the_grid_finds_each_close_pair_once(spark, spread_out, points_per_tile)
     ]
     found = pairs_within(rows, "key", "tags", 500, points_per_tile)
     assert_same_rows(found.select("key", "other.key"), expected)
+
+
+def test_a_dense_district_is_added_up_by_the_cell_with_the_same_result(spark, tmp_path):
+    random = Random(14)
+    listed = [
+        business(
+            f"b{number}",
+            latitude=40 + random.uniform(0, 0.005),
+            longitude=-90 + random.uniform(0, 0.005),
+            stars=random.randint(2, 10) / 2,
+            categories=random.choice(["B"] * 8 + ["A, B", "C"]),
+        )
+        for number in range(2500)
+    ]
+    source_dir = write_tables(tmp_path, businesses=listed)
+    assert_matches_sql(nearby_competitors(spark, source_dir), nearby_competitors, source_dir)
+    points = read_table(spark, source_dir, "businesses").selectExpr("*", "array('any') AS tags", "1L AS size")
+    rows, pairs = pairs_within(points, "business_id", "tags", 500, sums=["size"]).selectExpr("count(*)", "sum(other.size)").first()
+    assert rows < pairs / 3
