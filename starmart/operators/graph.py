@@ -7,14 +7,21 @@ is redone from there.
 
 from __future__ import annotations
 
-from itertools import count
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import stack
 from starmart.operators.joins import pinned
 from starmart.workspace import LoopState, iterate, materialize, materialize_measured
 
+# A task needs about a hundred bytes for each edge.
+EDGES_PER_TASK = 1_000_000
+
+# So many tables of distances are merged at a time.
+_TABLES_MERGED = 4
+
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Each edge between two different nodes once, pointing from the lesser to the greater."""
@@ -27,21 +34,22 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(node, label)`` for the nodes of ``undirected`` edges; connected nodes have the same label.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the one with the
     least hash among itself and its neighbours. The graph shrinks by a constant factor each time, so
-    the iterations grow with the logarithm of its size, even along chains.
+    the iterations grow with the logarithm of its size, even along chains. Once no more than
+    ``edges_per_task`` are left, one task finishes them.
     """
     state = LoopState(edges.sparkSession, "contracted-edges")
     edges, remaining = state.store_measured(edges, F.count("*"))
     merges = []
-    for iteration in count():
+    while remaining > edges_per_task:
         choices = edges.selectExpr(
             "stack(4, source, source, source, target, target, source, target, target) AS (node, choice)"
         )
-        draw = F.struct(F.xxhash64(F.lit(iteration), "choice"), "choice")
+        draw = F.struct(F.xxhash64(F.lit(len(merges)), "choice"), "choice")
         merged = materialize(choices.groupBy("node").agg(F.min(draw)["choice"].alias("label")), "merges")
         merges.append(merged)
         relabelled = (
@@ -50,10 +58,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.col("new_source").alias("source"), F.col("new_target").alias("target"))
         )
         edges, remaining = state.store_measured(undirected(relabelled), F.count("*"))
-        if not remaining:
-            break
 
-    labels = merges.pop()
+    labels = _components_in_one_task(edges)
     for merged in reversed(merges):
         final = merged.join(labels.toDF("label", "final"), "label", "left")
         labels = final.select("node", F.coalesce("final", "label").alias("label"))
@@ -108,23 +114,51 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     ``origin`` is the least of the nearest. Nodes whose answer improved pass it on until none does.
     Chains are crossed in one jump, so their length does not add to the number of iterations.
+
+    An iteration stores only its improvements. Tables of similar size are merged, which keeps them few
+    while a row is rewritten only a logarithmic number of times, however long the tail of the graph.
     """
     steps = materialize(both_ways(edges).withColumn("length", F.lit(1)), "links")
     links = steps.unionByName(_jumps_into_chains(steps, origins))
-    state = LoopState(edges.sparkSession, "distances")
-    start = origins.selectExpr("node", "0 AS hops", "node AS origin", "true AS improved")
-    improvements = F.count_if("improved")
-    best, improved = state.store_measured(start, improvements)
+
+    def store(answers: DataFrame) -> tuple[DataFrame, int]:
+        return materialize_measured(answers, "distances", F.count("*"))
+
+    improved, size = store(origins.selectExpr("node", "0 AS hops", "node AS origin"))
+    known = [(improved, size)]
     with pinned(links, "source") as along_links:
-        while improved:
-            offers = along_links(best.where("improved").withColumnRenamed("node", "source")).select(
-                "target", F.col("hops") + F.col("length"), "origin", "improved"
-            )
+        while size:
+            offers = along_links(improved.withColumnRenamed("node", "source"))
+            offers = _best_answers(offers.selectExpr("target AS node", "hops + length AS hops", "origin"))
+            rivals = stack(table for table, _ in known).join(offers.select("node"), "node", "semi")
             # On a tie the known answer wins, because false sorts before true.
-            choice = F.min(F.struct("hops", "origin", "improved")).alias("best")
-            merged = best.withColumn("improved", F.lit(False)).union(offers).groupBy("node").agg(choice)
-            best, improved = state.store_measured(merged.select("node", "best.*"), improvements)
-    return best.drop("improved")
+            contest = stack([rivals.withColumn("is_new", F.lit(False)), offers.withColumn("is_new", F.lit(True))])
+            improved, size = store(_best_answers(contest).where("is_new").drop("is_new"))
+            known.append((improved, size))
+            while len(known) >= _TABLES_MERGED and known[-_TABLES_MERGED][1] <= 2 * known[-1][1]:
+                known[-_TABLES_MERGED:] = [store(_best_answers(stack(table for table, _ in known[-_TABLES_MERGED:])))]
+    return _best_answers(stack(table for table, _ in known))
+
+
+def _components_in_one_task(edges: DataFrame) -> DataFrame:
+    def label_nodes(batches):
+        if batches := list(batches):
+            ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in batches]).dictionary_encode()
+            sides, roots = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
+            while (sides[0] != sides[1]).any():
+                np.minimum.at(roots, sides.max(axis=0), sides.min(axis=0))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+                sides = roots[sides]
+            yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(roots)})
+
+    return edges.coalesce(1).mapInArrow(label_nodes, edges.toDF("node", "label").schema)
+
+
+def _best_answers(answers: DataFrame) -> DataFrame:
+    """Each node's least row."""
+    least = F.min(F.struct(*answers.drop("node").columns)).alias("least")
+    return answers.groupBy("node").agg(least).select("node", "least.*")
 
 
 def _jumps_into_chains(links: DataFrame, origins: DataFrame) -> DataFrame:

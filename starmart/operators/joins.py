@@ -18,6 +18,9 @@ MIN_ROWS_PER_SALT = 20_000
 # So many rows of a few numbers each make a hash table of under a hundred megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A hot key is cut into pieces of this share of a partition, as it may be all that a step asks for.
+_PIECES_PER_PARTITION = 8
+
 _KEEP_ALL_PARTITIONS = 1_000_000
 
 
@@ -38,6 +41,32 @@ def broadcast_if_few(table: DataFrame, purpose: str) -> DataFrame:
     return F.broadcast(stored) if rows <= MAX_BROADCAST_ROWS else stored
 
 
+def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_ROWS_PER_SALT) -> DataFrame | None:
+    """A broadcast table of the keys with more rows than a partition should hold; ``None`` if there is none.
+
+    There are fewer of them than partitions. ``_salts`` is the number of pieces to cut each into.
+    """
+    limit = max(rows.count() / shuffle_partitions(rows.sparkSession), min_rows)
+    counted = rows.groupBy(key).count().where((F.col("count") > limit) & F.isnotnull(key))
+    needs = counted.select(key, F.ceil(F.col("count") * _PIECES_PER_PARTITION / limit).alias("_salts"))
+    hot = needs.collect()
+    return F.broadcast(constant_rows(rows.sparkSession, hot, needs.schema)) if hot else None
+
+
+def distinct_in_one_shuffle(
+    rows: DataFrame, key: str, deal: Callable[[DataFrame], DataFrame], min_rows: int = MIN_ROWS_PER_SALT
+) -> list[DataFrame]:
+    """The distinct rows, found within the partitions that ``deal`` makes for the step after this.
+
+    A deal merges no copies on its way and keeps equal ``key``s together. So the rows of hot keys, if
+    there are any, take the usual way of ``distinct`` and come as a second frame, evenly spread.
+    """
+    hot = hot_keys(rows, key, min_rows)
+    if hot is None:
+        return [deal(rows).distinct()]
+    return [deal(rows.join(hot, key, "anti")).distinct(), rows.join(hot, key, "semi").distinct()]
+
+
 @contextmanager
 def pinned(
     rows: DataFrame, key: str, min_rows_per_salt: int = MIN_ROWS_PER_SALT
@@ -47,18 +76,14 @@ def pinned(
     ``rows`` is partitioned and sorted once and cached; pass a stored table, from which a lost
     executor's share is rebuilt. Each join then moves only the smaller table. A key with more rows
     than a partition should hold is spread over several salts, and its partner row is sent to each.
-    There are fewer such keys than partitions, so their list is broadcast.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    rows_per_salt = max(rows.count() / partitions, min_rows_per_salt)
-    needs = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot = needs.where((F.col("_salts") > 1) & F.isnotnull(key)).collect()
-    hot_keys = F.broadcast(constant_rows(rows.sparkSession, hot, needs.schema))
+    hot = hot_keys(rows, key, min_rows_per_salt)
     salts = F.coalesce("_salts", F.lit(1))
-    join_key = [key, "_salt"] if hot else [key]
+    join_key = [key] if hot is None else [key, "_salt"]
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.join(hot_keys, key, "left").withColumn("_salt", salt).drop("_salts") if hot else frame
+        return frame if hot is None else frame.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
 
     held = salted(rows, F.pmod(F.hash(*rows.columns), salts))
     held = held.repartition(partitions, *join_key).sortWithinPartitions(*join_key).persist()

@@ -94,21 +94,30 @@ def track_sessions(reviews: DataFrame, warehouse: Warehouse, gap_seconds: int =
     )
 
 
-def match_tips_to_reviews(tips: DataFrame, reviews: DataFrame, warehouse: Warehouse, within_days: int = 7) -> DataFrame:
+def match_tips_to_reviews(
+    tips: DataFrame, reviews: DataFrame, warehouse: Warehouse, within_days: int = 7, salts: int = 16
+) -> DataFrame:
     """Store each tip with its user's reviews of that business from the days before; return all matches.
 
     Both inputs are streams, and either side may come first. The period is part of the join key, so a
     record is only compared with those near it in time, however long the two have known each other.
+    Spark splits no hot key of a stream, so reviews are dealt over ``salts`` and each tip is sent to all
+    of them. Like the days, that number must stay as it was in the first run.
     """
     seconds, pair = within_days * SECONDS_PER_DAY, ["user_id", "business_id"]
+
+    def period(time: Column) -> Column:
+        """Periods are several times as long as the reach of a tip, so most tips look into only one."""
+        return period_of(time, 4 * seconds)
+
     tipped = dated_tips(tips).where(all_present(*pair)).select(*pair, "tip_time")
-    tipped = first_arrivals(tipped, tipped.columns)
-    period = period_of(F.col("tip_time"), seconds)
+    periods = F.sequence(period(F.col("tip_time") - duration(seconds)), period(F.col("tip_time")))
+    tipped = first_arrivals(tipped, tipped.columns).withColumn("period", F.explode(periods))
     written = _new_reviews(reviews.where(all_present(*pair, "date")), *pair, "date", "stars")
     lag = seconds_between(F.col("date"), F.col("tip_time"))
     matches = (
-        written.withColumn("period", period_of(F.col("date"), seconds))
-        .join(tipped.withColumn("period", F.explode(F.array(period - 1, period))), [*pair, "period"])
+        written.withColumns({"period": period(F.col("date")), "salt": F.pmod(F.hash("review_id"), F.lit(salts))})
+        .join(tipped.withColumn("salt", F.explode(F.lit(list(range(salts))))), [*pair, "period", "salt"])
         .where(F.col("tip_time").between(F.col("date"), F.col("date") + duration(seconds)))
         .select("review_id", "tip_time", *pair, "stars", lag.alias("lag_seconds"))
     )

@@ -7,8 +7,8 @@ from unittest.mock import patch
 
 import pytest
 
+from starmart import workspace
 from starmart.operators import graph
-from starmart.workspace import LoopState
 from tests.comparing import assert_same_rows
 from tests.rows import frame
 
@@ -54,9 +54,10 @@ def breadth_first(neighbours, origins):
     return best
 
 
-def test_components_are_the_reachable_sets(edges, neighbours):
+@pytest.mark.parametrize("edges_per_task", [0, 100, 10_000])
+def test_components_are_the_reachable_sets(edges, neighbours, edges_per_task):
     groups = defaultdict(set)
-    for node, label in graph.connected_components(graph.undirected(edges)).collect():
+    for node, label in graph.connected_components(graph.undirected(edges), edges_per_task).collect():
         groups[label].add(node)
     reachable = {frozenset(breadth_first(neighbours, [node])) for node in neighbours}
     assert set(map(frozenset, groups.values())) == reachable
@@ -69,12 +70,27 @@ def test_nearest_origins_equal_a_breadth_first_search(spark, edges, neighbours):
 
 def test_a_long_chain_with_an_origin_inside_takes_few_iterations(spark):
     chain = spark.range(1000).selectExpr("id AS source", "id + 1 AS target")
-    with patch.object(LoopState, "store_measured", autospec=True, side_effect=LoopState.store_measured) as store:
+    with patch.object(workspace, "_store_measured", side_effect=workspace._store_measured) as store:
         found = graph.nearest_origins(chain, frame(spark, "node bigint", [(400,)]))
     assert_same_rows(found, [(node, abs(node - 400), 400) for node in range(1001)])
     assert store.call_count < 20
 
 
+def test_a_ladder_does_not_rewrite_the_crowd_at_its_foot_for_every_rung(spark, monkeypatch):
+    def store_and_count(*arguments):
+        stored, rows = workspace.materialize_measured(*arguments)
+        written.append(rows)
+        return stored, rows
+
+    written, rungs, crowd = [], 12, 1000
+    monkeypatch.setattr(graph, "materialize_measured", store_and_count)
+    ladder = [(node, node + 2) for node in range(2 * rungs - 2)] + [(2 * rung, 2 * rung + 1) for rung in range(rungs)]
+    edges = frame(spark, "source int, target int", ladder + [(-node, 0) for node in range(1, crowd + 1)])
+    found = graph.nearest_origins(edges, frame(spark, "node int", [(0,)]))
+    assert_same_rows(found, [(node, (node + 1) // 2 if node >= 0 else 1, 0) for node in range(-crowd, 2 * rungs)])
+    assert sum(written) < 3 * crowd
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_page_rank_equals_power_iteration(spark, edges, iterations):
     scores, degrees = dict.fromkeys(NODES, 1 / len(NODES)), Counter(source for source, _ in EDGES)

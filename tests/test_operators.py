@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dedup import all_present, keep_greatest, keep_least, nulls_last, require_unique
 from starmart.operators.frames import constant_rows
-from starmart.operators.joins import look_up, pinned
+from starmart.operators.joins import distinct_in_one_shuffle, look_up, pinned
 from starmart.operators.numbering import cap_distinct_rows, number_rows
 from starmart.operators.ranking import take_leading, top_per_group
 from starmart.operators.timeline import along_time
@@ -99,6 +99,15 @@ def test_a_pinned_table_spreads_its_hot_key_and_joins_as_usual(spark):
         assert join(partners).where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_mass_copies_keep_out_of_a_deal_and_the_rest_moves_once(spark, spread_out, capsys):
+    rows = frame(spark, "key string, n int", [("hot", 0)] * 900 + [(None, 1)] * 2 + [(f"k{n % 50}", n % 100) for n in range(300)])
+    dealt, hot = distinct_in_one_shuffle(rows, "key", lambda own: own.repartition("key"), min_rows=10)
+    dealt.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert_same_rows(hot, [("hot", 0)])
+    assert_same_rows(dealt.union(hot), rows.distinct())
+
+
 @pytest.mark.parametrize("period_seconds", [1, 500, 10**9])
 def test_a_split_timeline_equals_a_plain_window(spark, period_seconds):
     random = Random(3)
