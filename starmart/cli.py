@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import catalog
-from starmart.plans.load import load_warehouse, open_warehouse
+from starmart.database import SETTINGS_PREFIX, Database, session_database
+from starmart.plans.activity import CHECKIN_PREFIX_SETTING
+from starmart.plans.load import TABLE_KEYS, load_warehouse, open_warehouse
 from starmart.quality.integrity import check_warehouse
 from starmart.session import local_session
 from starmart.settings import read_load_settings
+from starmart.sinks.jdbc import load_table
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.intake import land_sources
 from starmart.sources.tables import read_table
@@ -62,7 +65,19 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     where = {"warehouse_dir": options.warehouse_dir} if options.warehouse_dir else {}
-    _deliver(catalog.jobs()[options.job](spark, options.source_dir, **where), options)
+    if options.checkin_prefix_length is not None:
+        spark.conf.set(CHECKIN_PREFIX_SETTING, options.checkin_prefix_length)
+    target = _target_database(spark, options) if options.database_table else None
+    result = catalog.jobs()[options.job](spark, options.source_dir, **where)
+    if target:
+        load_table(result, target, options.database_table)
+    if options.output or not target:
+        _deliver(result, options)
+
+
+def _target_database(spark: SparkSession, options: Namespace) -> Database:
+    target = read_load_settings(options.settings).target_database if options.settings else session_database(spark)
+    return target or sys.exit(f"--database-table needs --settings with a target_database, or {SETTINGS_PREFIX}url")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -81,7 +96,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _preview(spark: SparkSession, options: Namespace) -> None:
-    for name, rows in open_warehouse(spark, options.warehouse_dir).items():
+    for name, rows in open_warehouse(spark, options.warehouse_dir, ["clean_businesses", *TABLE_KEYS]).items():
         print(name)
         rows.printSchema()
         rows.show(options.rows)
@@ -135,6 +150,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     run.add_argument("--source-dir", required=True)
     run.add_argument("--warehouse-dir", help="where the job stores its tables")
+    run.add_argument("--database-table", help="replace this table of the target database with the result")
+    run.add_argument("--settings", help="a TOML file that names the target database, if the session does not")
+    run.add_argument("--checkin-prefix-length", type=int, help="characters before the business id in a check-in's id")
 
     stream = command("stream", _stream, "take in the files that have arrived since the last run")
     stream.add_argument("job", choices=STREAMS)

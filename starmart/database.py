@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from starmart.session import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.starmart.database."
 
+# Derby confirms that it has dropped a database by an error with this SQL state.
+_DROPPED = "08006"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -44,8 +49,18 @@ def session_database(spark: SparkSession) -> Database | None:
     return Database(options.pop("url"), options) if "url" in options else None
 
 
-def trial_database(spark: SparkSession) -> Database:
-    """A new, empty Derby database in this process's memory, for trying jobs out in local mode."""
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[Database]:
+    """An empty Derby database in this process's memory, for local mode. It is dropped after the block."""
     if not runs_in_one_process(spark):
         raise RuntimeError(f"executors cannot see an embedded database; set {SETTINGS_PREFIX}url")
-    return Database(f"jdbc:derby:memory:trial_{uuid.uuid4().hex};create=true")
+    url, connect = f"jdbc:derby:memory:trial_{uuid.uuid4().hex}", spark._jvm.java.sql.DriverManager.getConnection
+    connect(f"{url};create=true").close()
+    try:
+        yield Database(url)
+    finally:
+        try:
+            connect(f"{url};drop=true")
+        except Py4JJavaError as answer:
+            if answer.java_exception.getSQLState() != _DROPPED:
+                raise

@@ -9,14 +9,14 @@ from starmart.functions.times import SECONDS_PER_DAY, earliest_time
 from starmart.operators.dedup import all_present, keep_greatest
 from starmart.operators.numbering import number_rows
 from starmart.operators.timeline import along_time
-from starmart.plans.businesses import ADDRESS
+from starmart.plans.businesses import ADDRESS, numbered_businesses
 from starmart.plans.dimensions import location_dimension
 from starmart.sinks.keyed import KeyedTable
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.business_lines import LINE_VERSION, usable_lines
 from starmart.sources.schemas import strings
 from starmart.sources.tables import read_tables
-from starmart.workspace import materialize
+from starmart.workspace import materialize, materialize_measured
 
 # The fields whose change opens a new version of a business.
 TRACKED_FIELDS = ("name", "address", "stars")
@@ -28,26 +28,38 @@ class LocationDimension:
     def __init__(self, warehouse: Warehouse):
         schema = (
             f"location_id bigint, business_id string, {strings(ADDRESS)}, "
-            "delivered_at timestamp_ntz, line_id bigint"
+            "delivered_at timestamp_ntz, line_id bigint, last_id bigint"
         )
         self._table = KeyedTable(warehouse, "dim_location_current", ["business_id"], schema)
 
     def start(self, businesses: DataFrame) -> None:
         """Store the dimension with the ids of the batch load, unless the table exists."""
-        undelivered = dict.fromkeys(LINE_VERSION, F.lit(None))
-        self._table.create(location_dimension(businesses).withColumns(undelivered))
+        if self._table.last_batch() is None:
+            undelivered = dict.fromkeys((*LINE_VERSION, "last_id"), F.lit(None))
+            self._table.create(location_dimension(numbered_businesses(businesses)).withColumns(undelivered))
 
     def merge(self, lines: DataFrame) -> None:
         """Take over each business's newest whole address. New businesses get the next free ids."""
         addresses = usable_lines(lines, *ADDRESS).where(all_present(*ADDRESS))
-        newer = materialize(self._table.newer_rows(addresses, LINE_VERSION), "new-addresses")
-        last_id = self._table.read().agg(F.max("location_id")).first()[0] or 0
-        known = newer.where(F.isnotnull("stored")).withColumn("location_id", F.col("stored.location_id"))
-        added = number_rows(newer.where(F.isnull("stored")), ["business_id"], "location_id")
-        self._table.upsert(known.unionByName(added.withColumn("location_id", F.col("location_id") + last_id)))
+        is_new, newer = F.isnull("stored"), self._table.newer_rows(addresses, LINE_VERSION)
+        newer, new_businesses = materialize_measured(newer, "new-addresses", F.count_if(is_new))
+        last_id = self._last_id()
+        known = newer.where(~is_new).withColumn("location_id", F.col("stored.location_id"))
+        added = number_rows(newer.where(is_new), ["business_id"], "location_id")
+        merged = known.unionByName(added.withColumn("location_id", F.col("location_id") + last_id))
+        self._table.upsert(merged.withColumn("last_id", F.lit(last_id + new_businesses)))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(*LINE_VERSION)
+        return self._table.read().drop(*LINE_VERSION, "last_id")
+
+    def read_start(self) -> DataFrame:
+        """The dimension as it was before the first merge."""
+        return self._table.starting_rows().drop(*LINE_VERSION, "last_id")
+
+    def _last_id(self) -> int:
+        """Every merged row notes the greatest id given so far, so the whole table is seldom asked."""
+        noted = self._table.recent_rows().agg(F.max("last_id")).first()[0]
+        return noted or self._table.read().agg(F.max("location_id")).first()[0] or 0
 
 
 def dim_location_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -55,7 +67,7 @@ def dim_location_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str
     businesses, lines = read_tables(spark, source_dir, "businesses", "business_lines")
     dimension = LocationDimension(Warehouse(spark, warehouse_dir))
     dimension.start(businesses)
-    before = dimension.read().select(
+    before = dimension.read_start().select(
         "business_id", F.col("location_id").alias("start_location_id"), F.struct(*ADDRESS).alias("start")
     )
     dimension.merge(lines)

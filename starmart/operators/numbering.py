@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,21 +24,34 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, weig
     place in the range plus the size of the ranges before; only those sizes, one number per
     partition, are collected. With ``weight``, a row uses up that many numbers and gets the first.
     """
+    return number_rows_by_each(frame, order, {name: weight})
+
+
+def number_rows_by_each(
+    frame: DataFrame, order: Sequence[Column | str], weights: Mapping[str, str | None]
+) -> DataFrame:
+    """Several ``number_rows`` from one sort; ``weights`` maps each new name to its weight or ``None``."""
     ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     placed, last_range = materialize_measured(
-        ranges.withColumn("_place", F.monotonically_increasing_id()), name, F.max(_range())
+        ranges.withColumn("_place", F.monotonically_increasing_id()), next(iter(weights)), F.max(_range())
     )
-    if weight is None:
-        size = F.count("*")
-        before = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    else:
-        size = F.sum(weight)
-        before = size.over(Window.partitionBy(_range()).orderBy("_place")) - F.col(weight)
+    sizes = {name: F.sum(weight) if weight else F.count("*") for name, weight in weights.items()}
+    by_range = {}
     if last_range:
-        sizes = dict(placed.groupBy(_range()).agg(size).collect())
-        starts = accumulate((sizes.get(index, 0) for index in range(last_range)), initial=0)
-        before += F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[_range()]
-    return placed.select(*frame.columns, (before + 1).alias(name))
+        named = F.struct(*[size.alias(name) for name, size in sizes.items()])
+        by_range = dict(placed.groupBy(_range()).agg(named).collect())
+
+    def number(name: str, weight: str | None) -> Column:
+        if weight:
+            before = sizes[name].over(Window.partitionBy(_range()).orderBy("_place")) - F.col(weight)
+        else:
+            before = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
+        if last_range:
+            own = (by_range[index][name] if index in by_range else 0 for index in range(last_range))
+            before += F.expr(f"array({', '.join(f'{start}L' for start in accumulate(own, initial=0))})")[_range()]
+        return (before + 1).alias(name)
+
+    return placed.select(*frame.columns, *[number(*entry) for entry in weights.items()])
 
 
 def cap_distinct_rows(frame: DataFrame, key: str, cap: int, *, repeats_count: bool) -> DataFrame:

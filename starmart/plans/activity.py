@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.ratings import tally
 from starmart.functions.text import comma_pieces, fingerprint
 from starmart.functions.times import parse_time
 from starmart.operators.dedup import all_present
+from starmart.operators.joins import distinct_in_one_shuffle
 
 # A check-in's id is a prefix of this length followed by a business id of at most this length.
 CHECKIN_PREFIX_LENGTH = 2
 CHECKIN_ID_LENGTH = 99
 
+# The session setting that gives every job another prefix length.
+CHECKIN_PREFIX_SETTING = "spark.starmart.checkinPrefixLength"
+
 
 def distinct_reviews(reviews: DataFrame, *columns: Column | str) -> DataFrame:
     """Each review once, with its id and the given columns.
@@ -24,6 +28,12 @@ def distinct_reviews(reviews: DataFrame, *columns: Column | str) -> DataFrame:
     return reviews.select("review_id", *columns).distinct()
 
 
+def distinct_reviews_by_business(reviews: DataFrame, *columns: str) -> list[DataFrame]:
+    """``distinct_reviews`` with a business's side by side, for jobs that must move their texts only once."""
+    rows = reviews.where(all_present("business_id")).select("business_id", "review_id", *columns)
+    return distinct_in_one_shuffle(rows, "business_id", lambda dealt: dealt.repartition("business_id"))
+
+
 def tally_reviews(reviews: DataFrame, *groups: Column | str) -> DataFrame:
     """The ``tally`` of distinct reviews per group."""
     rows = distinct_reviews(reviews, "stars", *groups)
@@ -42,15 +52,27 @@ def distinct_tips(tips: DataFrame) -> DataFrame:
     return rows.distinct().select(*identity)
 
 
-def checkin_business_id(prefix_length: int = CHECKIN_PREFIX_LENGTH) -> Column:
+def checkin_prefix_length(spark: SparkSession, given: int | None = None) -> int:
+    """The length of a check-in id's prefix: as given, or else as set in the session, or else the usual."""
+    length = int(spark.conf.get(CHECKIN_PREFIX_SETTING, str(CHECKIN_PREFIX_LENGTH))) if given is None else given
+    if length < 0:
+        raise ValueError(f"a prefix cannot have the length {length}")
+    return length
+
+
+def checkin_business_id(checkins: DataFrame, prefix_length: int | None = None) -> Column:
     """The ``business_id`` that a check-in row's prefixed id refers to."""
-    return F.substring("business_id", prefix_length + 1, CHECKIN_ID_LENGTH).alias("business_id")
+    start = checkin_prefix_length(checkins.sparkSession, prefix_length) + 1
+    return F.substring("business_id", start, CHECKIN_ID_LENGTH).alias("business_id")
 
 
 def visits(checkins: DataFrame) -> DataFrame:
     """Each distinct ``business_id`` and real ``checkin_time`` in the whole check-in lists."""
-    pieces = checkins.select(checkin_business_id(), "date").select(
-        "business_id", F.explode(comma_pieces("date")).alias("piece")
-    )
+    return listed_times(checkins.select(checkin_business_id(checkins), "date"))
+
+
+def listed_times(checkins: DataFrame) -> DataFrame:
+    """``visits``, but under the ids as they are given."""
+    pieces = checkins.select("business_id", F.explode(comma_pieces("date")).alias("piece"))
     timed = pieces.select("business_id", parse_time(F.trim("piece")).alias("checkin_time"))
     return timed.where(all_present("checkin_time")).distinct()

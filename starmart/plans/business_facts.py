@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.ratings import mean_stars, tally
+from starmart.functions.ratings import mean_stars, merged_tally, tally
 from starmart.functions.sums import or_zero
 from starmart.functions.text import count_comma_pieces
 from starmart.functions.times import day_of, seconds_between
+from starmart.operators.numbering import number_rows
 from starmart.operators.timeline import along_time
 from starmart.plans.activity import checkin_business_id, distinct_reviews, visits
-from starmart.plans.dimensions import refresh_dimension
-from starmart.session import side_by_side
+from starmart.plans.businesses import numbered_businesses
+from starmart.plans.dimensions import write_businesses
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.tables import read_table, read_tables
-
-# The dimensions whose surrogate ids the business facts carry.
-LINKED_DIMENSIONS = ("dim_rating", "dim_category", "dim_location", "dim_hours")
+from starmart.workspace import materialize
 
 BUSINESS_FACT_COLUMNS = (
     "business_id",
@@ -35,22 +33,20 @@ BUSINESS_FACT_COLUMNS = (
     "total_tips",
     "average_stars",
     "hours_id",
+    "id_fact_business",
 )
 
-# The day of any timestamp lies fewer than this many days from 1970.
-_DAY_REACH = 2**27
-
 
 def business_fact(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """One row per business and review day, carrying the business's true totals.
 
-    ``dimensions`` holds the ``LINKED_DIMENSIONS`` and the review, tip and check-in dimensions. A
+    ``dimensions`` holds the ``BUSINESS_DIMENSIONS`` and the review, tip and check-in dimensions. A
     business with several rating rows is linked to the first.
     """
     ratings = dimensions["dim_rating"].groupBy("business_id").agg(
         F.min("rating_id").alias("id_rating"), F.min("stars").alias("average_stars")
     )
-    return _with_row_id(_by_review_day(ratings, dimensions))
+    return _by_review_day(ratings, dimensions).select(*BUSINESS_FACT_COLUMNS)
 
 
 def fanned_out_business_fact(dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -72,7 +68,7 @@ def fanned_out_business_fact(dimensions: Mapping[str, DataFrame]) -> DataFrame:
         "total_reviews": F.col("total_reviews") * rows_per_review,
         "total_tips": F.col("total_tips") * rows_per_tip,
     }
-    return _with_row_id(_by_review_day(ratings, dimensions).withColumns(inflated))
+    return _by_review_day(ratings, dimensions).withColumns(inflated).select(*BUSINESS_FACT_COLUMNS)
 
 
 def checkin_fact(checkins: DataFrame) -> DataFrame:
@@ -93,17 +89,26 @@ def checkin_fact(checkins: DataFrame) -> DataFrame:
     )
 
 
+def activity_dimensions(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """As much of the review, tip and check-in dimensions as the business facts need."""
+    reviews, tips, checkins = read_tables(spark, source_dir, "reviews", "tips", "checkins")
+    longest_list = F.max(count_comma_pieces("date")).alias("total_checkin")
+    return {
+        "dim_review": distinct_reviews(reviews, "business_id", day_of("date").alias("a_date"), "stars"),
+        "dim_tip": tips.groupBy("business_id", "user_id").agg(F.min("text").alias("text")),
+        "dim_checkin": checkins.groupBy(checkin_business_id(checkins)).agg(longest_list),
+    }
+
+
 def fact_business(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the business fact with true totals, together with the dimensions it links to."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    return warehouse.overwrite("fact_business", business_fact(_fact_inputs(warehouse, source_dir)))
+    return _store_with_dimensions(Warehouse(spark, warehouse_dir), source_dir, "fact_business", business_fact)
 
 
 def fact_business_fanout(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the business fact with join-multiplied totals, together with the dimensions it links to."""
     warehouse = Warehouse(spark, warehouse_dir)
-    fact = fanned_out_business_fact(_fact_inputs(warehouse, source_dir))
-    return warehouse.overwrite("fact_business_fanout", fact)
+    return _store_with_dimensions(warehouse, source_dir, "fact_business_fanout", fanned_out_business_fact)
 
 
 def fact_checkin(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -112,35 +117,21 @@ def fact_checkin(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     return Warehouse(spark, warehouse_dir).overwrite("fact_checkin", fact)
 
 
-def _fact_inputs(warehouse: Warehouse, source_dir: str) -> dict[str, DataFrame]:
-    """The linked dimensions, freshly stored, and just the needed columns of the other three."""
-    spark = warehouse.spark
-    refreshes = [partial(refresh_dimension, warehouse, source_dir, name) for name in LINKED_DIMENSIONS]
-    reviews, tips, checkins = read_tables(spark, source_dir, "reviews", "tips", "checkins")
-    longest_list = F.max(count_comma_pieces("date")).alias("total_checkin")
-    return {
-        **dict(zip(LINKED_DIMENSIONS, side_by_side(spark, refreshes))),
-        "dim_review": distinct_reviews(reviews, "business_id", day_of("date").alias("a_date"), "stars"),
-        "dim_tip": tips.groupBy("business_id", "user_id").agg(F.min("text").alias("text")),
-        "dim_checkin": checkins.groupBy(checkin_business_id()).agg(longest_list),
-    }
+def _store_with_dimensions(warehouse: Warehouse, source_dir: str, name: str, build: Callable) -> DataFrame:
+    with warehouse.release() as release:
+        linked = write_businesses(release, numbered_businesses(read_table(warehouse.spark, source_dir, "businesses")))
+        return release.write(name, build(linked | activity_dimensions(warehouse.spark, source_dir)))
 
 
 def _by_review_day(ratings: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Attach a business's ids and totals to its rating rows, and repeat them for each review day.
 
-    Reviews are counted per day first, so even the busiest business brings only its days to the
-    window and the join.
+    Reviews are counted per day first, so even the busiest business brings only its days to the window
+    and the joins. Each rating row takes a range of row ids as long as its days, so the ids count the
+    fact's rows without the fact being sorted.
     """
-    all_days = Window.partitionBy("business_id")
-    stars, rated = F.sum("star_sum").over(all_days), F.sum("rated_reviews").over(all_days)
-    daily = dimensions["dim_review"].groupBy("business_id", "a_date").agg(*tally())
-    days = daily.select(
-        "business_id",
-        "a_date",
-        F.sum("total_reviews").over(all_days).alias("total_reviews"),
-        mean_stars(stars, rated).alias("average_review_stars"),
-    )
+    daily = materialize(dimensions["dim_review"].groupBy("business_id", "a_date").agg(*tally()), "review-days")
+    reviews = daily.groupBy("business_id").agg(F.count("*").alias("days"), *merged_tally())
     tips = dimensions["dim_tip"].groupBy("business_id").agg(
         F.count("*").alias("tip_rows"), F.count("text").alias("total_tips")
     )
@@ -152,14 +143,11 @@ def _by_review_day(ratings: DataFrame, dimensions: Mapping[str, DataFrame]) -> D
         dimensions["dim_location"].select("business_id", "location_id"),
         dimensions["dim_hours"].select("business_id", "hours_id"),
     ]
-    fact = ratings
+    earlier_days = F.row_number().over(Window.partitionBy("business_id").orderBy("a_date")) - 1
+    days = daily.select("business_id", "a_date", earlier_days.alias("earlier_days"))
+    reviewed = ratings.join(reviews, "business_id", "left").fillna(1, "days")
+    fact = number_rows(reviewed, ["id_rating"], "first_id", weight="days")
     for attached in (*ids, tips, checkins, days):
         fact = fact.join(attached, "business_id", "left")
-    return fact.fillna(0, ["total_reviews", "total_tips", "tip_rows"])
-
-
-def _with_row_id(fact: DataFrame) -> DataFrame:
-    """A row's id packs its rating id and its day, so it is unique and repeatable without a sort."""
-    day = or_zero(F.unix_date("a_date") + _DAY_REACH)
-    row_id = F.col("id_rating") * (2 * _DAY_REACH) + day
-    return fact.select(*BUSINESS_FACT_COLUMNS, row_id.alias("id_fact_business"))
+    derived = {"average_review_stars": mean_stars(), "id_fact_business": F.col("first_id") + or_zero("earlier_days")}
+    return fact.fillna(0, ["total_reviews", "total_tips", "tip_rows"]).withColumns(derived)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import comma_pieces
 from starmart.operators.dedup import all_present
+from starmart.operators.numbering import number_rows_by_each
 from starmart.sources.tables import read_table
 
 # What the source writes in place of a category.
@@ -38,6 +39,16 @@ def kept_businesses(businesses: DataFrame, *columns: str, trim: bool = True) ->
     )
 
 
+def numbered_businesses(businesses: DataFrame, trim: bool = True) -> DataFrame:
+    """The kept businesses with their whole listing and hours, sorted once for the ids of all dimensions.
+
+    ``business_key`` counts them by id, and ``first_rating_id`` counts their categories.
+    """
+    kept = kept_businesses(businesses, *LISTING, "hours", trim=trim).withColumn("ratings", F.size("categories"))
+    numbers = {"business_key": None, "first_rating_id": "ratings"}
+    return number_rows_by_each(kept, ["business_id"], numbers).drop("ratings")
+
+
 def main_category() -> Column:
     """The one ``category_name`` that stands for a kept business: its least, so reruns agree."""
     return F.array_min("categories").alias("category_name")
@@ -53,15 +64,14 @@ def in_each_category(frame: DataFrame) -> DataFrame:
     return frame.withColumn("category_name", F.explode("categories")).drop("categories")
 
 
-def categorised_listings(businesses: DataFrame) -> DataFrame:
+def categorised_listings(kept: DataFrame) -> DataFrame:
     """One row per kept business and category, with the business's listing."""
-    listings = in_each_category(kept_businesses(businesses, *LISTING))
-    return listings.select("business_id", "category_name", *LISTING)
+    return in_each_category(kept).select("business_id", "category_name", *LISTING)
 
 
 def business_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """List every kept business once under each of its categories."""
-    return categorised_listings(read_table(spark, source_dir, "businesses"))
+    return categorised_listings(kept_businesses(read_table(spark, source_dir, "businesses"), *LISTING))
 
 
 def business_categories_untrimmed(spark: SparkSession, source_dir: str) -> DataFrame:

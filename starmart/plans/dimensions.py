@@ -7,6 +7,7 @@ ids. Where a key has several rows, a stated rule picks one; nothing depends on t
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from starmart.functions.times import day_of, parse_day, parse_time
 from starmart.operators.dedup import all_present, keep_least, nulls_last, require_unique
 from starmart.operators.numbering import number_rows
 from starmart.plans.activity import checkin_business_id, distinct_reviews
-from starmart.plans.businesses import ADDRESS, in_each_category, kept_businesses, main_categories
-from starmart.sinks.warehouse import Warehouse
+from starmart.plans.businesses import ADDRESS, main_category, numbered_businesses
+from starmart.sinks.warehouse import Release, Warehouse
 from starmart.sources.schemas import CALENDAR_ATTRIBUTES
 from starmart.sources.tables import read_table
 
@@ -30,36 +31,37 @@ REVIEW_DIMENSION_SCHEMA = (
 )
 
 
-def category_dimension(businesses: DataFrame) -> DataFrame:
-    """One row per kept business with its main category."""
-    return _with_id(main_categories(businesses), "category_id")
+def category_dimension(numbered: DataFrame) -> DataFrame:
+    """One row per numbered business with its main category."""
+    return numbered.select(_business_key("category_id"), "business_id", main_category())
 
 
-def hours_dimension(businesses: DataFrame) -> DataFrame:
-    """One row per kept business with its opening hours in seven columns, as listed."""
-    return _with_id(kept_businesses(businesses, "hours").select("business_id", "hours.*"), "hours_id")
+def hours_dimension(numbered: DataFrame) -> DataFrame:
+    """One row per numbered business with its opening hours in seven columns, as listed."""
+    return numbered.select(_business_key("hours_id"), "business_id", "hours.*")
 
 
-def location_dimension(businesses: DataFrame) -> DataFrame:
-    """One row per kept business with its address."""
-    return _with_id(kept_businesses(businesses, *ADDRESS).drop("categories"), "location_id")
+def location_dimension(numbered: DataFrame) -> DataFrame:
+    """One row per numbered business with its address."""
+    return numbered.select(_business_key("location_id"), "business_id", *ADDRESS)
 
 
-def rating_dimension(businesses: DataFrame) -> DataFrame:
-    """A kept business's name and listed rating, once for each of its categories."""
-    ratings = in_each_category(kept_businesses(businesses, "name", "stars", "review_count"))
-    return _with_id(ratings, "rating_id", "category_name").drop("category_name")
+def rating_dimension(numbered: DataFrame) -> DataFrame:
+    """A numbered business's name and listed rating, once for each of its categories."""
+    ids = F.sequence("first_rating_id", F.col("first_rating_id") + F.size("categories") - 1)
+    return numbered.select(F.explode(ids).alias("rating_id"), "business_id", "name", "stars", "review_count")
 
 
-def checkin_dimension(checkins: DataFrame) -> DataFrame:
+def checkin_dimension(checkins: DataFrame, prefix_length: int | None = None) -> DataFrame:
     """A business's longest check-in list: how many entries it has, and as much of it as fits."""
     lists = checkins.select(
-        checkin_business_id(),
+        checkin_business_id(checkins, prefix_length),
         count_comma_pieces("date").alias("total_checkin"),
         cut("date", WAREHOUSE_TEXT_WIDTH).alias("date"),
     )
     longest_first = [F.isnull("date"), -F.col("total_checkin"), "date"]
-    return _with_id(keep_least(lists, ["business_id"], longest_first), "checkin_id")
+    longest = keep_least(lists, ["business_id"], longest_first)
+    return number_rows(longest, ["business_id"], "checkin_id").select("checkin_id", *lists.columns)
 
 
 def tip_dimension(tips: DataFrame) -> DataFrame:
@@ -115,12 +117,16 @@ def elite_dimension(elite_years: DataFrame) -> DataFrame:
     return elite_years.select("user_id", "year").distinct()
 
 
-# Each dimension's source table and the function that builds it from there.
-DIMENSIONS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-    "dim_category": ("businesses", category_dimension),
-    "dim_hours": ("businesses", hours_dimension),
-    "dim_location": ("businesses", location_dimension),
-    "dim_rating": ("businesses", rating_dimension),
+# The dimensions that are projections of the ``numbered_businesses``.
+BUSINESS_DIMENSIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "dim_category": category_dimension,
+    "dim_hours": hours_dimension,
+    "dim_location": location_dimension,
+    "dim_rating": rating_dimension,
+}
+
+# Each other dimension's source table and the function that builds it from there.
+SOURCE_DIMENSIONS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "dim_checkin": ("checkins", checkin_dimension),
     "dim_tip": ("tips", tip_dimension),
     "dim_calendar": ("calendar_days", validated_calendar_dimension),
@@ -131,10 +137,19 @@ DIMENSIONS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 }
 
 
+def write_businesses(release: Release, numbered: DataFrame) -> dict[str, DataFrame]:
+    """Write the numbered businesses as ``clean_businesses``, and their dimensions from that table."""
+    stored = release.write("clean_businesses", numbered)
+    return release.write_all(**{name: project(stored) for name, project in BUSINESS_DIMENSIONS.items()})
+
+
 def refresh_dimension(warehouse: Warehouse, source_dir: str, name: str) -> DataFrame:
     """Rebuild one dimension from a source folder, replace its table and return what is stored."""
-    source, build = DIMENSIONS[name]
-    return warehouse.overwrite(name, build(read_table(warehouse.spark, source_dir, source)))
+    read = partial(read_table, warehouse.spark, source_dir)
+    if name in BUSINESS_DIMENSIONS:
+        return warehouse.overwrite(name, BUSINESS_DIMENSIONS[name](numbered_businesses(read("businesses"))))
+    source, build = SOURCE_DIMENSIONS[name]
+    return warehouse.overwrite(name, build(read(source)))
 
 
 def dim_category(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -192,5 +207,5 @@ def dim_elite(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     return refresh_dimension(Warehouse(spark, warehouse_dir), source_dir, "dim_elite")
 
 
-def _with_id(rows: DataFrame, name: str, *within_business: str) -> DataFrame:
-    return number_rows(rows, ["business_id", *within_business], name).select(name, *rows.columns)
+def _business_key(name: str) -> Column:
+    return F.col("business_key").alias(name)

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.database import Database
 from starmart.operators.frames import stack
-from starmart.operators.numbering import number_rows
 from starmart.plans.business_facts import business_fact
-from starmart.plans.businesses import categorised_listings
-from starmart.plans.dimensions import DIMENSIONS
+from starmart.plans.businesses import categorised_listings, numbered_businesses
+from starmart.plans.dimensions import SOURCE_DIMENSIONS, write_businesses
 from starmart.plans.user_facts import user_fact
 from starmart.reports import headline
 from starmart.session import side_by_side
 from starmart.settings import LoadSettings
 from starmart.sinks.jdbc import load_table
-from starmart.sinks.warehouse import Warehouse
-from starmart.sources.intake import open_sources
+from starmart.sinks.warehouse import Release, Warehouse
+from starmart.sources.intake import QUARANTINE, open_sources
 from starmart.sources.tables import Sources
 
+_log = logging.getLogger(__name__)
+
 # The warehouse's tables and the columns that identify a row of each.
 TABLE_KEYS = {
     "dim_category": ["category_id"],
@@ -40,52 +41,75 @@ TABLE_KEYS = {
     "fact_business": ["id_fact_business"],
 }
 
+# A table with the time of the load. Only a full load writes it, so its releases are those of the loads.
+LOAD_RECORD = "full_load"
+
 
 def load_warehouse(spark: SparkSession, settings: LoadSettings) -> DataFrame:
     """Run the whole load, show the two headline reports and return a summary of what is stored.
 
-    Every table is rebuilt from the sources alone, so a run that stopped is simply started again.
+    All tables are rebuilt from the sources alone and replaced at once. A run that stops leaves the
+    previous ones as they were, and is simply started again.
     """
-    sources = open_sources(spark, settings)
-    tables = build_tables(sources, Warehouse(spark, settings.warehouse_dir))
-    categorised_listings(sources.businesses).createOrReplaceTempView("business_categories")
+    sources, rejected = open_sources(spark, settings)
+    with Warehouse(spark, settings.warehouse_dir).release() as release:
+        build = partial(build_tables, release, sources, settings.checkin_prefix_length)
+        tables, _ = side_by_side(spark, [build, partial(_quarantine, release, rejected)])
+    offer_views(release.tables)
     if settings.target_database is not None:
-        publish(tables, settings.target_database, settings.target_row_cap)
+        for name, rows in tables.items():
+            load_table(rows, settings.target_database, name)
     headline.show_categories(headline.rank_categories(tables["dim_category"], tables["dim_review"]))
     headline.show_months(headline.roll_up_by_date(spark, "dim_review"))
     return summarize(tables)
 
 
-def build_tables(sources: Sources, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the dimensions, then the facts. These read the stored dimensions, so their ids match."""
+def build_tables(release: Release, sources: Sources, checkin_prefix_length: int | None = None) -> dict[str, DataFrame]:
+    """Write all dimensions and both facts, and return them."""
+    write_dimensions(release, sources._asdict(), checkin_prefix_length)
+    write_facts(release, release.tables)
+    release.write(LOAD_RECORD, release.spark.sql("SELECT current_timestamp() AS loaded_at"))
+    return {name: release.tables[name] for name in TABLE_KEYS}
+
+
+def write_dimensions(
+    release: Release, sources: Mapping[str, DataFrame], checkin_prefix_length: int | None = None
+) -> None:
+    """Write the cleaned businesses and each dimension whose source is given."""
+
+    def write(name: str) -> None:
+        source, build = SOURCE_DIMENSIONS[name]
+        options = {"prefix_length": checkin_prefix_length} if source == "checkins" else {}
+        release.write(name, build(sources[source], **options))
+
+    steps = [partial(write, name) for name, (source, _) in SOURCE_DIMENSIONS.items() if source in sources]
+    side_by_side(release.spark, [lambda: write_businesses(release, numbered_businesses(sources["businesses"])), *steps])
 
-    def store_dimension(name: str) -> DataFrame:
-        source, build = DIMENSIONS[name]
-        return warehouse.overwrite(name, build(getattr(sources, source)))
 
-    stored = side_by_side(warehouse.spark, [partial(store_dimension, name) for name in DIMENSIONS])
-    dimensions = dict(zip(DIMENSIONS, stored))
-    return dimensions | warehouse.overwrite_all(
-        fact_user=user_fact(dimensions),
-        fact_business=business_fact(dimensions),
-    )
+def write_facts(release: Release, dimensions: Mapping[str, DataFrame]) -> None:
+    """Write both facts. They are built from stored dimensions, so their ids match those."""
 
+    def write(name: str, build: Callable) -> None:
+        release.write(name, build(dimensions))
 
-def publish(tables: Mapping[str, DataFrame], database: Database, row_cap: int | None = None) -> None:
-    """Replace the same tables in a database. ``row_cap`` keeps the first rows of each by its key."""
-    for name, rows in tables.items():
-        if row_cap is not None:
-            numbered = number_rows(rows, TABLE_KEYS[name], "place")
-            rows = numbered.where(F.col("place") <= row_cap).drop("place")
-        load_table(rows, database, name)
+    side_by_side(release.spark, [partial(write, "fact_user", user_fact), partial(write, "fact_business", business_fact)])
 
 
-def open_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
-    """The tables of an earlier load, which are also offered as SQL views under their names."""
-    tables = {name: Warehouse(spark, warehouse_dir).read(name) for name in TABLE_KEYS}
-    for name, rows in tables.items():
+def open_warehouse(spark: SparkSession, warehouse_dir: str, names: Iterable[str] = TABLE_KEYS) -> dict[str, DataFrame]:
+    """Tables of an earlier load, which are also offered as SQL views under their names.
+
+    So are ``clean_businesses`` and, with one row per category of each, ``business_categories``.
+    """
+    names = list(names)
+    tables = Warehouse(spark, warehouse_dir).read_all({*names, "clean_businesses"})
+    offer_views(tables)
+    return {name: tables[name] for name in names}
+
+
+def offer_views(tables: Mapping[str, DataFrame]) -> None:
+    """Offer stored tables, among them ``clean_businesses``, and ``business_categories`` as SQL views."""
+    for name, rows in {**tables, "business_categories": categorised_listings(tables["clean_businesses"])}.items():
         rows.createOrReplaceTempView(name)
-    return tables
 
 
 def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -104,3 +128,8 @@ def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in tables.items()
     ]
     return stack(summaries)
+
+
+def _quarantine(release: Release, rejected: DataFrame) -> None:
+    if count := release.write(QUARANTINE, rejected).count():
+        _log.warning("%d records could not be read; see the table %s", count, QUARANTINE)

@@ -10,7 +10,7 @@ SELECT k.business_id,
        (SELECT count(text) FROM chosen_tips t WHERE t.business_id = k.business_id) AS total_tips,
        k.stars AS average_stars,
        business_key AS hours_id,
-       id_rating * (1::BIGINT << 28) + coalesce(d.a_date - DATE '1970-01-01' + (1 << 27), 0) AS id_fact_business
+       row_number() OVER (ORDER BY id_rating, d.a_date NULLS FIRST) AS id_fact_business
 FROM kept k
 JOIN (SELECT business_id, min(rating_id) AS id_rating FROM rating_rows GROUP BY ALL) USING (business_id)
 LEFT JOIN chosen_checkins c ON c.business_id = k.business_id

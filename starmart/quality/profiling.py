@@ -72,7 +72,9 @@ def audit_foreign_keys(sources: Sources) -> DataFrame:
     """
     tables = sources._asdict()
     pointers = [
-        tables[table].select(*_labels(table, column), F.lit(target).alias("target"), _id(table, column).alias("id"))
+        tables[table].select(
+            *_labels(table, column), F.lit(target).alias("target"), _id(table, tables[table], column).alias("id")
+        )
         for target, keys in FOREIGN_KEYS.items()
         for table, column in keys
     ]
@@ -121,14 +123,14 @@ def audit_duplicates(table: str, rows: DataFrame, key: Sequence[Column]) -> Data
 def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show for each source whether keeping one row per key drops mere copies or differing rows."""
     audits = [
-        audit_duplicates(table, rows, [_id(table, column) for column in SOURCE_KEYS[table]])
+        audit_duplicates(table, rows, [_id(table, rows, column) for column in SOURCE_KEYS[table]])
         for table, rows in read_sources(spark, source_dir)._asdict().items()
     ]
     return stack(audits)
 
 
-def _id(table: str, column: str) -> Column:
-    return checkin_business_id() if table == "checkins" else F.col(column)
+def _id(table: str, rows: DataFrame, column: str) -> Column:
+    return checkin_business_id(rows) if table == "checkins" else F.col(column)
 
 
 def _labels(table: str, column: str) -> list[Column]:

@@ -20,7 +20,7 @@ class LoadSettings:
 
     Users, friends, elite years and reviews come either from ``source_database``, where ``extracts``
     may say how to read each, or from Parquet tables in ``table_dir``. With a ``target_database`` the
-    finished tables are also copied there, whole unless ``target_row_cap`` is set.
+    finished tables are also copied there. ``checkin_prefix_length`` overrides the session's.
     """
 
     business_json: str
@@ -32,7 +32,7 @@ class LoadSettings:
     extracts: Mapping[str, Extract] = field(default_factory=dict)
     warehouse_dir: str | None = None
     target_database: Database | None = None
-    target_row_cap: int | None = None
+    checkin_prefix_length: int | None = None
 
     def __post_init__(self):
         if (self.table_dir is None) == (self.source_database is None):

@@ -1,17 +1,28 @@
-"""The warehouse: a folder with one Parquet table per name, each also offered as a SQL view."""
+"""The warehouse: a folder of named Parquet tables, each also offered as a SQL view.
+
+A table is never written in place. Its rows go to ``<table>/<release>``, and they count once the marker
+``_releases/<release>`` exists. One release can hold several tables, which then all change at once or,
+after a stop, not at all. Nothing is ever removed, so running readers are safe. One writer at a time.
+"""
 
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.file_system import create_marker, list_names
 from starmart.session import side_by_side
 from starmart.workspace import new_folder
 
 _log = logging.getLogger(__name__)
 
+_MARKERS = "_releases"
+
 
 class Warehouse:
     """Named tables under ``folder``. Without a folder, a new one in the shared scratch space."""
@@ -21,22 +32,74 @@ class Warehouse:
         self.folder = (folder or new_folder(spark, "warehouse")).rstrip("/")
 
     def path(self, name: str) -> str:
-        if not name.isidentifier():
+        if not name.isidentifier() or name == _MARKERS:
             raise ValueError(f"{name!r} is not a table name")
         return f"{self.folder}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def releases(self, name: str) -> list[str]:
+        """The finished releases that wrote a table, oldest first."""
+        return sorted(set(self._finished()).intersection(list_names(self.spark, self.path(name))))
+
+    def read(self, name: str, as_of: str | None = None) -> DataFrame:
+        """A table as it is now, or was after the release ``as_of``. Streams append without releases."""
+        known = [release for release in self.releases(name) if as_of is None or release <= as_of]
+        return self.spark.read.parquet("/".join([self.path(name), *known[-1:]]))
+
+    def read_all(self, names: Iterable[str], as_of: str | None = None) -> dict[str, DataFrame]:
+        """Several tables as of one moment, even if a release finishes meanwhile."""
+        names, as_of = list(names), as_of or max(self._finished(), default=None)
+        return dict(zip(names, side_by_side(self.spark, [partial(self.read, name, as_of) for name in names])))
+
+    @contextmanager
+    def release(self) -> Iterator[Release]:
+        """Yield a release to write tables to. They replace the old ones when the block ends well."""
+        last = max(self._finished(), default="0")
+        release = Release(self, f"{int(last.partition('-')[0]) + 1:08}-{uuid.uuid4().hex}")
+        yield release
+        create_marker(self.spark, f"{self.folder}/{_MARKERS}/{release.name}")
+        _log.info("replaced %s in %s", ", ".join(release.tables), self.folder)
+        for name, stored in release.tables.items():
+            stored.createOrReplaceTempView(name)
 
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, offer it as the temporary view ``name`` and return what is stored."""
-        rows.write.parquet(self.path(name), mode="overwrite")
-        _log.info("replaced %s", self.path(name))
-        stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        stored.createOrReplaceTempView(name)
-        return stored
+        with self.release() as release:
+            return release.write(name, rows)
 
     def overwrite_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """``overwrite`` several tables at the same time."""
-        steps = [partial(self.overwrite, name, rows) for name, rows in tables.items()]
+        """``overwrite`` several tables, all or none."""
+        with self.release() as release:
+            return release.write_all(**tables)
+
+    def superseded_folders(self) -> list[str]:
+        """The old and the abandoned versions of tables. Expire them once no reader needs them."""
+        folders = []
+        for name in list_names(self.spark, self.folder):
+            if name.isidentifier() and name != _MARKERS and (finished := self.releases(name)):
+                versions = list_names(self.spark, self.path(name))
+                folders += [f"{self.path(name)}/{version}" for version in versions if version < finished[-1]]
+        return folders
+
+    def _finished(self) -> list[str]:
+        return list_names(self.spark, f"{self.folder}/{_MARKERS}")
+
+
+class Release:
+    """New versions of tables that nobody else sees yet; ``tables`` has those written so far."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.spark, self.name = warehouse.spark, name
+        self.tables: dict[str, DataFrame] = {}
+        self._warehouse = warehouse
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a table and return what is stored."""
+        folder = f"{self._warehouse.path(name)}/{self.name}"
+        rows.write.parquet(folder)
+        self.tables[name] = self.spark.read.schema(rows.schema).parquet(folder)
+        return self.tables[name]
+
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """``write`` several tables at the same time."""
+        steps = [partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, side_by_side(self.spark, steps)))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
+from starmart import catalog
+from starmart.database import trial_database
 from starmart.session import local_session
 from starmart.sinks.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -60,19 +63,38 @@ def spread_out(configured):
     )
 
 
+@pytest.fixture(scope="module")
+def new_database(spark):
+    """A function that makes an in-process database, which lasts until the module's tests end."""
+    with ExitStack() as databases:
+        yield lambda: databases.enter_context(trial_database(spark))
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """A function that runs the named job on the given rows."""
+    return lambda job, **tables: catalog.jobs()[job](spark, write_tables(tmp_path_factory.mktemp(job), **tables))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample folders sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return samples("sf0.1")
 
 
 @pytest.fixture(params=["sample_dir", "large_sample_dir"])

@@ -16,8 +16,8 @@ from tests.rows import at, frame
 
 
 @pytest.fixture(scope="module")
-def source_database(spark, awkward_dir):
-    database = trial_database(spark)
+def source_database(spark, awkward_dir, new_database):
+    database = new_database()
     for name in default_extracts(database):
         read_table(spark, awkward_dir, name).write.jdbc(database.url, name)
     return database
@@ -101,6 +101,21 @@ def test_text_columns_are_declared_with_the_warehouse_width(spark):
     assert options["createTableColumnTypes"] == "`name` VARCHAR(4000)" and options["numPartitions"] == "4"
 
 
+def test_a_load_through_declared_text_widths(spark, source_database, monkeypatch):
+    monkeypatch.setattr(Database, "product", "any other")
+    load_table(frame(spark, "name string", [("é" * 4001,), ("",)]), source_database, "declared")
+    # Derby can compare a VARCHAR, but not the CLOB that it would otherwise get.
+    long = Extract(query="SELECT * FROM declared WHERE \"name\" <> ''")
+    assert_same_rows(read_extract(spark, source_database, long), [("é" * 4000,)])
+
+
+def test_a_trial_database_is_gone_after_its_block(spark):
+    with trial_database(spark) as database:
+        load_table(frame(spark, "n int", [(1,)]), database, "brief")
+    with pytest.raises(Exception, match="not found"):
+        read_extract(spark, database, Extract(table="brief"))
+
+
 def test_a_load_whose_rows_were_doubled_is_done_again(spark, source_database, monkeypatch):
     write = DataFrameWriter.jdbc
 
@@ -114,8 +129,8 @@ def test_a_load_whose_rows_were_doubled_is_done_again(spark, source_database, mo
     assert_same_rows(read_extract(spark, source_database, Extract(table="retried")), [(1,), (2,)])
 
 
-def test_loading_twice_replaces_an_earlier_table(spark, awkward_dir):
-    database = trial_database(spark)
+def test_loading_twice_replaces_an_earlier_table(spark, awkward_dir, new_database):
+    database = new_database()
     load_table(frame(spark, "other int", [(1,)]), database, "review_details")
     for _ in range(2):
         assert_matches_sql(typed_database_load(spark, awkward_dir, database), typed_database_load, awkward_dir)

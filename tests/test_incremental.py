@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from starmart.incremental.backfill import ReviewBackfill, review_backfill_restart
-from starmart.incremental.business_changes import LocationDimension
+from starmart.incremental.business_changes import LocationDimension, dim_location_upsert
 from starmart.incremental.review_changes import (
     BusinessTotals,
     ReviewDimension,
@@ -64,6 +64,11 @@ def test_a_location_keeps_its_id_through_every_merge(spark, awkward_dir, warehou
     assert_same_rows(stepwise.read().drop("location_id"), at_once.read().drop("location_id"))
 
 
+def test_a_location_merge_reports_the_same_when_run_again(spark, awkward_dir, warehouse):
+    for _ in range(2):
+        assert_matches_sql(dim_location_upsert(spark, awkward_dir, warehouse.folder), dim_location_upsert, awkward_dir)
+
+
 def test_merging_tip_files_equals_loading_all_tips_at_once(spark, awkward_dir, warehouse, tmp_path):
     def as_file(tips: list[dict]) -> str:
         content = io.StringIO(newline="")

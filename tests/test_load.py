@@ -8,18 +8,19 @@ from pathlib import Path
 import pytest
 
 from starmart import catalog, cli
-from starmart.database import trial_database
+from starmart.database import SETTINGS_PREFIX
+from starmart.plans import load
 from starmart.plans.calendars import derived_calendar
 from starmart.plans.dimensions import validated_calendar_dimension
-from starmart.plans.load import TABLE_KEYS, load_warehouse, open_warehouse, publish
+from starmart.plans.load import TABLE_KEYS, load_warehouse, open_warehouse
 from starmart.quality.integrity import check_warehouse
 from starmart.settings import LoadSettings, read_load_settings
 from starmart.sinks.jdbc import to_warehouse_types
-from starmart.sources.intake import land_sources
+from starmart.sources.intake import QUARANTINE, land_sources
 from starmart.sources.jdbc import DateRanges, Extract, default_extracts, read_extract
 from starmart.sources.tables import read_sources, read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.rows import frame, read_rows
+from tests.rows import business, frame, read_rows
 
 PROJECT = Path(__file__).parents[1]
 EXAMPLE_SETTINGS = PROJECT / "examples" / "load.toml"
@@ -43,8 +44,8 @@ def source_files(awkward_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def settings(spark, awkward_dir, source_files, tmp_path_factory):
-    source = trial_database(spark)
+def settings(spark, awkward_dir, source_files, new_database, tmp_path_factory):
+    source = new_database()
     for name in default_extracts(source):
         read_table(spark, awkward_dir, name).write.jdbc(source.url, name.replace("friendships", "friend"))
     return LoadSettings(
@@ -52,7 +53,7 @@ def settings(spark, awkward_dir, source_files, tmp_path_factory):
         source_database=source,
         extracts={"friendships": Extract(table="friend")},
         warehouse_dir=str(tmp_path_factory.mktemp("warehouse")),
-        target_database=trial_database(spark),
+        target_database=new_database(),
     )
 
 
@@ -109,16 +110,47 @@ def test_the_target_database_holds_the_same_tables(spark, tables, settings):
         assert_same_rows(loaded, to_warehouse_types(rows))
 
 
-def test_a_row_cap_publishes_the_first_rows_by_key(spark, tables):
-    database, fact = trial_database(spark), tables["fact_business"]
-    publish({"fact_business": fact}, database, row_cap=7)
-    loaded = read_extract(spark, database, Extract(table="fact_business"))
-    assert_same_rows(loaded, to_warehouse_types(fact.orderBy("id_fact_business").limit(7)))
+def test_a_load_that_fails_midway_leaves_the_previous_tables(spark, settings, summary, awkward_dir, tmp_path, monkeypatch):
+    # A business that sorts first would shift every id.
+    shifted = Path(settings.business_json).read_text() + "\n" + json.dumps(business(" first"))
+    (tmp_path / "businesses").write_text(shifted)
+    failing = spark.range(1).selectExpr("string(raise_error('stopped by the test')) AS never")
+    monkeypatch.setattr(load, "business_fact", lambda _: failing)
+    with pytest.raises(Exception, match="stopped by the test"):
+        load_warehouse(spark, replace(settings, business_json=str(tmp_path / "businesses")))
+    for name, rows in open_warehouse(spark, settings.warehouse_dir).items():
+        assert_matches_sql(rows, catalog.jobs()[name], awkward_dir)
+
+
+def test_a_later_session_sees_the_cleaned_businesses(spark, settings, summary, awkward_dir):
+    later = spark.newSession()
+    open_warehouse(later, settings.warehouse_dir)
+    assert_matches_sql(later.table("business_categories"), catalog.jobs()["business_categories"], awkward_dir)
+    assert later.table("clean_businesses").count() == later.table("dim_location").count()
+
+
+def test_a_load_follows_the_prefix_length_and_quarantines_what_it_cannot_read(spark, source_files, empty_dir, warehouse, tmp_path):
+    # The broken records are made up for the test.
+    contents = {
+        "business_json": json.dumps(business("b")) + '\n{"cut',
+        "checkin_json": '{"business_id": "b", "date": "x,y"}\n{"date": "x"}',
+        "tip_csv": "business_id,compliment_count,date,text,user_id\nb,1,d,good, cheap,u\nb,1,d,t,u\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    paths = source_files | {name: str(tmp_path / name) for name in contents}
+    load_warehouse(spark, LoadSettings(**paths, table_dir=empty_dir, warehouse_dir=warehouse.folder, checkin_prefix_length=0))
+    assert_same_rows(warehouse.read("fact_business").select("total_checkin", "total_tips"), [(2, 1)])
+    assert_same_rows(
+        warehouse.read(QUARANTINE).drop("file"),
+        [("businesses", "malformed", '{"cut'), ("checkins", "no_id", '{"date": "x"}'), ("tips", "field_count", "b,1,d,good, cheap,u")],
+    )
 
 
-def test_a_second_load_repairs_a_half_written_warehouse(spark, settings, summary, source_files, awkward_dir, tmp_path):
-    # The damaged file is made up for the test.
-    Path(settings.warehouse_dir, "dim_review", "part-cut-off.parquet").write_bytes(b"PAR1")
+def test_a_second_load_repairs_a_damaged_warehouse(spark, settings, summary, source_files, awkward_dir, tmp_path):
+    # The damaged files are made up for the test.
+    for version in Path(settings.warehouse_dir, "dim_review").iterdir():
+        (version / "part-cut-off.parquet").write_bytes(b"PAR1")
     values = source_files | {"table_dir": awkward_dir, "warehouse_dir": settings.warehouse_dir}
     (tmp_path / "load.toml").write_text("\n".join(f"{name} = '{value}'" for name, value in values.items()))
     cli.main(["load", str(tmp_path / "load.toml"), "--output", str(tmp_path / "summary")])
@@ -180,6 +212,17 @@ def test_the_command_line_lists_and_runs_jobs(awkward_dir, warehouse, capsys):
         cli.main(["run", "top_categories", "--source-dir", awkward_dir, "--warehouse-dir", warehouse.folder])
 
 
+def test_the_command_line_loads_one_job_into_a_database(spark, awkward_dir, new_database, configured):
+    database = new_database()
+    command = ["run", "fact_business_fanout", "--source-dir", awkward_dir, "--database-table", "fanned_out"]
+    with pytest.raises(SystemExit, match="target_database"):
+        cli.main(command)
+    configured({f"{SETTINGS_PREFIX}url": database.url})
+    cli.main(command)
+    loaded = read_extract(spark, database, Extract(table="fanned_out"))
+    assert_same_rows(loaded, to_warehouse_types(spark.table("fact_business_fanout")))
+
+
 def test_the_readme_lists_every_job():
     readme = (PROJECT / "README.md").read_text(encoding="utf-8")
     assert [name for name in (*catalog.jobs(), *cli.STREAMS) if f"- `{name}`: " not in readme] == []

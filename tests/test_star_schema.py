@@ -4,17 +4,14 @@ from datetime import date
 
 import pytest
 
-from starmart import catalog
+from starmart.plans.business_facts import activity_dimensions, business_fact, fanned_out_business_fact
+from starmart.plans.businesses import numbered_businesses
+from starmart.plans.dimensions import BUSINESS_DIMENSIONS
+from starmart.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.rows import at, business, profile, review, tip, write_tables
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    """A function that runs the named job on the given rows."""
-    return lambda job, **tables: catalog.jobs()[job](spark, write_tables(tmp_path, **tables))
-
-
 @pytest.mark.parametrize(
     ("job", "categories"),
     [("business_categories", ["A", "B", ""]), ("business_categories_untrimmed", ["A", " B", " None", ""])],
@@ -62,6 +59,15 @@ def test_fact_rows_have_different_ids_on_any_day_and_on_none(run):
     assert len({row.id_fact_business for row in fact}) == len(fact) == 11
 
 
+@pytest.mark.parametrize("build", [business_fact, fanned_out_business_fact])
+def test_fact_ids_count_the_rows_however_large_the_rating_ids(spark, spread_out, awkward_dir, build):
+    numbered = numbered_businesses(read_table(spark, awkward_dir, "businesses"))
+    numbered = numbered.withColumn("first_rating_id", numbered.first_rating_id + 2**62)
+    dimensions = {name: project(numbered) for name, project in BUSINESS_DIMENSIONS.items()}
+    fact = build(dimensions | activity_dimensions(spark, awkward_dir)).orderBy("id_rating", "a_date").collect()
+    assert fact and [row.id_fact_business for row in fact] == list(range(1, len(fact) + 1))
+
+
 def test_a_user_missing_from_one_source_is_only_in_the_fact_of_all_users(run):
     sources = {
         "user_profiles": [profile("u"), profile("v")],

@@ -1,8 +1,10 @@
 """Warehouse tables, keyed tables and scratch tables."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,17 @@ def test_overwriting_replaces_rows_columns_and_the_view(spark, warehouse):
     assert_same_rows(spark.sql("SELECT key, n FROM things"), [("a", 1)])
 
 
+def test_tables_of_one_release_change_together_or_not_at_all(spark, warehouse):
+    first = warehouse.overwrite_all(one=spark.range(1), other=spark.range(1))
+    with pytest.raises(Exception, match="stop"):
+        warehouse.overwrite_all(one=spark.range(2), other=spark.range(2).where("raise_error('stop') IS NULL"))
+    assert [rows.count() for rows in warehouse.read_all(first).values()] == [1, 1] == [spark.table("one").count(), 1]
+    assert warehouse.superseded_folders() == []
+    second = warehouse.overwrite("one", spark.range(3))
+    superseded = list(map(Path, warehouse.superseded_folders()))
+    assert folder_of(first["one"]) in superseded and not {folder_of(second), folder_of(first["other"])} & {*superseded}
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b"])
 def test_a_table_name_cannot_point_outside_its_own_folder(warehouse, name):
     with pytest.raises(ValueError, match="not a table name"):
@@ -45,6 +58,37 @@ def test_upserts_give_the_newest_row_across_snapshots(spark, table):
         assert_same_rows(table.read(), expected.items())
 
 
+def numbered_keys(spark, count: int, n: int):
+    return spark.range(count).select(F.col("id").cast("string").alias("key"), F.lit(n).cast("long").alias("n"))
+
+
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, warehouse, table):
+    table.create(numbered_keys(spark, 400, 1))
+    buckets = {path: path.read_bytes() for path in Path(warehouse.path("counts")).rglob("*.parquet")}
+    others = [path for path in buckets if "7" not in pyarrow.parquet.read_table(path)["key"].to_pylist()]
+    # The other buckets are spoiled on purpose, so that reading any of them would fail.
+    for path in others:
+        path.write_bytes(bytes(len(buckets[path])))
+    for batch in (1, 2, 3, 4):
+        table.add(frame(spark, SCHEMA, [("7", 10)]), batch)
+    assert len(others) == 3 and len(list(Path(warehouse.path("counts")).glob("*3-snapshot-*/*.parquet"))) == 1
+    for path in others:
+        path.write_bytes(buckets[path])
+    assert_same_rows(table.read(), [(str(key), 41 if key == 7 else 1) for key in range(400)])
+    assert [Path(folder).name[:16] for folder in table.superseded_folders()] == [f"0000000{n}-changes" for n in "123"]
+
+
+def test_a_large_batch_does_not_shuffle_the_snapshot(spark, table, spread_out, configured, capsys):
+    table.create(numbered_keys(spark, 400, 1))
+    table.upsert(numbered_keys(spark, 300, 2))
+    configured({"spark.sql.shuffle.partitions": 7})
+    for rows in (table.rows_for(numbered_keys(spark, 500, 3)), table.read()):
+        rows.explain()
+        above_scan, scan = re.search(r"(?s).*SortMergeJoin(.*?)(FileScan parquet spark_catalog.*?\n)", capsys.readouterr().out).groups()
+        assert "Exchange" not in above_scan and "Bucketed: true" in scan
+        assert_same_rows(rows.groupBy("n").count(), [(1, 100), (2, 300)])
+
+
 def test_a_repeated_start_or_batch_is_ignored(spark, table):
     for _ in range(2):
         table.create(frame(spark, SCHEMA, [("a", 1)]))
@@ -79,6 +123,16 @@ def test_a_loop_removes_only_its_own_earlier_states(spark):
     assert not first.exists() and second.exists() and folder_of(other).exists()
 
 
+def test_a_step_removes_its_own_scratch_tables_but_not_its_input(spark):
+    @workspace.leaves_one_table
+    def doubled(rows):
+        working.append(workspace.materialize(rows.union(rows), "working"))
+        return working[0]
+
+    given, working = workspace.materialize(spark.range(2), "given"), []
+    assert doubled(given).count() == 4 and folder_of(given).exists() and not folder_of(working[0]).exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.setting.that.is.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
