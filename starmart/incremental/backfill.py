@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.sums import total
-from starmart.operators.frames import constant_rows
+from starmart.operators.frames import constant_rows, stack
+from starmart.operators.joins import distinct_in_one_shuffle
 from starmart.sinks.keyed import KeyedTable
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.schemas import SCHEMAS
@@ -52,11 +53,12 @@ class ReviewBackfill:
         return self._spark.read.schema(schema).parquet(self._folder)
 
     def _write(self, reviews: DataFrame, months: list[str]) -> None:
-        rows = reviews.where(_in_span(months) & _month_label().isin(months)).distinct()
-        # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
+        rows = reviews.where(_in_span(months) & _month_label().isin(months))
+        # Ranges give a quiet month one or two files, split a busy one and bring copies together.
+        parts = distinct_in_one_shuffle(rows, "review_id", lambda dealt: dealt.repartitionByRange("date", "review_id"))
         (
-            rows.withColumns({"year": F.year("date"), "month": F.month("date")})
-            .hint("rebalance", "year", "month")
+            stack(parts)
+            .withColumns({"year": F.year("date"), "month": F.month("date")})
             .write.partitionBy("year", "month")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self._folder, mode="overwrite")

@@ -54,11 +54,13 @@ def checkin_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_forecast(
-    checkins: DataFrame, businesses: DataFrame, year: int = 2021, level_years: int = 2, rhythm_years: int = 6
+    checkins: DataFrame, businesses: DataFrame, year: int = 2021, level_memory: float = 0.3, rhythm_memory: float = 0.9
 ) -> DataFrame:
     """Each state's visits on every day of ``year`` beside a forecast from the years before.
 
     The forecast is the state's recent daily mean times a factor for the weekday and one for the month.
+    Every earlier year counts: for the mean ``level_memory`` times as much as the year after it, and for
+    the factors, which change more slowly, ``rhythm_memory`` times.
     """
     states = businesses.where(all_present("state")).select("business_id", "state").distinct()
     per_business = visits(checkins).groupBy("business_id", day_of("checkin_time").alias("a_date")).count()
@@ -67,13 +69,17 @@ def daily_forecast(
 
     first_day = F.lit(f"{year}-01-01").cast("date")
     age = year - F.year("a_date")
-    days_known = F.least(F.date_diff(first_day, F.min("a_date")), F.lit(level_years * _DAYS_PER_YEAR))
+    # The faded days since a state's first visit: a geometric sum of whole years, and the rest of the first.
+    first_weight, first_visit = F.pow(F.lit(level_memory), F.max(age) - 1), F.min("a_date")
+    first_days = F.date_diff(F.add_months(F.trunc(first_visit, "year"), 12), first_visit)
+    days_known = _DAYS_PER_YEAR * (1 - first_weight) / (1 - level_memory) + first_weight * first_days
     habits = (
-        daily.where(age.between(1, rhythm_years))
+        daily.where(age >= 1)
+        .withColumn("faded", F.col("visits") * F.pow(F.lit(rhythm_memory), age - 1))
         .groupBy("state")
         .agg(
-            (_visits_where(age <= level_years) / days_known).alias("level"),
-            F.sum("visits").alias("observed"),
+            (F.sum(F.col("visits") * F.pow(F.lit(level_memory), age - 1)) / days_known).alias("level"),
+            F.sum("faded").alias("observed"),
             F.array(*[_visits_where(F.weekday("a_date") == day) for day in range(7)]).alias("by_weekday"),
             F.array(*[_visits_where(F.month("a_date") == month) for month in range(1, 13)]).alias("by_month"),
         )
@@ -108,7 +114,7 @@ def _fit_segments(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
 
 
 def _visits_where(condition: Column) -> Column:
-    return total(F.when(condition, F.col("visits")))
+    return total(F.when(condition, F.col("faded")))
 
 
 def _rhythm(visits_in_part: Column, share_of_days: Column) -> Column:

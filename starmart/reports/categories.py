@@ -11,9 +11,10 @@ from starmart.functions.ratings import has_low_stars, has_valid_stars
 from starmart.functions.sums import or_zero, totals
 from starmart.functions.text import words
 from starmart.operators.dedup import all_present
+from starmart.operators.frames import stack
 from starmart.operators.joins import look_up
 from starmart.operators.ranking import top_per_group
-from starmart.plans.activity import distinct_reviews, tally_reviews
+from starmart.plans.activity import distinct_reviews, distinct_reviews_by_business, tally_reviews
 from starmart.plans.businesses import in_each_category, kept_businesses
 from starmart.sources.tables import read_table, read_tables
 from starmart.workspace import materialize, materialize_measured
@@ -121,8 +122,8 @@ def complaint_terms(businesses: DataFrame, reviews: DataFrame, count: int = 10,
     Texts are split only after the join, so that their words are counted per category on the spot and
     are never shuffled one by one.
     """
-    rated = distinct_reviews(reviews.where(has_valid_stars()), "business_id", "stars", "text")
-    mentions = look_up(rated, kept_businesses(businesses), "business_id").select(
+    rated = distinct_reviews_by_business(reviews.where(has_valid_stars()), "stars", "text")
+    mentions = stack(look_up(part, kept_businesses(businesses), "business_id") for part in rated).select(
         "categories", "stars", F.explode(F.array_distinct(words("text"))).alias("term")
     )
     terms = (

@@ -15,7 +15,7 @@ from starmart.models import elite, ratings, recommendations, review_text, visits
 from starmart.plans.user_facts import USER_SOURCES
 from starmart.sources.tables import read_table, read_tables
 from tests.comparing import ask, assert_same_rows
-from tests.rows import at, frame, review
+from tests.rows import at, business, frame, review
 
 
 def error(pairs) -> float:
@@ -156,7 +156,29 @@ def test_planted_themes_are_found(spark):
     rows = review_text.topic_mixes(frame(spark, "reviews", [*written, wordless]), topics=2, terms_shown=4).collect()
     main_themes = {row.business_id: set(row.top_terms.split()) for row in rows if row.share > 0.9}
     assert main_themes == {str(n): set(themes[n % 2]) for n in range(40)}
-    assert [row.share for row in rows if row.business_id == "quiet"] == [0.5, 0.5]
+    assert [(row.share, row.mentions) for row in rows if row.business_id == "quiet"] == [(0.5, 0), (0.5, 0)]
+
+
+def test_a_busy_business_gets_the_same_mix_as_a_quiet_one(spark):
+    random = Random(20)
+    food, cars = ["soup", "bread", "stew", "pie", "rice"], [f"car{a}{b}" for a in "abcdefgh" for b in "abcdefgh"]
+    themes = {f"{n}": [food if n % 3 else cars] * 200 for n in range(60)}
+    themes |= {f"quiet{n}": [[]] * 200 for n in range(60)}
+    themes |= {"few": ([food] * 9 + [cars]) * 2, "many": ([food] * 9 + [cars]) * 400}
+    written = [
+        review(f"{shop}-{n}", business_id=shop, text=" ".join(random.sample(terms, min(4, len(terms)))))
+        for shop, own in themes.items()
+        for n, terms in enumerate(own)
+    ]
+    mixes = review_text.topic_mixes(frame(spark, "reviews", written), topics=2, terms_shown=5)
+    shares = dict(mixes.where(F.col("top_terms").contains("soup")).select("business_id", "share").collect())
+    assert [shares["few"], shares["many"]] == pytest.approx([0.9, 0.9], abs=0.025)
+
+
+def test_the_forecast_learns_from_every_earlier_year(spark):
+    checkins = frame(spark, "checkins", [("c:b", "2008-06-01 12:00:00")])
+    forecast = visits.daily_forecast(checkins, frame(spark, "businesses", [business("b")]))
+    assert forecast.where("forecast > 0").count() == 365
 
 
 def test_every_business_with_text_has_a_whole_topic_mix(spark, sample_dir):

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from starmart import catalog
+from starmart.plans.businesses import numbered_businesses
+from starmart.plans.dimensions import BUSINESS_DIMENSIONS
+from starmart.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -35,6 +38,18 @@ def test_the_holdout_day_is_pushed_into_the_scan(plan_of):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(date,2020-01-01", plan_of("rating_prediction"))
 
 
+def test_complaint_terms_shuffle_the_review_texts_once(plan_of):
+    plan = plan_of("category_complaint_terms")
+    assert plan[plan.index("SortMergeJoin") : plan.index("reviews.parquet")].count("Exchange") == 1
+
+
+def test_the_businesses_are_sorted_once_for_all_their_dimensions(spark, awkward_dir, capsys):
+    numbered = numbered_businesses(read_table(spark, awkward_dir, "businesses"))
+    for project in BUSINESS_DIMENSIONS.values():
+        project(numbered).explain()
+    assert not re.search("businesses.parquet|rangepartitioning|Aggregate", capsys.readouterr().out)
+
+
 def test_a_ranking_is_cut_short_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan_of("top_businesses_by_city"))
 
