@@ -35,6 +35,12 @@ _PRIOR_LOG_ODDS = 3.0
 
 _MOST_DEVIATIONS = 6
 
+# One in so many training documents continues the chain of the one before.
+_SPLICE_EVERY = 4
+
+# A text of so many bytes is halfway between a scrap and a document.
+_SCRAP_BYTES = 40
+
 
 class _Lines(NamedTuple):
     features: np.ndarray
@@ -74,8 +80,8 @@ def fit_quality_model(
     """Learn from ``documents (doc_id, text)`` and ``labels (doc_id, quality)``, where 1 is good and 0 bad.
 
     The fit takes a seeded sample of at most ``max_documents`` labelled documents and of each the
-    ``max_lines`` middle lines, which inherit its label. They are spliced into one chain in random order,
-    so that the field also sees quality change from one line to the next.
+    ``max_lines`` middle lines, which inherit its label. Some are spliced onto another
+    document, so that the field also sees quality change from one line to the next.
 
     Null labels and ids are ignored; of an id's several labels or texts the least counts. Without any
     labelled document the model finds everything good.
@@ -98,8 +104,10 @@ def fit_quality_model(
     examples = sorted(texts.select(draw, "quality", middle_lines(text_bytes()).alias("lines")).collect())
     width = _measure_lines([b""]).features.shape[1]
     parts = [np.frombuffer(example.lines) for example in examples]
-    line_labels = np.repeat([float(example.quality) for example in examples], [len(own) // width for own in parts])
-    return _fit(joined(parts, float).reshape(-1, width), line_labels, penalty)
+    owners = np.repeat(np.arange(len(parts)), [len(own) // width for own in parts])
+    linked = (np.diff(owners, prepend=-1) == 0) | (owners % _SPLICE_EVERY == 1)
+    line_labels = np.array([example.quality for example in examples], float)[owners]
+    return _fit(joined(parts, float).reshape(-1, width), linked, line_labels, penalty)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, name: str = "quality") -> DataFrame:
@@ -116,11 +124,10 @@ def score_quality(documents: DataFrame, model: QualityModel, name: str = "qualit
     return documents.withColumn(name, judge_texts.asNondeterministic()(text_bytes()))
 
 
-def _fit(features: np.ndarray, labels: np.ndarray, penalty: float) -> QualityModel:
+def _fit(features: np.ndarray, linked: np.ndarray, labels: np.ndarray, penalty: float) -> QualityModel:
     centre, spread = np.zeros(features.shape[1]), np.ones(features.shape[1])
     if len(labels):
         centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
-    linked = np.arange(len(labels)) > 0
     inputs = _in_context(features, linked, centre, spread)
     prior = ChainModel(np.append(np.zeros(inputs.shape[1] - 1), _PRIOR_LOG_ODDS), coupling=0.0)
     return QualityModel(centre, spread, fit_chain(inputs, linked, labels, prior, penalty))
@@ -139,10 +146,11 @@ def _measure_lines(texts: Sequence[bytes]) -> _Lines:
     lengths = size.astype(np.int64) + 1
     kinds = np.frombuffer((b"\n".join(texts) + b"\n").translate(_KIND_OF_BYTE), np.uint8)
     starts = borders_of(lengths)[:-1]
+    of_kinds = [np.add.reduceat(kinds == kind, starts, dtype=np.int32) for kind in range(len(_CHARACTER_KINDS))]
     some_words = np.maximum(words, 1)
     shape = np.column_stack(
         [
-            *(np.add.reduceat(kinds == kind, starts, dtype=np.int32) / lengths for kind in range(len(_CHARACTER_KINDS))),
+            *(of_kinds / lengths),
             np.log1p(size / some_words),
             (words - different) / some_words,
             stutters / some_words,
@@ -152,8 +160,10 @@ def _measure_lines(texts: Sequence[bytes]) -> _Lines:
     )
     # Shares tell little about a line of few words, so they also enter weighted by its length.
     weight = words / (words + 8)
-    features = np.column_stack([shape, shape * weight[:, None], weight, np.log(lengths), words == 0])
-    return _Lines(features, lengths, borders_of([text.count(b"\n") + 1 for text in texts]))
+    lines = [text.count(b"\n") + 1 for text in texts]
+    setting = [(count == 1, _SCRAP_BYTES / (len(text) + _SCRAP_BYTES)) for count, text in zip(lines, texts)]
+    features = [shape, shape * weight[:, None], weight, np.log(lengths), words == 0, np.repeat(setting, lines, axis=0)]
+    return _Lines(np.column_stack(features), lengths, borders_of(lines))
 
 
 def _count_words(text: bytes):
