@@ -113,7 +113,9 @@ def _true_neighbours(vectors: DataFrame, asking: pa.Table, extent: _Extent, coun
             scores[query_ids[:, None] == batch["id"].to_numpy()] = -np.inf
             best = np.argpartition(-scores, min(count, len(batch)) - 1)[:, :count]
             owners, rows = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-            yield pa.record_batch({"owner": owners, "score": scores[owners, rows], "vector": batch["vector"].take(rows)})
+            yield pa.record_batch(
+                {"owner": owners, "score": scores[owners, rows], "vector": batch["vector"].take(rows)}
+            )
 
     schema = f"owner long, score double, {vectors.select('vector').schema.toDDL()}"
     scored = vectors.mapInArrow(best_of_batches, schema).where(F.col("score") > -math.inf)
