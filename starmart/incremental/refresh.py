@@ -48,7 +48,11 @@ def apply_deliveries(warehouse: Warehouse, lines: DataFrame, tip_files: DataFram
     stored = warehouse.read_all([*TABLE_KEYS, "clean_businesses"])
     with warehouse.release() as release:
         refresh = _Refresh(warehouse, release, stored)
-        steps = [partial(refresh.businesses, lines), partial(refresh.tips, tip_files), partial(refresh.reviews, changes)]
+        steps = [
+            partial(refresh.businesses, lines),
+            partial(refresh.tips, tip_files),
+            partial(refresh.reviews, changes),
+        ]
         side_by_side(warehouse.spark, steps)
         write_facts(release, stored | release.tables)
     offer_views(stored | release.tables)
@@ -122,7 +126,8 @@ class _Refresh:
 
     def reviews(self, changes: DataFrame) -> None:
         changes = changes.select("review_id", *review_attributes(), *CHANGE_VERSION, "op")
-        newest, stored = self._unapplied(changes, "review_id", CHANGE_VERSION, "applied_changes"), self._stored["dim_review"]
+        newest = self._unapplied(changes, "review_id", CHANGE_VERSION, "applied_changes")
+        stored = self._stored["dim_review"]
         rewritten = newest.where(F.col("op") != "D").select(*stored.columns)
         self._release.write("dim_review", stored.join(newest, "review_id", "anti").unionByName(rewritten))
 

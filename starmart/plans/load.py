@@ -92,7 +92,9 @@ def write_facts(release: Release, dimensions: Mapping[str, DataFrame]) -> None:
     def write(name: str, build: Callable) -> None:
         release.write(name, build(dimensions))
 
-    side_by_side(release.spark, [partial(write, "fact_user", user_fact), partial(write, "fact_business", business_fact)])
+    side_by_side(
+        release.spark, [partial(write, "fact_user", user_fact), partial(write, "fact_business", business_fact)]
+    )
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str, names: Iterable[str] = TABLE_KEYS) -> dict[str, DataFrame]:

@@ -25,7 +25,8 @@ def resolve_ids(checkins: DataFrame, businesses: DataFrame, expected_length: int
     known, longest = materialize_measured(known, "business-ids", F.max(F.length("business_id")))
 
     def fitting(trials: DataFrame) -> DataFrame:
-        return look_up(trials.withColumn("business_id", F.substr("raw_id", F.col("prefix_length") + 1)), known, "business_id")
+        rest = F.substr("raw_id", F.col("prefix_length") + 1)
+        return look_up(trials.withColumn("business_id", rest), known, "business_id")
 
     ids = checkins.select(F.col("business_id").alias("raw_id")).distinct()
     expected = materialize(fitting(ids.withColumn("prefix_length", F.lit(expected_length))), "expected-ids")

@@ -51,7 +51,8 @@ def original_fact_reconciliation(
     """
     businesses, activity = read_table(spark, source_dir, "businesses"), activity_dimensions(spark, source_dir)
     numbered = numbered_businesses(businesses, trim=False)
-    fact = fanned_out_business_fact(activity | {name: project(numbered) for name, project in BUSINESS_DIMENSIONS.items()})
+    linked = {name: project(numbered) for name, project in BUSINESS_DIMENSIONS.items()}
+    fact = fanned_out_business_fact(linked | activity)
     if database := database or (None if warehouse_dir else session_database(spark)):
         load_table(fact, database, TABLE)
         stored = read_extract(spark, database, Extract(table=TABLE, ranges=NumberRanges("id_fact_business", 10)))

@@ -110,7 +110,9 @@ def test_the_target_database_holds_the_same_tables(spark, tables, settings):
         assert_same_rows(loaded, to_warehouse_types(rows))
 
 
-def test_a_load_that_fails_midway_leaves_the_previous_tables(spark, settings, summary, awkward_dir, tmp_path, monkeypatch):
+def test_a_load_that_fails_midway_leaves_the_previous_tables(
+    spark, settings, summary, awkward_dir, tmp_path, monkeypatch
+):
     # A business that sorts first would shift every id.
     shifted = Path(settings.business_json).read_text() + "\n" + json.dumps(business(" first"))
     (tmp_path / "businesses").write_text(shifted)
@@ -129,7 +131,9 @@ def test_a_later_session_sees_the_cleaned_businesses(spark, settings, summary, a
     assert later.table("clean_businesses").count() == later.table("dim_location").count()
 
 
-def test_a_load_follows_the_prefix_length_and_quarantines_what_it_cannot_read(spark, source_files, empty_dir, warehouse, tmp_path):
+def test_a_load_follows_the_prefix_length_and_quarantines_what_it_cannot_read(
+    spark, source_files, empty_dir, warehouse, tmp_path
+):
     # The broken records are made up for the test.
     contents = {
         "business_json": json.dumps(business("b")) + '\n{"cut',
@@ -139,11 +143,17 @@ def test_a_load_follows_the_prefix_length_and_quarantines_what_it_cannot_read(sp
     for name, content in contents.items():
         (tmp_path / name).write_text(content)
     paths = source_files | {name: str(tmp_path / name) for name in contents}
-    load_warehouse(spark, LoadSettings(**paths, table_dir=empty_dir, warehouse_dir=warehouse.folder, checkin_prefix_length=0))
+    load_warehouse(
+        spark, LoadSettings(**paths, table_dir=empty_dir, warehouse_dir=warehouse.folder, checkin_prefix_length=0)
+    )
     assert_same_rows(warehouse.read("fact_business").select("total_checkin", "total_tips"), [(2, 1)])
     assert_same_rows(
         warehouse.read(QUARANTINE).drop("file"),
-        [("businesses", "malformed", '{"cut'), ("checkins", "no_id", '{"date": "x"}'), ("tips", "field_count", "b,1,d,good, cheap,u")],
+        [
+            ("businesses", "malformed", '{"cut'),
+            ("checkins", "no_id", '{"date": "x"}'),
+            ("tips", "field_count", "b,1,d,good, cheap,u"),
+        ],
     )
 
 

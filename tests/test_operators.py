@@ -100,7 +100,9 @@ def test_a_pinned_table_spreads_its_hot_key_and_joins_as_usual(spark):
 
 
 def test_mass_copies_keep_out_of_a_deal_and_the_rest_moves_once(spark, spread_out, capsys):
-    rows = frame(spark, "key string, n int", [("hot", 0)] * 900 + [(None, 1)] * 2 + [(f"k{n % 50}", n % 100) for n in range(300)])
+    rows = frame(
+        spark, "key string, n int", [("hot", 0)] * 900 + [(None, 1)] * 2 + [(f"k{n % 50}", n % 100) for n in range(300)]
+    )
     dealt, hot = distinct_in_one_shuffle(rows, "key", lambda own: own.repartition("key"), min_rows=10)
     dealt.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1

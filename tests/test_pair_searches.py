@@ -83,5 +83,6 @@ def test_a_dense_district_is_added_up_by_the_cell_with_the_same_result(spark, tm
     source_dir = write_tables(tmp_path, businesses=listed)
     assert_matches_sql(nearby_competitors(spark, source_dir), nearby_competitors, source_dir)
     points = read_table(spark, source_dir, "businesses").selectExpr("*", "array('any') AS tags", "1L AS size")
-    rows, pairs = pairs_within(points, "business_id", "tags", 500, sums=["size"]).selectExpr("count(*)", "sum(other.size)").first()
+    found = pairs_within(points, "business_id", "tags", 500, sums=["size"])
+    rows, pairs = found.selectExpr("count(*)", "sum(other.size)").first()
     assert rows < pairs / 3

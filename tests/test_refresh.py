@@ -43,7 +43,11 @@ def delivered_dir(spark, tmp_path_factory):
         reviews=[review("kept"), review("edited"), review("deleted")],
         business_lines=[*[line(number, json.dumps(record)) for number, record in enumerate(records, 10)], line(9, "{")],
         tip_files=[(1, f"{header}\nb,0,2019-03-04 12:00:00,Earlier by text,u\nb,1,d,Z,\nshort\n")],
-        review_changes=[change(5, "U", "edited", stars=1), change(6, "D", "deleted"), change(7, "I", "new", business_id="a")],
+        review_changes=[
+            change(5, "U", "edited", stars=1),
+            change(6, "D", "deleted"),
+            change(7, "I", "new", business_id="a"),
+        ],
     )
 
 
@@ -83,7 +87,10 @@ def test_a_refresh_is_all_or_nothing_and_equals_a_load_of_the_new_sources(spark,
     assert assert_holds(warehouse, delivered_dir) == {"b": 1, "leaves": 2, "stays": 3}
 
     versions = {name: [loaded_by_sql(folder, name) for folder in (delivered_dir, updated_dir)] for name in TABLE_KEYS}
-    expected = [(name, old.total(), new.total(), (new - old).total(), (old - new).total()) for name, (old, new) in versions.items()]
+    expected = [
+        (name, old.total(), new.total(), (new - old).total(), (old - new).total())
+        for name, (old, new) in versions.items()
+    ]
     for _ in range(2):
         assert_same_rows(refresh.warehouse_refresh(spark, delivered_dir, warehouse.folder), expected)
 
@@ -95,11 +102,17 @@ def test_a_refresh_is_all_or_nothing_and_equals_a_load_of_the_new_sources(spark,
     assert_same_rows(warehouse.read("quarantined_tip_records").select("record"), [("short",)])
 
     nowhere = str(Path(warehouse.folder, "no-sources"))
-    assert_matches_sql(business_dashboard_mart(spark.newSession(), nowhere, warehouse.folder), business_dashboard_mart, updated_dir)
+    assert_matches_sql(
+        business_dashboard_mart(spark.newSession(), nowhere, warehouse.folder), business_dashboard_mart, updated_dir
+    )
 
 
 def test_the_mart_takes_totals_once_and_counts_people_once(run):
-    reviews = [review("r1"), review("r2", date=at("2020-01-01"), stars=1), review("r3", user_id="v", date=None, stars=None)]
+    reviews = [
+        review("r1"),
+        review("r2", date=at("2020-01-01"), stars=1),
+        review("r3", user_id="v", date=None, stars=None),
+    ]
     mart = run(
         "business_dashboard_mart",
         businesses=[business("b", categories="b, A,,None,b"), business("quiet")],
@@ -119,18 +132,33 @@ def test_the_untrimmed_fact_reconciles_alike_from_a_folder_and_a_database(spark,
         reviews=[review("r1"), review("r2"), review("r3", date=None)],
         tips=[tip(), tip(user_id=None, text=None)],
     )
-    expected = [("b", 4, 12, 6, 3, 1, 1, "inflated"), ("quiet", 1, 0, 0, 0, 0, 1, "equal"), ("spaced", 1, 0, 0, 0, 0, 0, "extra")]
+    expected = [
+        ("b", 4, 12, 6, 3, 1, 1, "inflated"),
+        ("quiet", 1, 0, 0, 0, 0, 1, "equal"),
+        ("spaced", 1, 0, 0, 0, 0, 0, "extra"),
+    ]
     for target in ({"warehouse_dir": warehouse.folder}, {"database": new_database()}):
         assert_same_rows(original_fact_reconciliation(spark, source_dir, **target), expected)
 
 
 def test_the_expected_prefix_wins_and_then_the_shortest(spark, tmp_path, warehouse, configured):
     times = "2019-03-04 12:00:00, 2019-03-04 12:00:00,n/a,2019-03-05 12:00:00"
-    checkins = [("xab", times), ("b", None), ("😀😀😀ab", times), ("c:B", times), ("c:B", "2020-01-01 00:00:00"), ("c:", "")]
-    source_dir = write_tables(tmp_path / "sources", businesses=[business(name) for name in ("b", "ab", "")], checkins=checkins)
+    checkins = [
+        ("xab", times),
+        ("b", None),
+        ("😀😀😀ab", times),
+        ("c:B", times),
+        ("c:B", "2020-01-01 00:00:00"),
+        ("c:", ""),
+    ]
+    source_dir = write_tables(
+        tmp_path / "sources", businesses=[business(name) for name in ("b", "ab", "")], checkins=checkins
+    )
     expected = [("xab", "b", 2, "expected", 2), ("b", "b", 0, "recovered", 0), ("😀😀😀ab", "ab", 3, "recovered", 2)]
     expected += [("c:B", None, None, "unmatched", 3), ("c:", None, None, "unmatched", 0)]
     assert_same_rows(checkin_id_resolution(spark, source_dir, warehouse.folder), expected)
     assert_same_rows(warehouse.read("quarantined_checkins"), checkins[3:])
     configured({CHECKIN_PREFIX_SETTING: "0"})
-    assert_same_rows(checkin_id_resolution(spark, source_dir).where("status = 'expected'"), [("b", "b", 0, "expected", 0)])
+    assert_same_rows(
+        checkin_id_resolution(spark, source_dir).where("status = 'expected'"), [("b", "b", 0, "expected", 0)]
+    )

@@ -9,7 +9,7 @@ from starmart.plans.businesses import numbered_businesses
 from starmart.plans.dimensions import BUSINESS_DIMENSIONS
 from starmart.sources.tables import read_table
 from tests.comparing import assert_same_rows
-from tests.rows import at, business, profile, review, tip, write_tables
+from tests.rows import at, business, profile, review, tip
 
 
 @pytest.mark.parametrize(

@@ -84,7 +84,8 @@ def test_a_large_batch_does_not_shuffle_the_snapshot(spark, table, spread_out, c
     configured({"spark.sql.shuffle.partitions": 7})
     for rows in (table.rows_for(numbered_keys(spark, 500, 3)), table.read()):
         rows.explain()
-        above_scan, scan = re.search(r"(?s).*SortMergeJoin(.*?)(FileScan parquet spark_catalog.*?\n)", capsys.readouterr().out).groups()
+        plan = capsys.readouterr().out
+        above_scan, scan = re.search(r"(?s).*SortMergeJoin(.*?)(FileScan parquet spark_catalog.*?\n)", plan).groups()
         assert "Exchange" not in above_scan and "Bucketed: true" in scan
         assert_same_rows(rows.groupBy("n").count(), [(1, 100), (2, 300)])
 
