@@ -3,9 +3,10 @@
 1. Each shingle set is sketched in segments, per size band (see ``parity``). Similar sets agree in one
    of any few segments, so each set joins on its rarest only, and most find that they have no partner.
 2. Equal sets go on as one. The others meet in buckets of equal segments.
-3. In a bucket, a few members are compared with all others by the Hamming distance of their bit
-   sketches, and what passes is verified on the words. Links merge groups. Then more members are tried,
-   but only across groups, until every bucket is one group or all of it has been tried.
+3. In a bucket, sets are compared by the Hamming distance of their bit sketches, and what passes is
+   verified on the words. Links merge groups, and sets of one group are not compared any more.
+4. A large bucket is spread over many tasks, and at first only some members are tried against the rest.
+   More follow, from outside its largest group, until it is one group or all of it has been tried.
 
 So a crowd of near copies costs a few comparisons per member, and yet no link between groups is lost.
 """
@@ -21,22 +22,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starmart.llm.arrays import chunks, joined
+from starmart.llm.arrays import joined
 from starmart.llm.count_min import BLOCK_BYTES, SHARD_BYTES, count_keys, deal_into_blocks, in_fixed_order, sketch_for
 from starmart.llm.parity import Similarity, bit_sketch, folded
-from starmart.llm.tiles import meet_in_tiles
+from starmart.llm.tiles import in_tiles
 from starmart.llm.words import text_bytes
-from starmart.operators.graph import connected_components, undirected
+from starmart.operators.graph import connected_components
 from starmart.operators.joins import broadcast_if_few, look_up
 from starmart.workspace import leaves_one_table, materialize, materialize_measured
 
 _BYTES_PER_WORD = 6
 
-# About so many members of a bucket are tried first, and each time after that so many times more.
-_FIRST_TRIES = 2
-_TRIES_GROWTH = 16
+# One side of a tile has about so many sets, or fewer if they have more than so many shingles together.
+_TILE_ROWS = 512
+_TILE_SHINGLES = 1 << 20
 
-_TILE_ROWS = 1024
+# One tile's side of a bucket is tried first, and each time after that so many times more.
+_TRIES_GROWTH = 32
 
 # ``id`` numbers the rows. Only sets that may have a partner have the columns after ``size``.
 _PROFILES = pa.schema(
@@ -50,7 +52,7 @@ _PROFILES = pa.schema(
         "text": pa.binary(),
     }
 )
-_PAIRS = pa.schema({name: pa.int64() for name in ("tried", "other", "source", "target")})
+_LINKS = pa.schema({"source": pa.int64(), "target": pa.int64()})
 
 
 @leaves_one_table
@@ -75,18 +77,18 @@ def near_duplicate_groups(
     similarity = Similarity(width, threshold)
     profiles = materialize(_profiles(documents, similarity, block_bytes, shard_bytes), "shingle-profiles")
     suspects = profiles.where(F.isnotnull("digest"))
-    sets = materialize(suspects.groupBy("digest").agg(F.min("id").alias("id")), "distinct-sets")
+    sets = suspects.groupBy("digest").agg(
+        F.min("id").alias("id"), F.min("doc_id").alias("least"), F.count("*").alias("rows")
+    )
+    sets = materialize(sets, "distinct-sets")
     members = _bucket_members(suspects.join(sets, "id", "semi"))
 
-    labels = sets.select("digest", F.col("id").alias("group"))
+    sets = sets.withColumnRenamed("id", "group")
     for merged in _merge_groups(members, suspects, similarity):
-        labels = _regrouped(labels, merged)
-    rows = suspects.select("digest", "doc_id", "size", F.xxhash64("text").alias("text_hash"))
-    rows = materialize(look_up(rows, labels, "digest").drop("digest"), "grouped-rows")
-    groups = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("group_size"))
-    grouped = look_up(rows, groups, "group").select(
-        "doc_id", F.col("size").alias("n_shingles"), "component_id", "group_size", "text_hash"
-    )
+        sets = _regrouped(sets, merged)
+    groups = sets.groupBy("group").agg(F.min("least").alias("component_id"), F.sum("rows").alias("group_size"))
+    grouped = look_up(suspects.withColumn("text_hash", F.xxhash64("text")), look_up(sets, groups, "group"), "digest")
+    grouped = grouped.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "group_size", "text_hash")
     return grouped.union(profiles.where(F.isnull("digest")).select("doc_id", "size", "doc_id", F.lit(1), F.lit(None)))
 
 
@@ -145,86 +147,82 @@ def _profiles(documents: DataFrame, similarity: Similarity, block_bytes: int, sh
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """``(key, id, group)``: sets with an equal segment share a bucket ``key``, each still its own group.
+    """``(key, id, size, group)``: sets with an equal segment share a bucket ``key``; each is its own group.
 
     Near copies share hundreds of segments. Buckets with the same least member are united, so that
     they meet a few times and not hundreds.
     """
-    postings = sets.select(F.explode("keys").alias("segment"), "id")
+    postings = sets.select(F.explode("keys").alias("segment"), "id", "size")
     shared = postings.groupBy("segment").agg(F.min("id").alias("key"), F.count("*").alias("sets")).where("sets > 1")
-    return look_up(postings, shared, "segment").select("key", "id").distinct().withColumn("group", F.col("id"))
+    members = look_up(postings, shared, "segment").select("key", "id", "size").distinct()
+    return members.withColumn("group", F.col("id"))
 
 
 def _merge_groups(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> list[DataFrame]:
     """Tables of ``(group, merged)`` which, applied in turn, give linked sets the same group."""
+
+    def link_tile(tried, others):
+        return _links_in_tile(tried, others, similarity)
+
     merges = []
     for attempt in count():
-        marked = _mark_tries(materialize(members, "members"), _FIRST_TRIES * _TRIES_GROWTH**attempt)
-        members, tries = materialize_measured(marked, "open-buckets", F.count_if("is_tried"))
-        if not tries:
+        marked = _mark_tries(members, _TRIES_GROWTH**attempt)
+        members, waiting = materialize_measured(marked, "open-buckets", F.count_if("is_waiting"))
+        if attempt and members.isEmpty():
+            return merges
+        full = members.join(profiles.select("id", "bits", "text"), "id")
+        links = in_tiles(full.where("is_tried"), full).applyInArrow(link_tile, from_arrow_schema(_LINKS))
+        merges.append(materialize(connected_components(links).toDF("group", "merged"), "merged-groups"))
+        if not waiting:
             return merges
-        links = _verified(_close_pairs(members, profiles, similarity), profiles, similarity)
-        links, found = materialize_measured(undirected(links), "links", F.count("*"))
-        members = members.where(~F.col("is_tried")).drop("is_tried")
-        if found:
-            merges.append(materialize(connected_components(links).toDF("group", "merged"), "merged-groups"))
-            members = _regrouped(members, merges[-1])
-
-
-def _mark_tries(members: DataFrame, tries: int) -> DataFrame:
-    """The members of buckets with several groups; about ``tries`` outside the largest are marked."""
-    draw = F.xxhash64("id", F.lit(tries)) / 2.0**64 + 0.5
-    groups = members.groupBy("key", "group").agg(F.count("*").alias("members"), F.min(draw).alias("draw"))
+        untried = members.where(F.col("is_crowded") & ~F.col("is_tried"))
+        members = _regrouped(untried.select("key", "id", "size", "group"), merges[-1])
+
+
+def _mark_tries(members: DataFrame, sides: int) -> DataFrame:
+    """The members of buckets with several groups, ready for ``in_tiles``.
+
+    Those outside a bucket's largest group are tried. If they would fill more than so many ``sides`` of
+    tiles, the bucket is crowded: a draw picks that many, and the rest are waiting.
+    """
+    groups = members.groupBy("key", "group").agg(F.count("*").alias("members"), F.max("size").alias("size"))
     buckets = groups.groupBy("key").agg(
-        F.max(F.struct("members", "draw", "group"))["group"].alias("largest"),
+        F.max(F.struct("members", "group"))["group"].alias("largest"),
+        F.sum("members").alias("members"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
-        F.min("draw").alias("least_draw"),
+        F.least(F.ceil(_TILE_SHINGLES / F.max("size")), F.lit(_TILE_ROWS)).alias("side"),
     )
-    is_drawn = draw <= F.greatest(float(tries) / F.col("outsiders"), "least_draw")
-    is_tried = (F.col("group") != F.col("largest")) & is_drawn
-    open_buckets = buckets.where("outsiders > 0")
-    return look_up(members, open_buckets, "key").select("key", "id", "group", is_tried.alias("is_tried"))
-
-
-def _close_pairs(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tried members with those of other groups that the bit sketches cannot rule out, and both groups."""
-
-    def compare_sketches(tried, others):
-        sketches = [side["bits"].to_pylist() for side in (tried, others)]
-        narrowest = min(len(sketch) for side in sketches for sketch in side)
-        tried_bits, other_bits = (folded(side, narrowest) for side in sketches)
-        ids, groups, sizes, also_tried = (others[name].to_numpy() for name in ("id", "group", "size", "is_tried"))
-        pairs = []
-        for own, bits in zip(tried.select(["id", "group", "size"]).to_pylist(), tried_bits):
-            wanted = np.flatnonzero((groups != own["group"]) & ~(also_tried & (ids < own["id"])))
-            close = wanted[similarity.may_hold(own["size"], bits, sizes[wanted], other_bits[wanted])]
-            pairs.append(np.stack(np.broadcast_arrays(own["id"], ids[close], own["group"], groups[close])))
-        return pa.table(list(np.concatenate(pairs, axis=1)), schema=_PAIRS)
-
-    sketched = members.join(_profiles_of(members.select("id"), profiles, "size", "bits"), "id")
-    sketched = materialize(sketched, "sketched-members")
-    tiles = meet_in_tiles(sketched.where("is_tried"), sketched, _TILE_ROWS, _TILE_ROWS)
-    return materialize(tiles.applyInArrow(compare_sketches, from_arrow_schema(_PAIRS)).distinct(), "close-pairs")
-
-
-def _verified(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The groups ``(source, target)`` of the pairs that are truly similar."""
-
-    def verify_pairs(batches):
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                texts = (batch[name][chunk].to_pylist() for name in ("text", "other_text"))
-                yield batch[chunk].select(["source", "target"]).filter(list(map(similarity.holds, *texts)))
-
-    texts = _profiles_of(pairs.select(F.explode(F.array("tried", "other")).alias("id")), profiles, "text")
-    # One tried member can be in very many pairs. Joined last, its rows have their true weight in the
-    # shuffle, so adaptive execution splits them.
-    both = pairs.join(texts.toDF("other", "other_text"), "other").join(texts.toDF("tried", "text"), "tried")
-    return both.mapInArrow(verify_pairs, "source long, target long")
-
-
-def _profiles_of(ids: DataFrame, profiles: DataFrame, *columns: str) -> DataFrame:
-    return profiles.select("id", *columns).join(broadcast_if_few(ids.distinct(), "wanted-ids"), "id", "semi")
+    tries = F.least(F.col("side") * float(sides), "outsiders")
+    is_outsider = F.col("group") != F.col("largest")
+    is_drawn = F.pmod(F.xxhash64("id", F.lit(sides)), "outsiders") < tries
+    return look_up(members, buckets.where("outsiders > 0"), "key").select(
+        *members.columns,
+        (is_outsider & is_drawn).alias("is_tried"),
+        (is_outsider & ~is_drawn).alias("is_waiting"),
+        (tries < F.col("outsiders")).alias("is_crowded"),
+        F.ceil(tries / F.col("side")).alias("left_parts"),
+        F.ceil(F.col("members") / F.col("side")).alias("right_parts"),
+    )
+
+
+def _links_in_tile(tried: pa.Table, others: pa.Table, similarity: Similarity) -> pa.Table:
+    """Just enough links ``(source, target)`` between groups to connect all similar pairs of the tile."""
+    links = []
+    if len(tried) and len(others):
+        columns = ["id", "group", "size", "is_tried", "bits", "text"]
+        both = pa.concat_tables([tried.select(columns), others.select(columns)])
+        ids, groups, sizes, is_tried = (np.array(both[name]) for name in ("id", "group", "size", "is_tried"))
+        sketches, texts = both["bits"].to_pylist(), both["text"].to_pylist()
+        bits = folded(sketches, min(map(len, sketches)))
+        for own in range(len(tried)):
+            # Two tried members meet twice, and are compared where the lesser is the one being tried.
+            is_wanted = (groups != groups[own]) & ~(is_tried & (ids < ids[own]))
+            wanted = len(tried) + np.flatnonzero(is_wanted[len(tried) :])
+            for other in wanted[similarity.may_hold(sizes[own], bits[own], sizes[wanted], bits[wanted])]:
+                if groups[other] != groups[own] and similarity.holds(texts[own], texts[other]):
+                    links.append({"source": groups[own], "target": groups[other]})
+                    groups[groups == groups[other]] = groups[own]
+    return pa.Table.from_pylist(links, _LINKS)
 
 
 def _regrouped(rows: DataFrame, merged: DataFrame) -> DataFrame:

@@ -20,11 +20,15 @@ def meet_in_tiles(left: DataFrame, right: DataFrame, left_rows: int, right_rows:
         F.ceil(F.count_if(~F.col("is_left")) / right_rows).alias("right_parts"),
     )
     parts = broadcast_if_few(parts.where("left_parts > 0 AND right_parts > 0"), "tile-counts")
+    return in_tiles(left.join(parts, "key"), right.join(parts, "key"))
+
+
+def in_tiles(left: DataFrame, right: DataFrame) -> PandasCogroupedOps:
+    """``meet_in_tiles`` for rows that already carry their key's ``left_parts`` and ``right_parts``."""
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = (
-            rows.join(parts, "key")
-            .withColumn(f"{own}_part", F.pmod(F.xxhash64("id"), f"{own}_parts"))
+            rows.withColumn(f"{own}_part", F.pmod(F.xxhash64("id"), f"{own}_parts"))
             .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
             .drop("left_parts", "right_parts")
         )
