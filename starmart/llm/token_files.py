@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import borders_of, chunks, cut_bytes
-from starmart.llm.tokenizing import Encoder, encodes_word_by_word
+from starmart.llm.tokenizing import Encoder
 from starmart.llm.wavelet import Fields, WaveletMatrix, encode_matrix
 from starmart.llm.words import text_bytes
+from starmart.llm.workers import kept_by_workers
 from starmart.operators.numbering import number_rows
 
 MAGIC = b"WMTOKS01"
@@ -124,13 +125,12 @@ def write_token_files(
     empty manifest.
     """
     spark = documents.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_words = encodes_word_by_word(definition)
+    encoder = kept_by_workers(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id))
 
     def encode_shards(batches):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoded = _encode_documents(batches, Encoder(definition, end_id, by_words))
+        encoded = _encode_documents(batches, encoder.value)
         for number, own in enumerate(_in_files(encoded, tokens_per_file), TaskContext.get().partitionId() << 32):
             yield pa.record_batch({"content": [_encode_shard(number, own)]})
 
@@ -146,10 +146,14 @@ def write_token_files(
 def _encode_documents(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            ids, lengths = encoder.encode(batch["text"][chunk].to_pylist())
+            ids, lengths = encoder.encode([_valid(text) for text in batch["text"][chunk].to_pylist()])
             yield from zip(batch["doc_id"][chunk].to_pylist(), np.split(ids, np.cumsum(lengths)))
 
 
+def _valid(text: bytes) -> bytes:
+    return text.decode(errors="replace").encode()
+
+
 def _in_files(documents: Iterable[tuple[int | None, np.ndarray]], tokens_per_file: int) -> Iterator[list]:
     held, tokens = [], 0
     for doc_id, ids in documents:

@@ -1,83 +1,142 @@
-"""Encoding texts with the ``tokenizers`` library, each distinct word only once.
+"""Encoding texts with the ``tokenizers`` library, a frequent word only once per Python worker.
 
 A byte-level tokenizer first cuts a text by a pattern that never reaches from a visible character over a
-space. Cutting before such spaces therefore changes no id, and most of the pieces are words seen before.
-Tokenizers of any other kind get whole texts.
+space, a lone line break, or from a letter over a mark. Cutting there beforehand changes no id, and most
+of the pieces are words seen before. Tokenizers of any other kind get whole texts.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import batched, chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.llm.arrays import borders_of, cut_bytes
 
-# The remembered pieces and their ids are forgotten when they take more than this.
-_MEMO_BYTES = 16 << 20
+# So many words are remembered, at about 130 bytes each. The frequent ones are among the first seen.
+_MEMO_WORDS = 690_000
+_MEMO_WORD_BYTES = 16
+
+# Short runs of Latin or Cyrillic letters, which the tokenizer's pattern leaves in one piece.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]{1,30}\z"
+
+# Plain words are encoded so many at a time, kept apart by a byte that no merge involves.
+_WORDS_AT_ONCE = 128
+_SEPARATOR = "\0"
 
 # Bytes that start a character which cannot be white space: only these lead bytes start any in Unicode.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in _WHITE_SPACE_LEADS for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
+# The punctuation before which a word is cut; the rest is what special tokens are written with.
+_MARKS = "!\"#$%&'()*+,-.:;=?@"
+_IS_MARK = np.array([chr(byte) in _MARKS for byte in range(256)])
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, with ``end_id`` appended."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, with ``end_id`` appended.
 
-    def __init__(self, definition: str, end_id: int, by_words: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id, self._by_words = end_id, by_words
-        self._id_type = pa.from_numpy_dtype(np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values())))
-        self._forget()
+    ``definition`` is the tokenizer's JSON. Broadcast a new encoder, so that each worker keeps its own.
+    """
+
+    def __init__(self, definition: str, end_id: int):
+        self.by_words = _encodes_word_by_word(json.loads(definition))
+        self._definition, self._end_id = definition, end_id
+        self._id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
+        self._memo: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each text has."""
+        """The ids of all texts, which are valid UTF-8, end to end, and how many each text has."""
         data, text_borders = b"".join(texts), borders_of([len(text) for text in texts])
         is_border = np.zeros(len(data) + 1, bool)
         is_border[text_borders] = True
-        if self._by_words:
-            codes = np.frombuffer(data, np.uint8)
-            spaces = np.flatnonzero(codes[:-1] == 0x20)
-            is_border[spaces[_STARTS_VISIBLE[codes[spaces + 1]] & ~is_border[spaces + 1]]] = True
+        if self.by_words:
+            is_border[_safe_cuts(np.frombuffer(data, np.uint8), is_border)] = True
         borders = np.flatnonzero(is_border)
-        ids = self._look_up(cut_bytes(data, borders))
-        ends = borders_of(pc.list_value_length(ids).to_numpy())[np.searchsorted(borders, text_borders)]
-        return np.insert(ids.flatten().to_numpy(), ends[1:], self._end_id), np.diff(ends) + 1
-
-    def _look_up(self, pieces: pa.Array) -> pa.ListArray:
-        if self._pieces.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        known = len(self._pieces)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        self._pieces = numbered.dictionary
-        new = [self._encode_new(self._pieces[start : start + 1024]) for start in range(known, len(self._pieces), 1024)]
-        self._ids = pa.concat_arrays([self._ids, *new])
-        return self._ids.take(numbered.indices[known:])
-
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(self._id_type))
-
-    def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
-        texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(self._id_type))
-
-
-def encodes_word_by_word(definition: str) -> bool:
-    """Whether a tokenizer, given as JSON, is a plain byte-level one whose ids the cuts leave unchanged."""
-    settings = json.loads(definition)
-    cutter = settings.get("pre_tokenizer") or {}
+        pieces = pc.dictionary_encode(cut_bytes(data, borders))
+        encoded = self._look_up(pieces.dictionary).take(pieces.indices)
+        ends = borders_of(pc.binary_length(encoded))[np.searchsorted(borders, text_borders)] // self._id_type.itemsize
+        ids = np.frombuffer(encoded.buffers()[2], self._id_type, ends[-1])
+        return np.insert(ids, ends[1:], self._end_id), np.diff(ends) + 1
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _word_tokenizer(self) -> Tokenizer:
+        """The same model without the pattern, which takes most of the time and has nothing to cut here."""
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each distinct piece, as bytes."""
+        keys = pieces.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._memo.get, keys), object, len(keys))
+        new = np.flatnonzero(np.equal(ids, None))
+        texts = pieces.take(new).cast(pa.string())
+        is_word = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.by_words
+        texts, words = texts.to_numpy(zero_copy_only=False), new[is_word]
+        for place, text in zip(new[~is_word], texts[~is_word]):
+            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids[place] = np.array(encoding.ids, self._id_type).tobytes()
+        if len(words):
+            ids[words] = self._encode_words(texts[is_word])
+        short = new[pc.binary_length(pieces).to_numpy()[new] <= _MEMO_WORD_BYTES]
+        self._memo.update(islice(zip(keys[short], ids[short]), _MEMO_WORDS - len(self._memo)))
+        return pa.array(ids, pa.binary())
+
+    def _encode_words(self, words: Sequence[str]) -> np.ndarray:
+        lines = [_SEPARATOR.join(some) + _SEPARATOR for some in batched(words, _WORDS_AT_ONCE)]
+        encodings = (self._word_tokenizer.encode_batch_fast([line])[0].ids for line in lines)
+        ids = np.fromiter(chain.from_iterable(encodings), self._id_type)
+        is_separator = ids == ids[-1]
+        ends = np.flatnonzero(is_separator) - np.arange(len(words))
+        return cut_bytes(ids[~is_separator], np.append(0, ends) * ids.itemsize).to_numpy(zero_copy_only=False)
+
+
+def _safe_cuts(codes: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
+    spaces = np.flatnonzero(codes[:-1] == ord(" "))
+    marks = np.flatnonzero(_IS_MARK.take(codes))
+    lines = np.flatnonzero(codes[1:-1] == ord("\n")) + 2
+    return np.concatenate(
+        [
+            spaces[_STARTS_VISIBLE[codes[spaces + 1]] & ~starts_text[spaces + 1]],
+            marks[_IS_LETTER[codes[marks - 1]]],
+            lines[_IS_MARK[codes[lines - 2]] & _STARTS_VISIBLE[codes[lines]]],
+        ]
+    )
+
+
+def _encodes_word_by_word(settings: dict) -> bool:
+    """Whether a tokenizer is a plain byte-level one, whose ids neither the cuts nor the separator change."""
+    cutter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    [(separator, _)] = ByteLevel(add_prefix_space=False).pre_tokenize_str(_SEPARATOR)
     return (
         cutter.get("type") == "ByteLevel"
         and cutter.get("use_regex", True)
         and not cutter.get("add_prefix_space")
         and not settings.get("normalizer")
-        and not settings["model"].get("dropout")
-        and not any(added["lstrip"] or added["rstrip"] or " " in added["content"] for added in settings["added_tokens"])
+        and "merges" in model
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
+        and [token for token in model["vocab"] if separator in token] == [separator]
+        and all(map(_is_left_whole, settings["added_tokens"]))
     )
+
+
+def _is_left_whole(added: dict) -> bool:
+    """Whether an added token is neither cut, nor hidden in a plain word, nor bound to its surroundings."""
+    text, is_bound = added["content"], any(map(added.get, ("lstrip", "rstrip", "single_word")))
+    return not (set(text) & set(f" \n{_MARKS}") or text.isalpha() or is_bound)

@@ -41,11 +41,15 @@ def encode_matrix(symbols: np.ndarray) -> bytes:
     compressor = zstandard.ZstdCompressor(level=1, write_checksum=True)
     ones, blocks = [], []
     for shift in reversed(range(_planes(len(alphabet)))):
-        bits = (sequence & (1 << shift)) != 0
-        pieces = [bits[start : start + BLOCK_BITS] for start in range(0, len(bits), BLOCK_BITS)]
-        ones.append(borders_of([np.count_nonzero(piece) for piece in pieces]))
-        blocks += [compressor.compress(np.packbits(piece)) for piece in pieces]
-        sequence = np.concatenate([sequence.compress(~bits), sequence.compress(bits)])
+        lower, upper = [], []
+        for start in range(0, len(sequence), BLOCK_BITS):
+            block = sequence[start : start + BLOCK_BITS]
+            bits = (block & (1 << shift)) != 0
+            blocks.append(compressor.compress(np.packbits(bits)))
+            lower.append(block.compress(~bits))
+            upper.append(block.compress(bits))
+        ones.append(borders_of([len(part) for part in upper]))
+        sequence = joined(lower + upper, sequence.dtype)
     sizes = np.array([len(symbols), len(alphabet)], "<u8")
     offsets = borders_of([len(block) for block in blocks]).astype("<u8")
     return b"".join([sizes, alphabet.astype("<u4"), joined(ones).astype("<u4"), offsets, *blocks])
