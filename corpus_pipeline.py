@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import jobs
+from starmart.llm.command import run_from_command_line
 from starmart.llm.decontamination import decontaminate
 from starmart.llm.mixing import plan_mix
 from starmart.llm.near_duplicates import drop_near_duplicates
@@ -41,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeats too, into token files in the shared folder, and list what they hold."""
+    """Encode every row, repeats too, into token files (see ``jobs.TOKEN_FOLDER_SETTING``) and list them."""
     return jobs.export_and_read_back(docs)
 
 
@@ -61,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_from_command_line({"pipeline": run})

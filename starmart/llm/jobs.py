@@ -49,6 +49,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
 
+# The session setting that names a new folder for the token files. Without it they go to the shared folder.
+TOKEN_FOLDER_SETTING = "spark.starmart.llm.tokenFolder"
+
 
 def read_corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One table of the folder, with whatever further columns it has."""
@@ -146,9 +149,9 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return marked.select("doc_id", "size", "source_size", "target", taken, "source")
 
 
-def token_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+def token_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as token files, and describe each document as it is read back from them."""
-    return export_and_read_back(read_corpus_table(spark, source_dir, "documents"), folder)
+    return export_and_read_back(read_corpus_table(spark, source_dir, "documents"))
 
 
 def learn_quality(spark: SparkSession, source_dir: str) -> QualityModel:
@@ -163,18 +166,16 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return materialize(documents.select("doc_id", "source", size), "word-counts")
 
 
-def export_and_read_back(
-    documents: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
-) -> DataFrame:
+def export_and_read_back(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files and return ``(doc_id, start, n_tokens, ids_crc32)`` from what they hold.
 
-    They go to ``folder`` or a new place in the shared folder. ``tokenizer_dir`` defaults to the
-    environment variable ``TOKENIZER_DIR``.
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_dir:
         raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}")
-    folder = folder or new_folder(documents.sparkSession, "tokens")
+    spark = documents.sparkSession
+    folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or new_folder(spark, "tokens")
     files = write_token_files(documents, folder, Path(tokenizer_dir, TOKENIZER_NAME), END_ID)
     digests = {"n_tokens": F.shiftright(F.length("ids"), 2).cast("long"), "ids_crc32": F.crc32("ids")}
     read_back = files.with_starts(files.documents().withColumns(digests).drop("ids"))

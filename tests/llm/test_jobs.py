@@ -10,26 +10,17 @@ import pytest
 import corpus_pipeline
 from starmart.crosscheck import sql_for
 from starmart.llm import jobs
+from starmart.llm.__main__ import JOBS
+from starmart.llm.command import run_from_command_line
+from starmart.llm.token_files import TokenFiles
 from starmart.session import side_by_side
 from starmart.workspace import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, documents, edited, write_corpus
 from tests.rows import read_rows
 
-WITH_SQL = [jobs.benchmark_overlap, jobs.near_duplicate_components, jobs.repeated_passage_report]
-WITHOUT_SQL = [
-    jobs.embedding_neighbours,
-    jobs.quality_scores,
-    jobs.url_verdicts,
-    jobs.license_labels,
-    jobs.shard_placement,
-    jobs.source_mix,
-    jobs.token_export,
-    corpus_pipeline.run,
-]
 
-
-@pytest.mark.parametrize("job", WITH_SQL)
+@pytest.mark.parametrize("job", [job for job in JOBS if sql_for(job)])
 def test_job_matches_its_sql(spark, sample_dir, tmp_path, job):
     rows = read_rows(sample_dir, "documents") + list(enumerate(ODD_TEXTS * 2, -100))
     folder = write_corpus(tmp_path, documents=rows, benchmark=[*read_rows(sample_dir, "benchmark"), (100, "ONE")])
@@ -45,11 +36,20 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     def rows_of(job):
         return job.__name__, job(spark, folder).collect()
 
-    folder, everything = write_corpus(tmp_path), WITH_SQL + WITHOUT_SQL
+    folder, everything = write_corpus(tmp_path), [*JOBS, corpus_pipeline.run]
     results = side_by_side(spark, [partial(rows_of, job) for job in everything])
     assert results == [(job.__name__, []) for job in everything]
 
 
+def test_the_command_line_saves_the_result_and_the_token_files(spark, tmp_path, configured):
+    configured({jobs.TOKEN_FOLDER_SETTING: ""})
+    folder = write_corpus(tmp_path, documents=[(7, "Hello world")])
+    arguments = ["--source-dir", folder, "--output", f"{folder}/report", "--token-dir", f"{folder}/tokens"]
+    run_from_command_line({job.__name__: job for job in JOBS}, ["token_export", *arguments])
+    assert_same_rows(spark.read.parquet(f"{folder}/report").drop("ids_crc32"), [(7, 0, 3)])
+    assert TokenFiles(spark, f"{folder}/tokens").manifest().first().n_tokens == 3
+
+
 def test_each_stage_acts_on_what_was_planted_and_leaves_the_rest(spark, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     good = " ".join(row["text"] for row in read_rows(sample_dir, "documents") if labels.get(row["doc_id"])).split()
