@@ -7,6 +7,8 @@ is redone from there.
 
 from __future__ import annotations
 
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import stack
 from starmart.operators.joins import pinned
-from starmart.workspace import LoopState, iterate, materialize, materialize_measured
+from starmart.workspace import STEPS_PER_STORE, LoopState, iterate, materialize, materialize_measured
 
 # A task needs about a hundred bytes for each edge.
 EDGES_PER_TASK = 1_000_000
@@ -69,8 +71,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``(node, score)`` after a fixed number of iterations over distinct edges; the scores add up to 1.
 
-    What a node does not pass along its edges is spread evenly over all nodes. That even part is one
-    number, so the stored state holds only what each node received through edges.
+    What a node does not pass along its edges is spread evenly over all nodes. The scores are linear
+    in these even parts, so one unit per node is sent along the edges again and again, and what arrives
+    after each number of steps is weighted at the end. No step waits for a total of the one before.
     """
     edges = materialize(edges, "edges")
     degrees = materialize(edges.groupBy("source").count(), "degrees")
@@ -79,16 +82,27 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("weight"))
     links, node_count = materialize_measured(loops.union(weighted), "links", F.count_if(F.col("weight") == 0))
 
-    state = LoopState(edges.sparkSession, "page-rank")
-    scores = links.where(F.col("weight") == 0).select("source", F.col("weight").alias("received"))
-    even_part = 1 / max(node_count, 1)
+    is_loop = F.col("weight") == 0
+    arrived = links.where(is_loop).select("source", F.lit(1.0).alias("after_0"))
+    tables, totals = [arrived], []
     with pinned(links, "source") as along_links:
-        for _ in range(iterations if node_count else 0):
-            sent = (F.col("received") + even_part) * F.col("weight")
-            received = along_links(scores).groupBy("target").agg(F.sum(sent)).toDF("source", "received")
-            scores, passed_on = state.store_measured(received, F.sum("received"))
-            even_part = (1 - passed_on) / node_count
-    return scores.select(F.col("source").alias("node"), (F.col("received") + even_part).alias("score"))
+        for steps in batched(range(1, iterations + 1 if node_count else 0), STEPS_PER_STORE):
+            for step in steps:
+                kept = [F.sum(F.when(is_loop, F.col(f"after_{n}"))).alias(f"after_{n}") for n in range(steps[0], step)]
+                sent = F.sum(F.col(f"after_{step - 1}") * F.col("weight")).alias(f"after_{step}")
+                arrived = along_links(arrived).groupBy(F.col("target").alias("source")).agg(*kept, sent)
+            arrived, sums = materialize_measured(arrived, "page-rank", F.array(*map(F.sum, arrived.columns[1:])))
+            tables, totals = [*tables, arrived], [*totals, *sums]
+
+    # The even part of each iteration, the latest first.
+    even_parts: list[float] = []
+    for _ in range(iterations + 1):
+        even_parts.insert(0, (1 - sum(part * total for part, total in zip(even_parts, totals))) / max(node_count, 1))
+    weights = {f"after_{steps}": part for steps, part in enumerate(even_parts)}
+    shares = [
+        table.select("source", sum(table[name] * weights[name] for name in table.columns[1:])) for table in tables
+    ]
+    return stack(share.toDF("node", "share") for share in shares).groupBy("node").agg(F.sum("share").alias("score"))
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:

@@ -21,7 +21,7 @@ from starmart.session import runs_in_one_process
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Longer runs between stores save writes, but take longer to plan and to redo for a lost executor.
-_STEPS_PER_STORE = 4
+STEPS_PER_STORE = 4
 
 # The scratch tables that this process has made and not yet removed.
 _scratch_folders: set[str] = set()
@@ -116,7 +116,7 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
     stored = LoopState(state.sparkSession, purpose)
     for remaining in reversed(range(times)):
         state = step(state)
-        if remaining % _STEPS_PER_STORE == 0:
+        if remaining % STEPS_PER_STORE == 0:
             state = stored.store(state)
     return state
 

@@ -4,7 +4,8 @@ import pytest
 
 from starmart import catalog
 from starmart.crosscheck import sql_for
-from tests.comparing import assert_job_matches_sql
+from starmart.plans.load import TABLE_KEYS
+from tests.comparing import assert_job_matches_sql, assert_same_rows
 
 JOBS = catalog.jobs()
 
@@ -15,5 +16,6 @@ def test_job_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not sql_for(job)])
-def test_job_without_sql_gives_no_rows_for_empty_sources(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_job_without_sql_finds_nothing_in_empty_sources(spark, empty_dir, name):
+    all_empty = [(table, 0, 0, 0, 0) for table in TABLE_KEYS]
+    assert_same_rows(JOBS[name](spark, empty_dir), all_empty if name == "warehouse_refresh" else [])

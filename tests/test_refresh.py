@@ -1,5 +1,7 @@
 """The whole-warehouse refresh, and the jobs that work on what a load has stored or lost."""
 
+import csv
+import io
 import json
 from collections import Counter
 from datetime import date
@@ -17,8 +19,9 @@ from starmart.quality.integrity import check_warehouse
 from starmart.quality.published_fact import original_fact_reconciliation
 from starmart.reports.dashboard import business_dashboard_mart
 from starmart.sinks.warehouse import Warehouse
-from tests.comparing import assert_matches_sql, assert_same_rows, duck
-from tests.rows import at, business, calendar_day, change, frame, line, profile, review, tip, write_tables
+from starmart.sources.tables import Sources
+from tests.comparing import ask, assert_matches_sql, assert_same_rows, duck
+from tests.rows import at, business, calendar_day, change, frame, line, profile, read_rows, review, tip, write_tables
 
 UNCHANGED = {
     "checkins": [("c:b", "2019-03-04 12:00:00")],
@@ -68,6 +71,12 @@ def loaded_by_sql(source_dir: str, name: str) -> Counter:
     return Counter(tuple(value for value, keep in zip(row, wanted) if keep) for row in table.fetchall())
 
 
+def differences(*source_dirs: str) -> list[tuple]:
+    """How the tables differ between fresh loads of two folders."""
+    loads = {name: [loaded_by_sql(folder, name) for folder in source_dirs] for name in TABLE_KEYS}
+    return [(name, *map(Counter.total, (old, new, new - old, old - new))) for name, (old, new) in loads.items()]
+
+
 def assert_holds(warehouse: Warehouse, source_dir: str) -> dict[str, int]:
     """The warehouse equals a fresh load of the folder, ids aside. Returns its location ids."""
     tables = open_warehouse(warehouse.spark, warehouse.folder)
@@ -86,11 +95,7 @@ def test_a_refresh_is_all_or_nothing_and_equals_a_load_of_the_new_sources(spark,
         refresh.warehouse_refresh(spark, delivered_dir, warehouse.folder)
     assert assert_holds(warehouse, delivered_dir) == {"b": 1, "leaves": 2, "stays": 3}
 
-    versions = {name: [loaded_by_sql(folder, name) for folder in (delivered_dir, updated_dir)] for name in TABLE_KEYS}
-    expected = [
-        (name, old.total(), new.total(), (new - old).total(), (old - new).total())
-        for name, (old, new) in versions.items()
-    ]
+    expected = differences(delivered_dir, updated_dir)
     for _ in range(2):
         assert_same_rows(refresh.warehouse_refresh(spark, delivered_dir, warehouse.folder), expected)
 
@@ -107,6 +112,25 @@ def test_a_refresh_is_all_or_nothing_and_equals_a_load_of_the_new_sources(spark,
     )
 
 
+def test_the_report_on_the_samples_equals_applying_the_deliveries_by_hand(spark, sample_dir, tmp_path):
+    tables = {name: read_rows(sample_dir, name) for name in Sources._fields}
+    businesses = {row["business_id"]: row for row in tables["businesses"]}
+    types = dict.fromkeys(("latitude", "longitude", "stars"), int | float) | {"review_count": int, "hours": dict}
+    usable = "SELECT line FROM line_records WHERE business_id IS NOT NULL ORDER BY delivered_at, line_id"
+    for record in (json.loads(text) for (text,) in ask(sample_dir, usable)):
+        typed = {name: value for name, value in record.items() if isinstance(value, types.get(name, str))}
+        businesses[record["business_id"]] = typed
+    tables["businesses"] = list(businesses.values())
+    for file in read_rows(sample_dir, "tip_files"):
+        header, *records = csv.reader(io.StringIO(file["content"], newline=""))
+        tables["tips"] += [
+            {name: value or None for name, value in zip(header, own)} for own in records if len(own) == 5
+        ]
+    tables["reviews"] = [(*row[:-1], None, row[-1]) for row in ask(sample_dir, "SELECT * FROM changed_reviews")]
+    expected = differences(sample_dir, write_tables(tmp_path, **tables))
+    assert_same_rows(refresh.warehouse_refresh(spark, sample_dir), expected)
+
+
 def test_the_mart_takes_totals_once_and_counts_people_once(run):
     reviews = [
         review("r1"),
