@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import borders_of, groups, joined
@@ -161,8 +161,17 @@ def _search(vectors: DataFrame, queries: DataFrame, index: HashTables, extent: _
         score_tile, "id long, found array<struct<loss: double, vec_id: long>>, part long"
     )
     # The parts of an overfull cell are merged in two steps, so that no list of candidates gets long.
-    merged = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("found")))), 1, count).alias("found")
-    return scored.groupBy("id", F.shiftright("part", 8)).agg(merged).groupBy("id").agg(merged)
+    return _merged(_merged(scored.groupBy("id", F.shiftright("part", 8)), count).groupBy("id"), count)
+
+
+def _merged(lists: GroupedData, count: int) -> DataFrame:
+    """The best of each group's lists. Once sorted, a row that several tables found stands beside itself."""
+
+    def is_new(entry: Column, place: Column) -> Column:
+        return ~entry["vec_id"].eqNullSafe(F.get("found", place - 1)["vec_id"])
+
+    ordered = lists.agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("found"))
+    return ordered.select("id", F.slice(F.filter("found", is_new), 1, count).alias("found"))
 
 
 def _ranked(best: DataFrame) -> DataFrame:
