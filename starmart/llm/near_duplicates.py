@@ -37,7 +37,8 @@ _BYTES_PER_WORD = 6
 _TILE_ROWS = 512
 _TILE_SHINGLES = 1 << 20
 
-# One tile's side of a bucket is tried first, and each time after that so many times more.
+# So many members of a bucket are tried first, and each time after that so many times more.
+_FIRST_TRIES = 128
 _TRIES_GROWTH = 32
 
 # ``id`` numbers the rows. Only sets that may have a partner have the columns after ``size``.
@@ -166,7 +167,7 @@ def _merge_groups(members: DataFrame, profiles: DataFrame, similarity: Similarit
 
     merges = []
     for attempt in count():
-        marked = _mark_tries(members, _TRIES_GROWTH**attempt)
+        marked = _mark_tries(members, _FIRST_TRIES * _TRIES_GROWTH**attempt)
         members, waiting = materialize_measured(marked, "open-buckets", F.count_if("is_waiting"))
         if attempt and members.isEmpty():
             return merges
@@ -179,22 +180,22 @@ def _merge_groups(members: DataFrame, profiles: DataFrame, similarity: Similarit
         members = _regrouped(untried.select("key", "id", "size", "group"), merges[-1])
 
 
-def _mark_tries(members: DataFrame, sides: int) -> DataFrame:
+def _mark_tries(members: DataFrame, most_tries: int) -> DataFrame:
     """The members of buckets with several groups, ready for ``in_tiles``.
 
-    Those outside a bucket's largest group are tried. If they would fill more than so many ``sides`` of
-    tiles, the bucket is crowded: a draw picks that many, and the rest are waiting.
+    Those outside a bucket's largest group are tried. If they are more than ``most_tries``, the bucket
+    is crowded: a draw picks about that many, and the rest are waiting.
     """
     groups = members.groupBy("key", "group").agg(F.count("*").alias("members"), F.max("size").alias("size"))
     buckets = groups.groupBy("key").agg(
         F.max(F.struct("members", "group"))["group"].alias("largest"),
         F.sum("members").alias("members"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
-        F.least(F.ceil(_TILE_SHINGLES / F.max("size")), F.lit(_TILE_ROWS)).alias("side"),
+        F.least(F.ceil(_TILE_SHINGLES / F.max("size")), F.lit(min(_TILE_ROWS, most_tries))).alias("side"),
     )
-    tries = F.least(F.col("side") * float(sides), "outsiders")
+    tries = F.least(F.lit(most_tries), "outsiders")
     is_outsider = F.col("group") != F.col("largest")
-    is_drawn = F.pmod(F.xxhash64("id", F.lit(sides)), "outsiders") < tries
+    is_drawn = F.pmod(F.xxhash64("id", F.lit(most_tries)), "outsiders") < tries
     return look_up(members, buckets.where("outsiders > 0"), "key").select(
         *members.columns,
         (is_outsider & is_drawn).alias("is_tried"),

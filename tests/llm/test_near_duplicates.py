@@ -43,6 +43,7 @@ def test_sets_just_at_the_threshold_share_a_join_key_and_pass_the_bit_test(commo
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
 def test_no_link_is_lost_among_borderline_copies_and_boilerplate(spark, monkeypatch, width, percent):
     monkeypatch.setattr(near_duplicates, "_TILE_ROWS", 8)
+    monkeypatch.setattr(near_duplicates, "_FIRST_TRIES", 3)
     random = Random(percent)
     bases = [prose(random, length) for length in (3, 9, 20, 50, 75, 110, 200, 400)]
     texts = [edited(random, base, random.randint(0, 1 + len(base) // 200)) for base in bases for _ in range(12)]
