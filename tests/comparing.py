@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.crosscheck import sql_for, with_shared_definitions
 from starmart.session import side_by_side
-from starmart.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -20,10 +19,8 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 def duck(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each source table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(source_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(source_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
