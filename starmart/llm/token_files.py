@@ -5,8 +5,8 @@ file holds, little-endian: ``MAGIC``; its shard number and its counts of documen
 the documents' ids and the ends of their tokens (i64 each); whether each has an id (u8); the matrix; and
 a line feed. Shard numbers ascend with the document ids but have gaps.
 
-Spark's own writer stores the files, byte for byte. So any file system that Spark reaches will do, and a
-lost executor leaves neither half a file nor a second one.
+Spark's text writer stores the files byte for byte, which is why their names end in ``.txt``. So any file
+system that Spark reaches will do, and a lost executor leaves neither half a file nor a second one.
 """
 
 from __future__ import annotations

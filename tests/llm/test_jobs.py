@@ -1,10 +1,8 @@
 """The jobs against their SQL and on empty tables, and the pipeline from end to end."""
 
 from functools import partial
-from pathlib import Path
 from random import Random
 
-import duckdb
 import pytest
 
 import corpus_pipeline
@@ -15,8 +13,8 @@ from starmart.llm.command import run_from_command_line
 from starmart.llm.token_files import TokenFiles
 from starmart.session import side_by_side
 from starmart.workspace import materialize
-from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, SCHEMAS, documents, edited, write_corpus
+from tests.comparing import assert_same_rows, duck
+from tests.llm.corpus import ODD_TEXTS, documents, edited, write_corpus
 from tests.rows import read_rows
 
 
@@ -24,9 +22,7 @@ from tests.rows import read_rows
 def test_job_matches_its_sql(spark, sample_dir, tmp_path, job):
     rows = read_rows(sample_dir, "documents") + list(enumerate(ODD_TEXTS * 2, -100))
     folder = write_corpus(tmp_path, documents=rows, benchmark=[*read_rows(sample_dir, "benchmark"), (100, "ONE")])
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(str(Path(folder, f"{name}.parquet"))).create_view(name)
+    connection = duck(folder)
     expected, result = connection.sql(sql_for(job)), job(spark, folder)
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())
