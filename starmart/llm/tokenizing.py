@@ -1,4 +1,4 @@
-"""Encoding texts with the ``tokenizers`` library, a frequent word only once per Python worker.
+"""Encoding texts with the ``tokenizers`` library, with a memo of the words that a worker has seen.
 
 A byte-level tokenizer first cuts a text by a pattern that never reaches from a visible character over a
 space, a lone line break, or from a letter over a mark. Cutting there beforehand changes no id, and most
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched, chain, islice
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.llm.arrays import borders_of, cut_bytes
+from starmart.llm.hashing import scale_down, scramble
 
-# So many words are remembered, at about 130 bytes each. The frequent ones are among the first seen.
-_MEMO_WORDS = 690_000
-_MEMO_WORD_BYTES = 16
+# The memo has so many slots, each with room for a word and for its ids, a length byte included in both.
+_MEMO_SLOTS = 1 << 20
+_WORD_BYTES, _IDS_BYTES = 16, 16
 
 # Short runs of Latin or Cyrillic letters, which the tokenizer's pattern leaves in one piece.
 _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]{1,30}\z"
@@ -51,7 +52,6 @@ class Encoder:
         self.by_words = _encodes_word_by_word(json.loads(definition))
         self._definition, self._end_id = definition, end_id
         self._id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
-        self._memo: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which are valid UTF-8, end to end, and how many each text has."""
@@ -81,30 +81,74 @@ class Encoder:
         tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         return tokenizer
 
+    @cached_property
+    def _memo(self) -> _Memo:
+        return _Memo()
+
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         """The ids of each distinct piece, as bytes."""
-        keys = pieces.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._memo.get, keys), object, len(keys))
-        new = np.flatnonzero(np.equal(ids, None))
-        texts = pieces.take(new).cast(pa.string())
-        is_word = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.by_words
-        texts, words = texts.to_numpy(zero_copy_only=False), new[is_word]
-        for place, text in zip(new[~is_word], texts[~is_word]):
-            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            ids[place] = np.array(encoding.ids, self._id_type).tobytes()
-        if len(words):
-            ids[words] = self._encode_words(texts[is_word])
-        short = new[pc.binary_length(pieces).to_numpy()[new] <= _MEMO_WORD_BYTES]
-        self._memo.update(islice(zip(keys[short], ids[short]), _MEMO_WORDS - len(self._memo)))
-        return pa.array(ids, pa.binary())
-
-    def _encode_words(self, words: Sequence[str]) -> np.ndarray:
+        is_known, known = self._memo.get(pieces)
+        new = pieces.filter(~is_known)
+        texts = new.cast(pa.string())
+        is_word = np.asarray(pc.match_substring_regex(texts, _PLAIN_WORD)) & self.by_words
+        texts = np.asarray(texts)
+        encoded = _interleaved(is_word, self._encode_words(texts[is_word]), self._encode_each(texts[~is_word]))
+        self._memo.put(new, encoded)
+        return _interleaved(is_known, known, encoded)
+
+    def _encode_each(self, texts: Sequence[str]) -> pa.Array:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return pa.array([np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings], pa.binary())
+
+    def _encode_words(self, words: Sequence[str]) -> pa.Array:
         lines = [_SEPARATOR.join(some) + _SEPARATOR for some in batched(words, _WORDS_AT_ONCE)]
         encodings = (self._word_tokenizer.encode_batch_fast([line])[0].ids for line in lines)
         ids = np.fromiter(chain.from_iterable(encodings), self._id_type)
-        is_separator = ids == ids[-1]
+        is_separator = ids == ids[-1:]
         ends = np.flatnonzero(is_separator) - np.arange(len(words))
-        return cut_bytes(ids[~is_separator], np.append(0, ends) * ids.itemsize).to_numpy(zero_copy_only=False)
+        return cut_bytes(ids[~is_separator], np.append(0, ends) * ids.itemsize)
+
+
+class _Memo:
+    """The ids of short pieces. A piece has one slot, where it is stored whole and replaces any other."""
+
+    def __init__(self):
+        self._slots = np.zeros(_MEMO_SLOTS, [("piece", np.uint8, _WORD_BYTES), ("ids", np.uint8, _IDS_BYTES)])
+
+    def get(self, pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which of the non-empty pieces are known, and the ids of those."""
+        is_known = pc.binary_length(pieces).to_numpy() < _WORD_BYTES
+        keys = _padded(pieces.filter(is_known), _WORD_BYTES)
+        held = self._slots.take(self._places(keys))
+        is_held = (held["piece"].view(np.uint64) == keys.view(np.uint64)).all(axis=1)
+        is_known[np.flatnonzero(is_known)] = is_held
+        ids = held["ids"][is_held]
+        return is_known, cut_bytes(ids[np.arange(_IDS_BYTES) < ids[:, -1:]], borders_of(ids[:, -1]))
+
+    def put(self, pieces: pa.Array, ids: pa.Array) -> None:
+        fits = (pc.binary_length(pieces).to_numpy() < _WORD_BYTES) & (pc.binary_length(ids).to_numpy() < _IDS_BYTES)
+        keys = _padded(pieces.filter(fits), _WORD_BYTES)
+        entries = np.hstack([keys, _padded(ids.filter(fits), _IDS_BYTES)])
+        self._slots.put(self._places(keys), entries.view(self._slots.dtype))
+
+    @staticmethod
+    def _places(keys: np.ndarray) -> np.ndarray:
+        first, second = keys.view(np.uint64).T
+        return scale_down(scramble(scramble(first) ^ second), _MEMO_SLOTS)
+
+
+def _padded(values: pa.Array, width: int) -> np.ndarray:
+    """Rows of ``width`` bytes: a shorter value, zeros, and the value's length."""
+    lengths = pc.binary_length(values).to_numpy()
+    rows = np.zeros((len(values), width), np.uint8)
+    rows[np.arange(width) < lengths[:, None]] = np.frombuffer(values.buffers()[2], np.uint8, lengths.sum())
+    rows[:, -1] = lengths
+    return rows
+
+
+def _interleaved(marks: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    places = np.where(marks, np.cumsum(marks), len(where_true) + np.cumsum(~marks)) - 1
+    return pa.concat_arrays([where_true, where_false]).take(places)
 
 
 def _safe_cuts(codes: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
