@@ -25,6 +25,8 @@ PIECES += ["a", "the", "é", "ж", ".", ",", "'s", "'", "7", "!", "😀", "<|end
 
 @pytest.fixture(scope="module")
 def tokenizer_file():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.fail(f"set TOKENIZER_DIR to the folder that holds {jobs.TOKENIZER_NAME}", pytrace=False)
     return Path(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_NAME)
 
 
@@ -61,7 +63,7 @@ def test_uneven_symbols_take_less_than_their_planes():
     assert len(encode_matrix(symbols)) < 1.4 * len(symbols)
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(some.lists(some.lists(some.sampled_from(PIECES), max_size=12).map("".join) | some.text(max_size=20), max_size=4))
 def test_encoding_word_by_word_changes_no_id(encoder, ids_of, texts):
     assert encoder.by_words
