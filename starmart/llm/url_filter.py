@@ -7,7 +7,7 @@ Everything here is DataFrame operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.words import ascii_lower
 from starmart.operators.joins import look_up, pinned
-from starmart.workspace import iterate, leaves_one_table, materialize
+from starmart.workspace import STEPS_PER_STORE, LoopState, leaves_one_table, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -82,13 +82,18 @@ def host_links(pages: DataFrame, kinship: float = 0.25) -> DataFrame:
 
 
 @leaves_one_table
-def host_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 8) -> DataFrame:
-    """``(host, trust, distrust)`` for the hosts within ``iterations`` edges of ``seeds (host, verdict)``.
+def host_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``(host, trust, distrust)`` for the hosts that the walks from ``seeds (host, verdict)`` reach.
 
     Every seed has a standing score of 1, so that scores do not shrink as the graph grows. A host passes
     the share ``damping`` of its score on, split by the weights of its edges; if those add up to less
     than 1, it passes on that much less. A blocked seed is never trusted and passes no trust on.
+
+    The walks go on until each lacks at most the share ``tolerance`` of its final total. Seeds without a
+    host or a verdict are ignored, and without seeds there are no rows.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("the damping lies from 0 to below 1, and the tolerance above 0")
     listed = seeds.where(F.isnotnull("host") & F.col("verdict").isin(ALLOW, BLOCK))
     listed = materialize(listed.groupBy("host").agg(F.every(F.col("verdict") == ALLOW).alias("is_trust")), "seeds")
     links = materialize(links, "host-links")
@@ -108,8 +113,8 @@ def host_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, i
             received = along_edges(scores).select("target", F.col("score") * F.col("weight"))
             return standing.union(received).groupBy("source").agg(F.sum("score").alias("score"))
 
-        scores = iterate(standing, spread, iterations, "reputation").select("source.*", "score")
-    trust, distrust = (F.sum(F.when(F.col("is_trust") == kind, F.col("score")).otherwise(0)) for kind in (True, False))
+        scores = _settled(standing, spread, damping, tolerance).select("source.*", "score")
+    trust, distrust = _sums_by_walk(F.col("is_trust"))
     return scores.groupBy("host").agg(F.round(trust, 9).alias("trust"), F.round(distrust, 9).alias("distrust"))
 
 
@@ -126,5 +131,27 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], reputation: DataFrame, t
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
 
 
+def _settled(
+    scores: DataFrame, spread: Callable[[DataFrame], DataFrame], damping: float, tolerance: float
+) -> DataFrame:
+    """Spread the scores until both walks are within the tolerance.
+
+    Scores only grow, and a step adds at most ``damping`` times what the one before added. So the growth
+    of a walk's total bounds all that is still to come, and no two states need to be joined.
+    """
+    state, decay, before = LoopState(scores.sparkSession, "reputation"), damping**STEPS_PER_STORE, (0.0, 0.0)
+    while True:
+        for _ in range(STEPS_PER_STORE):
+            scores = spread(scores)
+        scores, totals = state.store_measured(scores, F.array(*_sums_by_walk(F.col("source.is_trust"))))
+        if all((total - earlier) * decay / (1 - decay) <= tolerance * total for total, earlier in zip(totals, before)):
+            return scores
+        before = totals
+
+
+def _sums_by_walk(is_trust: Column) -> list[Column]:
+    return [F.coalesce(F.sum(F.when(is_trust == kind, F.col("score"))), F.lit(0.0)) for kind in (True, False)]
+
+
 def _node(is_trust: bool, host: str) -> Column:
     return F.struct(F.lit(is_trust).alias("is_trust"), F.col(host).alias("host"))

@@ -1,4 +1,4 @@
-"""Rules by hand, and reputation against a matrix iteration. The hosts and pages are made up."""
+"""Rules by hand, and reputation against solving its equations. The hosts and pages are made up."""
 
 from random import Random
 
@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 
 from starmart.llm import jobs
-from starmart.llm.url_filter import apply_rules, host_links, host_reputation
+from starmart.llm.url_filter import apply_rules, host_links, host_reputation, judge_urls
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import SCHEMAS, with_clashes, write_corpus
 from tests.rows import frame
 
+LINKS, SEEDS = "source string, target string, weight double", "host string, verdict string"
+
 
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
@@ -38,7 +40,7 @@ def test_links_and_parent_domains_make_the_host_graph(spark):
     assert_same_rows(host_links(with_clashes(frame(spark, SCHEMAS["pages"], pages))), expected)
 
 
-def test_reputation_equals_the_matrix_iteration(spark):
+def test_reputation_solves_the_pagerank_equations(spark):
     random, hosts, trusted, blocked = Random(4), 30, [0, 1], [2, 3]
     weights = np.array([[random.choice([0] * 20 + [0.25, 1, 1]) for _ in range(hosts)] for _ in range(hosts)])
     weights[:, 5] = 1
@@ -48,15 +50,12 @@ def test_reputation_equals_the_matrix_iteration(spark):
     def walk(edges, starts, barred):
         passed = 0.85 * edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
         passed[:, barred] = 0
-        scores = standing = np.isin(np.arange(hosts), starts) * 1.0
-        for _ in range(4):
-            scores = standing + scores @ passed
-        return scores
+        return np.linalg.solve(np.eye(hosts) - passed.T, np.isin(np.arange(hosts), starts) * 1.0)
 
     found = host_reputation(
-        frame(spark, "source string, target string, weight double", links),
-        frame(spark, "host string, verdict string", [*seeds, (None, "block"), ("7", None)]),
-        iterations=4,
+        frame(spark, LINKS, links),
+        frame(spark, SEEDS, [*seeds, (None, "block"), ("7", None)]),
+        tolerance=1e-9,
     )
     scores = np.zeros((2, hosts))
     for host, *own in found.collect():
@@ -64,6 +63,16 @@ def test_reputation_equals_the_matrix_iteration(spark):
     assert scores == pytest.approx(np.stack([walk(weights, trusted, blocked), walk(weights.T, blocked, [])]), abs=1e-8)
 
 
+def test_a_long_chain_of_relays_does_not_shake_off_distrust(spark):
+    seeds = [(f"blocked{number}", "block") for number in range(3)]
+    links = [("relay1", host, 1.0) for host, _ in seeds] + [(f"relay{n + 1}", f"relay{n}", 1.0) for n in range(1, 18)]
+    reputation = host_reputation(frame(spark, LINKS, links), frame(spark, SEEDS, seeds))
+    pages = frame(spark, SCHEMAS["pages"], [(hops, f"http://relay{hops}/") for hops in range(1, 19)])
+    # 3 * 0.85**15 is the last share to reach the threshold of a quarter.
+    expected = [(hops, "block" if hops <= 15 else "allow") for hops in range(1, 19)]
+    assert_same_rows(judge_urls(pages, [], reputation).select("page_id", "verdict"), expected)
+
+
 def test_pointing_at_a_blocked_host_blocks_unless_trust_outweighs_it(spark, tmp_path):
     links = {
         "casino-test.org": ["victim.org"],
