@@ -8,17 +8,20 @@ one pass over the corpus for each.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from starmart.llm.arrays import word_spans
+from starmart.llm.arrays import true_spans, word_spans
 from starmart.llm.suffix_automaton import SuffixAutomaton
 from starmart.llm.words import plain_words, text_bytes, to_plain
+from starmart.llm.workers import kept_by_workers
 from starmart.operators.numbering import number_rows
 from starmart.workspace import LoopState
 
@@ -38,6 +41,7 @@ def find_contamination(
     min_coverage: float = 1.0,
     *,
     name: str = "contamination",
+    across_cuts: bool = False,
     words_per_automaton: int = WORDS_PER_AUTOMATON,
 ) -> DataFrame:
     """Add, or replace, the column ``name``: a struct of ``(n_words, n_hit, spans, item_ids)``.
@@ -46,18 +50,23 @@ def find_contamination(
     least ``min_words`` long or covers the share ``min_coverage`` of that item. ``spans`` are the merged
     runs, in words and in UTF-8 bytes from 0, ends excluded. ``item_ids`` are distinct, sorted strings.
 
+    With ``across_cuts``, runs that would form once the spans are cut out are hit as well. Of several
+    automata, each looks across its own cuts and those of the ones before it.
+
     Only the documents' ``text`` is read, and every row is judged on its own. A null text has no words.
     An item without words hits nothing, and one without an id hits without being named.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words is at least 1, and min_coverage lies above 0 and at most at 1")
     coverage = Fraction(min_coverage).limit_denominator(10**6)
-    passes = LoopState(documents.sparkSession, "contamination")
+    spark = documents.sparkSession
+    passes = LoopState(spark, "contamination")
     marked = documents.withColumn(name, F.lit(None).cast(from_arrow_type(_FINDINGS)))
     for number, part in enumerate(_bounded_parts(items, words_per_automaton)):
         if number:
             marked = passes.store(marked)
-        marked = marked.withColumn(name, _search(part, F.col(name), min_words, coverage))
+        searcher = kept_by_workers(spark, _Searcher(part, min_words, coverage, across_cuts))
+        marked = marked.withColumn(name, _search(searcher, F.col(name)))
     return marked
 
 
@@ -66,11 +75,12 @@ def decontaminate(
 ) -> DataFrame:
     """``documents``, with all their columns, without what ``find_contamination`` finds.
 
-    The spans are cut out of ``text``, and ``n_chars`` follows if it is there. A document of which more
-    than the share ``max_share`` of the words is hit goes altogether. Clean rows stay exactly as they are.
+    The spans are cut out of ``text``, as are passages whose halves a cut brings together, and ``n_chars``
+    follows if it is there. A document of which more than the share ``max_share`` of the words is hit goes
+    altogether. Clean rows stay exactly as they are.
     """
     rows = documents.select(F.struct("*").alias("row")).withColumn("text", F.col("row.text"))
-    marked = find_contamination(rows, items, min_words, min_coverage, name="found")
+    marked = find_contamination(rows, items, min_words, min_coverage, name="found", across_cuts=True)
     kept = marked.where(F.col("found.n_hit") <= max_share * F.col("found.n_words"))
     kept = kept.withColumn("cut", F.when(F.col("found.n_hit") > 0, _without(F.col("row.text"), F.col("found.spans"))))
     changed = F.col("row").withField("text", F.col("cut"))
@@ -93,47 +103,52 @@ def _bounded_parts(items: DataFrame, most_words: int) -> Iterator[list[Row]]:
             yield part
 
 
-def _search(items: list[Row], earlier: Column, min_words: int, coverage: Fraction) -> Column:
-    """The findings of these items in ``text``, united with the ``earlier`` ones."""
-    item_ids = [item.item_id for item in items]
-    item_words = [to_plain(bytes(item.text)).split() for item in items]
-    automaton = SuffixAutomaton(item_words, [min(min_words, math.ceil(coverage * len(own))) for own in item_words])
+class _Searcher:
+    """Finds the passages of some items in a text, and unites them with what earlier passes found."""
+
+    def __init__(self, items: list[Row], min_words: int, coverage: Fraction, across_cuts: bool):
+        words = [to_plain(bytes(item.text)).split() for item in items]
+        self._automaton = SuffixAutomaton(words, [min(min_words, math.ceil(coverage * len(own))) for own in words])
+        self._item_ids, self._across_cuts = [item.item_id for item in items], across_cuts
 
-    def search(text: bytes, before: dict | None) -> dict:
+    def search(self, text: bytes, before: dict | None) -> dict:
         plain = to_plain(text)
         words = plain.split()
-        spans, met = automaton.find(words)
-        ids = {item_ids[item] for item in met} - {None}
-        if before:
-            spans += [(span["start"], span["end"]) for span in before["spans"]]
-            ids.update(before["item_ids"])
-        spans = _merged(spans)
-        offsets = word_spans(plain) if spans else None
+        windows, met = self._automaton.find(words)
+        before = before or {"spans": [], "item_ids": []}
+        windows += [(span["start"], span["end"]) for span in before["spans"]]
+        if not windows:
+            return {"n_words": len(words), "n_hit": 0, "spans": [], "item_ids": []}
+
+        is_hit, left = np.zeros(len(words), bool), np.arange(len(words))
+        while windows:
+            for start, end in windows:
+                is_hit[left[start:end]] = True
+            if not self._across_cuts:
+                break
+            left = np.flatnonzero(~is_hit)
+            windows, also_met = self._automaton.find([words[place] for place in left])
+            met |= also_met
+
+        offsets = word_spans(plain)
         return {
             "n_words": len(words),
-            "n_hit": sum(end - start for start, end in spans),
-            "spans": [(start, end, offsets[start, 0], offsets[end - 1, 1]) for start, end in spans],
-            "item_ids": sorted(ids),
+            "n_hit": is_hit.sum(),
+            "spans": [(start, end, offsets[start, 0], offsets[end - 1, 1]) for start, end in true_spans(is_hit)],
+            "item_ids": sorted({self._item_ids[item] for item in met}.union(before["item_ids"]) - {None}),
         }
 
+
+def _search(searcher: Broadcast[_Searcher], earlier: Column) -> Column:
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def search_texts(texts: pa.Array, findings: pa.Array) -> pa.Array:
+        search = searcher.value.search
         return pa.array([search(text.as_py(), before.as_py()) for text, before in zip(texts, findings)], _FINDINGS)
 
     # Marked as nondeterministic so that a filter on the result does not make Spark compute it twice.
     return search_texts.asNondeterministic()(text_bytes(), earlier)
 
 
-def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
-    merged: list[list[int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return merged
-
-
 def _without(text: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end_byte"], F.lit(0).cast("long"))
     ends = F.array_append(spans["start_byte"], F.octet_length(text).cast("long"))

@@ -44,9 +44,8 @@ class Mix:
     def mark(self, documents: DataFrame, name: str = "taken_for") -> DataFrame:
         """Add, or replace, the column ``name``: for each time that a row is taken, the source that takes it."""
         tapes = [
-            (
-                pattern, [{"source": source, "end": end} for source, end in own]
-            ) for pattern, own in self.stretches.items()
+            (pattern, [{"source": source, "end": end} for source, end in own])
+            for pattern, own in self.stretches.items()
         ]
         schema = "pattern string, stretches array<struct<source: string, end: long>>"
         rows = documents.select(F.struct("*").alias("row"), _pattern(documents, self.source_column), _draw(self.seed))

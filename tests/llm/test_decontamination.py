@@ -66,3 +66,13 @@ def test_passages_are_cut_and_mere_copies_of_an_item_go(spark):
     assert cleaned.dtypes == rows.dtypes
     expected = [(0, "É a b c: ? d e f g h i ", 23, "extra"), (2, "clean", -1, "extra"), (3, None, -1, "extra")]
     assert_same_rows(cleaned.select("doc_id", "text", "n_chars", "found"), expected)
+
+
+def test_a_cut_leaves_no_passage_of_the_halves_around_it(spark):
+    items = ["name the largest planet", "what is two and two", "spell necessary"]
+    benchmark = frame(spark, SCHEMAS["benchmark"], list(enumerate(items)))
+    filler = prose(Random(6), 30)
+    rows = documents(spark, [(0, f"{filler} (Name the what is spell necessary two and two largest planet) end")])
+    assert find_contamination(rows, benchmark).first().contamination.item_ids == ["2"]
+    assert find_contamination(rows, benchmark, across_cuts=True).first().contamination.item_ids == ["0", "1", "2"]
+    assert decontaminate(rows, benchmark).first().text == f"{filler} () end"
