@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import joined, pack, pack_ascending, runs, unpack, unpack_ascending
 from starmart.llm.hashing import scale_down, scramble
 from starmart.llm.words import text_bytes
+from starmart.llm.workers import sized_for_workers
 from starmart.session import shuffle_partitions
 
-# These suit Python workers of a few hundred megabytes. Raise both with the workers' memory on a
-# large corpus: there is one message for each pair of a block and a shard.
-BLOCK_BYTES = 4 << 20
-SHARD_BYTES = 32 << 20
+# The sizes for a small worker. A block sends one message to each shard that it touches, so workers with
+# ten times the memory exchange the same counters in as few as a hundredth of the messages.
+_BLOCK_BYTES = 4 << 20
+_SHARD_BYTES = 32 << 20
 
 # With two rows of six counters per key, about one single key in forty looks repeated.
 _DEPTH = 2
@@ -36,12 +37,13 @@ _COUNTERS = "block long, shard long, cells binary, counts binary"
 _COUNTERS_IN_ARROW = pa.schema({"block": pa.int64(), "shard": pa.int64(), "cells": pa.binary(), "counts": pa.binary()})
 
 
-def deal_into_blocks(documents: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+def deal_into_blocks(documents: DataFrame, block_bytes: int | None = None) -> tuple[DataFrame, int]:
     """``(block, doc_id, text)`` with the text as bytes, and the total number of those.
 
     The id takes part in the deal, so copies of a text are spread over all blocks. However often one
-    query groups the result by ``block``, Spark shuffles it once.
+    query groups the result by ``block``, Spark shuffles it once. By default, blocks suit the workers' memory.
     """
+    block_bytes = block_bytes or sized_for_workers(documents.sparkSession, _BLOCK_BYTES)
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(math.ceil(total / block_bytes), 4 * documents.sparkSession.sparkContext.defaultParallelism)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
@@ -95,8 +97,11 @@ class CountMin:
         )
 
 
-def sketch_for(spark: SparkSession, keys: float, counter: type[np.unsignedinteger], shard_bytes: int) -> CountMin:
+def sketch_for(
+    spark: SparkSession, keys: float, counter: type[np.unsignedinteger], shard_bytes: int | None = None
+) -> CountMin:
     """A sketch for about so many keys. A wrong guess changes only how precise it is."""
+    shard_bytes = shard_bytes or sized_for_workers(spark, _SHARD_BYTES)
     width = max(keys, 1) * _COUNTERS_PER_KEY
     shards = max(math.ceil(width * _DEPTH * counter().itemsize / shard_bytes), shuffle_partitions(spark))
     return CountMin(shards, math.ceil(width / shards), counter)

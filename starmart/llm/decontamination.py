@@ -21,12 +21,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 from starmart.llm.arrays import true_spans, word_spans
 from starmart.llm.suffix_automaton import SuffixAutomaton
 from starmart.llm.words import plain_words, text_bytes, to_plain
-from starmart.llm.workers import kept_by_workers
+from starmart.llm.workers import kept_by_workers, sized_for_workers
 from starmart.operators.numbering import number_rows
 from starmart.workspace import LoopState
 
-# An automaton takes about half a kilobyte per word in every Python worker.
-WORDS_PER_AUTOMATON = 250_000
+# For a small worker. An automaton takes about half a kilobyte per word, also where it is built.
+_WORDS_PER_AUTOMATON = 250_000
 
 _SPAN = pa.struct({name: pa.int64() for name in ("start", "end", "start_byte", "end_byte")})
 _FINDINGS = pa.struct(
@@ -42,7 +42,7 @@ def find_contamination(
     *,
     name: str = "contamination",
     across_cuts: bool = False,
-    words_per_automaton: int = WORDS_PER_AUTOMATON,
+    words_per_automaton: int | None = None,
 ) -> DataFrame:
     """Add, or replace, the column ``name``: a struct of ``(n_words, n_hit, spans, item_ids)``.
 
@@ -60,6 +60,7 @@ def find_contamination(
         raise ValueError("min_words is at least 1, and min_coverage lies above 0 and at most at 1")
     coverage = Fraction(min_coverage).limit_denominator(10**6)
     spark = documents.sparkSession
+    words_per_automaton = words_per_automaton or sized_for_workers(spark, _WORDS_PER_AUTOMATON)
     passes = LoopState(spark, "contamination")
     marked = documents.withColumn(name, F.lit(None).cast(from_arrow_type(_FINDINGS)))
     for number, part in enumerate(_bounded_parts(items, words_per_automaton)):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.llm.arrays import joined
-from starmart.llm.count_min import BLOCK_BYTES, SHARD_BYTES, count_keys, deal_into_blocks, in_fixed_order, sketch_for
+from starmart.llm.count_min import count_keys, deal_into_blocks, in_fixed_order, sketch_for
 from starmart.llm.parity import Similarity, bit_sketch, folded
 from starmart.llm.tiles import in_tiles
 from starmart.llm.words import text_bytes
@@ -62,8 +62,8 @@ def near_duplicate_groups(
     width: int = 5,
     threshold: float = 0.8,
     *,
-    block_bytes: int = BLOCK_BYTES,
-    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int | None = None,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, group_size, text_hash)`` for every row of ``(doc_id, text)``.
 
@@ -74,6 +74,7 @@ def near_duplicate_groups(
 
     Null and blank texts have no shingles and link with nothing. Rows with a repeated or null id are
     judged by their own text like any other. Other columns are ignored, and an empty table gives no rows.
+    The sizes of blocks and sketch shards change no result, and by default suit the workers' memory.
     """
     similarity = Similarity(width, threshold)
     profiles = materialize(_profiles(documents, similarity, block_bytes, shard_bytes), "shingle-profiles")
@@ -119,7 +120,9 @@ def _version(text_hash: Column) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash")).alias("version")
 
 
-def _profiles(documents: DataFrame, similarity: Similarity, block_bytes: int, shard_bytes: int) -> DataFrame:
+def _profiles(
+    documents: DataFrame, similarity: Similarity, block_bytes: int | None, shard_bytes: int | None
+) -> DataFrame:
     blocks, total_bytes = deal_into_blocks(documents, block_bytes)
     expected_keys = total_bytes / _BYTES_PER_WORD * similarity.keys_per_shingle()
     frequencies = sketch_for(documents.sparkSession, expected_keys, np.uint16, shard_bytes)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.llm import arrays
-from starmart.llm.count_min import BLOCK_BYTES, SHARD_BYTES, count_keys, deal_into_blocks, in_fixed_order, sketch_for
+from starmart.llm.count_min import count_keys, deal_into_blocks, in_fixed_order, sketch_for
 from starmart.llm.hashing import WindowHasher, scale_down
 
 _BYTES_PER_WORD = 6
@@ -44,7 +44,7 @@ _RESULT = pa.schema(
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = 50, *, block_bytes: int = BLOCK_BYTES, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame, window: int = 50, *, block_bytes: int | None = None, shard_bytes: int | None = None
 ) -> DataFrame:
     """``(doc_id, text, n_words, n_removed, removed)`` for every row of ``(doc_id, text)``.
 
@@ -54,7 +54,8 @@ def remove_repeated_passages(
 
     A null text is empty, and a text shorter than a window stays whole. Rows with the same id do not
     remove from each other, nor does a text from itself; a null id counts as the greatest. Other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. The sizes of blocks and sketch shards change no
+    result, and by default suit the workers' memory.
     """
     hasher = WindowHasher(window)
     blocks, total_bytes = deal_into_blocks(documents, block_bytes)

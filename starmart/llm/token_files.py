@@ -26,13 +26,13 @@ from starmart.llm.arrays import borders_of, chunks, cut_bytes
 from starmart.llm.tokenizing import Encoder
 from starmart.llm.wavelet import Fields, WaveletMatrix, encode_matrix
 from starmart.llm.words import text_bytes
-from starmart.llm.workers import kept_by_workers
+from starmart.llm.workers import kept_by_workers, sized_for_workers
 from starmart.operators.numbering import number_rows
 
 MAGIC = b"WMTOKS01"
 
-# A Python worker needs about twenty bytes per token of a file. Raise this with the workers' memory.
-TOKENS_PER_FILE = 1 << 22
+# For a small worker, which needs about twenty bytes per token of a file.
+_TOKENS_PER_FILE = 1 << 22
 
 _HEADER = "<8sqqq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
@@ -113,18 +113,20 @@ class TokenFiles:
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer_file: str | Path, end_id: int, tokens_per_file: int = TOKENS_PER_FILE
+    documents: DataFrame, folder: str, tokenizer_file: str | Path, end_id: int, tokens_per_file: int | None = None
 ) -> TokenFiles:
     """Encode ``documents (doc_id, text)`` by ascending id into a new folder, with ``end_id`` after each.
 
     ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library and is sent to the executors. A
-    file ends with the document that brings it to ``tokens_per_file``, so no document is split.
+    file ends with the document that brings it to ``tokens_per_file``, so no document is split. By default,
+    that number suits the workers' memory.
 
     A null text is empty and has just the end id. Every row is written, also a repeated one; equal ids go
     by a hash of their text, and null ids come first. Other columns are ignored. An empty table gives an
     empty manifest.
     """
     spark = documents.sparkSession
+    tokens_per_file = tokens_per_file or sized_for_workers(spark, _TOKENS_PER_FILE)
     encoder = kept_by_workers(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id))
 
     def encode_shards(batches):

@@ -1,4 +1,4 @@
-"""Objects that a Python worker unpacks once and keeps from task to task."""
+"""What Python workers hold: how much at a time, and the objects that they keep from task to task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,21 @@ import pickle
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+# The session setting that tells how much memory each Python worker may use.
+MEMORY_SETTING = "spark.starmart.llm.workerMegabytes"
+SMALL_WORKER_MEGABYTES = 400
+
+# Further memory stays unused, so that no piece nears the two gigabytes that an Arrow array can hold.
+_MOST_MEGABYTES = 25_600
+
+
+def sized_for_workers(spark: SparkSession, size: int) -> int:
+    """The size of a piece of work that suits a small worker, scaled to the session's ``MEMORY_SETTING``."""
+    megabytes = spark.conf.get(MEMORY_SETTING, str(SMALL_WORKER_MEGABYTES))
+    if not megabytes.isdecimal() or not int(megabytes):
+        raise ValueError(f"{MEMORY_SETTING} is a whole number above 0, not {megabytes!r}")
+    return max(size * min(int(megabytes), _MOST_MEGABYTES) // SMALL_WORKER_MEGABYTES, 1)
+
 
 def kept_by_workers(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with the code of its class."""
