@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import joined, pack, pack_ascending, runs, unpack, unpack_ascending
+from starmart.llm.copies import with_copy_numbers
 from starmart.llm.hashing import scale_down, scramble
-from starmart.llm.words import text_bytes
 from starmart.llm.workers import sized_for_workers
 from starmart.session import shuffle_partitions
 
@@ -40,14 +40,14 @@ _COUNTERS_IN_ARROW = pa.schema({"block": pa.int64(), "shard": pa.int64(), "cells
 def deal_into_blocks(documents: DataFrame, block_bytes: int | None = None) -> tuple[DataFrame, int]:
     """``(block, doc_id, text)`` with the text as bytes, and the total number of those.
 
-    The id takes part in the deal, so copies of a text are spread over all blocks. However often one
+    Copies of a text are spread over all blocks, even if they share their id. However often one
     query groups the result by ``block``, Spark shuffles it once. By default, blocks suit the workers' memory.
     """
     block_bytes = block_bytes or sized_for_workers(documents.sparkSession, _BLOCK_BYTES)
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(math.ceil(total / block_bytes), 4 * documents.sparkSession.sparkContext.defaultParallelism)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
-    return documents.select(block.alias("block"), F.col("doc_id").cast("long"), text_bytes().alias("text")), total
+    block = F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(blocks))
+    return with_copy_numbers(documents).select(block.alias("block"), "doc_id", "text"), total
 
 
 def in_fixed_order(block: pa.Table) -> pa.Table:

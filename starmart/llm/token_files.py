@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import borders_of, chunks, cut_bytes
+from starmart.llm.copies import with_copy_numbers
 from starmart.llm.tokenizing import Encoder
 from starmart.llm.wavelet import Fields, WaveletMatrix, encode_matrix
-from starmart.llm.words import text_bytes
 from starmart.llm.workers import kept_by_workers, sized_for_workers
 from starmart.operators.numbering import number_rows
 
@@ -136,8 +136,7 @@ def write_token_files(
         for number, own in enumerate(_in_files(encoded, tokens_per_file), TaskContext.get().partitionId() << 32):
             yield pa.record_batch({"content": [_encode_shard(number, own)]})
 
-    order = ["doc_id", F.xxhash64("text")]
-    rows = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    rows, order = with_copy_numbers(documents), ["doc_id", F.xxhash64("text"), "copy"]
     shards = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode_shards, "content binary")
     writer = shards.select(F.col("content").cast("string")).write.options(maxRecordsPerFile=1, compression="none")
     writer.text(f"{folder}/shards")
