@@ -40,6 +40,9 @@ def pairs_within(
     Space is cut into cubes twice as wide as the search radius, so a point looks into eight of them, and
     only at points with the same tag. A crowded cube is split into tiles of bounded size and into cells,
     so that single points are measured only on the rim of the circle and close by.
+
+    The points are always shuffled, never broadcast: Spark takes exploded rows to be as small as the
+    table they came from, though here each point becomes eight rows per tag.
     """
     # The chord is never longer than the arc.
     reach = metres + _MARGIN_METRES
@@ -58,9 +61,9 @@ def pairs_within(
 
     if (most or 0) <= points_per_tile:
         homes = placed.select(*_CUBE, "lesser_tags", member.alias("other"))
-        met = _seekers(placed, key, reach).join(homes, _CUBE)
+        met = _seekers(placed, key, reach).join(homes.hint("merge"), _CUBE)
     else:
-        placed = materialize(_in_cells(placed.join(cubes, _CUBE), reach), "grid-cells")
+        placed = materialize(_in_cells(placed.join(cubes.hint("merge"), _CUBE), reach), "grid-cells")
         met = _meet_cells(placed, key, member, sums, reach, points_per_tile)
         least, greatest = _distances_to_box(point)
         surely_within = 2 * EARTH_RADIUS_METRES * F.sin(F.lit(metres / (2 * EARTH_RADIUS_METRES))) - _MARGIN_METRES
@@ -96,7 +99,7 @@ def _in_cells(placed: DataFrame, reach: float) -> DataFrame:
     placed = placed.withColumns({f"cell_{axis}": F.floor(F.col(axis) / side) for axis in _AXES})
     mates = placed.groupBy(*_CUBE, *_CELL).agg(F.count("*").alias("mates"))
     nearest_within = F.when(F.col("mates") > 1, side * 3**0.5 + _MARGIN_METRES).otherwise(reach)
-    return look_up(placed, mates, [*_CUBE, *_CELL]).withColumn("nearest_within", nearest_within)
+    return look_up(placed, mates.hint("merge"), [*_CUBE, *_CELL]).withColumn("nearest_within", nearest_within)
 
 
 def _meet_cells(
@@ -112,9 +115,15 @@ def _meet_cells(
         *[end(axis).alias(f"{end.__name__}_{axis}") for axis in _AXES for end in (F.min, F.max)],
     )
     cells = materialize(cells, "grid-totals")
-    tiles = materialize(cells.groupBy(*_CUBE).agg(F.ceil(F.count("*") / points_per_tile**0.5).alias("tiles")), "tiles")
-    homes = cells.join(tiles, _CUBE).withColumn("tile", F.pmod(F.xxhash64(*_CELL, "lesser_tags", "part"), "tiles"))
-    seekers = _seekers(placed, key, reach, "nearest_within").join(tiles, _CUBE)
+    tiles = cells.groupBy(*_CUBE).agg(F.ceil(F.count("*") / points_per_tile**0.5).alias("tiles"))
+    split_cubes = materialize(tiles.where(F.col("tiles") > 1), "tiles")
+
+    def with_tiles(rows: DataFrame) -> DataFrame:
+        # Of a left join only the right side can be broadcast.
+        return rows.join(split_cubes, _CUBE, "left").fillna(1, "tiles")
+
+    homes = with_tiles(cells).withColumn("tile", F.pmod(F.xxhash64(*_CELL, "lesser_tags", "part"), "tiles"))
+    seekers = with_tiles(_seekers(placed, key, reach, "nearest_within"))
     seekers = seekers.select(*_CUBE, "point", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
     # Tiles are small in bytes but large in work, so they must not be merged into few tasks.
     seekers = seekers.repartition(shuffle_partitions(placed.sparkSession), *_CUBE, "tile")

@@ -32,7 +32,8 @@ def competitors_within(businesses: DataFrame, metres: float = 500.0) -> DataFram
     listed = number_rows(kept_businesses(businesses, "latitude", "longitude", "stars"), ["business_id"], "number")
     sums = [F.count("*").alias("size"), F.sum("stars").alias("star_sum")]
     sites = materialize(listed.groupBy(*_SITE_KEY).agg(F.min("number").alias("site"), *sums), "sites")
-    members = look_up(listed, sites, _SITE_KEY).select("business_id", "stars", "number", "site")
+    # There are about as many sites and ids as businesses, and they take far more room in memory than stored.
+    members = look_up(listed, sites.hint("merge"), _SITE_KEY).select("business_id", "stars", "number", "site")
 
     is_first = F.col("number") == F.col("site")
     next_door = F.when(is_first, F.col("second_of_site")).otherwise(_neighbour("site", F.lit(0.0)))
@@ -40,7 +41,7 @@ def competitors_within(businesses: DataFrame, metres: float = 500.0) -> DataFram
     found = found.withColumn("nearest", F.when(F.col("competitors") > 0, F.least(next_door, "nearest_elsewhere")))
     unpacked = found.withColumn("number", (F.col("nearest") % _NUMBERS).cast("long"))
     ids = listed.select("number", F.col("business_id").alias("nearest_id"))
-    return look_up(unpacked, ids, "number", "left").select(
+    return look_up(unpacked, ids.hint("merge"), "number", "left").select(
         "business_id",
         or_zero("competitors").alias("competitors"),
         mean_stars(F.col("star_sum") - F.col("stars"), "competitors").alias("competitor_stars"),

@@ -68,6 +68,14 @@ def test_the_grid_finds_each_close_pair_once(spark, spread_out, points_per_tile)
     assert_same_rows(found.select("key", "other.key"), expected)
 
 
+def test_competitors_are_found_without_broadcasting_the_businesses(run, configured, capsys):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    found = run("nearby_competitors", businesses=[business("a", latitude=40.0), business("b", latitude=40.001)])
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_same_rows(found.select("business_id", "competitors", "nearest_id"), [("a", 1, "b"), ("b", 1, "a")])
+
+
 def test_a_dense_district_is_added_up_by_the_cell_with_the_same_result(spark, tmp_path):
     random = Random(14)
     listed = [
