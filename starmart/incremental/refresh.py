@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.sums import total
 from starmart.incremental.review_changes import CHANGE_VERSION
 from starmart.operators.dedup import keep_greatest
 from starmart.operators.frames import stack
+from starmart.operators.joins import sieve
 from starmart.operators.numbering import number_rows
 from starmart.plans.businesses import LISTING, kept_businesses
 from starmart.plans.dimensions import chosen_tips, review_attributes, write_businesses
@@ -60,13 +61,20 @@ def apply_deliveries(warehouse: Warehouse, lines: DataFrame, tip_files: DataFram
 
 
 def compare_tables(before: Mapping[str, DataFrame], changed: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, its rows before and after, and those only after and only before, ids aside."""
+    """Per table, its rows before and after, and those only after and only before, ids aside.
+
+    Every row is read in full, but a digest is shuffled in place of its plain values.
+    """
 
     def compare(name: str) -> DataFrame:
         if name in changed:
             old, new = (rows[name].drop(*SURROGATE_IDS) for rows in (before, changed))
             both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-            counts = both.groupBy(*old.columns).agg(F.count_if(~F.col("is_new")), F.count_if("is_new"))
+            # Nested values and times with a zone can differ though their texts are equal.
+            whole = [column for column, kind in old.dtypes if "<" in kind or kind == "timestamp"]
+            # A row's two versions are read by different tasks, so there is little to add up before the shuffle.
+            digests = both.withColumn("digest", _row_digest(old.drop(*whole))).repartition("digest", *whole)
+            counts = digests.groupBy("digest", *whole).agg(F.count_if(~F.col("is_new")), F.count_if("is_new"))
         else:
             counts = before[name].agg(F.count("*"), F.count("*"))
         counts = counts.toDF(*counts.columns[:-2], "old", "new")
@@ -96,6 +104,18 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return compare_tables(loaded, warehouse.read_all(written))
 
 
+def _row_digest(table: DataFrame) -> Column:
+    """128 bits of the SHA-256 of a row. Each value is led by its length, so different rows give different text."""
+
+    def encoded(name: str, kind: str) -> Column:
+        # Adding zero turns -0.0 into the 0.0 that it equals.
+        text = (F.col(name) + 0.0 if kind in ("float", "double") else F.col(name)).cast("string")
+        return F.concat_ws(":", F.octet_length(text), text)
+
+    row = F.concat_ws(",", *[encoded(*column) for column in table.dtypes])
+    return F.unhex(F.substring(F.sha2(row, 256), 1, 32))
+
+
 class _Refresh:
     """The steps that write the changed dimensions into a release."""
 
@@ -129,7 +149,9 @@ class _Refresh:
         newest = self._unapplied(changes, "review_id", CHANGE_VERSION, "applied_changes")
         stored = self._stored["dim_review"]
         rewritten = newest.where(F.col("op") != "D").select(*stored.columns)
-        self._release.write("dim_review", stored.join(newest, "review_id", "anti").unionByName(rewritten))
+        candidates, untouched = sieve(stored, "review_id", newest.select(F.xxhash64("review_id").alias("hash")))
+        unchanged = candidates.join(newest.hint("merge"), "review_id", "anti")
+        self._release.write("dim_review", stack([untouched, unchanged, rewritten]))
 
     def _unapplied(self, rows: DataFrame, key: str, version: Sequence[str], ledger: str) -> DataFrame:
         """Per key, the newest row if it is newer than any applied before; the ledger then records it."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import WAREHOUSE_TEXT_WIDTH, count_comma_pieces, cut
 from starmart.functions.times import day_of, parse_day, parse_time
 from starmart.operators.dedup import all_present, keep_least, nulls_last, require_unique
+from starmart.operators.joins import sieve
 from starmart.operators.numbering import number_rows
 from starmart.plans.activity import checkin_business_id, distinct_reviews
 from starmart.plans.businesses import ADDRESS, main_category, numbered_businesses
@@ -96,8 +97,14 @@ def review_attributes() -> list[Column | str]:
 
 
 def review_dimension(reviews: DataFrame) -> DataFrame:
-    """Each review once, with its day and the start of its text."""
-    return distinct_reviews(reviews, *review_attributes())
+    """Each review once, with its day and the start of its text.
+
+    Repeated ids are looked for first, so that the texts of the other reviews need no shuffle.
+    """
+    repeated = reviews.groupBy(F.xxhash64("review_id").alias("hash")).count().where(F.col("count") > 1)
+    candidates, single = sieve(reviews, "review_id", repeated.select("hash"))
+    attributes = review_attributes()
+    return single.select("review_id", *attributes).unionByName(distinct_reviews(candidates, *attributes))
 
 
 def user_dimension(user_profiles: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.operators import joins
 from starmart.operators.dedup import all_present, keep_greatest, keep_least, nulls_last, require_unique
 from starmart.operators.frames import constant_rows
 from starmart.operators.joins import distinct_in_one_shuffle, look_up, pinned
@@ -126,3 +127,13 @@ def test_a_split_timeline_equals_a_plain_window(spark, period_seconds):
         along_time(rows, ["key"], "time", period_seconds=period_seconds, **wanted),
         rows.select("*", *[value.over(history) for value in plain]),
     )
+
+
+@pytest.mark.parametrize(("address_bits", "most_candidates"), [(19, 320), (1, 3001)])
+def test_a_sieve_misses_no_sought_key_however_full_its_filter(spark, monkeypatch, address_bits, most_candidates):
+    monkeypatch.setattr(joins, "_FILTER_ADDRESS_BITS", address_bits)
+    keys = [(None,), *[(f"k{number}",) for number in range(3000)]]
+    sought = frame(spark, "key string", keys[:300]).selectExpr("xxhash64(key) AS hash")
+    candidates, rest = (part.collect() for part in joins.sieve(frame(spark, "key string", keys), "key", sought))
+    assert_same_rows(candidates + rest, keys)
+    assert set(keys[:300]) <= set(candidates) and len(candidates) <= most_candidates

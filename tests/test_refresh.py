@@ -3,11 +3,13 @@
 import csv
 import io
 import json
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from starmart import catalog
 from starmart.crosscheck import sql_for
@@ -18,7 +20,7 @@ from starmart.quality.checkin_ids import checkin_id_resolution
 from starmart.quality.integrity import check_warehouse
 from starmart.quality.published_fact import original_fact_reconciliation
 from starmart.reports.dashboard import business_dashboard_mart
-from starmart.sinks.warehouse import Warehouse
+from starmart.sinks.warehouse import Release, Warehouse
 from starmart.sources.tables import Sources
 from tests.comparing import ask, assert_matches_sql, assert_same_rows, duck
 from tests.rows import at, business, calendar_day, change, frame, line, profile, read_rows, review, tip, write_tables
@@ -131,6 +133,53 @@ def test_the_report_on_the_samples_equals_applying_the_deliveries_by_hand(spark,
     assert_same_rows(refresh.warehouse_refresh(spark, sample_dir), expected)
 
 
+def shuffled_bytes(rows: DataFrame, capsys) -> float:
+    """Run the frame and add up the sizes that its final plan gives for the shuffles."""
+    rows.collect()
+    rows.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", capsys.readouterr().out)
+    return sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
+
+
+def test_a_refresh_keeps_most_review_texts_out_of_its_shuffles(run, spread_out, monkeypatch, capsys):
+    write, versions = Release.write, []
+
+    def write_and_note(release: Release, name: str, rows: DataFrame) -> DataFrame:
+        if name == "dim_review":
+            versions.append(rows)
+        return write(release, name, rows)
+
+    monkeypatch.setattr(Release, "write", write_and_note)
+    reviews = [review(f"r{number}", text=f"{number:0255}") for number in range(2000)]
+    report = run(
+        "warehouse_refresh",
+        reviews=reviews + reviews[:10],
+        review_changes=[change(1, "U", "r1", stars=1), change(2, "D", "r2"), change(3, "D", "r20")],
+    )
+    loaded, refreshed = versions
+    for rows in (loaded, refreshed, report):
+        assert 0 < shuffled_bytes(rows, capsys) < 255 * len(reviews) / 2
+    assert ("dim_review", 2000, 1998, 1, 3) in report.collect()
+
+
+def test_a_comparison_counts_copies_and_tells_similar_rows_apart(spark):
+    changes = {
+        "border": ("'a,b', 'c'", "'a', 'b,c'"),
+        "null_moved": ("string(null), 'a'", "'a', string(null)"),
+        "null_emptied": ("string(null), 1", "'', 1"),
+        "microsecond": ("timestamp_ntz'2020-01-01 00:00:00', 1", "timestamp_ntz'2020-01-01 00:00:00.000001', 1"),
+        "repeated_hour": ("timestamp'2020-11-01 05:30:00Z', 1", "timestamp'2020-11-01 06:30:00Z', 1"),
+        "last_digit": ("0.3D, 1", "0.30000000000000004D, 1"),
+        "nested": ("array('a, b'), 1", "array('a', 'b'), 1"),
+    }
+    versions = {**changes, "equal": ("0D, double('NaN')", "-0D, double('NaN')"), "copies": ("1, 2), (1, 2", "1, 2")}
+    before, after = (
+        {name: spark.sql(f"VALUES ({rows[side]})") for name, rows in versions.items()} for side in range(2)
+    )
+    expected = [*[(name, 1, 1, 1, 1) for name in changes], ("equal", 1, 1, 0, 0), ("copies", 2, 1, 0, 1)]
+    assert_same_rows(refresh.compare_tables(before, after), expected)
+
+
 def test_the_mart_takes_totals_once_and_counts_people_once(run):
     reviews = [
         review("r1"),
