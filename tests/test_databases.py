@@ -1,5 +1,6 @@
 """Reading from and loading into a database, here Derby inside the test's own process."""
 
+import tempfile
 from datetime import date
 from decimal import Decimal
 
@@ -23,6 +24,19 @@ def source_database(spark, awkward_dir, new_database):
     return database
 
 
+@pytest.fixture
+def temporary_dir(tmp_path_factory, monkeypatch):
+    """An empty folder that stands in for the system's temporary one."""
+    folder = tmp_path_factory.mktemp("temporary")
+    monkeypatch.setattr(tempfile, "tempdir", str(folder))
+    return folder
+
+
+def table_bytes(folder):
+    """The size of Derby's table files under a folder."""
+    return sum(path.stat().st_size for path in folder.rglob("seg0/*.dat"))
+
+
 @pytest.mark.parametrize("what", [{}, {"table": "reviews", "query": "SELECT 1"}])
 def test_an_extract_is_a_table_or_a_query(what):
     with pytest.raises(ValueError, match="either a table or a query"):
@@ -116,6 +130,20 @@ def test_a_trial_database_is_gone_after_its_block(spark):
         read_extract(spark, database, Extract(table="brief"))
 
 
+def test_a_trial_database_keeps_its_rows_on_disk_until_its_block_ends(spark, temporary_dir):
+    with trial_database(spark) as database:
+        load_table(spark.range(3000).selectExpr("repeat('x', 4000) AS text"), database, "wide")
+        assert table_bytes(temporary_dir) > 3000 * 4000 / 2
+    assert not any(temporary_dir.iterdir())
+
+
+def test_a_trial_database_leaves_no_files_when_its_block_fails(spark, temporary_dir):
+    with pytest.raises(TypeError, match="no warehouse type"), trial_database(spark) as database:
+        assert any(temporary_dir.iterdir())
+        load_table(frame(spark, "tags array<string>", []), database, "refused")
+    assert not any(temporary_dir.iterdir())
+
+
 def test_a_load_whose_rows_were_doubled_is_done_again(spark, source_database, monkeypatch):
     write = DataFrameWriter.jdbc
 
