@@ -13,7 +13,7 @@ from starmart.sinks.jdbc import load_table, to_warehouse_types, write_options
 from starmart.sources.jdbc import DateRanges, Extract, NumberRanges, default_extracts, extract_sources, read_extract
 from starmart.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.rows import at, frame
+from tests.rows import at, frame, review, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -162,3 +162,18 @@ def test_loading_twice_replaces_an_earlier_table(spark, awkward_dir, new_databas
     load_table(frame(spark, "other int", [(1,)]), database, "review_details")
     for _ in range(2):
         assert_matches_sql(typed_database_load(spark, awkward_dir, database), typed_database_load, awkward_dir)
+
+
+def test_a_trial_load_goes_to_disk_and_its_result_outlives_the_database(spark, temporary_dir, tmp_path, monkeypatch):
+    sizes = []
+
+    def load_and_measure(*arguments):
+        load_table(*arguments)
+        sizes.append(table_bytes(temporary_dir))
+
+    monkeypatch.setattr("starmart.plans.extracts.load_table", load_and_measure)
+    source_dir = write_tables(tmp_path, reviews=[review(f"r{number}", text="x" * 4000) for number in range(3000)])
+    stored = typed_database_load(spark, source_dir)
+    assert sizes[0] > 3000 * 4000 / 2
+    assert not any(temporary_dir.iterdir())
+    assert_matches_sql(stored, typed_database_load, source_dir)
