@@ -15,6 +15,7 @@ from starmart.plans.dimensions import review_attributes
 from starmart.sinks.keyed import KeyedTable
 from starmart.sinks.warehouse import Warehouse
 from starmart.streaming.runner import append_stream, first_arrivals, for_each_batch, upsert_stream
+from starmart.streaming.salting import Salting
 from starmart.workspace import materialize
 
 
@@ -101,10 +102,11 @@ def match_tips_to_reviews(
 
     Both inputs are streams, and either side may come first. The period is part of the join key, so a
     record is only compared with those near it in time, however long the two have known each other.
-    Spark splits no hot key of a stream, so reviews are dealt over ``salts`` and each tip is sent to all
-    of them. Like the days, that number must stay as it was in the first run.
+    Spark splits no hot key of a stream, so the reviews of a crowded key are dealt over ``salts`` and its
+    tips are sent to all of them. Like the days, that number must stay as it was in the first run.
     """
     seconds, pair = within_days * SECONDS_PER_DAY, ["user_id", "business_id"]
+    key = [*pair, "period"]
 
     def period(time: Column) -> Column:
         """Periods are several times as long as the reach of a tip, so most tips look into only one."""
@@ -113,11 +115,14 @@ def match_tips_to_reviews(
     tipped = dated_tips(tips).where(all_present(*pair)).select(*pair, "tip_time")
     periods = F.sequence(period(F.col("tip_time") - duration(seconds)), period(F.col("tip_time")))
     tipped = first_arrivals(tipped, tipped.columns).withColumn("period", F.explode(periods))
-    written = _new_reviews(reviews.where(all_present(*pair, "date")), *pair, "date", "stars")
+    usable = reviews.where(all_present(*pair, "date"))
+    salting = Salting(warehouse, "tip_review_salts", key, salts)
+    salting.find_crowds(usable.withColumn("period", period(F.col("date"))))
+    written = _new_reviews(usable, *pair, "date", "stars").withColumn("period", period(F.col("date")))
     lag = seconds_between(F.col("date"), F.col("tip_time"))
     matches = (
-        written.withColumns({"period": period(F.col("date")), "salt": F.pmod(F.hash("review_id"), F.lit(salts))})
-        .join(tipped.withColumn("salt", F.explode(F.lit(list(range(salts))))), [*pair, "period", "salt"])
+        salting.deal(written, by="review_id")
+        .join(salting.repeat(tipped), [*key, "salt"])
         .where(F.col("tip_time").between(F.col("date"), F.col("date") + duration(seconds)))
         .select("review_id", "tip_time", *pair, "stars", lag.alias("lag_seconds"))
     )

@@ -5,9 +5,11 @@ from datetime import date
 
 import pyarrow.parquet
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.streaming import businesses, reviews
 from starmart.streaming.runner import read_arrivals
+from starmart.streaming.salting import MIN_CROWD
 from tests.comparing import assert_same_rows
 from tests.rows import arrow_table, at, business, change, frame, line, review, tip
 from tests.stopping import stopped_before_finishing
@@ -84,6 +86,49 @@ def test_either_side_of_a_match_may_come_first(deliver, warehouse):
     assert_same_rows(matches, [("by-u", 0), ("by-u", 7 * 86_400), ("by-v", 0)])
 
 
+def held_for_matching(warehouse, side: str):
+    """The rows that the join with the reviews, the first of the stream's operators, keeps of one side."""
+    reader = warehouse.spark.read.format("statestore").option("joinSide", side)
+    return reader.load(warehouse.path("tip_review_matches_checkpoint")).select("value.*")
+
+
+def test_only_the_tips_of_a_crowd_are_repeated_even_if_it_comes_later(deliver, warehouse):
+    streams = deliver("tips", tip(), tip(user_id="v")), deliver("reviews", review("early"), review("by-v", user_id="v"))
+    reviews.match_tips_to_reviews(*streams, warehouse)
+    assert_same_rows(held_for_matching(warehouse, "right").select("user_id"), [("u",), ("v",)])
+
+    crowd = [review(f"r{number}") for number in range(4 * MIN_CROWD)]
+    deliver("reviews", *crowd[::2])
+    streams = deliver("tips", tip(), tip(date="2019-03-04 12:00:05")), deliver("reviews", *crowd[1::2], review("early"))
+    matches = reviews.match_tips_to_reviews(*streams, warehouse).select("review_id", "lag_seconds")
+    expected = [(row["review_id"], lag) for row in [*crowd, review("early")] for lag in (0, 5)]
+    assert_same_rows(matches, [*expected, ("by-v", 0)])
+    assert_same_rows(held_for_matching(warehouse, "right").groupBy("user_id").count(), [("u", 32), ("v", 1)])
+    shares = held_for_matching(warehouse, "left").groupBy("salt").count().collect()
+    assert max(share["count"] for share in shares) < len(crowd) / 8
+
+
+def test_a_stopped_batch_keeps_its_salts_though_a_crowd_has_come(deliver, warehouse):
+    failing = deliver("reviews", review("early")).withColumn("stars", F.raise_error("stopped by the test").cast("int"))
+    with pytest.raises(Exception, match="stopped by the test"):
+        reviews.match_tips_to_reviews(deliver("tips", tip()), failing, warehouse)
+    crowd = [review(f"r{number}") for number in range(2 * MIN_CROWD)]
+    matches = reviews.match_tips_to_reviews(deliver("tips"), deliver("reviews", *crowd), warehouse)
+    assert_same_rows(matches.select("review_id"), [("early",), *[(row["review_id"],) for row in crowd]])
+    assert_same_rows(held_for_matching(warehouse, "left").where("review_id = 'early'").select("salt"), [(0,)])
+
+
+def test_matching_skips_null_keys_and_takes_the_first_row_of_an_id(deliver, warehouse):
+    assert reviews.match_tips_to_reviews(deliver("tips"), deliver("reviews"), warehouse).isEmpty()
+    gaps = [{name: None} for name in ("user_id", "business_id", "date")]
+    tips = [tip(text=None), tip(), *[tip(**gap) for gap in gaps]]
+    first = [review("unrated", stars=None, text=None), review("moved", business_id="elsewhere"), review(None)]
+    deliver("reviews", *first, *[review(str(gap), **gap) for gap in gaps])
+    streams = deliver("tips", *tips), deliver("reviews", review("unrated"), review("moved"), review(None))
+    matches = reviews.match_tips_to_reviews(*streams, warehouse)
+    assert_same_rows(matches.select("review_id", "stars"), [("unrated", None), (None, 4)])
+
+
 def test_an_older_line_never_wins_and_bad_lines_are_set_aside(deliver, warehouse):
     def named(line_id: int, name: str, day: str) -> dict:
         return line(line_id, json.dumps(business("b", name=name)), day)
