@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.sums import total
 from starmart.incremental.review_changes import CHANGE_VERSION
 from starmart.operators.dedup import keep_greatest
-from starmart.operators.frames import stack
+from starmart.operators.frames import constant_rows, stack
 from starmart.operators.joins import sieve
 from starmart.operators.numbering import number_rows
 from starmart.plans.businesses import LISTING, kept_businesses
@@ -39,6 +39,9 @@ SURROGATE_IDS = (
     "id_fact_business",
 )
 
+# The rows that the review dimension has lost since the load and, marked ``is_new``, those it has gained.
+REVIEW_EDITS = "review_edits"
+
 
 def apply_deliveries(warehouse: Warehouse, lines: DataFrame, tip_files: DataFrame, changes: DataFrame) -> list[str]:
     """Apply business lines, tip files and review changes to a loaded warehouse; return the tables written.
@@ -60,28 +63,43 @@ def apply_deliveries(warehouse: Warehouse, lines: DataFrame, tip_files: DataFram
     return list(release.tables)
 
 
-def compare_tables(before: Mapping[str, DataFrame], changed: Mapping[str, DataFrame]) -> DataFrame:
+def compare_tables(
+    before: Mapping[str, DataFrame],
+    changed: Mapping[str, DataFrame],
+    edits: Mapping[str, DataFrame] | None = None,
+    sizes: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Per table, its rows before and after, and those only after and only before, ids aside.
 
-    Every row is read in full, but a digest is shuffled in place of its plain values.
+    ``edits`` may give all rows that a changed table lost and, marked ``is_new``, gained; then only those
+    are compared. ``sizes`` may give the number of a table's rows before; then they are not counted again.
+    A compared row is read in full, but a digest is shuffled in place of its plain values.
     """
+    edits, sizes = edits or {}, sizes or {}
+
+    def size(name: str) -> int:
+        return sizes[name] if name in sizes else before[name].count()
 
     def compare(name: str) -> DataFrame:
         if name in changed:
             old, new = (rows[name].drop(*SURROGATE_IDS) for rows in (before, changed))
-            both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+            if name in edits:
+                both = edits[name]
+            else:
+                both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
             # Nested values and times with a zone can differ though their texts are equal.
             whole = [column for column, kind in old.dtypes if "<" in kind or kind == "timestamp"]
             # A row's two versions are read by different tasks, so there is little to add up before the shuffle.
             digests = both.withColumn("digest", _row_digest(old.drop(*whole))).repartition("digest", *whole)
             counts = digests.groupBy("digest", *whole).agg(F.count_if(~F.col("is_new")), F.count_if("is_new"))
         else:
-            counts = before[name].agg(F.count("*"), F.count("*"))
+            counts = constant_rows(before[name].sparkSession, [(size(name),) * 2], "old bigint, new bigint")
         counts = counts.toDF(*counts.columns[:-2], "old", "new")
+        rows_before = F.lit(size(name)).cast("long") if name in edits else total("old")
         return counts.agg(
             F.lit(name).alias("table_name"),
-            total("old").alias("rows_before"),
-            total("new").alias("row_count"),
+            rows_before.alias("rows_before"),
+            (rows_before - total("old") + total("new")).alias("row_count"),
             total(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("added_rows"),
             total(F.greatest(F.col("old") - F.col("new"), F.lit(0))).alias("removed_rows"),
         )
@@ -95,13 +113,16 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str |
     A warehouse that was never loaded is first loaded from the source folder.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.releases(LOAD_RECORD):
+    if loads := warehouse.releases(LOAD_RECORD):
+        loaded = warehouse.read_all(TABLE_KEYS, as_of=loads[-1])
+    else:
         with warehouse.release() as release:
-            build_tables(release, read_sources(spark, source_dir))
+            loaded = build_tables(release, read_sources(spark, source_dir))
     deliveries = read_tables(spark, source_dir, "business_lines", "tip_files", "review_changes")
-    written = TABLE_KEYS.keys() & apply_deliveries(warehouse, *deliveries)
-    loaded = warehouse.read_all(TABLE_KEYS, as_of=warehouse.releases(LOAD_RECORD)[-1])
-    return compare_tables(loaded, warehouse.read_all(written))
+    written = warehouse.read_all({*TABLE_KEYS, REVIEW_EDITS}.intersection(apply_deliveries(warehouse, *deliveries)))
+    edits = {"dim_review": written.pop(REVIEW_EDITS)} if REVIEW_EDITS in written else {}
+    record = warehouse.read(LOAD_RECORD).first()
+    return compare_tables(loaded, written, edits, {name: record[name] for name in TABLE_KEYS if name in record})
 
 
 def _row_digest(table: DataFrame) -> Column:
@@ -150,8 +171,25 @@ class _Refresh:
         stored = self._stored["dim_review"]
         rewritten = newest.where(F.col("op") != "D").select(*stored.columns)
         candidates, untouched = sieve(stored, "review_id", newest.select(F.xxhash64("review_id").alias("hash")))
-        unchanged = candidates.join(newest.hint("merge"), "review_id", "anti")
-        self._release.write("dim_review", stack([untouched, unchanged, rewritten]))
+        lost = newest.select("review_id", F.lit(False).alias("is_new")).hint("merge")
+        # A candidate that no change names is neither lost nor gained, so its is_new is null.
+        marked = stack([candidates.join(lost, "review_id", "left"), rewritten.withColumn("is_new", F.lit(True))])
+        marked = materialize(marked, "marked-reviews")
+        staying = marked.where(F.isnull("is_new") | F.col("is_new")).drop("is_new")
+        self._release.write("dim_review", stack([untouched, staying]))
+        self._record_edits(marked.where(F.isnotnull("is_new")))
+
+    def _record_edits(self, edits: DataFrame) -> None:
+        """Bring ``REVIEW_EDITS`` up to date, unless the dimension has been written without them."""
+        if self._warehouse.releases("dim_review")[-1] not in (self._loaded, *self._warehouse.releases(REVIEW_EDITS)):
+            return
+        is_new = F.col("is_new")
+        for earlier in self._since_load(REVIEW_EDITS):
+            # A review that changes again keeps its loaded row and its latest, but none in between.
+            first_lost = edits.where(~is_new).join(earlier, "review_id", "anti")
+            still_gained = earlier.where(is_new).join(edits, "review_id", "anti")
+            edits = stack([earlier.where(~is_new), first_lost, still_gained, edits.where(is_new)])
+        self._release.write(REVIEW_EDITS, edits)
 
     def _unapplied(self, rows: DataFrame, key: str, version: Sequence[str], ledger: str) -> DataFrame:
         """Per key, the newest row if it is newer than any applied before; the ledger then records it."""

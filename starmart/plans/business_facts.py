@@ -18,7 +18,6 @@ from starmart.plans.businesses import numbered_businesses
 from starmart.plans.dimensions import write_businesses
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.tables import read_table, read_tables
-from starmart.workspace import materialize
 
 BUSINESS_FACT_COLUMNS = (
     "business_id",
@@ -126,12 +125,17 @@ def _store_with_dimensions(warehouse: Warehouse, source_dir: str, name: str, bui
 def _by_review_day(ratings: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Attach a business's ids and totals to its rating rows, and repeat them for each review day.
 
-    Reviews are counted per day first, so even the busiest business brings only its days to the window
-    and the joins. Each rating row takes a range of row ids as long as its days, so the ids count the
+    Reviews are counted per day first, so even the busiest business brings only a list of its days to
+    the joins. Each rating row takes a range of row ids as long as its days, so the ids count the
     fact's rows without the fact being sorted.
     """
-    daily = materialize(dimensions["dim_review"].groupBy("business_id", "a_date").agg(*tally()), "review-days")
-    reviews = daily.groupBy("business_id").agg(F.count("*").alias("days"), *merged_tally())
+    daily = dimensions["dim_review"].groupBy("business_id", "a_date").agg(*tally())
+    dated = F.sort_array(F.collect_list("a_date"))
+    # Undated reviews make a day of their own, which collect_list leaves out.
+    review_days = F.when(F.bool_or(F.isnull("a_date")), F.array_prepend(dated, None)).otherwise(dated)
+    reviews = daily.groupBy("business_id").agg(
+        F.count("*").alias("days"), review_days.alias("review_days"), *merged_tally()
+    )
     tips = dimensions["dim_tip"].groupBy("business_id").agg(
         F.count("*").alias("tip_rows"), F.count("text").alias("total_tips")
     )
@@ -143,11 +147,10 @@ def _by_review_day(ratings: DataFrame, dimensions: Mapping[str, DataFrame]) -> D
         dimensions["dim_location"].select("business_id", "location_id"),
         dimensions["dim_hours"].select("business_id", "hours_id"),
     ]
-    earlier_days = F.row_number().over(Window.partitionBy("business_id").orderBy("a_date")) - 1
-    days = daily.select("business_id", "a_date", earlier_days.alias("earlier_days"))
     reviewed = ratings.join(reviews, "business_id", "left").fillna(1, "days")
     fact = number_rows(reviewed, ["id_rating"], "first_id", weight="days")
-    for attached in (*ids, tips, checkins, days):
+    for attached in (*ids, tips, checkins):
         fact = fact.join(attached, "business_id", "left")
+    fact = fact.select("*", F.posexplode_outer("review_days").alias("earlier_days", "a_date"))
     derived = {"average_review_stars": mean_stars(), "id_fact_business": F.col("first_id") + or_zero("earlier_days")}
     return fact.fillna(0, ["total_reviews", "total_tips", "tip_rows"]).withColumns(derived)

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import stack
@@ -41,7 +41,8 @@ TABLE_KEYS = {
     "fact_business": ["id_fact_business"],
 }
 
-# A table with the time of the load. Only a full load writes it, so its releases are those of the loads.
+# A table with the time of the load and, under their names, the rows of the ``SOURCE_DIMENSIONS``.
+# Only a full load writes it, so its releases are those of the loads.
 LOAD_RECORD = "full_load"
 
 
@@ -66,24 +67,29 @@ def load_warehouse(spark: SparkSession, settings: LoadSettings) -> DataFrame:
 
 def build_tables(release: Release, sources: Sources, checkin_prefix_length: int | None = None) -> dict[str, DataFrame]:
     """Write all dimensions and both facts, and return them."""
-    write_dimensions(release, sources._asdict(), checkin_prefix_length)
+    sizes = write_dimensions(release, sources._asdict(), checkin_prefix_length)
     write_facts(release, release.tables)
-    release.write(LOAD_RECORD, release.spark.sql("SELECT current_timestamp() AS loaded_at"))
+    record = release.spark.sql("SELECT current_timestamp() AS loaded_at")
+    release.write(LOAD_RECORD, record.withColumns({name: F.lit(size).cast("long") for name, size in sizes.items()}))
     return {name: release.tables[name] for name in TABLE_KEYS}
 
 
 def write_dimensions(
     release: Release, sources: Mapping[str, DataFrame], checkin_prefix_length: int | None = None
-) -> None:
-    """Write the cleaned businesses and each dimension whose source is given."""
+) -> dict[str, int]:
+    """Write the cleaned businesses and each dimension whose source is given; return the latter's row counts."""
+    sizes = {}
 
     def write(name: str) -> None:
         source, build = SOURCE_DIMENSIONS[name]
         options = {"prefix_length": checkin_prefix_length} if source == "checkins" else {}
-        release.write(name, build(sources[source], **options))
+        written = Observation()
+        release.write(name, build(sources[source], **options).observe(written, F.count("*").alias("rows")))
+        sizes[name] = written.get["rows"]
 
     steps = [partial(write, name) for name, (source, _) in SOURCE_DIMENSIONS.items() if source in sources]
     side_by_side(release.spark, [lambda: write_businesses(release, numbered_businesses(sources["businesses"])), *steps])
+    return dict(sorted(sizes.items()))
 
 
 def write_facts(release: Release, dimensions: Mapping[str, DataFrame]) -> None:

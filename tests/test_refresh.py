@@ -11,10 +11,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from starmart import catalog
+from starmart import catalog, workspace
 from starmart.crosscheck import sql_for
 from starmart.incremental import refresh
 from starmart.plans.activity import CHECKIN_PREFIX_SETTING
+from starmart.plans.business_facts import fact_business
 from starmart.plans.load import TABLE_KEYS, open_warehouse
 from starmart.quality.checkin_ids import checkin_id_resolution
 from starmart.quality.integrity import check_warehouse
@@ -162,6 +163,42 @@ def test_a_refresh_keeps_most_review_texts_out_of_its_shuffles(run, spread_out,
     assert ("dim_review", 2000, 1998, 1, 3) in report.collect()
 
 
+def test_the_report_compares_only_edited_reviews_while_it_knows_them_all(spark, tmp_path, warehouse):
+    twins = [review("twin"), review("twin"), review("twin", stars=1)]
+    bare = review("bare", business_id=None, user_id=None, date=None, text=None, stars=None)
+    reviews = [*map(review, ["kept", "resent", "undone", "deleted", None]), *twins, bare]
+
+    def refreshed(name: str, *changes: dict) -> tuple[tuple, bool]:
+        source_dir = write_tables(tmp_path / name, reviews=reviews, review_changes=list(changes))
+        report = refresh.warehouse_refresh(spark, source_dir, warehouse.folder)
+        (counts,) = (row[1:] for row in report.collect() if row.table_name == "dim_review")
+        assert counts[1] == warehouse.read("dim_review").count()
+        assert not any("/dim_friend/" in file for file in report.inputFiles())
+        return counts, any("/dim_review/" in file for file in report.inputFiles())
+
+    first = [change(1, "U", "resent"), change(2, "U", "undone", stars=1), change(3, "D", "deleted")]
+    first += [change(4, "U", "twin"), change(5, "I", "brief"), change(6, "I", None, text=None)]
+    assert refreshed("first", *first) == ((8, 8, 3, 3), False)
+    second = [change(7, "U", "undone"), change(8, "D", "brief"), change(9, "D", "bare"), change(10, "D", "unknown")]
+    assert refreshed("second", *first, *second) == ((8, 6, 1, 3), False)
+    warehouse.overwrite("dim_review", warehouse.read("dim_review").where("review_id IS DISTINCT FROM 'kept'"))
+    assert refreshed("third") == ((8, 5, 1, 4), True)
+
+
+def test_the_business_fact_lists_days_without_storing_them_first(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "shared"))
+    days = [date(2019, 3, day) for day in range(1, 11)]
+    reviews = [review(str(day), date=at(str(day))) for day in reversed(days)]
+    odd = [review("undated", date=None), review("lost", business_id=None), review("only", business_id="c", date=None)]
+    listed = [business(name) for name in ("b", "b", "c", "quiet")]
+    fact = fact_business(spark, write_tables(tmp_path / "sources", businesses=listed, reviews=2 * reviews + odd))
+    rows = [*[("b", day, 11) for day in (None, *days)], ("c", None, 1), ("quiet", None, 0)]
+    expected = [(number, *row) for number, row in enumerate(rows, 1)]
+    assert_same_rows(fact.select("id_fact_business", "business_id", "a_date", "total_reviews"), expected)
+    scratch = {file.parent for file in tmp_path.glob("shared/starmart/*/*/*.parquet")}
+    assert max(spark.read.parquet(str(table)).count() for table in scratch) == 3
+
+
 def test_a_comparison_counts_copies_and_tells_similar_rows_apart(spark):
     changes = {
         "border": ("'a,b', 'c'", "'a', 'b,c'"),
