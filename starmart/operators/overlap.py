similar_businesses: compute and read the pairs once

Symptom: Comparing the audiences in 1.06 million reviews read 9,214,920 rows in 19 scans and 65 stages.
Evidence: 2.25 million pairs were stored and read twice though most could never share three users; the members were joined with their counts once for each side of the pairing; the search through prolific users ran even with no business to search.
Fix: Only pairs that can reach the minimum are stored, and they are read once. Both sides of the pairing share one shuffle of the members, and the search through prolific users ends when no business has enough of them. friend_suggestions uses the same operator; its cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 951 -> 764 s, shuffle 7.57 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.59 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4192 -> 3962 s, shuffle 54.83 -> 45.00 GB, spill 0.00 -> 0.00 GB, read 16.91 -> 6.53 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 737 -> 801 s, shuffle 4.71 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.22 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 289 -> 285 MB.

@@ -32,6 +32,7 @@ _WIDENING = 4
 
 # A signature marks its set's items in so many 64-bit words.
 _SIGNATURE_WORDS = 4
+_BITS = [f"bits{word}" for word in range(_SIGNATURE_WORDS)]
 
 
 def overlap_candidates(
@@ -55,6 +56,8 @@ def overlap_candidates(
     found = [pairs]
     while popular is not None:
         twins, class_members = _merge_twins(popular, min_shared)
+        if twins.isEmpty():
+            break
         class_pairs, popular_in_classes = _pairs_through_rare_items(class_members, min_shared, max_owners_paired)
         found.append(_leading_twins(twins, class_pairs, count, handicaps, excluded))
         if popular_in_classes is None:
@@ -77,70 +80,77 @@ def _pairs_through_rare_items(
     owner_counts, most_owners = materialize_measured(owner_counts, "item-owners", F.max("count"))
     is_rare = F.col("count") <= max_owners
     shareable = members.join(owner_counts, "item")
-    signed = look_up(shareable.where(is_rare), _signatures(shareable, min_shared), "owner")
+    signed = look_up(shareable.where(is_rare), _signatures(shareable, min_shared, is_rare), "owner")
     pairs = _count_pairs(signed, min_shared)
     popular = None
     if most_owners and most_owners > max_owners:
-        popular = members.join(owner_counts.where(~is_rare), "item", "semi")
-        popular = materialize(popular, "popular-members")
-        pairs = materialize(pairs, "rare-overlaps")
-        pairs = pairs.unionByName(_shared_items(pairs, popular))
-        pairs = pairs.groupBy("owner", "other").agg(F.sum("shared").alias("shared"))
+        items = materialize(owner_counts.where(~is_rare).select("item"), "popular-items")
+        popular = materialize(members.join(items, "item", "semi"), "popular-members")
+        pairs = _shared_items(pairs, popular, min_shared)
     both_ways = "stack(2, owner, other, other, owner) AS (owner, other)"
     return pairs.where(F.col("shared") >= min_shared).selectExpr(both_ways, "shared"), popular
 
 
-def _signatures(members: DataFrame, min_shared: int) -> DataFrame:
-    """The ``signature`` of each owner with enough items: a bit per item, and how many found theirs taken."""
+def _signatures(members: DataFrame, min_shared: int, is_rare: Column) -> DataFrame:
+    """The signature of each owner with enough items.
+
+    It has a bit per item, and counts the ``hidden`` items that found theirs taken and the ``popular`` ones.
+    """
     place = F.pmod(F.hash("item"), F.lit(64 * _SIGNATURE_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
     words = [F.bit_or(F.when(F.shiftright(place, 6) == word, bit).otherwise(0)) for word in range(_SIGNATURE_WORDS)]
     hidden = F.count("*") - sum(map(F.bit_count, words))
-    signature = F.struct(hidden.alias("hidden"), *[bits.alias(f"bits{word}") for word, bits in enumerate(words)])
-    signed = members.groupBy("owner").agg(signature.alias("signature"), F.count("*").alias("items"))
+    counts = [hidden.alias("hidden"), F.count_if(~is_rare).alias("popular"), F.count("*").alias("items")]
+    signed = members.groupBy("owner").agg(*counts, *[bits.alias(name) for name, bits in zip(_BITS, words)])
     return signed.where(F.col("items") >= min_shared).drop("items")
 
 
-def _most_shared(one: Column, other: Column) -> Column:
-    """An upper bound of two sets' overlap, from their signatures."""
-    common = [one[f"bits{word}"].bitwiseAND(other[f"bits{word}"]) for word in range(_SIGNATURE_WORDS)]
-    return sum(map(F.bit_count, common)) + F.least(one["hidden"], other["hidden"])
+def _most_shared() -> Column:
+    """An upper bound of a pair's overlap, from the owner's signature and the other's."""
+    common = [F.col(name).bitwiseAND(F.col(f"other_{name}")) for name in _BITS]
+    return sum(map(F.bit_count, common)) + F.least("hidden", "other_hidden")
 
 
 def _count_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     """The items ``shared`` by each two owners whose signatures allow ``min_shared`` in all.
 
-    Members carry their item's ``count`` of owners and their owner's ``signature``. An item's owners
-    are split into blocks of bounded size, which are paired in different tasks.
+    Members carry their item's ``count`` of owners and their owner's signature. An item's owners are split
+    into blocks of bounded size, which are paired in different tasks. Each pair comes once, and its
+    ``other`` has no more popular items than its ``owner``.
     """
     blocks, place = F.ceil(F.col("count") / _OWNERS_PER_BLOCK), ["item", "block"]
-    in_one = members.select("item", F.pmod(F.xxhash64("owner"), blocks), "owner", "signature")
-    in_one = in_one.toDF(*place, "other", "other_signature")
-    in_each = members.select("item", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "owner", "signature")
+    signature = ["hidden", "popular", *_BITS]
+    # A nullable block would add a filter to this side alone, and the members would be computed once for each.
+    in_one = members.select("item", or_zero(F.pmod(F.xxhash64("owner"), blocks)), "owner", *signature)
+    in_one = in_one.toDF(*place, "other", *[f"other_{name}" for name in signature])
+    in_each = members.select("item", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "owner", *signature)
+    lead = F.col("popular") - F.col("other_popular")
     # Pairing yields far more than it reads, so its partitions must not be merged by input size.
     return (
         in_each.repartition(shuffle_partitions(members.sparkSession), *place)
         .join(in_one.hint("merge"), place)
-        .where(F.col("owner") > F.col("other"))
-        .where(_most_shared(F.col("signature"), F.col("other_signature")) >= min_shared)
+        .where((lead > 0) | ((lead == 0) & (F.col("owner") > F.col("other"))))
+        .where(_most_shared() >= min_shared)
         .groupBy("owner", "other")
         .agg(F.count("*").alias("shared"))
     )
 
 
-def _shared_items(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """A row for each item that a pair shares. The smaller set's items are looked up in the larger."""
-    sizes = materialize(members.groupBy("owner").count(), "set-sizes")
-    owner_is_smaller = F.col("count") <= F.col("other_count")
-    smaller = F.when(owner_is_smaller, F.col("owner")).otherwise(F.col("other"))
-    larger = F.when(owner_is_smaller, F.col("other")).otherwise(F.col("owner"))
+def _shared_items(pairs: DataFrame, popular: DataFrame, min_shared: int) -> DataFrame:
+    """Add the popular items that a pair has in common to ``shared``, if it can reach ``min_shared``.
+
+    The other's items, which are the fewer, are looked up among the owner's. The pairs are stored first,
+    so that no task holds the counts of both steps.
+    """
+    others = popular.withColumnRenamed("owner", "other")
+    sizes = materialize(others.groupBy("other").count(), "set-sizes")
+    within_reach = pairs.join(sizes, "other", "left").where(F.col("shared") + or_zero("count") >= min_shared)
     return (
-        pairs.join(sizes, "owner")
-        .join(sizes.toDF("other", "other_count"), "other")
-        .select("owner", "other", smaller.alias("smaller"), larger.alias("larger"))
-        .join(members.withColumnRenamed("owner", "smaller"), "smaller")
-        .join(members.withColumnRenamed("owner", "larger"), ["larger", "item"], "semi")
-        .select("owner", "other", F.lit(1).alias("shared"))
+        materialize(within_reach.drop("count"), "rare-overlaps")
+        .join(others, "other", "left")
+        .join(popular.withColumn("in_both", F.lit(True)), ["owner", "item"], "left")
+        .groupBy("owner", "other")
+        .agg((F.max("shared") + F.count("in_both")).alias("shared"))
     )
 
 

@@ -1,16 +1,19 @@
 """Searches that avoid making all pairs, forced onto their paths for crowds and compared with all pairs."""
 
 import math
+import re
 from random import Random
 
 import pytest
 
 from starmart.functions.geo import EARTH_RADIUS_METRES
 from starmart.network.friends import friend_suggestions, suggest_friends
+from starmart.operators import overlap
 from starmart.operators.spatial import pairs_within
 from starmart.reports.competitors import nearby_competitors
 from starmart.reports.places import closest_audiences, similar_businesses
 from starmart.sources.tables import read_table, read_tables
+from starmart.workspace import materialize
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import business, frame, review, write_tables
 
@@ -43,6 +46,41 @@ def test_similar_businesses_count_prolific_users_in_full(spark, tmp_path, max_ow
     assert_matches_sql(found, similar_businesses, source_dir)
 
 
+def test_a_prolific_user_makes_the_search_repeat_no_work(spark, spread_out, monkeypatch, capsys):
+    stored = {}
+
+    def store_and_note(rows, purpose):
+        stored[purpose] = rows
+        return materialize(rows, purpose)
+
+    def final_plan(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    monkeypatch.setattr(overlap, "materialize", store_and_note)
+    audiences = {"a": "puv", "b": "puv", "c": "pu", "d": "p"}
+    written = [review(name + user, business_id=name, user_id=user) for name in audiences for user in audiences[name]]
+    sources = frame(spark, "businesses", list(map(business, audiences))), frame(spark, "reviews", written)
+    found = closest_audiences(*sources, max_owners_paired=3)
+    assert sorted(found.collect()) == [("a", 1, "b", 3, 1.0), ("b", 1, "a", 3, 1.0)]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*other#\d+,owner#", final_plan(found))) == 1
+    assert "shortlists" not in stored
+    assert len(stored["rare-overlaps"].collect()) == 1
+    # The members meet their counts once for the signatures, and once for both sides of the pairing.
+    assert len(re.findall(r"SortMergeJoin \[item#\d+\],", final_plan(stored["rare-overlaps"]))) == 2
+
+
+@pytest.mark.parametrize("max_owners_paired", [2, 512])
+def test_similar_businesses_skip_nulls_and_count_repeats_once(spark, max_owners_paired):
+    audiences = {"a": ["p", "q", "u", "v", ""], "b": ["p", "u", "v"], "c": ["p", "q", ""], "d": ["q", "w"]}
+    audiences |= dict.fromkeys(["nowhere", "unlisted", None], audiences["a"])
+    written = [review("r", business_id=name, user_id=user) for name in audiences for user in [*audiences[name], None]]
+    listed = [*map(business, ["a", "a", "b", "c", "d", "quiet", None]), business("nowhere", city=None)]
+    sources = frame(spark, "businesses", listed), frame(spark, "reviews", 2 * written)
+    expected = [("a", 1, "b", 3, 0.6), ("a", 2, "c", 3, 0.6), ("b", 1, "a", 3, 0.6), ("c", 1, "a", 3, 0.6)]
+    assert_same_rows(closest_audiences(*sources, max_owners_paired=max_owners_paired), expected)
+
+
 def arc_metres(one: tuple[float, float], other: tuple[float, float]) -> float:
     angles = [map(math.radians, point) for point in (one, other)]
     ends = [(math.cos(n) * math.cos(e), math.cos(n) * math.sin(e), math.sin(n)) for n, e in angles]
